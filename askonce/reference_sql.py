@@ -1,0 +1,18 @@
+"""Plain DuckDB statements of what the jobs return, for checking a result on one machine.
+
+Each lies beside its job as ``<job>.sql`` and may use the terms defined in ``terms.sql``. They
+are written for clarity, not scale, and expect the tables as views under their own names.
+"""
+
+from pathlib import Path
+
+_PACKAGE = Path(__file__).parent
+
+
+def reference_sql() -> dict[str, str]:
+    """A complete statement for each job that has one, by the job's name."""
+    terms = (_PACKAGE / "terms.sql").read_text("utf-8")
+    return {
+        file.stem: f"{terms}SELECT * FROM (\n{file.read_text('utf-8')})"
+        for file in sorted(_PACKAGE.glob("*/**/*.sql"))
+    }
