@@ -9,7 +9,7 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """A complete statement for each job that has one, by the job's name."""
     terms = (_PACKAGE / "terms.sql").read_text("utf-8")
     return {

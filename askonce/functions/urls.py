@@ -1,4 +1,8 @@
-"""The request id that the service expects, taken from a posting's url."""
+"""The request id that the service expects, taken from a posting's url.
+
+Nearly all urls have no escapes and pass ``try_parse_url``. The patterns, which cost several times
+as much, only see the others.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,16 +25,29 @@ _ESCAPED_SURROGATE = r"(?i)%ED(?=%[AB])"
 
 def has_request_id(url: Column) -> Column:
     """Whether the url is well formed and has a usable path. Never null."""
-    return url.isNotNull() & ~url.rlike(f"^(?:{_BAD_SHAPE})") & ~url.rlike(_BAD_CHARACTER)
+    return F.coalesce(
+        ~_plain_path(url).rlike(r"^/++\z"),
+        ~url.rlike(f"^(?:{_BAD_SHAPE})") & ~url.rlike(_BAD_CHARACTER),
+        F.lit(False),
+    )
 
 
 def last_path_segment(url: Column) -> Column:
     """The last non-empty segment of a well-formed url's decoded path; empty if it has no path."""
-    path = F.regexp_extract(url, rf"{_BEFORE_PATH}([^?#]*+)", 1)
-    escaped = F.regexp_replace(F.replace(path, F.lit("+"), F.lit("%2B")), _ESCAPED_SURROGATE, "%FF")
-    return F.substring_index(F.rtrim(F.try_url_decode(escaped), F.lit("/")), "/", -1)
+    path = F.coalesce(_plain_path(url), _decoded_path(url))
+    return F.substring_index(F.rtrim(path, F.lit("/")), "/", -1)
 
 
 def request_id(url: Column) -> Column:
     """The url's last path segment, or null if the url is broken."""
     return F.when(has_request_id(url), last_path_segment(url))
+
+
+def _plain_path(url: Column) -> Column:
+    return F.when(~url.contains("%"), F.try_parse_url(url, F.lit("PATH")))
+
+
+def _decoded_path(url: Column) -> Column:
+    path = F.regexp_extract(url, rf"{_BEFORE_PATH}([^?#]*+)", 1)
+    keeping_plus = F.replace(path, F.lit("+"), F.lit("%2B"))
+    return F.try_url_decode(F.regexp_replace(keeping_plus, _ESCAPED_SURROGATE, "%FF"))

@@ -7,7 +7,8 @@ The result is what handling the rows one at a time, in order, would give:
 3. The answer, unknown after a failure, is cached at once and so reaches all later rows of the key.
 
 Because only a key's first miss can change anything, this needs two joins and one aggregate and
-no pass over a key's rows in order. A failing key is tried once per batch, not once per row.
+no pass over a key's rows in order. The rows are shuffled at most once, since the second join
+reuses the partitioning of the first. A failing key is tried once per batch, not once per row.
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,9 +21,9 @@ from pyspark.sql import functions as F
 
 from askonce.operators.lookup import REQUEST, lookup
 from askonce.operators.reduce import first_per_key
-from askonce.operators.skew import join_per_key
+from askonce.operators.skew import Salt
 from askonce.service.client import Service
-from askonce.sources.cache_store import SERVICE, CacheStore
+from askonce.sources.cache_store import CacheStore
 from askonce.sources.workspace import persisted
 
 # Outcomes of a row. The first three have a value, the last two do not.
@@ -69,12 +70,8 @@ def is_resolved() -> Column:
 
 def probe(rows: DataFrame, entries: DataFrame, spec: Enrichment) -> DataFrame:
     """Replace each row's value by its key's entry, if there is one, and say so in ``matched``."""
-    cached = entries.select(spec.key, F.struct(spec.value).alias("_entry"))
-    joined = join_per_key(rows, cached, [spec.key], spread_by=spec.order)
-    matched = F.col("_entry").isNotNull()
-    value = F.when(matched, F.col("_entry")[spec.value]).otherwise(F.col(spec.value))
-    changed = {"matched": matched, spec.value: spec.or_unknown(value)}
-    return joined.withColumns(changed).drop("_entry")
+    salt = Salt(rows, [spec.key], spread_by=spec.order)
+    return salt.remove(_probe(rows, entries, spec, salt))
 
 
 def first_misses(probed: DataFrame, spec: Enrichment, scope: Sequence[str] = ()) -> DataFrame:
@@ -105,31 +102,12 @@ def apply_answers(
 ) -> DataFrame:
     """Give each answer to the row that asked for it and to all later rows of its key and scope.
 
-    Adds ``resolved`` and ``outcome``. ``matched`` then tells whether the key had an entry when
-    the row arrived, counting answers to earlier rows. Hits do not go through the join.
+    ``answers`` holds the key, scope, order and value columns of the rows that asked. Adds
+    ``resolved`` and ``outcome``. ``matched`` then tells whether the key had an entry when the row
+    arrived, counting answers to earlier rows.
     """
-    keys = [spec.key, *scope]
-    settled = F.col("matched") & ~spec.lacks_value()
-    answer = F.struct(F.col(spec.order).alias("asker"), F.col(spec.value).alias("value"))
-    waiting = join_per_key(
-        probed.where(~settled), answers.select(*keys, answer.alias("_answer")), keys, spec.order
-    )
-    position, asker = F.col(spec.order), F.col("_answer.asker")
-    value = F.when(position >= asker, F.col("_answer.value")).otherwise(F.col(spec.value))
-    outcome = (
-        F.when(spec.lacks_value(), F.when(spec.askable, UNRESOLVED).otherwise(BAD_REQUEST))
-        .when(position == asker, LOOKUP)
-        .when(F.col("matched"), HIT)
-        .otherwise(PASSTHROUGH)
-    )
-    matched = F.col("matched") | (position > asker).eqNullSafe(True)
-    answered = (
-        waiting.withColumns({spec.value: value, "matched": matched})
-        .withColumns({"resolved": ~spec.lacks_value(), "outcome": outcome})
-        .drop("_answer")
-    )
-    hits = probed.where(settled).withColumns({"resolved": F.lit(True), "outcome": F.lit(HIT)})
-    return hits.unionByName(answered)
+    salt = Salt(probed, [spec.key, *scope], spread_by=spec.order)
+    return _apply_answers(probed, answers, spec, salt)
 
 
 @contextmanager
@@ -142,9 +120,40 @@ def enrich(
     them and reads the cache as it was at first, so it gives the same rows and makes no calls.
     Within the block the result can be written to several places at the price of one cache probe.
     """
+    salt = Salt(rows, [spec.key], spread_by=spec.order)
     with ExitStack() as held:
         with cache.lock:
             entries = cache.entries(before=label, only=rows)
-            probed = held.enter_context(persisted(probe(rows, entries, spec)))
+            probed = held.enter_context(persisted(_probe(rows, entries, spec, salt)))
             answers = fill_cache(probed, spec, cache, service, label)
-        yield apply_answers(probed, answers, spec)
+        yield _apply_answers(probed, answers, spec, salt)
+
+
+def _probe(rows: DataFrame, entries: DataFrame, spec: Enrichment, salt: Salt) -> DataFrame:
+    cached = entries.select(spec.key, F.struct(spec.value).alias("_entry"))
+    matched = F.col("_entry").isNotNull()
+    value = F.when(matched, F.col("_entry")[spec.value]).otherwise(F.col(spec.value))
+    changed = {"matched": matched, spec.value: spec.or_unknown(value)}
+    return salt.join(rows, cached).withColumns(changed).drop("_entry")
+
+
+def _apply_answers(rows: DataFrame, answers: DataFrame, spec: Enrichment, salt: Salt) -> DataFrame:
+    renamed = answers.withColumnsRenamed({spec.order: "_asker", spec.value: "_answer"})
+    position, asker, matched = F.col(spec.order), F.col("_asker"), F.col("matched")
+    after_answer = {
+        spec.value: F.when(position >= asker, F.col("_answer")).otherwise(F.col(spec.value)),
+        "matched": matched | (position > asker).eqNullSafe(True),
+    }
+    lacks_value = spec.lacks_value()
+    outcome = (
+        F.when(lacks_value, F.when(spec.askable, UNRESOLVED).otherwise(BAD_REQUEST))
+        .when(position == asker, LOOKUP)
+        .when(matched, HIT)
+        .otherwise(PASSTHROUGH)
+    )
+    return (
+        salt.remove(salt.join(rows, renamed))
+        .withColumns(after_answer)
+        .withColumns({"resolved": ~lacks_value, "outcome": outcome})
+        .drop("_asker", "_answer")
+    )

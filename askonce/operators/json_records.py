@@ -5,13 +5,16 @@ tell ``"3.7"`` from ``3.7`` and rewrites ``1.50`` as ``1.5``. So one ``regexp_re
 every scalar, turning ``"abc"`` into ``":abc"`` and ``1.50`` into ``"1.50:"``, and the record is
 parsed inside an array that ends with a marker no payload can contain. Spark's parser still judges
 the syntax; what it returns is a map of names to values that have kept their type and spelling.
+
+Most payloads need none of that. Those in which every member is a known name with a value of its
+own type go straight to ``from_json``, at less than half the cost.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 REASON = "reason"
 NULL_RECORD = "null_record"
@@ -22,6 +25,12 @@ _NUMBER_OR_BOOLEAN = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|
 # Tagging stops at the first thing that is not a scalar, which the parser then rejects.
 _NEXT_SCALAR = rf'\G([^"0-9tf-]*+)(?:{_STRING}|{_NUMBER_OR_BOOLEAN}(?!{_SPACE}:))'
 _END_MARKER = '{"end":null}'
+# Values that are sure to fit their type and need no unescaping.
+_PLAIN_VALUES = {
+    StringType(): r'"[^"\\\x00-\x1f]*+"',
+    IntegerType(): "0|-?[1-9][0-9]{0,8}+",
+    LongType(): "0|-?[1-9][0-9]{0,17}+",
+}
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -40,11 +49,17 @@ def decode_json(records: DataFrame, payload: str, schema: StructType) -> DataFra
     first that applies of ``null_record``, ``empty``, ``malformed``, ``not_object``,
     ``unknown_field`` and ``bad_value``.
     """
+    if any(field.dataType not in _PLAIN_VALUES for field in schema):
+        raise TypeError(f"only string, int and bigint fields can be decoded, not {schema}")
     kept = records.columns
     slots = list(enumerate(schema))
     known = F.lit([f":{field.name}" for field in schema])
-    tagged = _with_members(records, payload).select(
+    text = F.col(payload).cast("string")
+    sorted_out = records.withColumn("_plain", _parse_if_plain(text, schema))
+    is_plain = F.col("_plain").isNotNull()
+    tagged = _with_members(sorted_out, F.when(~is_plain, text)).select(
         *kept,
+        "_plain",
         F.array_size(F.array_except("_names", known)).alias("_strangers"),
         *[_member(field.name).alias(f"_tagged{slot}") for slot, field in slots],
     )
@@ -53,11 +68,14 @@ def decode_json(records: DataFrame, payload: str, schema: StructType) -> DataFra
     )
     lost = " OR ".join(f"_tagged{slot} IS NOT NULL AND _typed{slot} IS NULL" for slot, _ in slots)
     reason = (
-        F.when(F.col("_strangers").isNull(), _why_no_object(F.col(payload).cast("string")))
+        F.when(~is_plain & F.col("_strangers").isNull(), _why_no_object(text))
         .when(F.col("_strangers") > 0, "unknown_field")
         .when(F.expr(lost), "bad_value")
     )
-    fields = [F.col(f"_typed{slot}").alias(field.name) for slot, field in slots]
+    fields = [
+        F.expr(f"coalesce(_plain.`{field.name}`, _typed{slot}) AS `{field.name}`")
+        for slot, field in slots
+    ]
     # Filters cannot be pushed through a generator, where each would parse the payload again.
     return typed.select(*kept, F.inline(F.array(F.struct(*fields, reason.alias(REASON)))))
 
@@ -76,7 +94,7 @@ def explode_members(records: DataFrame, payload: str) -> DataFrame:
         ELSE 'number' END"""
     last_value = "get(_values, int(array_position(_names, n)) - 1)"
     return (
-        _with_members(records, payload)
+        _with_members(records, F.col(payload).cast("string"))
         .select(*records.columns, F.inline(F.expr(members.format(last_value))))
         .withColumns({"field_name": F.expr("substr(_name, 2)"), "json_type": F.expr(json_type)})
         .drop("_name", "_value")
@@ -88,13 +106,24 @@ def encode_json(fields: Sequence[str]) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def _with_members(records: DataFrame, payload: str) -> DataFrame:
-    """Add a JSON object's tagged ``_names`` and ``_values``, last first; null for other payloads."""
-    parsed = _parse(F.col(payload).cast("string"), "map<string, string>")
-    whole = "_parsed.corrupt IS NULL AND array_size(_parsed.items) = 2"
-    record = f"if({whole} AND map_contains_key(get(_parsed.items, 1), 'end'), _parsed.items[0], NULL)"
+def _parse_if_plain(text: Column, schema: StructType) -> Column:
+    members = "|".join(
+        rf'"\Q{field.name}\E": ?(?:{_PLAIN_VALUES[field.dataType]}|null)' for field in schema
+    )
+    plain = rf'\A\{{(?:(?:{members})(?:, ?(?=")|(?=\}})))*+\}}{_SPACE}\z'
+    return F.from_json(F.when(F.is_valid_utf8(text) & text.rlike(plain), text), schema)
+
+
+def _with_members(records: DataFrame, text: Column) -> DataFrame:
+    """Add a JSON object's tagged ``_names`` and ``_values``, last first; null for other texts."""
+    record = """if(
+        _parsed.corrupt IS NULL
+            AND array_size(_parsed.items) = 2
+            AND map_contains_key(get(_parsed.items, 1), 'end'),
+        _parsed.items[0],
+        NULL)"""
     return (
-        records.withColumn("_parsed", parsed)
+        records.withColumn("_parsed", _parse(text, "map<string, string>"))
         .withColumn("_parsed", F.expr(record))
         .withColumn("_names", F.expr("reverse(map_keys(_parsed))"))
         .withColumn("_values", F.expr("reverse(map_values(_parsed))"))
@@ -129,12 +158,10 @@ def _convert(tagged: str, field: StructField) -> str:
     if isinstance(field.dataType, StringType):
         return f"""CASE WHEN startswith({tagged}, ':') THEN {string}
             WHEN endswith({tagged}, ':') THEN {literal} END"""
-    if isinstance(field.dataType, IntegralType):
-        return rf"""try_cast(CASE
-            WHEN {tagged} RLIKE r'\A(:-?[0-9]++|-?[0-9]++:)\z' THEN btrim({tagged}, ':')
-            WHEN {tagged} RLIKE r'\A[0-9-]' THEN {_whole_part(literal)}
-            END AS {field.dataType.simpleString()})"""
-    raise TypeError(f"{field.name}: only string and integer fields can be decoded")
+    return rf"""try_cast(CASE
+        WHEN {tagged} RLIKE r'\A(:-?[0-9]++|-?[0-9]++:)\z' THEN btrim({tagged}, ':')
+        WHEN {tagged} RLIKE r'\A[0-9-]' THEN {_whole_part(literal)}
+        END AS {field.dataType.simpleString()})"""
 
 
 def _whole_part(number: str) -> str:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askonce.operators.skew import estimated_bytes, is_small
-from askonce.sources.workspace import materialize_and_measure
 
 # At 8 bytes each, the hashes that may be broadcast come to 16 MB.
 MAX_BROADCAST_HASHES = 2_000_000
@@ -19,9 +18,7 @@ def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     if is_small(rows) or estimated_bytes(wanted) > estimated_bytes(rows):
         return rows
     key_hash = F.xxhash64(*wanted.columns)
-    hashes, counted = materialize_and_measure(
-        wanted.select(key_hash.alias("_wanted")).distinct(), hashes=F.count("*")
-    )
-    if counted["hashes"] > MAX_BROADCAST_HASHES:
+    hashes = wanted.select(key_hash.alias("_wanted")).distinct()
+    if hashes.count() > MAX_BROADCAST_HASHES:
         return rows
     return rows.join(F.broadcast(hashes), key_hash == F.col("_wanted"), "left_semi")

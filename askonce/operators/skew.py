@@ -6,6 +6,7 @@ reduced to its latest entries does not, so hot keys are salted here instead.
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +53,8 @@ class HotKeys:
         total, frequent = self.profile[:2]
         needed = {item: math.ceil(count * pieces / total) for item, count in frequent}
         self.hashes = sorted(item for item, parts in needed.items() if parts > 1)
-        self.parts = max(needed.values(), default=1)
+        # Parts land in partitions by hash, so they even out only if there are more than needed.
+        self.parts = min(_PIECES_PER_PARTITION * max(needed.values(), default=1), pieces)
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -62,22 +64,57 @@ class HotKeys:
         return self._hash.isin(self.hashes)
 
 
+class Salt:
+    """Joins one table, and rows derived from it, to tables that have one row per key.
+
+    If either side is small enough for Spark to broadcast, this is a plain join. Otherwise the rows
+    of hot keys are spread by a hash of ``spread_by``, which must vary within a key, and those keys'
+    rows on the other side are repeated to meet them. The salt depends on the data alone, so a
+    retried task sends its rows to the same place.
+
+    The salt stays in the result until :meth:`remove`, so a second join finds the rows already
+    partitioned and shuffles only its other side.
+    """
+
+    _COLUMN = "_salt"
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: str):
+        self._rows = rows
+        self._keys = list(keys)
+        self._spread_by = spread_by
+
+    def join(self, rows: DataFrame, per_key: DataFrame, how: str = "left") -> DataFrame:
+        """Join on the keys. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``."""
+        if is_small(per_key) or is_small(self._rows) or not self._hot:
+            return rows.join(per_key, self._keys, how)
+        parts = F.when(self._hot.matches(), self._hot.parts).otherwise(1)
+        if self._COLUMN not in rows.columns:
+            part = F.pmod(F.xxhash64(self._spread_by), parts).cast("int")
+            rows = rows.withColumn(self._COLUMN, part)
+        repeated = per_key.withColumn(self._COLUMN, F.explode(F.sequence(F.lit(0), parts - 1)))
+        return rows.join(repeated, [*self._keys, self._COLUMN], how)
+
+    def remove(self, rows: DataFrame) -> DataFrame:
+        """The rows without the salt."""
+        return rows.drop(self._COLUMN)
+
+    @cached_property
+    def _hot(self) -> HotKeys:
+        return HotKeys(self._rows, self._keys)
+
+
 def join_per_key(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join many rows to a table with one row per key, however unevenly they share the keys.
 
-    If ``per_key`` is small enough for Spark to broadcast, ``rows`` are not shuffled at all.
-    Otherwise the rows of hot keys are spread by a hash of ``spread_by``, which must vary within
-    a key, and those keys' rows in ``per_key`` are repeated to meet them. The salt depends on the
-    data alone, so a retried task sends its rows to the same place.
-
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    See :class:`Salt`. Looking for hot keys takes a pass over ``rows``; if they are costly to
+    compute, name a cheaper table with the same keys in ``keys_like``.
     """
-    hot = None if is_small(per_key) or is_small(rows) else HotKeys(rows, keys)
-    if not hot:
-        return rows.join(per_key, list(keys), how)
-    parts = F.when(hot.matches(), hot.parts).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), parts).cast("int"))
-    repeated = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    salt = Salt(rows if keys_like is None else keys_like, keys, spread_by)
+    return salt.remove(salt.join(rows, per_key, how))

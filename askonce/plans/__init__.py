@@ -1 +1 @@
-"""Batch jobs on postings, by subject. Reference SQL lies beside the jobs that it checks."""
+"""Batch jobs on postings, by subject. SQL for a job's expected result lies beside it."""

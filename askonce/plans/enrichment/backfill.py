@@ -1,7 +1,5 @@
 """Enrich an archive of postings in one batch, and report what that cost."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +12,12 @@ from askonce.seniority import (
     cache_from_snapshot,
     keyed,
     label_from_cache,
-    left_unresolved,
     open_cache,
     seniority_enrichment,
+    with_reason_if_unresolved,
 )
 from askonce.service.client import Service
+from askonce.session import concurrently
 from askonce.sources.cache_store import SERVICE, CacheStore
 from askonce.sources.journal import Journal
 from askonce.sources.tables import read_table, read_tables
@@ -27,25 +26,20 @@ from askonce.sources.workspace import new_workspace, store
 _POSTING = f"run string, seq bigint, produced_at timestamp_ntz, cache_key string, {POSTING_COLUMNS}"
 
 
-@dataclass(frozen=True)
 class Backfill:
-    """A cache, the service behind it and the two tables that every posting ends up in."""
+    """Batch enrichment into the tables ``enriched`` and ``unresolved`` under ``path``.
 
-    cache: CacheStore
-    service: Service
-    enriched: Journal
-    unresolved: Journal
+    Every posting ends up in one of the two. Missing stores are created.
+    """
 
-    @classmethod
-    def into(cls, output_path: str, cache: CacheStore, service: Service) -> "Backfill":
-        """Write to the tables ``enriched`` and ``unresolved`` under a folder."""
+    def __init__(self, cache: CacheStore, service: Service, path: str):
         spark = cache.log.spark
-        return cls(
-            cache,
-            service,
-            Journal(spark, f"{output_path}/enriched", f"{_POSTING}, outcome string"),
-            Journal(spark, f"{output_path}/unresolved", f"{_POSTING}, reason string"),
-        )
+        self.cache = cache
+        self.service = service
+        self.enriched = Journal(spark, f"{path}/enriched", f"{_POSTING}, outcome string")
+        self.unresolved = Journal(spark, f"{path}/unresolved", f"{_POSTING}, reason string")
+        for table in (cache.log, self.enriched, self.unresolved):
+            table.create_if_missing()
 
     def run(self, postings: DataFrame, name: str) -> None:
         """Enrich postings and append them to the output.
@@ -55,8 +49,12 @@ class Backfill:
         """
         rows = keyed(postings).withColumns({"own": F.col("seniority"), "run": F.lit(name)})
         with enrich(rows, seniority_enrichment(), self.cache, self.service, name) as result:
-            self.enriched.append(name, result.where(is_resolved()))
-            self.unresolved.append(name, left_unresolved(result).withColumn("seniority", F.col("own")))
+            unresolved = with_reason_if_unresolved(result.where(~is_resolved()), own_level="own")
+            concurrently(
+                postings.sparkSession,
+                lambda: self.enriched.append(name, result.where(is_resolved())),
+                lambda: self.unresolved.append(name, unresolved),
+            )
 
 
 def daily_outcomes(enriched: DataFrame) -> DataFrame:
@@ -89,7 +87,7 @@ def unresolved_postings(
 def enrich_cold_start(spark: SparkSession, data_dir: str, service: Service = STAND_IN) -> DataFrame:
     """Enrich with an empty cache, then again from the answers that the first run stored."""
     workspace = new_workspace(spark, "cold-start")
-    backfill = Backfill.into(workspace, open_cache(spark, f"{workspace}/cache"), service)
+    backfill = Backfill(open_cache(spark, f"{workspace}/cache"), service, workspace)
     for run in ("1", "2"):
         backfill.run(read_table(spark, data_dir, "postings"), run)
     return backfill.enriched.read().selectExpr("int(run) AS run", "seq", "seniority", "outcome")
@@ -121,6 +119,6 @@ def cache_write_back(spark: SparkSession, data_dir: str, service: Service = STAN
 def _warm_backfill(spark: SparkSession, data_dir: str, service: Service) -> Backfill:
     postings, log = read_tables(spark, data_dir, "postings", "cache_log")
     workspace = new_workspace(spark, "backfill")
-    backfill = Backfill.into(workspace, cache_from_log(log, f"{workspace}/cache"), service)
+    backfill = Backfill(cache_from_log(log, f"{workspace}/cache"), service, workspace)
     backfill.run(postings, "archive")
     return backfill

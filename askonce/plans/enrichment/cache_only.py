@@ -67,8 +67,9 @@ def corrections(postings: DataFrame, log: DataFrame) -> DataFrame:
 def cache_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting as the current cache alone would label it."""
     postings, log = read_tables(spark, data_dir, "postings", "cache_log")
-    labelled = blank_scrape_details(label_from_cache(postings, current_entries(log)))
-    return labelled.select("seq", "cache_key", "matched", *POSTING_FIELDS)
+    labelled = label_from_cache(postings, current_entries(log))
+    trimmed = blank_scrape_details(labelled, F.col("matched"))
+    return trimmed.select("seq", "cache_key", "matched", *POSTING_FIELDS)
 
 
 def cache_asof_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Cached enrichment set up for job postings: the key is company and title, the value a level."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
@@ -46,8 +46,14 @@ def decode_postings(records: DataFrame, payload: str = "payload") -> DataFrame:
     return decode_json(records, payload, POSTING).withColumn("seniority", level())
 
 
+def triage(records: DataFrame, payload: str = "payload") -> DataFrame:
+    """Like :func:`decode_postings`, but only invalid records keep their bytes."""
+    invalid = F.col("reason").isNotNull()
+    return decode_postings(records, payload).withColumn(payload, F.when(invalid, F.col(payload)))
+
+
 def encode_postings(postings: DataFrame, *keep: str) -> DataFrame:
-    """Keyed postings as ``seq``, ``record_key``, a UTF-8 JSON ``payload`` and the named columns."""
+    """Keyed postings as ``seq``, ``record_key``, a JSON ``payload`` and the named columns."""
     payload = encode_json(POSTING_FIELDS).cast("binary").alias("payload")
     return postings.select("seq", F.col("cache_key").alias("record_key"), payload, *keep)
 
@@ -111,15 +117,19 @@ def count_by_level(postings: DataFrame, entries: DataFrame, *by: str) -> DataFra
     )
 
 
-def blank_scrape_details(labelled: DataFrame) -> DataFrame:
+def blank_scrape_details(postings: DataFrame, matched: Column) -> DataFrame:
     """Clear ``scraped_on`` and ``uuid`` where the key had an entry, as output consumers expect."""
-    unmatched = ~F.col("matched")
-    return labelled.withColumns(
-        {name: F.when(unmatched, F.col(name)) for name in ("scraped_on", "uuid")}
-    )
+    details = ("scraped_on", "uuid")
+    return postings.withColumns({name: F.when(~matched, F.col(name)) for name in details})
 
 
-def left_unresolved(enriched: DataFrame) -> DataFrame:
-    """The postings that stayed at level 0, with the ``reason``."""
+def with_reason_if_unresolved(enriched: DataFrame, own_level: str) -> DataFrame:
+    """Give postings that stayed at level 0 a ``reason``, and their own level back."""
+    unresolved = ~is_resolved()
     reason = F.when(F.col("outcome") == BAD_REQUEST, BAD_REQUEST).otherwise("lookup_failed")
-    return enriched.where(~is_resolved()).withColumn("reason", reason)
+    return enriched.withColumns(
+        {
+            "reason": F.when(unresolved, reason),
+            "seniority": F.when(unresolved, F.col(own_level)).otherwise(F.col("seniority")),
+        }
+    )

@@ -1,18 +1,56 @@
-"""A Spark session with the settings that these jobs run best under."""
+"""The Spark session: the settings that these jobs run best under, and sharing it among threads."""
 
-from pyspark import SparkConf
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
+
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A micro-batch runs a few dozen stages. Their generated code should still be there, and
+    # compiled, for the next batch and the next stream.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every Column costs more than a small micro-batch does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 
-def get_session(name: str = "askonce", overrides: dict[str, str] | None = None) -> SparkSession:
+def get_session(name: str = "askonce", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and resources are left to ``spark-submit``."""
     conf = SparkConf().setAll(list({**RECOMMENDED, **(overrides or {})}.items()))
     return SparkSession.builder.config(conf=conf).appName(name).getOrCreate()
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Fill in the settings that the session leaves open, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
+
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """:func:`set_defaults` for one block, such as the start of a query that copies them."""
+    filled = set_defaults(spark, settings)
+    try:
+        yield
+    finally:
+        for name in filled:
+            spark.conf.unset(name)
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark actions side by side. Stopping the caller's query stops them too."""
+    inheriting = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheriting(action)) for action in actions]
+        return [each.result() for each in running]

@@ -3,6 +3,7 @@
 import codecs
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import quote, urlsplit
 
@@ -13,13 +14,17 @@ from pyspark.sql import functions as F
 
 from askonce.functions.clock import epoch_micros
 from askonce.operators.reduce import first_per_key
-from askonce.operators.skew import join_per_key
+from askonce.session import set_defaults
 from askonce.sources.folders import make_folder, qualify
 from askonce.sources.replay import spans
-from askonce.sources.workspace import new_workspace
+from askonce.sources.workspace import new_workspace, persisted
 
 LINES = "file_path string, line_no int, line binary"
 
+# Unless this is set, Spark spends a whole task on looking at each new file.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+
 
 @dataclass(frozen=True)
 class Bucket:
@@ -36,8 +41,9 @@ class Bucket:
     files_per_poll: int | None = None
 
     def watch(self) -> DataFrame:
-        """The stream of new files' lines. Pass its micro-batches to :meth:`number_lines`."""
+        """The stream of new files' lines. Pass its micro-batches to :meth:`numbered`."""
         make_folder(self.spark, self.folder)
+        set_defaults(self.spark, {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)})
         reader = self.spark.readStream.options(lineSep="\n", recursiveFileLookup=True)
         # By default, files a week older than the newest would be passed over.
         reader = reader.option("maxFileAge", "36500d")
@@ -51,14 +57,28 @@ class Bucket:
             "_metadata.file_block_start AS block",
         )
 
-    def number_lines(self, batch: DataFrame) -> DataFrame:
+    @contextmanager
+    def numbered(self, batch: DataFrame) -> Iterator[DataFrame]:
         """A micro-batch as ``file_path``, ``landed_us``, ``line_no`` (from 1) and ``line``.
 
         Spark reads a large file as several blocks in different tasks. A line's number is its
         place in its block plus the lines in the file's earlier blocks, so only one row per block
-        has to be brought together.
+        has to be brought together. Those rows are computed first, so that Spark knows their size
+        and, if they are few, sends them to the lines instead of shuffling the lines.
         """
         lines = batch.withColumn("place", F.monotonically_increasing_id())
+        mark = f"X'{codecs.BOM_UTF8.hex()}'"
+        with persisted(self._blocks(lines)) as blocks:
+            blocks.count()
+            placed = lines.select("uri", "block", "place", "line").join(blocks, ["uri", "block"])
+            yield placed.selectExpr(
+                "file_path",
+                "landed_us",
+                "int(place + offset) AS line_no",
+                f"if(marked AND place + offset = 1, {mark} || line, line) AS line",
+            )
+
+    def _blocks(self, lines: DataFrame) -> DataFrame:
         blocks = lines.groupBy("uri", "file_bytes", "landed_us", "block").agg(
             F.expr("min(place) AS first_place"),
             F.expr("count(*) AS lines"),
@@ -69,20 +89,14 @@ class Bucket:
         # The text reader swallows a byte order mark. It shows as bytes that no line accounts
         # for (one fewer if the last line has no LF) and is put back, to judge lines as they are.
         unread = F.col("file_bytes") - F.sum("bytes_read").over(file)
-        blocks = self._identify(blocks).select(
+        marked = unread.isin(len(codecs.BOM_UTF8) - 1, len(codecs.BOM_UTF8))
+        return self._identify(blocks).select(
             "uri",
             "block",
             "file_path",
             "landed_us",
             (lines_before + 1 - F.col("first_place")).alias("offset"),
-            unread.isin(len(codecs.BOM_UTF8) - 1, len(codecs.BOM_UTF8)).alias("marked"),
-        )
-        placed = lines.select("uri", "block", "place", "line").join(blocks, ["uri", "block"])
-        return placed.selectExpr(
-            "file_path",
-            "landed_us",
-            "int(place + offset) AS line_no",
-            f"if(marked AND place + offset = 1, X'{codecs.BOM_UTF8.hex()}' || line, line) AS line",
+            (marked & ~F.col("uri").rlike(_COMPRESSED)).alias("marked"),
         )
 
     def _identify(self, files: DataFrame) -> DataFrame:
@@ -92,10 +106,10 @@ class Bucket:
         if self.inventory is None:
             return files.withColumn("file_path", name)
         named = files.drop("landed_us").withColumn("object_name", name)
-        return join_per_key(named, self.inventory, ["object_name"], spread_by="block")
+        return named.join(self.inventory, "object_name", "left")
 
 
-def restore_bucket(archive: DataFrame, deliveries: int = 2) -> Iterator[Bucket]:
+def restore_bucket(archive: DataFrame, deliveries: int = 1) -> Iterator[Bucket]:
     """Land an archive's ``(file_path, landed_at, body)`` rows as real files, oldest first.
 
     The bucket is yielded after each delivery. Objects are named by a hash of their path, because

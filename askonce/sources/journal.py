@@ -4,7 +4,7 @@
 that harmless, each write goes to a folder of its own and counts only once its marker exists::
 
     commit_no=7/commit_attempt=3f2a.../part-*.parquet
-    _commits/0000000007.append.3f2a....<label>
+    _commits/0/0000000007.append.3f2a....<label>
 
 A write that stops halfway has no marker and stays invisible; one whose label has a marker is
 skipped. Nothing is renamed, overwritten or deleted, so this holds on object stores too and a
@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from askonce.operators.narrow import narrow_to
-from askonce.sources.folders import create_marker, list_names
+from askonce.sources.folders import create_marker, list_names, make_folder
 
 COMMIT = "commit_no"
 COMPACT_AFTER = 24
 
 _ATTEMPT = "commit_attempt"
+# Markers are kept in folders of this many, and a full folder is listed only once.
+_PAGE = 1000
 _APPEND = "append"
 _REPLACE = "replace"
 
@@ -46,7 +48,8 @@ class Commit:
 
     @property
     def marker(self) -> str:
-        return f"{self.position:010d}.{self.kind}.{self.attempt}.{self.label}"
+        name = f"{self.position:010d}.{self.kind}.{self.attempt}.{self.label}"
+        return f"{self.position // _PAGE}/{name}"
 
     @property
     def folder(self) -> str:
@@ -54,7 +57,7 @@ class Commit:
 
 
 class Journal:
-    """A table that grows by labelled, all-or-nothing writes. It is created by its first write."""
+    """A table that grows by labelled, all-or-nothing writes. Until the first one it is empty."""
 
     def __init__(
         self,
@@ -69,21 +72,32 @@ class Journal:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.file_format = file_format
         self.partition_by = list(partition_by)
+        self._in_full_pages: list[Commit] = []
+
+    def create_if_missing(self) -> None:
+        """Make the table's folder now, so that a wrong path fails before anything is paid for."""
+        make_folder(self.spark, f"{self.path}/_commits")
 
     def commits(self) -> list[Commit]:
         """Every finished write, oldest first."""
-        names = list_names(self.spark, f"{self.path}/_commits")
-        return [Commit.from_marker(name) for name in names if name[0].isdigit()]
+        known = self._in_full_pages
+        while True:
+            page = _next_position(known) // _PAGE
+            names = list_names(self.spark, f"{self.path}/_commits/{page}")
+            known = known + [Commit.from_marker(name) for name in names if name[0].isdigit()]
+            if _next_position(known) // _PAGE == page:
+                return known
+            self._in_full_pages = known
 
     def holds(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return any(commit.label == _escape(label) for commit in self.commits())
+        return _labelled(self.commits(), label) is not None
 
     def live_commits(self, before: str | None = None) -> list[Commit]:
         """The writes that make up the table now, or just before the write with that label."""
-        live = []
+        live, end = [], before and _escape(before)
         for commit in self.commits():
-            if before is not None and commit.label == _escape(before):
+            if commit.label == end:
                 break
             if commit.kind == _REPLACE:
                 live = []
@@ -118,10 +132,9 @@ class Journal:
 
     def _write_once(self, label: str, kind: str, rows: DataFrame) -> DataFrame:
         commits = self.commits()
-        commit = next((commit for commit in commits if commit.label == _escape(label)), None)
+        commit = _labelled(commits, label)
         if commit is None:
-            position = commits[-1].position + 1 if commits else 0
-            commit = Commit(position, kind, uuid.uuid4().hex, _escape(label))
+            commit = Commit(_next_position(commits), kind, uuid.uuid4().hex, _escape(label))
             rows.to(self.schema.toNullable()).write.save(
                 f"{self.path}/{commit.folder}",
                 format=self.file_format,
@@ -178,5 +191,14 @@ class KeyedTable:
             self.journal.replace(f"compaction-{commits[-1].position}", self.read())
 
 
+def _next_position(commits: Sequence[Commit]) -> int:
+    return commits[-1].position + 1 if commits else 0
+
+
+def _labelled(commits: Sequence[Commit], label: str) -> Commit | None:
+    escaped = _escape(label)
+    return next((commit for commit in commits if commit.label == escaped), None)
+
+
 def _escape(label: str) -> str:
     return quote(label, safe="").replace("%", "+")

@@ -1,15 +1,20 @@
-"""Feed archived tables, unchanged and in arrival order, to a streaming job."""
+"""Feed archived tables, unchanged and in arrival order, to a streaming job.
 
-from collections.abc import Iterator, Mapping
+In one delivery the tables are streamed from where they lie, which is the cheapest way through a
+backlog. In several, they are copied to an inbox range by range. The caller runs its job on what
+is available before it takes the next delivery, so each further run resumes from a checkpoint.
+"""
+
+from collections.abc import Iterator
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askonce.schemas import TABLES
+from askonce.sources.tables import read_tables, stream_path
 from askonce.sources.workspace import new_workspace
 
-DELIVERIES = 2
-
 
 def spans(rows: DataFrame, position: Column, count: int) -> list[Column]:
     """Conditions that cut rows into ``count`` rising ranges of about equal size."""
@@ -24,23 +29,32 @@ def spans(rows: DataFrame, position: Column, count: int) -> list[Column]:
     ]
 
 
-def deliver(tables: Mapping[str, DataFrame], deliveries: int = DELIVERIES) -> Iterator[int]:
-    """Append each table to its folder in rising ranges of ``seq``, pausing after each delivery.
+def deliver(
+    spark: SparkSession, data_dir: str, *names: str, deliveries: int = 1
+) -> Iterator[list[str]]:
+    """Yield the paths to stream the named tables from, after each delivery.
 
-    The caller runs its job on what is available before taking the next delivery. All tables are
-    cut at the same positions, so their streams stay in step, and each run after the first
-    resumes from the job's checkpoint.
+    All tables are cut at the same values of their first column, which tells their order of
+    arrival, so their streams stay in step.
     """
-    leading = next(iter(tables.values()))
-    for number, span in enumerate(spans(leading, F.col("seq"), deliveries)):
-        for folder, table in tables.items():
-            table.where(span).write.mode("append").parquet(folder)
-        yield number
-
-
-def replay(*tables: DataFrame, deliveries: int = DELIVERIES) -> Iterator[list[DataFrame]]:
-    """:func:`deliver` tables into new folders, yielding the folders' streams each time."""
-    spark = tables[0].sparkSession
-    inboxes = {new_workspace(spark, "inbox"): table for table in tables}
-    for _ in deliver(inboxes, deliveries):
-        yield [spark.readStream.schema(rows.schema).parquet(path) for path, rows in inboxes.items()]
+    if deliveries == 1:
+        yield [stream_path(data_dir, name) for name in names]
+        return
+    inboxes = [new_workspace(spark, "inbox") for _ in names]
+    tables = [
+        table.withColumn("_arrival", table[0]) for table in read_tables(spark, data_dir, *names)
+    ]
+    for span in spans(tables[0], F.col("_arrival"), deliveries):
+        for table, inbox in zip(tables, inboxes):
+            table.where(span).drop("_arrival").write.mode("append").parquet(inbox)
+        yield inboxes
+
+
+def replay(
+    spark: SparkSession, data_dir: str, *names: str, deliveries: int = 1
+) -> Iterator[list[DataFrame]]:
+    """Yield the named tables as streams, after each delivery."""
+    for paths in deliver(spark, data_dir, *names, deliveries=deliveries):
+        yield [
+            spark.readStream.schema(TABLES[name]).parquet(path) for name, path in zip(names, paths)
+        ]

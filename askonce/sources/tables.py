@@ -23,8 +23,3 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def stream_path(data_dir: str, name: str) -> str:
     """A table's path as a pattern, since a file stream refuses the plain path of a single file."""
     return f"{data_dir}/{{{name}.parquet}}"
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table as a stream that is read in place, in no particular order."""
-    return spark.readStream.schema(TABLES[name]).parquet(stream_path(data_dir, name))

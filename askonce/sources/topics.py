@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 # The largest record that a Kafka producer sends by default.
 MAX_RECORD_BYTES = 1_048_576
 
-RECORDS = "seq bigint, record_key string, payload binary"
-REJECTS = f"{RECORDS}, reason string"
+REJECTS = "seq bigint, record_key string, payload binary, reason string"
 
 # Offsets count within a partition. They are spaced this far apart to be unique across a topic.
 _MAX_PARTITIONS = 1 << 16

@@ -12,15 +12,15 @@ from askonce.seniority import (
     STAND_IN,
     blank_scrape_details,
     cache_from_snapshot,
-    decode_postings,
     keyed,
     seniority_enrichment,
+    triage,
 )
 from askonce.service.client import Service
 from askonce.sources.bucket import LINES, Bucket, restore_bucket
 from askonce.sources.cache_store import CacheStore
 from askonce.sources.journal import Journal
-from askonce.sources.tables import read_table
+from askonce.sources.tables import read_table, read_tables
 from askonce.sources.workspace import new_workspace, persisted
 from askonce.streaming.runner import EVERY_MINUTE, start_batches
 
@@ -59,7 +59,8 @@ class FileEnrichment:
         rows = keyed(postings).withColumn("arrival", F.struct("landed_us", "file_path", "line_no"))
         spec = seniority_enrichment(order="arrival")
         with enrich(rows, spec, self._cache, self._service, label) as enriched:
-            self.output.append(label, blank_scrape_details(enriched.where(is_resolved())))
+            resolved = enriched.where(is_resolved())
+            self.output.append(label, blank_scrape_details(resolved, F.col("matched")))
 
 
 def line_quarantine(spark: SparkSession, path: str) -> Journal:
@@ -67,22 +68,22 @@ def line_quarantine(spark: SparkSession, path: str) -> Journal:
     return Journal(spark, f"{path}/quarantine", f"{LINES}, reason string")
 
 
-def file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the archived files in a bucket and ingest them, with a restart on the way."""
+def file_ingest(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
+    """Land the archived files in a bucket and load their postings into a typed table."""
     job = FileIngest(spark, new_workspace(spark, "file-ingest"))
-    for bucket in restore_bucket(read_table(spark, data_dir, "bucket_files")):
+    for bucket in restore_bucket(read_table(spark, data_dir, "bucket_files"), deliveries):
         job.start(bucket, poll=None).awaitTermination()
     return job.output.read()
 
 
 def enrich_bucket_files(
-    spark: SparkSession, data_dir: str, service: Service = STAND_IN
+    spark: SparkSession, data_dir: str, service: Service = STAND_IN, deliveries: int = 1
 ) -> DataFrame:
     """Bucket to bucket: enrich the archived files as they land, through a copy of the snapshot."""
+    archive, snapshot = read_tables(spark, data_dir, "bucket_files", "cache_snapshot")
     workspace = new_workspace(spark, "file-enrichment")
-    cache = cache_from_snapshot(read_table(spark, data_dir, "cache_snapshot"), f"{workspace}/cache")
-    job = FileEnrichment(cache, service, workspace)
-    for bucket in restore_bucket(read_table(spark, data_dir, "bucket_files")):
+    job = FileEnrichment(cache_from_snapshot(snapshot, f"{workspace}/cache"), service, workspace)
+    for bucket in restore_bucket(archive, deliveries):
         job.start(bucket, poll=None).awaitTermination()
     return job.output.read()
 
@@ -93,9 +94,8 @@ def _poll_postings(
     quarantine = line_quarantine(bucket.spark, path)
 
     def on_lines(batch: DataFrame, label: str) -> None:
-        decoded = decode_postings(bucket.number_lines(batch), "line")
-        with persisted(decoded.withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))) as lines:
-            quarantine.append(label, lines.where("reason IS NOT NULL"))
-            handle(lines.where("reason IS NULL").drop("line", "reason"), label)
+        with bucket.numbered(batch) as lines, persisted(triage(lines, "line")) as decoded:
+            quarantine.append(label, decoded.where("reason IS NOT NULL"))
+            handle(decoded.where("reason IS NULL").drop("line", "reason"), label)
 
     return start_batches(bucket.watch(), on_lines, f"{path}/checkpoint", poll)

@@ -8,6 +8,7 @@ from askonce.operators.json_records import NULL_RECORD
 from askonce.operators.reduce import last_per_key
 from askonce.schemas import POSTING_FIELDS
 from askonce.seniority import cache_from_snapshot, decode_postings, log_states
+from askonce.session import concurrently
 from askonce.sources.cache_store import CacheStore
 from askonce.sources.journal import Journal, KeyedTable
 from askonce.sources.replay import replay
@@ -18,23 +19,25 @@ from askonce.streaming.runner import start_batches
 
 
 def apply_cache_records(
-    records: DataFrame, cache: CacheStore, quarantine: Journal, label: str
+    decoded: DataFrame, cache: CacheStore, quarantine: Journal, label: str
 ) -> None:
-    """Set or delete the key of each raw record; invalid and keyless ones go to quarantine.
+    """Set or delete the key of each decoded record; invalid and keyless ones go to quarantine.
 
     The record's key is what counts, whatever company and title its payload names.
     """
     usable = F.expr(f"record_key IS NOT NULL AND (reason IS NULL OR reason = '{NULL_RECORD}')")
-    with persisted(decode_postings(records)) as decoded:
-        updates = decoded.where(usable).select(
-            "seq",
-            F.col("produced_at").alias("written_at"),
-            F.col("record_key").alias("cache_key"),
-            F.when(F.col("reason").isNull(), F.struct(*POSTING_FIELDS)).alias("posting"),
-        )
-        cache.write(f"{label}-feed", updates, source="feed")
-        reason = F.expr(f"coalesce(nullif(reason, '{NULL_RECORD}'), 'no_key')")
-        quarantine.append(label, decoded.where(~usable).withColumn("reason", reason))
+    updates = decoded.where(usable).selectExpr(
+        "seq",
+        "produced_at AS written_at",
+        "record_key AS cache_key",
+        f"if(reason IS NULL, struct({', '.join(POSTING_FIELDS)}), NULL) AS posting",
+    )
+    reason = F.expr(f"coalesce(nullif(reason, '{NULL_RECORD}'), 'no_key')")
+    concurrently(
+        decoded.sparkSession,
+        lambda: cache.write(f"{label}-feed", updates, source="feed"),
+        lambda: quarantine.append(label, decoded.where(~usable).withColumn("reason", reason)),
+    )
 
 
 def start_prewarm(
@@ -43,10 +46,11 @@ def start_prewarm(
     """Load a stream of raw cache records, keeping the checkpoint and quarantine under ``path``."""
     quarantine = Journal(feed.sparkSession, f"{path}/quarantine", REJECTS)
 
-    def load(records: DataFrame, label: str) -> None:
-        apply_cache_records(records, cache, quarantine, label)
+    def load(decoded: DataFrame, label: str) -> None:
+        with persisted(decoded):
+            apply_cache_records(decoded, cache, quarantine, label)
 
-    return start_batches(feed, load, f"{path}/checkpoint", poll)
+    return start_batches(decode_postings(feed), load, f"{path}/checkpoint", poll)
 
 
 class CacheMirror:
@@ -78,18 +82,18 @@ class CacheMirror:
         return last_per_key(states, ["cache_key"], "seq")
 
 
-def cache_prewarm(spark: SparkSession, data_dir: str) -> DataFrame:
+def cache_prewarm(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
     """A copy of the snapshot after outside producers' records have been streamed into it."""
     workspace = new_workspace(spark, "prewarm")
     cache = cache_from_snapshot(read_table(spark, data_dir, "cache_snapshot"), f"{workspace}/cache")
-    for (feed,) in replay(read_table(spark, data_dir, "cache_feed")):
+    for (feed,) in replay(spark, data_dir, "cache_feed", deliveries=deliveries):
         start_prewarm(feed, cache, workspace).awaitTermination()
     return cache.entries().selectExpr("cache_key", "seniority", "seq AS source_seq")
 
 
-def stream_cache_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest-value table that results from streaming the cache log, with a stop on the way."""
+def stream_cache_table(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
+    """The latest-value table that results from streaming the cache log."""
     mirror = CacheMirror(spark, new_workspace(spark, "cache-mirror"))
-    for (log,) in replay(read_table(spark, data_dir, "cache_log")):
+    for (log,) in replay(spark, data_dir, "cache_log", deliveries=deliveries):
         mirror.start(log).awaitTermination()
     return mirror.read()

@@ -4,26 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from askonce.operators.enrich import enrich, is_resolved
-from askonce.schemas import POSTING_FIELDS, TABLES
+from askonce.operators.enrich import enrich
+from askonce.schemas import POSTING, POSTING_FIELDS, TABLES
 from askonce.seniority import (
     blank_scrape_details,
     decode_postings,
     encode_postings,
     keyed,
-    left_unresolved,
     open_cache,
     seniority_enrichment,
+    with_reason_if_unresolved,
 )
 from askonce.settings import Settings, configured_service, load_settings
 from askonce.sources.cache_store import CacheStore
 from askonce.sources.journal import Journal
 from askonce.sources.replay import deliver
-from askonce.sources.tables import read_table, stream_path
-from askonce.sources.topics import RECORDS, REJECTS, read_feed, record_bytes, to_kafka
+from askonce.sources.tables import stream_path
+from askonce.sources.topics import REJECTS, read_feed, record_bytes, to_kafka
 from askonce.sources.workspace import new_workspace, persisted
 from askonce.streaming.cache_feeds import apply_cache_records
-from askonce.streaming.runner import combine, part, start_batches
+from askonce.streaming.runner import start_batches
 
 # Settings for a run over recorded input that stops by itself and calls no real service.
 DRY_RUN = {
@@ -31,78 +31,90 @@ DRY_RUN = {
     "stream": {"poll": ""},
 }
 
+_ENRICHED = "verdict = 'enriched'"
+
 
 class FeedEnrichment:
     """One enrichment stream with its own checkpoint and outputs under ``path``.
 
-    Every input record ends up exactly once in ``output`` or in ``rejects``. Rejects are records
-    too, with a reason (undecodable, unresolved or too large), so they can be sent in again.
+    Every input record ends up exactly once in :meth:`output` or in :meth:`rejects`. The two are
+    partitions of one table, written in one pass and committed together. Rejects are records too,
+    with a reason (undecodable, unresolved or too large), so they can be sent in again.
     """
 
     def __init__(self, cache: CacheStore, path: str, settings: Settings):
         spark = cache.log.spark
-        self.output = Journal(spark, f"{path}/output", RECORDS)
-        self.rejects = Journal(spark, f"{path}/rejects", REJECTS)
+        schema = f"{REJECTS}, verdict string"
+        self.records = Journal(spark, f"{path}/records", schema, partition_by=["verdict"])
         self.cache_rejects = Journal(spark, f"{path}/cache_rejects", REJECTS)
-        self._cache = cache
+        self.cache = cache
         self._checkpoint = f"{path}/checkpoint"
         self._settings = settings
         self._service = configured_service(settings)
-        self._spec = seniority_enrichment()
+        for store in (cache.log, self.records, self.cache_rejects):
+            store.create_if_missing()
 
     def start(self, postings: DataFrame, cache_feed: DataFrame | None = None) -> StreamingQuery:
         """Enrich a stream of raw records. In each micro-batch, cache records are applied first."""
+        columns = ("seq", "produced_at", "record_key", "payload")
+        records = postings.selectExpr(*columns, "false AS for_cache")
+        if cache_feed is not None:
+            records = records.unionByName(cache_feed.selectExpr(*columns, "true AS for_cache"))
+        # A valid posting can be encoded again if it is rejected later, so its bytes are let go.
+        payload = F.expr("if(for_cache OR reason IS NOT NULL, payload, NULL)")
+        decoded = decode_postings(records).withColumn("payload", payload)
         poll = self._settings["stream"]["poll"]
-        if cache_feed is None:
-            return start_batches(postings, self._enrich, self._checkpoint, poll)
-        both = combine(postings=postings, cache_feed=cache_feed)
-        return start_batches(both, self._update_and_enrich, self._checkpoint, poll)
+        return start_batches(decoded, self._handle, self._checkpoint, poll)
+
+    def output(self) -> DataFrame:
+        """The enriched records so far: ``seq``, the cache key and the posting as JSON."""
+        return self.records.read().where(_ENRICHED).drop("reason", "verdict")
+
+    def rejects(self) -> DataFrame:
+        """The records that were set aside so far, with the ``reason``."""
+        return self.records.read().where(f"NOT {_ENRICHED}").drop("verdict")
 
     def enriched_postings(self) -> DataFrame:
         """The output so far, decoded as a consumer would."""
-        decoded = decode_postings(self.output.read())
-        return decoded.select("seq", F.col("record_key").alias("cache_key"), *POSTING_FIELDS)
+        posting = F.from_json(F.col("payload").cast("string"), POSTING)
+        records = self.output().withColumn("posting", posting)
+        return records.selectExpr("seq", "record_key AS cache_key", "posting.*")
 
-    def _update_and_enrich(self, batch: DataFrame, label: str) -> None:
-        with persisted(batch):
-            cache_records = part(batch, "cache_feed")
+    def _handle(self, decoded: DataFrame, label: str) -> None:
+        with persisted(decoded):
+            cache_records = decoded.where("for_cache")
             if cache_records.count():
-                apply_cache_records(cache_records, self._cache, self.cache_rejects, label)
-            self._enrich(part(batch, "postings"), label)
-
-    def _enrich(self, records: DataFrame, label: str) -> None:
+                apply_cache_records(cache_records, self.cache, self.cache_rejects, label)
+            written = self._enrich(decoded.where("NOT for_cache"), label)
+        if topic := self._settings["output"]["kafka"]:
+            to_kafka(written.where(_ENRICHED)).write.format("kafka").options(**topic).save()
+
+    def _enrich(self, decoded: DataFrame, label: str) -> DataFrame:
+        valid, invalid = decoded.where("reason IS NULL"), decoded.where("reason IS NOT NULL")
+        postings = keyed(valid.selectExpr("seq", *POSTING_FIELDS, "seniority AS own"))
+        with enrich(postings, seniority_enrichment(), self.cache, self._service, label) as enriched:
+            outgoing = self._encode(enriched)
+            records = outgoing.unionByName(invalid.select(outgoing.columns))
+            verdict = F.expr("if(reason IS NULL, 'enriched', 'rejected')")
+            return self.records.append(label, records.withColumn("verdict", verdict))
+
+    def _encode(self, enriched: DataFrame) -> DataFrame:
+        """Records with a ``reason`` unless they may go out. Unresolved ones are as they came."""
         options = self._settings["output"]
-        fits = record_bytes() <= options["max_record_bytes"]
-        original = F.expr("if(reason IS NULL, NULL, payload)")
-        with persisted(decode_postings(records).withColumn("payload", original)) as decoded:
-            valid = decoded.where("reason IS NULL")
-            postings = keyed(valid.select("seq", *POSTING_FIELDS, F.col("seniority").alias("own")))
-            with enrich(postings, self._spec, self._cache, self._service, label) as enriched:
-                resolved = enriched.where(is_resolved())
-                if not options["keep_scrape_details"]:
-                    resolved = blank_scrape_details(resolved)
-                outgoing = encode_postings(resolved)
-                written = self.output.append(label, outgoing.where(fits))
-                unresolved = left_unresolved(enriched).withColumn("seniority", F.col("own"))
-                rejected = (
-                    decoded.where("reason IS NOT NULL")
-                    .select(self.rejects.schema.names)
-                    .unionByName(encode_postings(unresolved, "reason"))
-                    .unionByName(outgoing.where(~fits).withColumn("reason", F.lit("too_large")))
-                )
-                self.rejects.append(label, rejected)
-        if options["kafka"]:
-            to_kafka(written).write.format("kafka").options(**options["kafka"]).save()
+        postings = with_reason_if_unresolved(enriched, own_level="own")
+        if not options["keep_scrape_details"]:
+            postings = blank_scrape_details(postings, F.expr("matched AND resolved"))
+        too_large = F.when(record_bytes() > options["max_record_bytes"], "too_large")
+        records = encode_postings(postings, "reason")
+        return records.withColumn("reason", F.coalesce("reason", too_large))
 
 
 def open_feed_enrichment(spark: SparkSession, settings: Settings) -> FeedEnrichment:
-    """The job and stores under the configured root. Missing stores appear on first use."""
+    """The job and stores under the configured root. Missing stores are created."""
     stores = settings["stores"]
     if not stores["root"]:
         raise ValueError("stores.root must name a folder that every executor can reach")
     cache = open_cache(spark, f"{stores['root']}/cache", stores["compact_after"])
-    if stores["rebuild_cache_on_start"]:
-        cache.compact()
     return FeedEnrichment(cache, stores["root"], settings)
 
 
@@ -114,19 +126,18 @@ def start_feed_enrichment(spark: SparkSession, settings: Settings) -> StreamingQ
         return read_feed(spark, source["format"], source["options"], TABLES[table])
 
     job = open_feed_enrichment(spark, settings)
+    if settings["stores"]["rebuild_cache_on_start"]:
+        job.cache.compact()
     cache_feed = feed("cache_feed", "cache_feed") if settings["cache_feed"]["format"] else None
     return job.start(feed("postings", "posting_feed"), cache_feed)
 
 
-def enrich_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the application over the recorded feeds, with a stop on the way, and decode its output."""
-    inbox = new_workspace(spark, "inbox")
-    settings = load_settings(
-        stores={"root": new_workspace(spark, "feed-enrichment")},
-        postings={"options": {"path": inbox}},
-        cache_feed={"format": "parquet", "options": {"path": stream_path(data_dir, "cache_feed")}},
-        **DRY_RUN,
-    )
-    for _ in deliver({inbox: read_table(spark, data_dir, "posting_feed")}):
+def enrich_feed_stream(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
+    """Run the whole application over the recorded feeds, and decode its output."""
+    stores = {"root": new_workspace(spark, "feed-enrichment")}
+    cache_feed = {"format": "parquet", "options": {"path": stream_path(data_dir, "cache_feed")}}
+    for (inbox,) in deliver(spark, data_dir, "posting_feed", deliveries=deliveries):
+        postings = {"options": {"path": inbox}}
+        settings = load_settings(stores=stores, postings=postings, cache_feed=cache_feed, **DRY_RUN)
         start_feed_enrichment(spark, settings).awaitTermination()
     return open_feed_enrichment(spark, settings).enriched_postings()

@@ -14,9 +14,9 @@ from askonce.seniority import decode_postings, keyed
 from askonce.sources.folders import make_folder
 from askonce.sources.journal import Journal
 from askonce.sources.replay import replay
-from askonce.sources.tables import read_table, read_tables, stream_table
+from askonce.sources.tables import read_table
 from askonce.sources.workspace import new_workspace
-from askonce.streaming.runner import start_batches, start_updates, triggered
+from askonce.streaming.runner import start_updates, triggered
 
 QUEUE = "cache_key string, seq bigint, request_id string, company string, title string"
 
@@ -86,27 +86,28 @@ def start_queueing(
     return start_updates(firsts, enqueue, queue, checkpoint, poll)
 
 
-def json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_ingest(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
     """Stream the raw feed into a typed table, skipping what cannot be decoded."""
     workspace = new_workspace(spark, "json-ingest")
-    start_decoding(stream_table(spark, data_dir, "posting_feed"), workspace).awaitTermination()
+    for (feed,) in replay(spark, data_dir, "posting_feed", deliveries=deliveries):
+        start_decoding(feed, workspace).awaitTermination()
     return spark.read.schema(TABLES["postings"]).parquet(f"{workspace}/postings")
 
 
-def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the postings, with a restart on the way, and keep those that are not resends."""
+def stream_drop_resends(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
+    """Stream the postings and keep those that a sender has not delivered before."""
     workspace = new_workspace(spark, "resends")
     output = Journal(spark, f"{workspace}/output", TABLES["postings"])
-    for (postings,) in replay(read_table(spark, data_dir, "postings")):
+    for (postings,) in replay(spark, data_dir, "postings", deliveries=deliveries):
         start_dropping_resends(postings, output, f"{workspace}/checkpoint").awaitTermination()
     return output.read()
 
 
-def stream_request_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the postings, with a restart on the way, and queue each key the snapshot misses."""
-    archive, snapshot = read_tables(spark, data_dir, "postings", "cache_snapshot")
+def stream_request_queue(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
+    """Stream the postings and queue each key that the snapshot misses, at its first sight."""
+    snapshot = read_table(spark, data_dir, "cache_snapshot")
     workspace = new_workspace(spark, "request-queue")
     queue = Journal(spark, f"{workspace}/queue", QUEUE)
-    for (postings,) in replay(archive):
+    for (postings,) in replay(spark, data_dir, "postings", deliveries=deliveries):
         start_queueing(postings, snapshot, queue, f"{workspace}/checkpoint").awaitTermination()
     return queue.read()

@@ -14,7 +14,7 @@ from askonce.service.standins import TitleWordStandIn
 from askonce.sources.cache_store import CacheStore
 from askonce.sources.journal import Journal
 from askonce.sources.replay import replay
-from askonce.sources.tables import read_tables
+from askonce.sources.tables import read_table
 from askonce.sources.workspace import new_workspace, persisted
 from askonce.streaming.restart import ENRICHED
 from askonce.streaming.runner import start_batches
@@ -72,13 +72,12 @@ class LearnedEnrichment:
         return self._model
 
 
-def stream_learned_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_learned_enrichment(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """Replay the postings through a copy of the recorded cache and a model learnt from it."""
-    archive, log = read_tables(spark, data_dir, "postings", "cache_log")
     workspace = new_workspace(spark, "learned-enrichment")
-    cache = cache_from_log(log, f"{workspace}/cache")
+    cache = cache_from_log(read_table(spark, data_dir, "cache_log"), f"{workspace}/cache")
     job = LearnedEnrichment(cache, Service(TitleWordStandIn), workspace)
-    for (postings,) in replay(archive):
+    for (postings,) in replay(spark, data_dir, "postings", deliveries=deliveries):
         job.start(postings).awaitTermination()
     return job.output.read().select("seq", "cache_key", "seniority", "outcome", "confidence")
 

@@ -18,7 +18,6 @@ from askonce.service.client import Service
 from askonce.sources.cache_store import SERVICE, CacheStore
 from askonce.sources.journal import Journal
 from askonce.sources.replay import replay
-from askonce.sources.tables import read_tables
 from askonce.sources.workspace import new_workspace, persisted
 from askonce.streaming.restart import ENRICHED
 from askonce.streaming.runner import combine, part, start_batches
@@ -81,10 +80,12 @@ class LiveEnrichment:
             self.output.append(label, enriched.where(is_resolved()))
 
 
-def enrich_live_cache(spark: SparkSession, data_dir: str, service: Service = STAND_IN) -> DataFrame:
+def enrich_live_cache(
+    spark: SparkSession, data_dir: str, service: Service = STAND_IN, deliveries: int = 1
+) -> DataFrame:
     """Replay the postings and the cache log together into a cache that starts empty."""
     workspace = new_workspace(spark, "live-enrichment")
     job = LiveEnrichment(open_cache(spark, f"{workspace}/cache"), service, workspace)
-    for postings, log in replay(*read_tables(spark, data_dir, "postings", "cache_log")):
+    for postings, log in replay(spark, data_dir, "postings", "cache_log", deliveries=deliveries):
         job.start(postings, log).awaitTermination()
     return job.output.read().select("seq", "cache_key", "seniority", "outcome")

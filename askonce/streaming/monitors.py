@@ -19,7 +19,8 @@ from askonce.plans.records.delivery import DELIVERED
 from askonce.seniority import count_by_level, keyed, label_from_cache
 from askonce.sources.journal import COMMIT, Journal, KeyedTable
 from askonce.sources.pending import PendingTable
-from askonce.sources.tables import read_table, stream_table
+from askonce.sources.replay import replay
+from askonce.sources.tables import read_table
 from askonce.sources.workspace import new_workspace, persisted
 from askonce.streaming.runner import combine, part, start_batches, start_updates
 
@@ -199,32 +200,35 @@ class DeliveryTimeouts:
             self._receipts.update(label, new_receipts, cleared=on_time)
 
 
-def stream_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hit_rate(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
     """Stream the postings against the snapshot and report its hourly hit rate."""
     monitor = HitRate(spark, new_workspace(spark, "hit-rate"))
     snapshot = read_table(spark, data_dir, "cache_snapshot")
-    monitor.start(stream_table(spark, data_dir, "postings"), snapshot).awaitTermination()
+    for (postings,) in replay(spark, data_dir, "postings", deliveries=deliveries):
+        monitor.start(postings, snapshot).awaitTermination()
     return monitor.read()
 
 
-def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_failure_alerts(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
     """Stream the call log and list the windows that raise an alert."""
     monitor = FailureAlerts(spark, new_workspace(spark, "failure-alerts"))
-    monitor.start(stream_table(spark, data_dir, "service_calls")).awaitTermination()
+    for (calls,) in replay(spark, data_dir, "service_calls", deliveries=deliveries):
+        monitor.start(calls).awaitTermination()
     return monitor.read()
 
 
-def stream_miss_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_miss_bursts(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
     """Stream the postings and spot bursts of misses, which race the first answer to the cache."""
     monitor = MissBursts(spark, new_workspace(spark, "miss-bursts"))
     snapshot = read_table(spark, data_dir, "cache_snapshot")
-    monitor.start(stream_table(spark, data_dir, "postings"), snapshot).awaitTermination()
+    for (postings,) in replay(spark, data_dir, "postings", deliveries=deliveries):
+        monitor.start(postings, snapshot).awaitTermination()
     return monitor.read()
 
 
-def stream_delivery_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_delivery_timeouts(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
     """Stream postings and receipts together and flag what was not written within a minute."""
     monitor = DeliveryTimeouts(spark, new_workspace(spark, "delivery-timeouts"))
-    streams = [stream_table(spark, data_dir, name) for name in ("postings", "output_receipts")]
-    monitor.start(*streams).awaitTermination()
+    for streams in replay(spark, data_dir, "postings", "output_receipts", deliveries=deliveries):
+        monitor.start(*streams).awaitTermination()
     return monitor.read()

@@ -12,7 +12,6 @@ from askonce.seniority import log_states, open_cache
 from askonce.sources.journal import Journal
 from askonce.sources.pending import PendingTable
 from askonce.sources.replay import replay
-from askonce.sources.tables import read_tables
 from askonce.sources.workspace import new_workspace, persisted
 from askonce.streaming.live_cache import probe_live
 from askonce.streaming.runner import combine, start_batches
@@ -57,9 +56,9 @@ class ParkingLot:
             self.parked.update(label, arrivals, cleared=self.released.append(label, leaving))
 
 
-def stream_park_and_release(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_park_and_release(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
     """Replay the postings and the cache log together, and list who had to wait for what."""
     lot = ParkingLot(spark, new_workspace(spark, "parking"))
-    for postings, log in replay(*read_tables(spark, data_dir, "postings", "cache_log")):
+    for postings, log in replay(spark, data_dir, "postings", "cache_log", deliveries=deliveries):
         lot.start(postings, log).awaitTermination()
     return lot.history()

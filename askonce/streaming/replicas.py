@@ -14,10 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 from askonce.seniority import open_cache
 from askonce.settings import Settings, load_settings
 from askonce.sources.cache_store import CacheStore
-from askonce.sources.tables import stream_table
+from askonce.sources.replay import replay
 from askonce.sources.workspace import new_workspace
 from askonce.streaming.cache_feeds import start_prewarm
 from askonce.streaming.feed import DRY_RUN, FeedEnrichment
+from askonce.streaming.runner import await_all
 
 
 class Replicas:
@@ -51,15 +52,10 @@ def enrich_concurrent_replicas(spark: SparkSession, data_dir: str, count: int =
     """
     workspace = new_workspace(spark, "replicas")
     cache = open_cache(spark, f"{workspace}/cache")
-    cache_feed = stream_table(spark, data_dir, "cache_feed")
-    start_prewarm(cache_feed, cache, f"{workspace}/prewarm").awaitTermination()
+    for (cache_feed,) in replay(spark, data_dir, "cache_feed"):
+        start_prewarm(cache_feed, cache, f"{workspace}/prewarm").awaitTermination()
     settings = load_settings(output={"keep_scrape_details": True}, **DRY_RUN)
     replicas = Replicas(cache, workspace, settings, count)
-    queries = replicas.start(stream_table(spark, data_dir, "posting_feed"))
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
+    for (feed,) in replay(spark, data_dir, "posting_feed"):
+        await_all(replicas.start(feed))
     return replicas.enriched_postings()

@@ -1,6 +1,6 @@
 """Streaming enrichment of decoded postings, and a drill that stops it at the worst moment."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from askonce.service.client import Service
 from askonce.sources.cache_store import CacheStore
 from askonce.sources.journal import Journal
 from askonce.sources.replay import replay
-from askonce.sources.tables import read_tables
+from askonce.sources.tables import read_table
 from askonce.sources.workspace import new_workspace
 from askonce.streaming.runner import start_batches
 
@@ -47,20 +47,21 @@ def start_enrichment(
 
 
 def restart_drill(
-    postings: DataFrame, cache: CacheStore, service: Service, path: str, batches: int = 3
+    deliveries: Iterable[DataFrame], cache: CacheStore, service: Service, path: str, stop_in: int
 ) -> DataFrame:
-    """Stream an archive, killing the middle batch between its answers and its output.
+    """Enrich a stream delivery by delivery, killing one batch between its answers and its output.
 
-    Returns the stored output, which must be that of an unbroken run.
+    ``stop_in`` numbers that delivery, from 0. Returns the stored output, which must be that of an
+    unbroken run.
     """
-    output = Journal(postings.sparkSession, f"{path}/output", ENRICHED)
+    output = Journal(cache.log.spark, f"{path}/output", ENRICHED)
     checkpoint = f"{path}/checkpoint"
 
     def stop(label: str, _: DataFrame) -> None:
         raise PlannedStop(label)
 
-    for number, (stream,) in enumerate(replay(postings, deliveries=batches)):
-        if number == batches // 2:
+    for number, stream in enumerate(deliveries):
+        if number == stop_in:
             try:
                 start_enrichment(stream, cache, service, stop, checkpoint).awaitTermination()
             except StreamingQueryException as error:
@@ -71,10 +72,11 @@ def restart_drill(
 
 
 def enrich_stream_restart(
-    spark: SparkSession, data_dir: str, service: Service = STAND_IN
+    spark: SparkSession, data_dir: str, service: Service = STAND_IN, deliveries: int = 3
 ) -> DataFrame:
     """Survive a stop in mid-batch with every posting written once and no answer paid twice."""
-    postings, snapshot = read_tables(spark, data_dir, "postings", "cache_snapshot")
     workspace = new_workspace(spark, "restart-drill")
-    cache = cache_from_snapshot(snapshot, f"{workspace}/cache")
-    return restart_drill(postings, cache, service, workspace).select("seq", "cache_key", "seniority")
+    cache = cache_from_snapshot(read_table(spark, data_dir, "cache_snapshot"), f"{workspace}/cache")
+    streams = (postings for (postings,) in replay(spark, data_dir, "postings", deliveries=deliveries))
+    output = restart_drill(streams, cache, service, workspace, stop_in=deliveries // 2)
+    return output.select("seq", "cache_key", "seniority")

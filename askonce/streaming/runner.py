@@ -1,14 +1,14 @@
 """Start streaming queries whose micro-batches can safely run twice."""
 
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from askonce.session import temporary_defaults
 from askonce.sources.folders import create_marker, list_names
 from askonce.sources.journal import Journal
 
@@ -68,10 +68,20 @@ def start_updates(
         else:
             handle(rows, label)
 
-    with _defaults(stream.sparkSession, _STATE_ON_DISK):
+    with temporary_defaults(stream.sparkSession, _STATE_ON_DISK):
         return start_batches(stream, on_batch, checkpoint, poll)
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for several queries. None is left running if the wait ends in an error."""
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def combine(**streams: DataFrame) -> DataFrame:
     """Several streams as one, so that a single checkpoint holds all their positions."""
     wrapped = [stream.select(F.struct("*").alias(name)) for name, stream in streams.items()]
@@ -88,16 +98,3 @@ def _stream_id(spark: SparkSession, checkpoint: str) -> str:
     if not list_names(spark, folder):
         create_marker(spark, f"{folder}/{uuid.uuid4().hex}")
     return list_names(spark, folder)[-1]
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves open, just long enough for a query to copy them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

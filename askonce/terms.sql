@@ -1,4 +1,4 @@
--- Terms that the reference statements share.
+-- Terms that the jobs' expected results share.
 WITH RECURSIVE
 url_paths AS (
     SELECT *,
