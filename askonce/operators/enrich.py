@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from askonce.operators.lookup import REQUEST, lookup
 from askonce.operators.reduce import first_per_key
-from askonce.operators.skew import Salt
+from askonce.operators.skew import Salt, is_small
 from askonce.service.client import Service
 from askonce.sources.cache_store import CacheStore
 from askonce.sources.workspace import persisted
@@ -118,13 +118,17 @@ def enrich(
 
     The answers are in the cache before the block starts. Running the same ``label`` again reuses
     them and reads the cache as it was at first, so it gives the same rows and makes no calls.
-    Within the block the result can be written to several places at the price of one cache probe.
+
+    The probed rows are needed twice. If the probe shuffles them they are kept until the block
+    ends; a cache that Spark broadcasts is cheaper to probe again.
     """
     salt = Salt(rows, [spec.key], spread_by=spec.order)
     with ExitStack() as held:
         with cache.lock:
-            entries = cache.entries(before=label, only=rows)
-            probed = held.enter_context(persisted(_probe(rows, entries, spec, salt)))
+            entries = cache.entries(spec.value, before=label, only=rows).select(spec.key, spec.value)
+            probed = _probe(rows, entries, spec, salt)
+            if not is_small(entries):
+                held.enter_context(persisted(probed))
             answers = fill_cache(probed, spec, cache, service, label)
         yield _apply_answers(probed, answers, spec, salt)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askonce.operators.skew import join_per_key
+from askonce.operators.skew import Salt, join_per_key, reusable
 from askonce.sources.workspace import materialize_and_measure
 
 
@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     while state["moved"]:
         links, state = materialize_and_measure(
-            _small_star(_large_star(links)), moved=F.count_if("moved")
+            _small_star(reusable(_large_star(links))), moved=F.count_if("moved")
         )
     return links.select("node", "root")
 
@@ -55,11 +55,11 @@ def spread_labels(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     node. The result has each ``node`` that can be reached, its ``hops`` and the lowest ``label``
     among the nearest seeds. A seed counts as one hop from itself.
     """
+    by_source = Salt(edges, ["source"], spread_by="target")
     frontier, visited, steps = seeds, [], []
     while True:
         sources = frontier.selectExpr("node AS source", "label")
-        reached = join_per_key(edges, sources, ["source"], "target", how="inner")
-        reached = reached.selectExpr("target AS node", "label")
+        reached = by_source.join(edges, sources, "inner").selectExpr("target AS node", "label")
         if not steps:
             reached = reached.unionByName(seeds)
         reached = reached.groupBy("node").agg(F.min("label").alias("label"))

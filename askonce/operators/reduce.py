@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str | Column) -> DataFrame:
@@ -21,7 +22,7 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: str | Column) -> D
 
 
 def plurality(votes: DataFrame, key: str, choice: str) -> DataFrame:
-    """Each key's most frequent ``choice`` (the lowest on a tie), its ``agreeing`` and all ``votes``."""
+    """Each key's commonest ``choice``, the lowest on a tie, with ``agreeing`` and all ``votes``."""
     tallies = votes.groupBy(key, choice).agg(F.count("*").alias("_tally"))
     return tallies.groupBy(key).agg(
         F.min_by(choice, F.struct(-F.col("_tally"), choice)).alias(choice),
@@ -32,5 +33,9 @@ def plurality(votes: DataFrame, key: str, choice: str) -> DataFrame:
 
 def _pick(rows: DataFrame, keys: Sequence[str], order: str | Column, by: Callable) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
-    picked = rows.groupBy(*keys).agg(by(F.struct(*others), order).alias("_row"))
-    return picked.select(*keys, "_row.*")
+    groups = rows.groupBy(*keys)
+    if isinstance(order, str) and isinstance(rows.schema[order].dataType, NumericType):
+        # Picked one by one, unused columns are pruned and numbers need no sort. Each pick carries
+        # its own copy of the order, so this only pays if that is small.
+        return groups.agg(*[by(name, order).alias(name) for name in others])
+    return groups.agg(by(F.struct(*others), order).alias("_row")).select(*keys, "_row.*")

@@ -11,6 +11,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from askonce.sources.workspace import materialize
+
 # Pieces are a quarter of an average shuffle partition, so that a few can share one.
 _PIECES_PER_PARTITION = 4
 _MAX_PIECES = 8192
@@ -29,6 +31,11 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def reusable(rows: DataFrame) -> DataFrame:
+    """Costly rows, stored unless they are few. Finding and splitting hot keys reads them again."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 def piece_count(spark: SparkSession) -> int:
     """Into how many even pieces work is cut. A key with more rows than one piece is hot."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -8,7 +8,7 @@ by preconditioned conjugate gradients, with two joins per step. Only a few sums
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askonce.operators.skew import join_per_key
+from askonce.operators.skew import Salt, join_per_key
 from askonce.sources.workspace import materialize, materialize_and_measure
 
 _STATE = ("row", "diagonal", "margin", "effect", "residual", "direction")
@@ -21,7 +21,6 @@ def row_effects(cells: DataFrame, penalty: float, tolerance: float) -> DataFrame
     effects minimize the squared error of the observations plus ``penalty`` times the sum of all
     squared effects.
     """
-    cells = materialize(cells)
     columns = cells.groupBy("col").agg(
         F.expr(f"1 / (sum(n) + {penalty}D) AS shrink"), F.expr("sum(total) AS col_total")
     )
@@ -35,7 +34,7 @@ def row_effects(cells: DataFrame, penalty: float, tolerance: float) -> DataFrame
             F.expr("0D AS direction"),
         )
     )
-    previous_size = float("inf")
+    system, previous_size = _System(cells, penalty), float("inf")
     while True:
         # The matrix has no positive entry off its diagonal and its rows add up to `margin`, so
         # no effect is further from the optimum than the largest residual over margin.
@@ -46,7 +45,7 @@ def row_effects(cells: DataFrame, penalty: float, tolerance: float) -> DataFrame
             return state.select("row", "effect")
         direction = F.expr("residual / diagonal") + F.col("direction") * (size / previous_size)
         state, sums = materialize_and_measure(
-            _with_product(state.withColumn("direction", direction), cells, penalty),
+            system.with_product(state.withColumn("direction", direction)),
             curvature=F.expr("sum(direction * product)"),
         )
         step = size / sums["curvature"]
@@ -57,14 +56,23 @@ def row_effects(cells: DataFrame, penalty: float, tolerance: float) -> DataFrame
         state, previous_size = state.withColumns(moved).select(*_STATE), size
 
 
-def _with_product(state: DataFrame, cells: DataFrame, penalty: float) -> DataFrame:
-    """Add ``product``: the matrix of the row effects' system times ``direction``."""
-    pushed = join_per_key(cells, state.select("row", "direction"), ["row"], spread_by="col")
-    by_column = pushed.groupBy("col").agg(F.expr("sum(shrink * n * direction) AS pull"))
-    by_row = (
-        join_per_key(cells, by_column, ["col"], spread_by="row")
-        .groupBy("row")
-        .agg(F.expr("sum(n) AS n"), F.expr("sum(n * pull) AS pull"))
-    )
-    product = F.expr(f"(n + {penalty}D) * direction - pull AS product")
-    return state.join(by_row, "row").select(*_STATE, product)
+class _System:
+    """The matrix of the equations for the row effects, which is never formed."""
+
+    def __init__(self, cells: DataFrame, penalty: float):
+        self._cells = cells
+        self._penalty = penalty
+        self._by_row = Salt(cells, ["row"], spread_by="col")
+        self._by_col = Salt(cells, ["col"], spread_by="row")
+
+    def with_product(self, state: DataFrame) -> DataFrame:
+        """Add ``product``: the matrix times ``direction``."""
+        pushed = self._by_row.join(self._cells, state.select("row", "direction"))
+        pulls = pushed.groupBy("col").agg(F.expr("sum(shrink * n * direction) AS pull"))
+        pulled = (
+            self._by_col.join(self._cells, pulls)
+            .groupBy("row")
+            .agg(F.expr("sum(n) AS n"), F.expr("sum(n * pull) AS pull"))
+        )
+        product = F.expr(f"(n + {self._penalty}D) * direction - pull AS product")
+        return state.join(pulled, "row").select(*_STATE, product)

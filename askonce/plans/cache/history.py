@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from askonce.functions.clock import date_of
 from askonce.operators.ordered import in_order, runs
+from askonce.operators.skew import reusable
 from askonce.seniority import log_states
 from askonce.sources.tables import read_table
 
 
 def validity_intervals(log: DataFrame) -> DataFrame:
     """One row for each stretch of the log in which a key kept one level. Deletes leave gaps."""
-    return runs(log_states(log).distinct(), "cache_key", ["seq"], F.col("seniority")).selectExpr(
+    states = reusable(log_states(log).distinct())
+    return runs(states, "cache_key", ["seq"], F.col("seniority")).selectExpr(
         "cache_key",
         "int(run) AS version",
         "state AS seniority",
@@ -30,7 +32,7 @@ def daily_growth(log: DataFrame) -> DataFrame:
         date_of("written_at").alias("log_date"),
     )
     days = (
-        in_order(writes.distinct(), ["cache_key"], ["seq"])
+        in_order(reusable(writes.distinct()), ["cache_key"], ["seq"])
         .previous("was_live", F.col("live"))
         .rows.fillna(False, "was_live")
         .groupBy("log_date")

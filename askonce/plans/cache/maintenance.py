@@ -58,9 +58,9 @@ class CacheTable:
 
 def merge_log(cache: CacheStore, log: DataFrame) -> DataFrame:
     """Apply a newer log to a cache, all at once or not at all, and report each key's change."""
-    before = cache.entries().select("cache_key", level().alias("old_seniority"))
+    before = cache.entries("seniority").select("cache_key", level().alias("old_seniority"))
     cache.write(f"merge-{uuid.uuid4().hex}", last_per_key(log, ["cache_key"], "seq"), source="log")
-    after = cache.entries().select("cache_key", level().alias("new_seniority"))
+    after = cache.entries("seniority").select("cache_key", level().alias("new_seniority"))
     action = """CASE WHEN old_seniority IS NULL THEN 'insert'
         WHEN new_seniority IS NULL THEN 'delete'
         WHEN old_seniority != new_seniority THEN 'update'
@@ -128,7 +128,7 @@ def refresh_stale(
 
     Age is counted from the cache's newest entry, so that a run can be repeated.
     """
-    entries = cache.entries()
+    entries = cache.entries("seniority")
     cutoff = entries.agg(F.expr(f"max(written_at) - INTERVAL {max_age_days} DAYS")).scalar()
     stale = entries.where(F.col("written_at") < cutoff)
     requests = first_requests(postings).join(
@@ -168,7 +168,7 @@ def cache_seed_from_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pre-warm a copy of the cache from the levels that senders put on their own postings."""
     postings, log = read_tables(spark, data_dir, "postings", "cache_log")
     cache = cache_from_log(log, new_workspace(spark, "cache"))
-    seeds = materialize(majority_labels(postings, cache.entries()), "seeds")
+    seeds = materialize(majority_labels(postings, cache.entries("seniority")), "seeds")
     cache.write("sender-labels", as_cache_records(seeds), source="labels")
     return seeds
 

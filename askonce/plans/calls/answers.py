@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from askonce.functions.clock import MINUTE, SECOND, date_of, epoch_micros, from_epoch_micros
 from askonce.functions.postings import is_known
 from askonce.operators.ordered import in_order, runs
-from askonce.operators.skew import join_per_key
+from askonce.operators.skew import join_per_key, reusable
 from askonce.operators.time_range import with_event_within
-from askonce.plans.calls.log import REQUEST_ORDER, distinct_calls, recorded_answers
+from askonce.plans.calls.log import REQUEST_ORDER, recorded_answers
 from askonce.seniority import log_states
 from askonce.sources.tables import read_table
 
@@ -105,4 +105,5 @@ def key_recovery_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return recorded_answers(distinct_calls(read_table(spark, data_dir, "service_calls")))
+    answers = recorded_answers(read_table(spark, data_dir, "service_calls"))
+    return reusable(answers.drop("request_id", "outcome").distinct())

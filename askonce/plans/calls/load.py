@@ -14,7 +14,7 @@ from askonce.functions.clock import (
 )
 from askonce.functions.postings import cache_key
 from askonce.operators.ordered import in_order
-from askonce.operators.skew import join_per_key
+from askonce.operators.skew import join_per_key, reusable
 from askonce.plans.calls.log import FAILED, answered_requests, distinct_calls
 from askonce.sources.tables import read_table
 from askonce.sources.workspace import materialize
@@ -99,7 +99,7 @@ def daily_peaks(calls: DataFrame, span: int = MINUTE) -> DataFrame:
         .agg(F.sum("change").alias("change"), F.sum("requests").alias("requests"))
     )
     return (
-        in_order(instants, ["slot"], ["time"])
+        in_order(reusable(instants), ["slot"], ["time"])
         .running_sum("load", F.col("change"))
         .rows.where("requests IS NOT NULL")
         .withColumn("sent_at", from_epoch_micros(F.col("time")))

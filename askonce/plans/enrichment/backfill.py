@@ -17,44 +17,46 @@ from askonce.seniority import (
     with_reason_if_unresolved,
 )
 from askonce.service.client import Service
-from askonce.session import concurrently
 from askonce.sources.cache_store import SERVICE, CacheStore
 from askonce.sources.journal import Journal
 from askonce.sources.tables import read_table, read_tables
 from askonce.sources.workspace import new_workspace, store
 
-_POSTING = f"run string, seq bigint, produced_at timestamp_ntz, cache_key string, {POSTING_COLUMNS}"
+_OUTPUT = (
+    f"run string, seq bigint, produced_at timestamp_ntz, cache_key string, {POSTING_COLUMNS},"
+    " outcome string, reason string, verdict string"
+)
 
 
 class Backfill:
-    """Batch enrichment into the tables ``enriched`` and ``unresolved`` under ``path``.
+    """Batch enrichment into an enriched and an unresolved table under ``path``.
 
-    Every posting ends up in one of the two. Missing stores are created.
+    Every posting ends up in one of the two. They are the folders ``verdict=enriched`` and
+    ``verdict=unresolved``, written in one pass and committed together. Missing stores are created.
     """
 
     def __init__(self, cache: CacheStore, service: Service, path: str):
-        spark = cache.log.spark
-        self.cache = cache
-        self.service = service
-        self.enriched = Journal(spark, f"{path}/enriched", f"{_POSTING}, outcome string")
-        self.unresolved = Journal(spark, f"{path}/unresolved", f"{_POSTING}, reason string")
-        for table in (cache.log, self.enriched, self.unresolved):
-            table.create_if_missing()
+        self._cache = cache
+        self._service = service
+        self._output = Journal(cache.log.spark, path, _OUTPUT, partition_by=["verdict"])
+        cache.log.create_if_missing()
+        self._output.create_if_missing()
 
     def run(self, postings: DataFrame, name: str) -> None:
-        """Enrich postings and append them to the output.
-
-        Unresolved postings are kept as they came, own level included, so that they can be sent
-        again. Repeating a run's name finishes whatever that run left undone.
-        """
+        """Enrich and append postings. Repeating a name finishes what that run left undone."""
         rows = keyed(postings).withColumns({"own": F.col("seniority"), "run": F.lit(name)})
-        with enrich(rows, seniority_enrichment(), self.cache, self.service, name) as result:
-            unresolved = with_reason_if_unresolved(result.where(~is_resolved()), own_level="own")
-            concurrently(
-                postings.sparkSession,
-                lambda: self.enriched.append(name, result.where(is_resolved())),
-                lambda: self.unresolved.append(name, unresolved),
-            )
+        verdict = F.when(is_resolved(), "enriched").otherwise("unresolved")
+        with enrich(rows, seniority_enrichment(), self._cache, self._service, name) as enriched:
+            explained = with_reason_if_unresolved(enriched, own_level="own")
+            self._output.append(name, explained.withColumn("verdict", verdict))
+
+    def enriched(self) -> DataFrame:
+        """The postings of all runs that have a level, with the ``outcome`` that gave it."""
+        return self._output.read().where("verdict = 'enriched'").drop("reason", "verdict")
+
+    def unresolved(self) -> DataFrame:
+        """The others with the ``reason``, as they came, so that they can be sent again."""
+        return self._output.read().where("verdict = 'unresolved'").drop("outcome", "verdict")
 
 
 def daily_outcomes(enriched: DataFrame) -> DataFrame:
@@ -72,7 +74,7 @@ def daily_outcomes(enriched: DataFrame) -> DataFrame:
 
 def enrich_backfill(spark: SparkSession, data_dir: str, service: Service = STAND_IN) -> DataFrame:
     """Every posting that gets a level from the recorded cache, the service or its sender."""
-    enriched = _warm_backfill(spark, data_dir, service).enriched.read()
+    enriched = _warm_backfill(spark, data_dir, service).enriched()
     return enriched.select("seq", "cache_key", *POSTING_FIELDS, "outcome")
 
 
@@ -80,17 +82,17 @@ def unresolved_postings(
     spark: SparkSession, data_dir: str, service: Service = STAND_IN
 ) -> DataFrame:
     """The postings that the backfill leaves without a level, and why."""
-    unresolved = _warm_backfill(spark, data_dir, service).unresolved.read()
+    unresolved = _warm_backfill(spark, data_dir, service).unresolved()
     return unresolved.selectExpr("seq", "cache_key", "seniority AS own_seniority", "reason")
 
 
 def enrich_cold_start(spark: SparkSession, data_dir: str, service: Service = STAND_IN) -> DataFrame:
     """Enrich with an empty cache, then again from the answers that the first run stored."""
     workspace = new_workspace(spark, "cold-start")
-    backfill = Backfill(open_cache(spark, f"{workspace}/cache"), service, workspace)
+    backfill = Backfill(open_cache(spark, f"{workspace}/cache"), service, f"{workspace}/output")
     for run in ("1", "2"):
         backfill.run(read_table(spark, data_dir, "postings"), run)
-    return backfill.enriched.read().selectExpr("int(run) AS run", "seq", "seniority", "outcome")
+    return backfill.enriched().selectExpr("int(run) AS run", "seq", "seniority", "outcome")
 
 
 def cache_stats(spark: SparkSession, data_dir: str, service: Service = STAND_IN) -> DataFrame:
@@ -111,7 +113,7 @@ def cache_write_back(spark: SparkSession, data_dir: str, service: Service = STAN
     asked = F.col("source") == SERVICE
     origin = F.when(~asked, "kept").when(F.col("existed"), "retried").otherwise("inserted")
     before = snapshot.selectExpr("cache_key", "true AS existed")
-    after = cache.entries().join(before, "cache_key", "left")
+    after = cache.entries("seniority").join(before, "cache_key", "left")
     asked_seq = F.when(asked, F.col("seq")).alias("asked_seq")
     return after.select("cache_key", "seniority", origin.alias("origin"), asked_seq)
 
@@ -119,6 +121,6 @@ def cache_write_back(spark: SparkSession, data_dir: str, service: Service = STAN
 def _warm_backfill(spark: SparkSession, data_dir: str, service: Service) -> Backfill:
     postings, log = read_tables(spark, data_dir, "postings", "cache_log")
     workspace = new_workspace(spark, "backfill")
-    backfill = Backfill(cache_from_log(log, f"{workspace}/cache"), service, workspace)
+    backfill = Backfill(cache_from_log(log, f"{workspace}/cache"), service, f"{workspace}/output")
     backfill.run(postings, "archive")
     return backfill

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from askonce.functions.postings import is_known
 from askonce.operators.ordered import asof_join
-from askonce.operators.skew import join_per_key
+from askonce.operators.skew import join_per_key, reusable
 from askonce.schemas import POSTING_FIELDS
 from askonce.seniority import (
     blank_scrape_details,
@@ -58,9 +58,10 @@ def corrections(postings: DataFrame, log: DataFrame) -> DataFrame:
     arrivals = keyed(postings).select("seq", "cache_key")
     affected = join_per_key(arrivals, changed, ["cache_key"], spread_by="seq", how="inner")
     return (
-        asof_join(affected, states, "cache_key", "seq", "old")
-        .where("old.seniority NOT IN (0, new_seniority)")
-        .selectExpr("seq", "cache_key", "old.seniority AS old_seniority", "new_seniority", "entry_seq")
+        asof_join(reusable(affected), states, "cache_key", "seq", "old")
+        .withColumn("old_seniority", F.col("old.seniority"))
+        .where("old_seniority NOT IN (0, new_seniority)")
+        .select("seq", "cache_key", "old_seniority", "new_seniority", "entry_seq")
     )
 
 

@@ -30,12 +30,12 @@ def run_daily(
     dated = keyed(postings).where(is_askable())
     dated = dated.withColumns({"run_date": date_of("produced_at"), "labelled": is_known()})
     candidates = first_per_key(dated, ["cache_key", "run_date", "labelled"], "seq").join(
-        cache.entries().where(is_known()), "cache_key", "left_anti"
+        cache.entries("seniority").where(is_known()), "cache_key", "left_anti"
     )
     by_date = store(candidates, new_workspace(postings.sparkSession, "candidates"), "run_date")
     for run_date in sorted(by_date.agg(F.collect_set("run_date")).first()[0]):
         today = by_date.where(F.col("run_date") == run_date)
-        probed = probe(today, cache.entries(only=today), spec)
+        probed = probe(today, cache.entries("seniority", only=today), spec)
         answered = ask(first_misses(probed, spec), service_on(run_date), spec)
         written_at = F.lit(run_date).cast("timestamp_ntz")
         records = cache.answer_records(answered, spec.order).withColumn("written_at", written_at)

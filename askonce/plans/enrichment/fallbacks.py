@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from askonce.functions.postings import is_graded, is_known
 from askonce.operators.reduce import plurality
-from askonce.operators.skew import join_per_key
+from askonce.operators.skew import join_per_key, reusable
 from askonce.plans.calls.log import REQUEST_ORDER, recorded_answers
 from askonce.seniority import current_entries, keyed, label_from_cache
 from askonce.sources.tables import read_tables
@@ -44,7 +44,8 @@ def label_with_title_fallback(postings: DataFrame, entries: DataFrame) -> DataFr
     labelled = label_from_cache(postings, entries)
     origin = """CASE WHEN seniority != 0 THEN if(matched, 'cache', 'own')
         ELSE if(consensus IS NULL, 'none', 'title') END AS origin"""
-    return join_per_key(labelled, title_consensus(entries), ["title"], spread_by="seq").selectExpr(
+    consensus = reusable(title_consensus(entries))
+    return join_per_key(labelled, consensus, ["title"], "seq", keys_like=postings).selectExpr(
         "seq", "coalesce(nullif(seniority, 0), consensus, 0) AS seniority", origin
     )
 

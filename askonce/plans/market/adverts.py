@@ -62,7 +62,7 @@ def vacancies(postings: DataFrame) -> DataFrame:
     anchored = sightings
     for link in ("url", "uuid"):
         firsts = sightings.dropna(subset=link).groupBy(link).agg(F.min("seq").alias(f"{link}_seq"))
-        anchored = join_per_key(anchored, firsts, [link], spread_by="seq")
+        anchored = join_per_key(anchored, firsts, [link], spread_by="seq", keys_like=sightings)
     anchored = materialize(
         anchored.selectExpr("seq", "url_seq", "uuid_seq", "least(seq, url_seq, uuid_seq) AS node")
     )
@@ -83,7 +83,8 @@ def advert_upsert(spark: SparkSession, data_dir: str, increments: int = 3) -> Da
     """Build the advert table from the archive, a few days at a time."""
     postings, snapshot = read_tables(spark, data_dir, "postings", "cache_snapshot")
     table = AdvertTable(spark, new_workspace(spark, "adverts"))
-    for number, days in enumerate(spans(postings, F.expr("unix_date(date(produced_at))"), increments)):
+    day_no = F.expr("unix_date(date(produced_at))")
+    for number, days in enumerate(spans(postings, day_no, increments)):
         table.upsert(f"increment-{number}", label_from_cache(postings.where(days), snapshot))
     return table.read()
 

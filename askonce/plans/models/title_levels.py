@@ -1,11 +1,9 @@
 """Predict a level from a title, as a fallback for the service or a way to call it less."""
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
@@ -17,6 +15,7 @@ from askonce.functions.postings import is_graded
 from askonce.functions.text import words
 from askonce.schemas import GRADES
 from askonce.seniority import current_entries
+from askonce.session import concurrently
 from askonce.sources.tables import read_table, read_tables
 from askonce.sources.workspace import materialize, new_workspace, persisted, store
 
@@ -111,9 +110,9 @@ def cross_validate(examples: DataFrame, folds: int = FOLDS) -> DataFrame:
         model = LevelModel.fit(folded.where(F.col("fold") != fold), by_company=True)
         return model.predict(folded.where(F.col("fold") == fold))
 
-    with ThreadPoolExecutor(folds) as pool:
-        predictions = pool.map(inheritable_thread_target(held_out), range(folds))
-        return reduce(DataFrame.unionByName, predictions).fillna(_MIDDLE_GRADE, "predicted")
+    trainings = [partial(held_out, fold) for fold in range(folds)]
+    predictions = concurrently(examples.sparkSession, *trainings)
+    return reduce(DataFrame.unionByName, predictions).fillna(_MIDDLE_GRADE, "predicted")
 
 
 def title_level_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """Learn which differently worded titles name the same role, across employers and languages.
 
-No word list is used. Three kinds of difference are learnt from the data and removed:
+No word list is used. Four kinds of difference are learnt from the data and removed:
 
 1. Typos: a rare word that is very close to a far more common one.
 2. Abbreviations: a short word that stands in for a longer one with the same outer letters, in
    titles that are otherwise equal and get the same level ("sr" for "senior").
 3. Decorations, in any language: endings that are hung on many different titles without changing
-   their level ("(m/f/d)", "- Nights", "正社員"). An ending that changes it, like "I", is kept.
+   their level ("(m/f/d)", "- Nights", "正社員").
+4. Rank words: beginnings or endings that move many different titles to one level. Those that
+   lead to the same level ("Junior ...", "Graduate ...", "... I") count as the same word.
 
 Titles that are left with the same words, in any order, form a family.
 """
@@ -26,19 +28,21 @@ from askonce.sources.workspace import materialize
 # A typo is at least this many times rarer than its word, and has one edit per so many letters.
 TYPO_RARITY = 8
 LETTERS_PER_EDIT = 3
-# An abbreviation or decoration must be seen on this many titles, and mostly keep their level.
+# A change of wording must be seen on this many titles, and mostly have the same effect.
 MIN_EVIDENCE = 3
 MIN_AGREEMENT = 0.6
+# Decorations and ranks have up to this many words.
+AFFIX_WORDS = 5
 
 
 def role_families(postings: DataFrame, entries: DataFrame) -> DataFrame:
     """One row per title, with its family and the level that the family's cache entries suggest.
 
-    ``family`` is the family's most posted title and ``titles`` its size. ``agreement`` is the share
-    of its entries that hold ``seniority``; both are null for a family that was never answered.
+    ``family`` is the family's most posted title and ``titles`` its size. ``agreement`` is the
+    share of its entries that hold ``seniority``; both are null if it was never answered.
     """
     usage = postings.where("title IS NOT NULL").groupBy("title").agg(F.count("*").alias("postings"))
-    votes = materialize(entries.where(is_graded()).select("title", "seniority"))
+    votes = materialize(entries.where(is_graded()).select("cache_key", "title", "seniority"))
     titles = materialize(
         usage.join(plurality(votes, "title", "seniority"), "title", "left").select(
             "title", "postings", "seniority", words(nfc(F.col("title"))).alias("words")
@@ -46,15 +50,16 @@ def role_families(postings: DataFrame, entries: DataFrame) -> DataFrame:
     )
     titles = _rewrite(titles, _typos(titles))
     titles = _rewrite(titles, _abbreviations(_wordings(titles)))
+    titles = _replace_affixes(titles, _decorations(titles))
+    titles = _replace_affixes(titles, _ranks(titles))
     # A title without any letters is a role of its own.
-    role = F.expr("if(array_size(core) = 0, title, array_join(array_sort(core), ' ')) AS role")
-    members = materialize(_without_decorations(titles).select("title", "postings", role))
-    levels = plurality(join_per_key(votes, members, ["title"], "seniority", "inner"), "role", "seniority")
-    families = (
-        members.groupBy("role")
-        .agg(F.expr("min_by(title, struct(-postings, title)) AS family"), F.expr("count(*) AS titles"))
-        .join(levels, "role", "left")
+    role = "if(array_size(words) = 0, title, array_join(array_sort(words), ' ')) AS role"
+    members = titles.selectExpr("title", "postings", role)
+    role_votes = join_per_key(votes, members, ["title"], spread_by="cache_key", how="inner")
+    families = members.groupBy("role").agg(
+        F.expr("min_by(title, struct(-postings, title)) AS family"), F.expr("count(*) AS titles")
     )
+    families = families.join(plurality(role_votes, "role", "seniority"), "role", "left")
     return join_per_key(members, families, ["role"], spread_by="title").selectExpr(
         "title", "family", "titles", "seniority", "agreeing / votes AS agreement"
     )
@@ -87,8 +92,13 @@ def _typos(titles: DataFrame) -> DataFrame:
 
 def _abbreviations(wordings: DataFrame) -> DataFrame:
     """Words of two or three letters, each with the longer ``replacement`` that it stands for."""
-    slots = wordings.selectExpr("*", "posexplode(words) AS (i, word)").selectExpr(
-        "xxhash64(slice(words, 1, i), i, slice(words, i + 2, array_size(words))) AS context",
+    # A word's context is the hash of all words in their places, with its own taken out again.
+    placed = "transform(words, (word, place) -> xxhash64(word, place))"
+    slots = wordings.withColumn(
+        "whole", F.expr(f"aggregate({placed}, 0L, (all, one) -> all ^ one)")
+    ).selectExpr("whole", "seniority", "posexplode(words) AS (place, word)")
+    slots = slots.selectExpr(
+        "whole ^ xxhash64(word, place) AS context",
         "left(word, 1) || right(word, 1) AS outline",
         "word",
         "seniority",
@@ -102,27 +112,51 @@ def _abbreviations(wordings: DataFrame) -> DataFrame:
     return first_per_key(confirmed, ["word"], F.expr("struct(-evidence, replacement)"))
 
 
-def _without_decorations(titles: DataFrame) -> DataFrame:
-    """Add ``core``: the words before a title's longest ending that is a mere decoration."""
+def _decorations(titles: DataFrame) -> DataFrame:
+    """Endings that leave a title's level as it is. Their ``replacement`` is no word at all."""
+    harmless = _level_preserving(_extensions(titles).where("at_end"), "affix")
+    return harmless.selectExpr("affix", "cast(array() AS array<string>) AS replacement")
 
-    def endings(rows: DataFrame) -> DataFrame:
-        cuts = rows.where("array_size(words) > 1").selectExpr(
-            "*", "explode(sequence(1, array_size(words) - 1)) AS kept"
-        )
-        return cuts.selectExpr(
+
+def _ranks(titles: DataFrame) -> DataFrame:
+    """Affixes that move titles to one level. Their ``replacement`` is a word for that level."""
+    moves = _extensions(titles).selectExpr("affix", "if(seniority = usual, 0, seniority) AS target")
+    return (
+        plurality(moves, "affix", "target")
+        .where(f"target != 0 AND votes >= {MIN_EVIDENCE} AND agreeing >= {MIN_AGREEMENT} * votes")
+        .selectExpr("affix", "array('#' || target) AS replacement")
+    )
+
+
+def _extensions(titles: DataFrame) -> DataFrame:
+    """Answered wordings that are an affix on another answered wording, whose level is ``usual``."""
+    wordings = _wordings(titles)
+    stems = wordings.selectExpr("words AS stem", "seniority AS usual")
+    return join_per_key(_with_affixes(wordings), stems, ["stem"], spread_by="affix", how="inner")
+
+
+def _with_affixes(rows: DataFrame) -> DataFrame:
+    """A row for each way to read ``words`` as a ``stem`` and a short ``affix`` at either end."""
+    size = "array_size(words)"
+    return (
+        rows.where(f"{size} > 1")
+        .selectExpr("*", f"explode(sequence(1, least({size} - 1, {AFFIX_WORDS}))) AS cut")
+        .selectExpr("*", "explode(array(true, false)) AS at_end")
+        .selectExpr(
             "* EXCEPT (words)",
-            "xxhash64(slice(words, 1, kept)) AS stem",
-            "xxhash64(slice(words, kept + 1, array_size(words))) AS ending",
+            f"slice(words, if(at_end, 1, cut + 1), {size} - cut) AS stem",
+            "xxhash64(at_end, slice(words, if(at_end, -cut, 1), cut)) AS affix",
         )
+    )
+
 
-    wordings = materialize(_wordings(titles))
-    stems = wordings.selectExpr("xxhash64(words) AS stem", "seniority AS usual")
-    extended = join_per_key(endings(wordings), stems, ["stem"], spread_by="ending", how="inner")
-    decorations = materialize(_level_preserving(extended, "ending"))
-    decorated = join_per_key(endings(titles), decorations, ["ending"], "title", how="left_semi")
-    cuts = decorated.groupBy("title").agg(F.min("kept").alias("kept"))
-    core = F.expr("slice(words, 1, coalesce(kept, array_size(words)))")
-    return titles.join(cuts, "title", "left").withColumn("core", core)
+def _replace_affixes(titles: DataFrame, affixes: DataFrame) -> DataFrame:
+    """Replace each title's longest affix that is among the given ones."""
+    known = join_per_key(_with_affixes(titles), materialize(affixes), ["affix"], "title", "inner")
+    longest = F.expr("max_by(stem || replacement, struct(cut, at_end)) AS reworded")
+    changed = titles.join(known.groupBy("title").agg(longest), "title", "left")
+    reworded = changed.withColumn("words", F.coalesce("reworded", "words"))
+    return materialize(reworded.drop("reworded"))
 
 
 def _wordings(titles: DataFrame) -> DataFrame:

@@ -13,6 +13,10 @@ Result = TypeVar("Result")
 RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spare the postings a sort when they meet cache partitions up to this size, or are written
+    # to just a few folders.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A micro-batch runs a few dozen stages. Their generated code should still be there, and
     # compiled, for the next batch and the next stream.
     "spark.sql.codegen.cache.maxEntries": "2000",

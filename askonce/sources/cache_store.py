@@ -78,14 +78,25 @@ class CacheStore:
             self.key, position.alias(order.name), F.col(self.record)[value].alias(value)
         )
 
-    def latest(self, before: str | None = None, only: DataFrame | None = None) -> DataFrame:
-        """Each key's deciding log row, deletes included. See :meth:`KeyedTable.read`."""
-        return self._table.read(before, None if only is None else only.select(self.key))
-
-    def entries(self, before: str | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The keys that are cached, with their record's fields as columns."""
-        live = self.latest(before, only).where(F.col(self.record).isNotNull())
-        return live.select(self.key, "seq", "written_at", "source", f"{self.record}.*")
+    def latest(
+        self, *fields: str, before: str | None = None, only: DataFrame | None = None
+    ) -> DataFrame:
+        """Each key's deciding log row, with ``deleted`` and the record's fields as columns.
+
+        Naming ``fields`` keeps the others from being read and shuffled. ``only`` is a table with
+        the keys that are needed; for it and ``before``, see :meth:`KeyedTable.increments`.
+        """
+        rows = self._table.increments(before, None if only is None else only.select(self.key))
+        record = [f"`{self.record}`.`{name}`" for name in fields or self.record_fields]
+        deleted = f"`{self.record}` IS NULL AS deleted"
+        about = (COMMIT, "seq", "written_at", "source")
+        return self._latest(rows.selectExpr(f"`{self.key}`", *about, deleted, *record)).drop(COMMIT)
+
+    def entries(
+        self, *fields: str, before: str | None = None, only: DataFrame | None = None
+    ) -> DataFrame:
+        """The :meth:`latest` rows of the keys that are cached."""
+        return self.latest(*fields, before=before, only=only).where("NOT deleted").drop("deleted")
 
     def compact(self) -> None:
         """Restore the latest-value table from the log, so that later reads start from it."""

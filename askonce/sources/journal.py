@@ -172,7 +172,11 @@ class KeyedTable:
         return stored
 
     def read(self, before: str | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The merged rows.
+        """The merged rows. For the arguments, see :meth:`increments`."""
+        return self.merge(self.increments(before, only)).select(*self.journal.schema.names)
+
+    def increments(self, before: str | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The rows that are to be merged, with their ``commit_no``.
 
         ``before`` goes back to just before the write with that label, so that a batch which runs
         again sees what it saw the first time. ``only`` holds the key columns of the rows that
@@ -180,9 +184,7 @@ class KeyedTable:
         """
         commits = self.journal.live_commits(before)
         rows = self.journal.read_folders([commit.folder for commit in commits])
-        if only is not None:
-            rows = narrow_to(rows, only)
-        return self.merge(rows).select(*self.journal.schema.names)
+        return rows if only is None else narrow_to(rows, only)
 
     def compact(self) -> None:
         """Write the merged rows as one commit, so that readers skip the increments before it."""

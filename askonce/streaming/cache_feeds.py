@@ -88,7 +88,7 @@ def cache_prewarm(spark: SparkSession, data_dir: str, deliveries: int = 1) -> Da
     cache = cache_from_snapshot(read_table(spark, data_dir, "cache_snapshot"), f"{workspace}/cache")
     for (feed,) in replay(spark, data_dir, "cache_feed", deliveries=deliveries):
         start_prewarm(feed, cache, workspace).awaitTermination()
-    return cache.entries().selectExpr("cache_key", "seniority", "seq AS source_seq")
+    return cache.entries("seniority").selectExpr("cache_key", "seniority", "seq AS source_seq")
 
 
 def stream_cache_table(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:

@@ -53,7 +53,7 @@ class LearnedEnrichment:
 
     def _enrich(self, postings: DataFrame, label: str) -> None:
         cache, spec = self._cache, seniority_enrichment()
-        probed = probe(postings, cache.entries(before=label, only=postings), spec)
+        probed = probe(postings, cache.entries("seniority", before=label, only=postings), spec)
         with persisted(probed), persisted(first_misses(probed, spec)) as misses:
             scored = self._current_model(label).predict(misses)
             sure = scored.where(F.col("confidence") >= self._confidence)
@@ -67,7 +67,8 @@ class LearnedEnrichment:
 
     def _current_model(self, label: str) -> LevelModel:
         if self._model is None or self._new_answers > RETRAIN_GROWTH * self._model.examples:
-            self._model = LevelModel.fit(training_examples(self._cache.entries(before=label)))
+            entries = self._cache.entries("title", "seniority", before=label)
+            self._model = LevelModel.fit(training_examples(entries))
             self._new_answers = 0
         return self._model
 

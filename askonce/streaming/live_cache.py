@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from askonce.functions.postings import level
 from askonce.operators.enrich import apply_answers, ask, first_misses, is_resolved
 from askonce.operators.ordered import asof_join
 from askonce.operators.reduce import last_per_key
@@ -35,15 +36,20 @@ def probe_live(batch: DataFrame, cache: CacheStore, label: str) -> tuple[DataFra
     """
     postings, log = keyed(part(batch, "postings")), part(batch, "log").where("cache_key IS NOT NULL")
     keys = postings.select("cache_key").unionByName(log.select("cache_key"))
-    stored = cache.latest(before=label, only=keys)
+    stored = cache.latest("seniority", before=label, only=keys)
     positions = stored.selectExpr("cache_key", "seq AS stored_seq", f"source = '{SERVICE}' AS asked")
     updates = (
         join_per_key(log, positions, ["cache_key"], spread_by="seq")
         .where("stored_seq IS NULL OR seq > stored_seq OR (seq = stored_seq AND asked)")
         .select(*log.columns, F.lit("log").alias("source"))
     )
-    earlier = log_states(stored).withColumn("seq", F.lit(_BEFORE_BATCH))
-    probed = asof_join(postings, earlier.unionByName(log_states(updates)), "cache_key", "seq", "entry")
+    earlier = stored.select(
+        "cache_key",
+        F.lit(_BEFORE_BATCH).alias("seq"),
+        F.when(~F.col("deleted"), level()).alias("seniority"),
+    )
+    versions = earlier.unionByName(log_states(updates))
+    probed = asof_join(postings, versions, "cache_key", "seq", "entry")
     on_arrival = {
         "matched": F.expr("entry.seniority IS NOT NULL"),
         "seniority": F.coalesce("entry.seniority", "seniority"),

@@ -13,7 +13,7 @@ from askonce.functions.postings import is_known
 from askonce.operators.narrow import narrow_to
 from askonce.operators.ordered import in_order
 from askonce.operators.reduce import last_per_key
-from askonce.operators.skew import join_per_key
+from askonce.operators.skew import join_per_key, reusable
 from askonce.plans.calls.log import FAILED
 from askonce.plans.records.delivery import DELIVERED
 from askonce.seniority import count_by_level, keyed, label_from_cache
@@ -138,7 +138,7 @@ class MissBursts:
         """The bursts of two or more misses so far, open ones included."""
         opens_burst = F.expr(f"int((first_us - previous_us <= {BURST_GAP}) IS NOT TRUE)")
         return (
-            in_order(self._slots.read(), ["cache_key"], ["first_us"])
+            in_order(reusable(self._slots.read()), ["cache_key"], ["first_us"])
             .previous("previous_us", F.col("last_us"))
             .running_sum("burst", opens_burst)
             .rows.groupBy("cache_key", "burst")
