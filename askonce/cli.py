@@ -23,7 +23,8 @@ def stream(_: argparse.Namespace, settings: Settings) -> None:
 
 def watch(arguments: argparse.Namespace, settings: Settings) -> None:
     """Enrich the JSON-lines files that land in a bucket."""
-    job = FileEnrichment(_cache(arguments, settings), configured_service(settings), arguments.output)
+    cache, service = _cache(arguments, settings), configured_service(settings)
+    job = FileEnrichment(cache, service, arguments.output)
     bucket = Bucket(get_session(), arguments.input, files_per_poll=arguments.files_per_poll)
     job.start(bucket, settings["stream"]["poll"]).awaitTermination()
 
@@ -35,7 +36,7 @@ def backfill(arguments: argparse.Namespace, settings: Settings) -> None:
 
 
 def compact(arguments: argparse.Namespace, settings: Settings) -> None:
-    """Restore a cache's latest-value table from its log. No other job may be writing to it."""
+    """Restore a cache's latest-value table from its log, so that probes read less."""
     _cache(arguments, settings).compact()
 
 

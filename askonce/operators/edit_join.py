@@ -70,6 +70,7 @@ def _split(members: DataFrame, max_edits: int) -> DataFrame:
 
     in_place = [(0, segment, 0) for segment in range(segments)]
     placements = f"inline(if(is_left, {table(_placements(max_edits))}, {table(in_place)}))"
+    content = "substr(rest, head + 1, tail - head)"
     return (
         members.selectExpr("*", "length(rest) AS size", placements)
         .selectExpr(
@@ -84,7 +85,7 @@ def _split(members: DataFrame, max_edits: int) -> DataFrame:
             "scope",
             "text",
             "concat(left(rest, head), substr(rest, tail + 1)) AS rest",
-            "xxhash64(bucket, size - extra, segment, substr(rest, head + 1, tail - head)) AS bucket",
+            f"xxhash64(bucket, size - extra, segment, {content}) AS bucket",
             "is_left",
         )
     )

@@ -82,7 +82,7 @@ def first_misses(probed: DataFrame, spec: Enrichment, scope: Sequence[str] = ())
 
 def ask(misses: DataFrame, service: Service, spec: Enrichment) -> DataFrame:
     """The misses with the service's answer as their value, which is unknown after a failure."""
-    return lookup(misses, service).withColumn(spec.value, spec.or_unknown("answer"))
+    return lookup(misses, service, spec.key).withColumn(spec.value, spec.or_unknown("answer"))
 
 
 def fill_cache(
@@ -102,9 +102,9 @@ def apply_answers(
 ) -> DataFrame:
     """Give each answer to the row that asked for it and to all later rows of its key and scope.
 
-    ``answers`` holds the key, scope, order and value columns of the rows that asked. Adds
-    ``resolved`` and ``outcome``. ``matched`` then tells whether the key had an entry when the row
-    arrived, counting answers to earlier rows.
+    ``answers`` holds the key, scope, order and value columns of the rows that asked; any others
+    are joined along. Adds ``resolved`` and ``outcome``. ``matched`` then tells whether the key had
+    an entry when the row arrived, counting answers to earlier rows.
     """
     salt = Salt(probed, [spec.key, *scope], spread_by=spec.order)
     return _apply_answers(probed, answers, spec, salt)
@@ -125,20 +125,23 @@ def enrich(
     salt = Salt(rows, [spec.key], spread_by=spec.order)
     with ExitStack() as held:
         with cache.lock:
-            entries = cache.entries(spec.value, before=label, only=rows).select(spec.key, spec.value)
+            entries = cache.entries(spec.value, before=label, only=rows)
             probed = _probe(rows, entries, spec, salt)
-            if not is_small(entries):
+            if not is_small(_entry_per_key(entries, spec)):
                 held.enter_context(persisted(probed))
             answers = fill_cache(probed, spec, cache, service, label)
         yield _apply_answers(probed, answers, spec, salt)
 
 
+def _entry_per_key(entries: DataFrame, spec: Enrichment) -> DataFrame:
+    return entries.select(spec.key, F.struct(spec.value).alias("_entry"))
+
+
 def _probe(rows: DataFrame, entries: DataFrame, spec: Enrichment, salt: Salt) -> DataFrame:
-    cached = entries.select(spec.key, F.struct(spec.value).alias("_entry"))
     matched = F.col("_entry").isNotNull()
     value = F.when(matched, F.col("_entry")[spec.value]).otherwise(F.col(spec.value))
     changed = {"matched": matched, spec.value: spec.or_unknown(value)}
-    return salt.join(rows, cached).withColumns(changed).drop("_entry")
+    return salt.join(rows, _entry_per_key(entries, spec)).withColumns(changed).drop("_entry")
 
 
 def _apply_answers(rows: DataFrame, answers: DataFrame, spec: Enrichment, salt: Salt) -> DataFrame:

@@ -1,14 +1,14 @@
 """Find the events at which an expiring answer has to be fetched again.
 
-Each renewal depends on the one before, so a key's events have to be walked in order. To keep a
-hot key out of a single task, nearly all of its events are ruled out first, in parallel.
+Each renewal depends on the one before, so a key's events have to be walked in order, as one list.
+Keys are counted first, and for those with too many events nearly all are ruled out in parallel.
 
 Picture time wound around a clock face that takes one lifetime per turn, and cut the face into
 narrow bands. An answer expires exactly one turn after it was fetched, in the same band. So a
 renewal is either the first event of its band on its turn, or the first at or after the expiry of
-a renewal in that same band. Each band can apply this rule by itself, and what survives is bounded
-by the calendar, not by the traffic. Walking the survivors gives the same renewals as walking
-everything.
+a renewal in that same band. Each band can apply this rule by itself, and at most n of its events
+survive on the n-th turn: a bound set by the calendar, not by the traffic. Walking the survivors
+gives the same renewals as walking everything.
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BANDS = 4096
+from askonce.operators.skew import join_per_key
+from askonce.sources.workspace import materialize_and_measure
+
+MAX_LIST = 100_000
+
+_BANDS_PER_CUT = 64
 
 # Events come ordered by their place on the face. A turn is closed once it has a survivor, until
 # a survivor on the turn before reopens it.
@@ -37,20 +42,38 @@ _RENEWALS = """aggregate(
     (found, time) -> if(time - element_at(found, -1) >= lifetime, found || array(time), found))"""
 
 
-def renewals(events: DataFrame, lifetimes: Sequence[int], bands: int = BANDS) -> DataFrame:
+def renewals(events: DataFrame, lifetimes: Sequence[int], max_list: int = MAX_LIST) -> DataFrame:
     """For events ``(key, time)``, the times of a fetch under each lifetime.
 
     A key's first event fetches, and so does each first event at least one lifetime after the
     previous fetch. Returns ``key``, ``lifetime``, ``renewal`` (0 for the first) and ``time``.
+    ``max_list`` only decides when events are thinned out first; it never changes the result.
     """
-    wound = (
-        events.withColumn("lifetime", F.explode(F.lit(list(lifetimes)).cast("array<bigint>")))
-        .selectExpr("key", "lifetime", "time", "pmod(time, lifetime) AS place")
-        .groupBy("key", "lifetime", F.expr(f"int(place / lifetime * {bands}) AS band"))
-        .agg(F.expr("sort_array(collect_set(struct(place, time - place AS turn))) AS events"))
+    each_lifetime = F.explode(F.lit(list(lifetimes)).cast("array<bigint>"))
+    times = F.sort_array(F.collect_list("time")).alias("times")
+    busy, counted = materialize_and_measure(
+        events.groupBy("key").count().where(F.col("count") > max_list), keys=F.count("*")
     )
+    calm = join_per_key(events, busy, ["key"], spread_by="time", how="left_anti")
+    lists = calm.groupBy("key").agg(times).withColumn("lifetime", each_lifetime)
+    if counted["keys"]:
+        dense = join_per_key(events, busy, ["key"], spread_by="time", how="left_semi")
+        wound = dense.withColumn("lifetime", each_lifetime)
+        survivors = _thin(wound, _BANDS_PER_CUT, max(lifetimes), max_list)
+        lists = lists.unionByName(survivors.groupBy("key", "lifetime").agg(times))
+    return lists.selectExpr("key", "lifetime", f"posexplode({_RENEWALS}) AS (renewal, time)")
+
+
+def _thin(events: DataFrame, bands: int, max_bands: int, max_list: int) -> DataFrame:
+    """The survivors of each band. While some band holds too many events, finer ones go first."""
+    place = "pmod(time, lifetime)"
+    band = ["key", "lifetime", F.expr(f"floor({place} / lifetime * {bands}) AS band")]
+    fullest = events.groupBy(band).count().agg(F.max("count")).first()[0]
+    if fullest > max_list and bands < max_bands:
+        events = _thin(events, bands * _BANDS_PER_CUT, max_bands, max_list)
+    on_face = f"struct({place} AS place, time - {place} AS turn)"
     return (
-        wound.groupBy("key", "lifetime")
-        .agg(F.expr(f"sort_array(flatten(collect_list({_SURVIVORS}))) AS times"))
-        .selectExpr("key", "lifetime", f"posexplode({_RENEWALS}) AS (renewal, time)")
+        events.groupBy(band)
+        .agg(F.expr(f"sort_array(collect_set({on_face})) AS events"))
+        .selectExpr("key", "lifetime", f"explode({_SURVIVORS}) AS time")
     )

@@ -16,12 +16,12 @@ from askonce.service.client import Service
 REQUEST = "request"
 
 
-def lookup(requests: DataFrame, service: Service) -> DataFrame:
+def lookup(requests: DataFrame, service: Service, spread_by: str = REQUEST) -> DataFrame:
     """Send each row's ``request`` struct to the service and add what came back.
 
     The new columns are ``answer`` (null without one), ``error``, ``call_label`` (equal for
     requests sent together), ``call_size``, ``sent_ms`` and ``attempts``. A failed call becomes
-    rows with an error and affects no other call.
+    rows with an error and affects no other call. Rows go to workers by a hash of ``spread_by``.
 
     The rate limit is divided evenly among a fixed number of tasks, so it holds without any
     coordination between them. Speculative execution would break it and should be off.
@@ -59,5 +59,5 @@ def lookup(requests: DataFrame, service: Service) -> DataFrame:
                 yield batch
 
     # Requests with equal ids cannot share a call, so they are mixed evenly among the others.
-    mixed = requests.repartition(workers, REQUEST).sortWithinPartitions(F.xxhash64(REQUEST))
+    mixed = requests.repartition(workers, spread_by).sortWithinPartitions(F.xxhash64(REQUEST))
     return mixed.mapInArrow(call_service, StructType([*requests.schema, *added]))

@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from askonce.operators.skew import HotKeys, is_small, piece_count
+from askonce.operators.skew import HotKeys, is_small
 
 _PIECE = "_piece"
 
@@ -73,15 +73,10 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> KeyO
     Keys must not be null. The first ``order`` column must be a non-null integer, and all of them
     together should tell a key's rows apart.
     """
-    if is_small(rows):
-        return KeyOrder(rows, keys, order, None)
-    pieces = piece_count(rows.sparkSession)
-    fractions = ", ".join(f"{cut / pieces}D" for cut in range(1, pieces))
-    quantiles = F.expr(f"percentile_approx({order[0]}, array({fractions}), {4 * pieces})")
-    hot = HotKeys(rows, keys, quantiles.alias("cuts"))
+    hot = None if is_small(rows) else HotKeys(rows, keys)
     if not hot:
         return KeyOrder(rows, keys, order, None)
-    piece = _cuts_passed(order[0], sorted(set(hot.profile["cuts"])))
+    piece = _cuts_passed(order[0], hot.borders(order[0]))
     cut_up = rows.withColumn(_PIECE, F.when(hot.matches(), piece).otherwise(0))
     return KeyOrder(cut_up, keys, order, hot.matches())
 
@@ -133,7 +128,8 @@ def runs(rows: DataFrame, key: str, order: Sequence[str], state: Column) -> Data
     # A row at a change plays up to two parts: it belongs to the new run and ends the old one.
     as_member = F.struct(F.col("_run").alias("run"), F.lit(True).alias("member"))
     as_end = F.struct((F.col("_run") - opens).alias("run"), F.lit(False).alias("member"))
-    parts = F.array(F.when(now.isNotNull(), as_member), F.when(changes & before.isNotNull(), as_end))
+    ends_run = changes & before.isNotNull()
+    parts = F.array(F.when(now.isNotNull(), as_member), F.when(ends_run, as_end))
     member, position = F.col("member"), F.col(order[0])
     return (
         numbered.select(key, order[0], now, F.inline(parts))

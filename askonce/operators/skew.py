@@ -8,7 +8,7 @@ import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askonce.sources.workspace import materialize
@@ -17,8 +17,11 @@ from askonce.sources.workspace import materialize
 _PIECES_PER_PARTITION = 4
 _MAX_PIECES = 8192
 
-# With this many counters per piece, a key's count is known to within half a piece.
-_COUNTERS_PER_PIECE = 8
+# In tables above this size, a sample is enough to tell which keys are hot.
+_SAMPLE_ABOVE_BYTES = 1 << 30
+_SAMPLE = 0.01
+# Pieces are about even if their borders are chosen from this many rows each.
+_ROWS_PER_BORDER = 32
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -43,32 +46,40 @@ def piece_count(spark: SparkSession) -> int:
 
 
 class HotKeys:
-    """The hot keys of a table, from one pass with a fixed-size sketch and no shuffle of rows.
+    """The hot keys of a table, found by counting key hashes.
 
-    At most :func:`piece_count` hashes are fetched. They only steer where rows go, so an error of
-    the sketch or a hash collision can cost balance but never change a result. ``extras`` are
-    further aggregates to take in the same pass; they are found in :attr:`profile`.
+    Fewer than :func:`piece_count` keys can be hot, so no more hashes than that are fetched. They
+    only steer where rows go: an unlucky sample or a collision can cost balance, never a result.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], *extras: Column):
-        pieces = piece_count(rows.sparkSession)
-        self._hash = F.xxhash64(*keys)
-        sketch = F.call_function(
-            "approx_top_k", self._hash, F.lit(pieces), F.lit(pieces * _COUNTERS_PER_PIECE)
-        )
-        self.profile: Row = rows.agg(F.count("*"), sketch, *extras).first()
-        total, frequent = self.profile[:2]
-        needed = {item: math.ceil(count * pieces / total) for item, count in frequent}
-        self.hashes = sorted(item for item, parts in needed.items() if parts > 1)
-        # Parts land in partitions by hash, so they even out only if there are more than needed.
-        self.parts = min(_PIECES_PER_PARTITION * max(needed.values(), default=1), pieces)
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._pieces = piece_count(rows.sparkSession)
+        self._hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+        large = estimated_bytes(rows) > _SAMPLE_ABOVE_BYTES
+        self._sample = rows.sample(_SAMPLE, seed=0) if large else rows
+        counts = self._sample.groupBy(F.expr(self._hash).alias("hash")).count()
+        filled = F.col("count") * self._pieces / counts.agg(F.sum("count")).scalar()
+        self._found = counts.withColumn("pieces", filled).where("pieces > 1").collect()
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self._found)
 
     def matches(self) -> Column:
         """Whether a row's key is hot."""
-        return self._hash.isin(self.hashes)
+        return F.expr(f"{self._hash} IN ({', '.join(f'{key.hash}L' for key in self._found)})")
+
+    def parts(self) -> int:
+        """How many ways to salt. Parts land by hash, so it takes spare ones to even them out."""
+        needed = math.ceil(max(key.pieces for key in self._found))
+        return min(_PIECES_PER_PARTITION * needed, self._pieces)
+
+    def borders(self, position: str) -> list[int]:
+        """Rising values of an integer column that cut the hot keys' rows into even pieces."""
+        share = _ROWS_PER_BORDER * self._pieces / sum(key["count"] for key in self._found)
+        few = self._sample.where(self.matches()).sample(min(share, 1.0), seed=1 << 32)
+        fractions = ", ".join(f"{cut / self._pieces}D" for cut in range(1, self._pieces))
+        quantiles = F.expr(f"percentile_approx(`{position}`, array({fractions}))")
+        return sorted(set(few.agg(quantiles).first()[0] or [0]))
 
 
 class Salt:
@@ -94,7 +105,7 @@ class Salt:
         """Join on the keys. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``."""
         if is_small(per_key) or is_small(self._rows) or not self._hot:
             return rows.join(per_key, self._keys, how)
-        parts = F.when(self._hot.matches(), self._hot.parts).otherwise(1)
+        parts = F.when(self._hot.matches(), self._hot.parts()).otherwise(1)
         if self._COLUMN not in rows.columns:
             part = F.pmod(F.xxhash64(self._spread_by), parts).cast("int")
             rows = rows.withColumn(self._COLUMN, part)

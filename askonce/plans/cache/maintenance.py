@@ -1,4 +1,4 @@
-"""Jobs that rebuild, repair, seed, migrate or refresh a stored cache."""
+"""Jobs that rebuild, repair, seed, migrate, refresh or trim a stored cache."""
 
 import uuid
 
@@ -28,6 +28,7 @@ from askonce.sources.tables import read_table, read_tables
 from askonce.sources.workspace import materialize, new_workspace, store
 
 STALE_AFTER_DAYS = 30
+IDLE_AFTER_DAYS = 14
 
 
 class CacheTable:
@@ -117,7 +118,11 @@ def normalize_keys(entries: DataFrame) -> DataFrame:
         F.expr("count(*) AS merged_entries"),
         F.expr("min(nullif(seniority, 0)) IS DISTINCT FROM max(nullif(seniority, 0)) AS conflict"),
     ).selectExpr(
-        "new_key", "winner.seniority", "winner.cache_key AS source_key", "merged_entries", "conflict"
+        "new_key",
+        "winner.seniority",
+        "winner.cache_key AS source_key",
+        "merged_entries",
+        "conflict",
     )
 
 
@@ -135,7 +140,8 @@ def refresh_stale(
         stale.select("cache_key", level().alias("old_seniority")), "cache_key"
     )
     answers = materialize(send(requests, service), "refreshed")
-    cache.write(f"refresh-{uuid.uuid4().hex}", cache.answer_records(answers.where(is_known()), "seq"))
+    good = cache.answer_records(answers.where(is_known()), "seq")
+    cache.write(f"refresh-{uuid.uuid4().hex}", good)
     return answers.selectExpr(
         "cache_key",
         "old_seniority",
@@ -145,6 +151,26 @@ def refresh_stale(
     )
 
 
+def evict_idle(
+    cache: CacheStore, postings: DataFrame, idle_days: int = IDLE_AFTER_DAYS
+) -> DataFrame:
+    """Delete the entries that were neither used nor written lately, and return them.
+
+    Days are counted back from the newest posting. Without any posting, nothing is deleted.
+    """
+    uses = keyed(postings).groupBy("cache_key").agg(F.max("produced_at").alias("last_used"))
+    cutoff = postings.agg(F.expr(f"max(produced_at) - INTERVAL {idle_days} DAYS")).scalar()
+    idle = materialize(
+        cache.entries("seniority")
+        .join(uses, "cache_key", "left")
+        .where(F.greatest("last_used", "written_at") < cutoff)
+        .select("cache_key", level().alias("seniority"), "written_at", "last_used"),
+        "evicted",
+    )
+    cache.write(f"evict-{uuid.uuid4().hex}", idle.select("cache_key"), source="eviction")
+    return idle
+
+
 def cache_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the cache table from its log, without losing an answer or calling the service."""
     table = CacheTable(spark, new_workspace(spark, "cache-table"))
@@ -186,3 +212,9 @@ def cache_refresh_stale(
     snapshot, postings = read_tables(spark, data_dir, "cache_snapshot", "postings")
     cache = cache_from_snapshot(snapshot, new_workspace(spark, "cache"))
     return refresh_stale(cache, postings, service)
+
+
+def cache_evict_idle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trim a copy of the snapshot of the entries that were not used or written for two weeks."""
+    snapshot, postings = read_tables(spark, data_dir, "cache_snapshot", "postings")
+    return evict_idle(cache_from_snapshot(snapshot, new_workspace(spark, "cache")), postings)

@@ -19,6 +19,12 @@ def needing_lookup(postings: DataFrame) -> DataFrame:
     return postings.where(is_named() & ~is_known())
 
 
+def key_sightings(postings: DataFrame) -> DataFrame:
+    """The ``seq``, ``key`` and ``time`` in microseconds of each posting that needs a lookup."""
+    time = epoch_micros("produced_at").alias("time")
+    return needing_lookup(postings).select("seq", cache_key().alias("key"), time)
+
+
 def requests_by_key_policy(postings: DataFrame) -> DataFrame:
     """The requests of a cold run without a cache and with exact, folded and title-only keys."""
     pairs = needing_lookup(postings).groupBy("company", "title").agg(F.count("*").alias("postings"))
@@ -32,7 +38,8 @@ def requests_by_key_policy(postings: DataFrame) -> DataFrame:
     return (
         totals.withColumn("baseline", F.col("no_cache"))
         .unpivot("baseline", totals.columns, "policy", "requests")
-        .selectExpr("policy", "requests", "try_divide(baseline - requests, baseline) AS saved_share")
+        .withColumn("saved_share", F.expr("try_divide(baseline - requests, baseline)"))
+        .drop("baseline")
     )
 
 
@@ -40,10 +47,8 @@ def requests_by_lifetime(
     postings: DataFrame, lifetimes_days: Sequence[int] = LIFETIMES_DAYS
 ) -> DataFrame:
     """First lookups, renewals and hits per day, if answers expired after so many days."""
-    traffic = needing_lookup(postings)
-    sightings = traffic.select(cache_key().alias("key"), epoch_micros("produced_at").alias("time"))
     lookups = (
-        renewals(sightings, [days * DAY for days in lifetimes_days])
+        renewals(key_sightings(postings), [days * DAY for days in lifetimes_days])
         .groupBy(
             F.expr(f"int(lifetime div {DAY}) AS ttl_days"),
             from_epoch_micros(F.col("time")).cast("date").alias("posting_date"),
@@ -54,7 +59,8 @@ def requests_by_lifetime(
         )
     )
     return (
-        traffic.groupBy(date_of("produced_at").alias("posting_date"))
+        needing_lookup(postings)
+        .groupBy(date_of("produced_at").alias("posting_date"))
         .agg(F.count("*").alias("postings"))
         .withColumn("ttl_days", F.explode(F.lit(list(lifetimes_days))))
         .join(lookups, ["ttl_days", "posting_date"], "left")

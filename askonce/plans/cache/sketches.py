@@ -16,12 +16,20 @@ HOT_SHARE = 0.0045
 # The frequent-items sketch miscounts by at most 3.5 / 16,384 of all rows with these counters.
 _HOT_KEY_COUNTERS = 10_000
 
+# Each task of a scan yields a sketch. They are merged in this many groups before the last merge.
+_MERGE_GROUPS = 256
+
 
 def daily_key_sketches(postings: DataFrame) -> DataFrame:
     """Per day, the number of postings and a sketch of their ``keys``."""
-    days = keyed(postings).groupBy(date_of("produced_at").alias("posting_date"))
-    return days.agg(
-        F.count("*").alias("postings"), F.theta_sketch_agg("cache_key", SKETCH_BITS).alias("keys")
+    keys = F.theta_sketch_agg("cache_key", SKETCH_BITS).alias("keys")
+    all_keys = F.theta_union_agg("keys", SKETCH_BITS).alias("keys")
+    return (
+        _in_merge_groups(keyed(postings))
+        .groupBy(date_of("produced_at").alias("posting_date"), "merge_group")
+        .agg(F.count("*").alias("postings"), keys)
+        .groupBy("posting_date")
+        .agg(F.sum("postings").alias("postings"), all_keys)
     )
 
 
@@ -48,18 +56,24 @@ def overlap_between_days(sketches: DataFrame) -> DataFrame:
     return (
         later.repartition("day_no")
         .join(earlier, "day_no")
-        .select("earlier_date", "later_date", either.alias("either_keys"), shared.alias("shared_keys"))
-        .withColumn("shared_keys", F.least("shared_keys", "either_keys"))
+        .withColumn("either_keys", either)
+        .withColumn("shared_keys", F.least(shared, "either_keys"))
+        .select("earlier_date", "later_date", "either_keys", "shared_keys")
     )
 
 
 def dominant_keys(postings: DataFrame, share: float = HOT_SHARE) -> DataFrame:
-    """The keys with about this share of all postings or more, in one pass without a shuffle."""
-    top = f"approx_top_k(cache_key, {int(2 / share)}, {_HOT_KEY_COUNTERS}) AS top"
+    """The keys with about this share of all postings or more. Only sketches are shuffled."""
+    sketch = f"approx_top_k_accumulate(cache_key, {_HOT_KEY_COUNTERS}) AS sketch"
+    merged = f"approx_top_k_combine(sketch, {_HOT_KEY_COUNTERS}) AS sketch"
+    top = f"approx_top_k_estimate(sketch, {int(2 / share)})"
     return (
-        keyed(postings)
-        .agg(F.expr(top), F.expr("count(*) AS total"))
-        .selectExpr("total", "inline(top) AS (cache_key, postings)")
+        _in_merge_groups(keyed(postings))
+        .groupBy("merge_group")
+        .agg(F.expr(sketch), F.expr("count(*) AS total"))
+        .groupBy(F.lit("all"))
+        .agg(F.expr(merged), F.expr("sum(total) AS total"))
+        .selectExpr("total", f"inline({top}) AS (cache_key, postings)")
         .where(F.col("postings") >= F.col("total") * share)
         .drop("total")
     )
@@ -89,6 +103,10 @@ def cache_membership_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.judge(demand, "cache_key", "maybe_cached")
 
 
+def _in_merge_groups(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+
+
 def _stored_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
     sketches = daily_key_sketches(read_table(spark, data_dir, "postings"))
     return store(sketches, new_workspace(spark, "key-sketches"))

@@ -19,7 +19,8 @@ WRITE_BACK_DEADLINE = MINUTE
 def repeated_requests(answers: DataFrame) -> DataFrame:
     """Per key, the requests made after it had been answered, and how many of them came at once."""
     position = F.struct(*REQUEST_ORDER)
-    first_answers = answers.where(is_known()).groupBy("cache_key").agg(F.min(position).alias("first"))
+    answered = answers.where(is_known())
+    first_answers = answered.groupBy("cache_key").agg(F.min(position).alias("first"))
     redundant = position > F.col("first")
     racing = redundant & F.expr(f"sent_us - first.sent_us <= {RACE_WINDOW}")
     return (

@@ -86,10 +86,10 @@ def daily_peaks(calls: DataFrame, span: int = MINUTE) -> DataFrame:
     span, and a call becomes three changes to a running sum: it enters its own slot, is carried
     into the next one and leaves that a span after it was sent.
     """
-    changes = f"""inline(array(
-        struct(slot, sent AS time, requests AS change, requests),
-        struct(slot + {span} AS slot, slot + {span} AS time, requests AS change, NULL AS requests),
-        struct(slot + {span} AS slot, sent + {span} AS time, -requests AS change, NULL AS requests)))"""
+    changes = f"""stack(3,
+        slot, sent, requests, requests,
+        slot + {span}, slot + {span}, requests, NULL,
+        slot + {span}, sent + {span}, -requests, NULL) AS (slot, time, change, requests)"""
     sent = epoch_micros("sent_at")
     instants = (
         call_summaries(calls)

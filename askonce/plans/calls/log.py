@@ -57,7 +57,8 @@ def mismatched_calls(calls: DataFrame) -> DataFrame:
         return f"array_size(filter({ids}, id -> array_contains({partners}, id) IS NOT TRUE))"
 
     def repeats(ids: str) -> str:
-        return f"array_size(array_compact({ids})) - array_size(array_distinct(array_compact({ids})))"
+        present = f"array_compact({ids})"
+        return f"array_size({present}) - array_size(array_distinct({present}))"
 
     return (
         calls.where(f"NOT {FAILED}")

@@ -1,5 +1,7 @@
 """Enrich an archive of postings in one batch, and report what that cost."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +19,14 @@ from askonce.seniority import (
     with_reason_if_unresolved,
 )
 from askonce.service.client import Service
+from askonce.service.standins import RecoveringStandIn
 from askonce.sources.cache_store import SERVICE, CacheStore
 from askonce.sources.journal import Journal
 from askonce.sources.tables import read_table, read_tables
 from askonce.sources.workspace import new_workspace, store
 
+MOSTLY_DOWN = Service(partial(RecoveringStandIn, attempt=1))
+
 _OUTPUT = (
     f"run string, seq bigint, produced_at timestamp_ntz, cache_key string, {POSTING_COLUMNS},"
     " outcome string, reason string, verdict string"
@@ -50,12 +55,16 @@ class Backfill:
             explained = with_reason_if_unresolved(enriched, own_level="own")
             self._output.append(name, explained.withColumn("verdict", verdict))
 
+    def redrive(self, earlier: str, name: str) -> None:
+        """Send the postings that an earlier run left unresolved through a new run."""
+        self.run(self.unresolved().where(F.col("run") == earlier), name)
+
     def enriched(self) -> DataFrame:
         """The postings of all runs that have a level, with the ``outcome`` that gave it."""
         return self._output.read().where("verdict = 'enriched'").drop("reason", "verdict")
 
     def unresolved(self) -> DataFrame:
-        """The others with the ``reason``, as they came, so that they can be sent again."""
+        """The postings that each ``run`` left at 0, as they came, with the ``reason``."""
         return self._output.read().where("verdict = 'unresolved'").drop("outcome", "verdict")
 
 
@@ -86,6 +95,20 @@ def unresolved_postings(
     return unresolved.selectExpr("seq", "cache_key", "seniority AS own_seniority", "reason")
 
 
+def redrive_unresolved(
+    spark: SparkSession, data_dir: str, service: Service = STAND_IN
+) -> DataFrame:
+    """Backfill during an outage, then recover its unresolved postings once the service is back."""
+    postings, log = read_tables(spark, data_dir, "postings", "cache_log")
+    workspace = new_workspace(spark, "redrive")
+    cache, output = cache_from_log(log, f"{workspace}/cache"), f"{workspace}/output"
+    Backfill(cache, MOSTLY_DOWN, output).run(postings, "outage")
+    recovery = Backfill(cache, service, output)
+    recovery.redrive("outage", "recovery")
+    recovered = recovery.enriched().where("run = 'recovery'")
+    return recovered.select("seq", "cache_key", "seniority", "outcome")
+
+
 def enrich_cold_start(spark: SparkSession, data_dir: str, service: Service = STAND_IN) -> DataFrame:
     """Enrich with an empty cache, then again from the answers that the first run stored."""
     workspace = new_workspace(spark, "cold-start")

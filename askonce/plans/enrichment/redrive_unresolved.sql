@@ -1,0 +1,18 @@
+WITH outage AS (
+    SELECT *, if(length(cache_key) % 4 = 0, answer, 0) AS early_answer,
+           min(seq) FILTER (askable AND level = 0) OVER (PARTITION BY cache_key) AS early_asker
+    FROM probed JOIN stand_in USING (cache_key)
+),
+left_over AS (
+    SELECT seq, cache_key, askable, answer, if(early_asker IS NULL, 0, early_answer) AS stored
+    FROM outage
+    WHERE if(seq >= early_asker, early_answer, level) = 0
+),
+recovery AS (
+    SELECT *, min(seq) FILTER (askable AND stored = 0) OVER (PARTITION BY cache_key) AS asker
+    FROM left_over
+)
+SELECT seq, cache_key, if(seq >= asker, answer, stored) AS seniority,
+       if(seq = asker, 'lookup', 'hit') AS outcome
+FROM recovery
+WHERE seniority <> 0

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askonce.functions.clock import date_of
 from askonce.functions.postings import is_known
 from askonce.operators.graph import connected_components
 from askonce.operators.skew import join_per_key
@@ -83,8 +84,7 @@ def advert_upsert(spark: SparkSession, data_dir: str, increments: int = 3) -> Da
     """Build the advert table from the archive, a few days at a time."""
     postings, snapshot = read_tables(spark, data_dir, "postings", "cache_snapshot")
     table = AdvertTable(spark, new_workspace(spark, "adverts"))
-    day_no = F.expr("unix_date(date(produced_at))")
-    for number, days in enumerate(spans(postings, day_no, increments)):
+    for number, days in enumerate(spans(postings, date_of("produced_at"), increments)):
         table.upsert(f"increment-{number}", label_from_cache(postings.where(days), snapshot))
     return table.read()
 

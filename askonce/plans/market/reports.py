@@ -24,7 +24,8 @@ def employer_profiles(postings: DataFrame, entries: DataFrame) -> DataFrame:
     graded = between(GRADES[0], GRADES[-1])
     points = F.sum(F.when(is_graded(), F.col("seniority") * F.col("postings")))
     halfway = " ".join(
-        f"WHEN 2 * {between(GRADES[0], grade)} >= nullif({graded}, 0) THEN {grade}" for grade in GRADES
+        f"WHEN 2 * {between(GRADES[0], grade)} >= nullif({graded}, 0) THEN {grade}"
+        for grade in GRADES
     )
     levels = count_by_level(postings.where("company IS NOT NULL"), entries, "company")
     return levels.groupBy("company").agg(
@@ -40,7 +41,7 @@ def location_totals(postings: DataFrame, entries: DataFrame) -> DataFrame:
     """Labelled postings, adverts and employers by location and level, with all subtotals."""
     labelled = label_from_cache(postings, entries).where(is_known())
     totals = labelled.cube("location", "seniority").agg(
-        F.expr("elt(int(grouping_id()) + 1, 'location_level', 'location', 'level', 'all') AS grain"),
+        F.expr("array('location_level', 'location', 'level', 'all')[grouping_id()] AS grain"),
         F.count("*").alias("postings"),
         F.count_distinct("url").alias("adverts"),
         F.count_distinct("company").alias("employers"),
@@ -62,7 +63,8 @@ def weekly_trend(postings: DataFrame, entries: DataFrame) -> DataFrame:
         .selectExpr("explode(dates) AS posting_date")
         .withColumn("seniority", F.explode(F.lit(list(GRADES))))
     )
-    week = Window.partitionBy("seniority").orderBy("posting_date").rowsBetween(1 - SMOOTHING_DAYS, 0)
+    by_date = Window.partitionBy("seniority").orderBy("posting_date")
+    week = by_date.rowsBetween(1 - SMOOTHING_DAYS, 0)
     all_grades = F.sum("postings_7d").over(Window.partitionBy("posting_date"))
     return (
         calendar.join(daily, ["posting_date", "seniority"], "left")
@@ -81,8 +83,9 @@ def leading_titles(postings: DataFrame, entries: DataFrame, places: int = TOP_TI
         .agg(F.count_distinct("company").alias("employers"), F.sum("postings").alias("postings"))
     )
     # Spark applies the limit in each task before it shuffles a grade's titles together.
-    ranking = Window.partitionBy("seniority").orderBy(F.desc("employers"), F.desc("postings"), "title")
-    ranked = titles.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
+    ranking = [F.desc("employers"), F.desc("postings"), F.asc("title")]
+    place = F.row_number().over(Window.partitionBy("seniority").orderBy(ranking))
+    ranked = titles.withColumn("place", place).where(F.col("place") <= places)
     return ranked.select("seniority", "place", "title", "employers", "postings")
 
 

@@ -56,10 +56,11 @@ def segment_companies(entries: DataFrame, segments: int = SEGMENTS) -> DataFrame
         companies.groupBy("profile").agg(F.count("*").alias("weight")), profiles=F.count("*")
     )
     if counted["profiles"] <= segments:
-        assigned = profiles.withColumn("segment", F.row_number().over(Window.orderBy("profile")) - 1)
+        number = F.row_number().over(Window.orderBy("profile"))
+        assigned = profiles.withColumn("segment", number - 1)
     else:
         assigned = _cluster(profiles, segments)
-    segmented = join_per_key(companies, assigned.select("profile", "segment"), ["profile"], "company")
+    segmented = join_per_key(companies, assigned, ["profile"], spread_by="company")
     return segmented.select("company", "entries", "segment")
 
 

@@ -1,8 +1,8 @@
 """Predict a level from a title, as a fallback for the service or a way to call it less."""
 
 import logging
+import math
 from dataclasses import dataclass
-from functools import partial, reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -15,44 +15,47 @@ from askonce.functions.postings import is_graded
 from askonce.functions.text import words
 from askonce.schemas import GRADES
 from askonce.seniority import current_entries
-from askonce.session import concurrently
-from askonce.sources.tables import read_table, read_tables
-from askonce.sources.workspace import materialize, new_workspace, persisted, store
+from askonce.sources.tables import read_tables
+from askonce.sources.workspace import new_workspace, persisted, store
 
 logger = logging.getLogger(__name__)
 
-FOLDS = 5
+# A prediction may take the place of a call from this confidence on.
 SKIP_CONFIDENCE = 0.8
 
 # The vocabulary bounds the model at 2^18 x 7 weights, 15 MB, however many titles there are.
 _VOCABULARY = 1 << 18
+# Each task returns a whole gradient at every step, so it should have this much to do.
+_ROWS_PER_TASK = 50_000
 _PENALTY = 3.0
 _MAX_STEPS = 30
-_MIDDLE_GRADE = GRADES[len(GRADES) // 2]
 
 # Word pairs tell "assistant to the chief" from "chief", and runs of letters survive typos.
+_SINGLE_WORDS = "transform(_words, word -> '=' || word)"
 _WORD_PAIRS = "zip_with(array('') || _words, _words || array(''), (a, b) -> a || '+' || b)"
 _LETTER_RUNS = "regexp_extract_all('_' || array_join(_words, '_') || '_', '(?=(....))', 1)"
 
 
 @dataclass(frozen=True)
 class LevelModel:
-    """Multinomial logistic regression on the pieces of a title and, if wanted, on the company."""
+    """Multinomial logistic regression on a title's words, word pairs and runs of letters."""
 
     stages: PipelineModel | None
     examples: int
-    by_company: bool
 
     @classmethod
-    def fit(cls, examples: DataFrame, by_company: bool = False) -> "LevelModel":
-        """Learn from :func:`training_examples`. Equal ones are merged into one weighted row."""
-        inputs = ["company", "title"] if by_company else ["title"]
+    def fit(cls, examples: DataFrame) -> "LevelModel":
+        """Learn from :func:`training_examples`.
+
+        Equal ones are merged into one weighted row, so the steps of the fit cost as much as there
+        are distinct titles, however many employers use them.
+        """
         label = (F.col("seniority") - GRADES[0]).alias("label")
-        weighted = examples.groupBy(*inputs, label).agg(F.count("*").alias("weight"))
-        with persisted(_with_terms(weighted, by_company)) as training:
-            count = training.agg(F.sum("weight")).first()[0] or 0
-            if not count:
-                return cls(None, 0, by_company)
+        weighted = examples.groupBy("title", label).agg(F.count("*").alias("weight"))
+        with persisted(_with_terms(weighted)) as training:
+            rows, count = training.agg(F.count("*"), F.sum("weight")).first()
+            if not rows:
+                return cls(None, 0)
             vectorizer = CountVectorizer(
                 inputCol="_terms", outputCol="features", vocabSize=_VOCABULARY, binary=True
             )
@@ -63,31 +66,40 @@ class LevelModel:
                 standardization=False,
                 maxIter=_MAX_STEPS,
             )
-            return cls(Pipeline(stages=[vectorizer, regression]).fit(training), count, by_company)
+            pipeline = Pipeline(stages=[vectorizer, regression])
+            return cls(pipeline.fit(training.coalesce(math.ceil(rows / _ROWS_PER_TASK))), count)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LevelModel":
         """Read a model that :meth:`save` wrote."""
-        about = spark.read.parquet(f"{path}/about").first()
-        stages = PipelineModel.load(f"{path}/stages") if about.examples else None
-        return cls(stages, about.examples, about.by_company)
+        examples = spark.read.parquet(f"{path}/about").first().examples
+        return cls(PipelineModel.load(f"{path}/stages") if examples else None, examples)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder."""
         if self.stages:
             self.stages.save(f"{path}/stages")
-        about = spark.sql("SELECT ? AS examples, ? AS by_company", [self.examples, self.by_company])
-        about.write.parquet(f"{path}/about")
+        spark.sql("SELECT ? AS examples", [self.examples]).write.parquet(f"{path}/about")
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted`` and its ``confidence``; null and 0 if there was nothing to learn from."""
+    def chances(self, rows: DataFrame) -> DataFrame:
+        """Add the ``chances`` of the grades, from the lowest; null if there were no examples."""
         if self.stages is None:
-            return rows.selectExpr("*", "int(NULL) AS predicted", "0D AS confidence")
-        return self.stages.transform(_with_terms(rows, self.by_company)).select(
-            *rows.columns,
-            (F.col("prediction").cast("int") + GRADES[0]).alias("predicted"),
-            F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
-        )
+            return rows.withColumn("chances", F.lit(None).cast("array<double>"))
+        scored = self.stages.transform(_with_terms(rows))
+        return scored.select(*rows.columns, vector_to_array(F.col("probability")).alias("chances"))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``predicted`` and its ``confidence``; null and 0 if there were no examples."""
+        return likeliest(self.chances(rows)).drop("chances")
+
+
+def likeliest(rows: DataFrame) -> DataFrame:
+    """Add the grade with the best ``chances`` as ``predicted``, with that ``confidence``."""
+    return rows.selectExpr(
+        "*",
+        f"int(array_position(chances, array_max(chances))) + {GRADES[0] - 1} AS predicted",
+        "coalesce(array_max(chances), 0D) AS confidence",
+    )
 
 
 def training_examples(entries: DataFrame) -> DataFrame:
@@ -102,19 +114,6 @@ def accuracy_report(model: LevelModel, graded_titles: DataFrame) -> DataFrame:
     )
 
 
-def cross_validate(examples: DataFrame, folds: int = FOLDS) -> DataFrame:
-    """Predict each example from its company and title with a model that never saw its fold."""
-    folded = materialize(examples.withColumn("fold", F.length("cache_key") % folds))
-
-    def held_out(fold: int) -> DataFrame:
-        model = LevelModel.fit(folded.where(F.col("fold") != fold), by_company=True)
-        return model.predict(folded.where(F.col("fold") == fold))
-
-    trainings = [partial(held_out, fold) for fold in range(folds)]
-    predictions = concurrently(examples.sparkSession, *trainings)
-    return reduce(DataFrame.unionByName, predictions).fillna(_MIDDLE_GRADE, "predicted")
-
-
 def title_level_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the cache, save the model with its accuracy, and grade every known title."""
     log, postings, graded = read_tables(spark, data_dir, "cache_log", "postings", "reviewed_titles")
@@ -127,18 +126,7 @@ def title_level_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(titles).drop("confidence")
 
 
-def confident_call_skipping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test on held-out cache entries which requests a local model could safely have replaced."""
-    log = read_table(spark, data_dir, "cache_log")
-    examples = training_examples(current_entries(log, "posting.company", "posting.title"))
-    skip_call = (F.col("confidence") >= SKIP_CONFIDENCE).alias("skip_call")
-    tested = cross_validate(examples)
-    return tested.select("cache_key", "fold", "seniority", "predicted", "confidence", skip_call)
-
-
-def _with_terms(rows: DataFrame, by_company: bool) -> DataFrame:
-    terms = ["transform(_words, word -> '=' || word)", _WORD_PAIRS, _LETTER_RUNS]
-    if by_company:
-        terms.append("array('@' || coalesce(company, ''))")
+def _with_terms(rows: DataFrame) -> DataFrame:
+    terms = F.expr(f"{_SINGLE_WORDS} || {_WORD_PAIRS} || {_LETTER_RUNS}")
     with_words = rows.withColumn("_words", words(F.col("title")))
-    return with_words.withColumn("_terms", F.expr(" || ".join(terms))).drop("_words")
+    return with_words.withColumn("_terms", terms).drop("_words")

@@ -11,7 +11,7 @@ from askonce.operators.skew import join_per_key
 from askonce.schemas import POSTING_COLUMNS
 from askonce.seniority import current_entries, decode_postings, label_from_cache
 from askonce.sources.folders import list_names
-from askonce.sources.journal import COMMIT, Journal
+from askonce.sources.journal import Journal
 from askonce.sources.tables import read_table, read_tables
 from askonce.sources.workspace import materialize, new_workspace
 
@@ -45,7 +45,7 @@ class DailyExport:
 
     def read(self) -> DataFrame:
         """The exported postings, read from the files with the declared schema."""
-        return self._journal.read_folders(self.folders()).drop(COMMIT)
+        return self._journal.read_folders(self.folders())
 
 
 def manifest(bucket_files: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ _SPELLING = ["company", "text"]
 
 
 def title_pairs(postings: DataFrame) -> DataFrame:
-    """Distinct companies and titles, with the lower-cased ``text``, ``postings`` and first ``seq``."""
+    """Distinct companies and titles, with lower-cased ``text``, ``postings`` and first ``seq``."""
     pairs = postings.where(is_named()).groupBy("company", "title")
     counted = pairs.agg(F.count("*").alias("postings"), F.min("seq").alias("seq"))
     return counted.withColumn("text", F.lower("title"))

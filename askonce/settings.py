@@ -18,7 +18,7 @@ def load_settings(path: str | None = None, **overrides: dict[str, Any]) -> Setti
     A name that the defaults lack, or a value of another type, is an error: a misspelt setting
     should stop a job rather than be ignored.
     """
-    settings = tomllib.loads(resources.files("askonce").joinpath("defaults.toml").read_text("utf-8"))
+    settings = tomllib.loads((resources.files("askonce") / "defaults.toml").read_text("utf-8"))
     from_file = tomllib.loads(Path(path).read_text("utf-8")) if path else {}
     for section, values in [*from_file.items(), *overrides.items()]:
         if section not in settings or not isinstance(values, dict):

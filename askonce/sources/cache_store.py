@@ -27,7 +27,8 @@ class CacheStore:
     outside record beats the service's answer.
 
     Streams in one application may share an instance; they hold ``lock`` from reading the cache
-    until their answers are in it, so that no two pay for the same key.
+    until their answers are in it, so that no two pay for the same key. Separate applications may
+    share the path, but can both pay for a key that they miss at the same time.
     """
 
     def __init__(
@@ -50,8 +51,8 @@ class CacheStore:
     def write(self, label: str, records: DataFrame, source: str | None = None) -> DataFrame:
         """Append records once per label and return them as stored.
 
-        Only the key and the record are required; records without a key are left out. ``source``
-        is for records that have no such column.
+        Missing columns are null, so bare keys are deletes. Records without a key are left out.
+        ``source`` is for records that have no such column.
         """
         defaults = {"written_at": _utc_now(), "source": F.lit(source)}
         missing = [name for name in self.log.schema.names if name not in records.columns]

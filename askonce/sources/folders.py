@@ -3,8 +3,12 @@
 from pyspark.sql import SparkSession
 
 
+def _apache(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.{name}")
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _apache(spark, "hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -25,10 +29,9 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    apache = spark._jvm.org.apache
-    children = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    children = _apache(spark, "hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
     # Fetched as one text, "{folder/a,folder/b}", since each name alone costs three gateway calls.
-    listing = apache.commons.lang3.ArrayUtils.toString(children)
+    listing = _apache(spark, "commons.lang3.ArrayUtils").toString(children)
     return sorted(f",{listing[1:-1]}".split(f",{file_system.makeQualified(location)}/")[1:])
 
 

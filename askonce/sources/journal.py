@@ -3,12 +3,12 @@
 ``foreachBatch`` runs a batch again after a crash, and a scheduler may rerun a batch job. To make
 that harmless, each write goes to a folder of its own and counts only once its marker exists::
 
-    commit_no=7/commit_attempt=3f2a.../part-*.parquet
+    write_id=3f2a.../part-*.parquet
     _commits/0/0000000007.append.3f2a....<label>
 
 A write that stops halfway has no marker and stays invisible; one whose label has a marker is
-skipped. Nothing is renamed, overwritten or deleted, so this holds on object stores too and a
-reader is never disturbed. One writer at a time is assumed.
+skipped. Nothing is overwritten or deleted, so a reader is never disturbed. Several jobs may write
+to one journal under different labels: writes take their place in the order in which they finish.
 """
 
 import uuid
@@ -25,35 +25,35 @@ from askonce.sources.folders import create_marker, list_names, make_folder
 COMMIT = "commit_no"
 COMPACT_AFTER = 24
 
-_ATTEMPT = "commit_attempt"
-# Markers are kept in folders of this many, and a full folder is listed only once.
-_PAGE = 1000
+_WRITE_ID = "write_id"
 _APPEND = "append"
 _REPLACE = "replace"
+# Markers are kept in folders of this many, and a full folder is listed only once.
+_PAGE = 1000
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write. A ``replace`` commit supersedes all commits before it."""
+    """One finished write. A ``replace`` supersedes all appends up to its own position."""
 
     position: int
     kind: str
-    attempt: str
+    write_id: str
     label: str
 
     @classmethod
     def from_marker(cls, name: str) -> "Commit":
-        position, kind, attempt, label = name.split(".", 3)
-        return cls(int(position), kind, attempt, label)
+        position, kind, write_id, label = name.split(".", 3)
+        return cls(int(position), kind, write_id, label)
 
     @property
     def marker(self) -> str:
-        name = f"{self.position:010d}.{self.kind}.{self.attempt}.{self.label}"
+        name = f"{self.position:010d}.{self.kind}.{self.write_id}.{self.label}"
         return f"{self.position // _PAGE}/{name}"
 
     @property
     def folder(self) -> str:
-        return f"{COMMIT}={self.position}/{_ATTEMPT}={self.attempt}"
+        return f"{_WRITE_ID}={self.write_id}"
 
 
 class Journal:
@@ -91,7 +91,7 @@ class Journal:
 
     def holds(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return _labelled(self.commits(), label) is not None
+        return self._find(label) is not None
 
     def live_commits(self, before: str | None = None) -> list[Commit]:
         """The writes that make up the table now, or just before the write with that label."""
@@ -108,50 +108,62 @@ class Journal:
         """Add rows unless this label was written before. Returns what is stored under it."""
         return self._write_once(label, _APPEND, rows)
 
-    def replace(self, label: str, rows: DataFrame) -> DataFrame:
-        """Like :meth:`append`, but the rows become the whole table."""
-        return self._write_once(label, _REPLACE, rows)
+    def replace(self, label: str, rows: DataFrame, up_to: Commit | None = None) -> DataFrame:
+        """Like :meth:`append`, but the rows supersede all writes, or those ``up_to`` one."""
+        return self._write_once(label, _REPLACE, rows, up_to)
 
     def read(self) -> DataFrame:
         """The table's rows as they are now; later writes do not change the result."""
-        return self.read_folders([commit.folder for commit in self.live_commits()]).drop(COMMIT)
+        return self.read_folders([commit.folder for commit in self.live_commits()])
 
     def history(self) -> DataFrame:
         """Every row that was ever appended, even if a later write has superseded it."""
-        appended = [commit.folder for commit in self.commits() if commit.kind == _APPEND]
-        return self.read_folders(appended).drop(COMMIT)
+        return self.read_folders([each.folder for each in self.commits() if each.kind == _APPEND])
 
-    def read_folders(self, folders: Sequence[str]) -> DataFrame:
-        """The rows in some committed folders, with their write's position as ``commit_no``."""
-        schema = StructType(list(self.schema)).add(COMMIT, "long").add(_ATTEMPT, "string")
+    def read_numbered(self, commits: Sequence[Commit]) -> DataFrame:
+        """The rows of some writes, with their write's place among these as ``commit_no``."""
+        write_ids = ",".join(commit.write_id for commit in commits)
+        number = f"find_in_set({_WRITE_ID}, '{write_ids}') AS {COMMIT}"
+        return self.read_folders([commit.folder for commit in commits], number)
+
+    def read_folders(self, folders: Sequence[str], *expressions: str) -> DataFrame:
+        """The rows in some committed folders, with any further SQL expressions."""
+        schema = StructType(list(self.schema)).add(_WRITE_ID, "string")
         reader = self.spark.read.format(self.file_format).schema(schema)
         if folders:
             reader = reader.option("basePath", self.path)
         rows = reader.load([f"{self.path}/{folder}" for folder in folders])
-        return rows.select(*self.schema.names, COMMIT)
+        return rows.selectExpr(*[f"`{name}`" for name in self.schema.names], *expressions)
+
+    def _find(self, label: str) -> Commit | None:
+        escaped = _escape(label)
+        return next((commit for commit in self.commits() if commit.label == escaped), None)
 
-    def _write_once(self, label: str, kind: str, rows: DataFrame) -> DataFrame:
-        commits = self.commits()
-        commit = _labelled(commits, label)
+    def _write_once(
+        self, label: str, kind: str, rows: DataFrame, beside: Commit | None = None
+    ) -> DataFrame:
+        commit = self._find(label)
         if commit is None:
-            commit = Commit(_next_position(commits), kind, uuid.uuid4().hex, _escape(label))
+            write_id = uuid.uuid4().hex
             rows.to(self.schema.toNullable()).write.save(
-                f"{self.path}/{commit.folder}",
+                f"{self.path}/{_WRITE_ID}={write_id}",
                 format=self.file_format,
                 partitionBy=self.partition_by,
                 ignoreNullFields=False,
             )
+            position = beside.position if beside else _next_position(self.commits())
+            commit = Commit(position, kind, write_id, _escape(label))
             create_marker(self.spark, f"{self.path}/_commits/{commit.marker}")
-        return self.read_folders([commit.folder]).drop(COMMIT)
+        return self.read_folders([commit.folder])
 
 
 class KeyedTable:
     """A table with one row per key, kept as a journal of increments that reading merges.
 
     An upsert therefore costs as much as its increment, however large the table is. ``merge``
-    reduces journal rows, which carry their ``commit_no`` position, to one row per key. It must give
-    the same result when some of its input has been merged before, because every
-    ``compact_after`` increments the merged rows are written out in their place.
+    reduces journal rows, which carry a rising ``commit_no``, to one row per key. It must give the
+    same result when some of its input has been merged before, because every ``compact_after``
+    increments the merged rows are written out in their place.
     """
 
     def __init__(
@@ -182,25 +194,20 @@ class KeyedTable:
         again sees what it saw the first time. ``only`` holds the key columns of the rows that
         are needed; the others may then be left out, which spares them the merge.
         """
-        commits = self.journal.live_commits(before)
-        rows = self.journal.read_folders([commit.folder for commit in commits])
+        rows = self.journal.read_numbered(self.journal.live_commits(before))
         return rows if only is None else narrow_to(rows, only)
 
     def compact(self) -> None:
-        """Write the merged rows as one commit, so that readers skip the increments before it."""
+        """Write the merged rows in place of their increments. Those that come meanwhile stay."""
         commits = self.journal.live_commits()
         if commits and commits[-1].kind != _REPLACE:
-            self.journal.replace(f"compaction-{commits[-1].position}", self.read())
+            merged = self.merge(self.journal.read_numbered(commits))
+            self.journal.replace(f"compaction-{commits[-1].position}", merged, up_to=commits[-1])
 
 
 def _next_position(commits: Sequence[Commit]) -> int:
     return commits[-1].position + 1 if commits else 0
 
 
-def _labelled(commits: Sequence[Commit], label: str) -> Commit | None:
-    escaped = _escape(label)
-    return next((commit for commit in commits if commit.label == escaped), None)
-
-
 def _escape(label: str) -> str:
     return quote(label, safe="").replace("%", "+")

@@ -19,14 +19,19 @@ class PendingTable:
         self._spread_by = spread_by
         self._table = KeyedTable(Journal(spark, path, f"{schema}, cleared boolean"), self._merge)
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The rows that are waiting now, or were before the update with that label."""
-        return self._table.read(before).drop("cleared")
+    def read(self, before: str | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The rows that are waiting now, or were before the update with that label.
+
+        Rows whose key is not in ``only`` may be left out.
+        """
+        keys = None if only is None else only.select(self._key)
+        return self._table.read(before, keys).drop("cleared")
 
     def update(self, label: str, arrived: DataFrame, cleared: DataFrame) -> None:
         """Add rows, and clear all rows old or new whose key is among the distinct ``cleared``."""
         keys = cleared.select(self._key)
-        marks = keys.join(self.read(label).select(self._key).distinct(), self._key, "left_semi")
+        waiting = self._table.increments(label, keys).select(self._key).distinct()
+        marks = keys.join(waiting, self._key, "left_semi")
         changes = self._without(arrived, keys).withColumn("cleared", F.lit(False))
         marks = marks.withColumn("cleared", F.lit(True))
         self._table.upsert(label, changes.unionByName(marks, allowMissingColumns=True))

@@ -20,7 +20,7 @@ def spans(rows: DataFrame, position: Column, count: int) -> list[Column]:
     """Conditions that cut rows into ``count`` rising ranges of about equal size."""
     fractions = [cut / count for cut in range(1, count)]
     cuts = rows.agg(F.percentile_approx(position, fractions, 100)).first()[0] if fractions else []
-    edges = [None, *(cuts or [0] * len(fractions)), None]
+    edges = [None, *(cuts or [None] * len(fractions)), None]
     everything = F.lit(True)
     return [
         (everything if low is None else position > low)

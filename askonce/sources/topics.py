@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askonce.functions.clock import from_epoch_micros
+
 # The largest record that a Kafka producer sends by default.
 MAX_RECORD_BYTES = 1_048_576
 
@@ -21,9 +23,10 @@ def record_bytes() -> Column:
 
 def from_kafka(messages: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as feed records. ``seq`` rises within each partition."""
-    return messages.selectExpr(
+    produced_at = from_epoch_micros(F.unix_micros("timestamp"))
+    return messages.withColumn("produced_at", produced_at).selectExpr(
         f"offset * {_MAX_PARTITIONS} + partition AS seq",
-        "TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * unix_micros(timestamp) AS produced_at",
+        "produced_at",
         "partition AS feed_partition",
         "string(key) AS record_key",
         "value AS payload",

@@ -36,16 +36,13 @@ def first_sightings(stream: DataFrame, identity: Sequence[str], order: str) -> D
     aggregate keeps the right one and reduces before the shuffle. It reports an identity again in
     every batch that has it, so rows pass only if their first batch is also their latest.
     """
-    others = [name for name in stream.columns if name not in identity]
+    firsts = [F.min_by(name, order).alias(name) for name in stream.columns if name not in identity]
     seen = (
         stream.withColumn("_batch_time", F.current_timestamp())
         .groupBy(*identity)
-        .agg(
-            F.min_by(F.struct(*others), order).alias("_first"),
-            F.expr("min(_batch_time) = max(_batch_time) AS _new"),
-        )
+        .agg(*firsts, F.expr("min(_batch_time) = max(_batch_time) AS _new"))
     )
-    return seen.where("_new").select(*identity, "_first.*")
+    return seen.where("_new").drop("_new")
 
 
 def start_dropping_resends(
@@ -59,7 +56,11 @@ def start_dropping_resends(
 
 
 def start_queueing(
-    postings: DataFrame, entries: DataFrame, queue: Journal, checkpoint: str, poll: str | None = None
+    postings: DataFrame,
+    entries: DataFrame,
+    queue: Journal,
+    checkpoint: str,
+    poll: str | None = None,
 ) -> StreamingQuery:
     """Append one request to the queue for each key that the fixed cache ``entries`` miss.
 

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from askonce.functions.postings import is_graded
-from askonce.operators.enrich import apply_answers, ask, first_misses, probe
-from askonce.operators.skew import join_per_key
+from askonce.operators.enrich import HIT, LOOKUP, apply_answers, ask, first_misses, probe
 from askonce.plans.models.title_levels import SKIP_CONFIDENCE, LevelModel, training_examples
 from askonce.seniority import cache_from_log, keyed, seniority_enrichment
 from askonce.service.client import Service
@@ -55,15 +54,18 @@ class LearnedEnrichment:
         cache, spec = self._cache, seniority_enrichment()
         probed = probe(postings, cache.entries("seniority", before=label, only=postings), spec)
         with persisted(probed), persisted(first_misses(probed, spec)) as misses:
-            scored = self._current_model(label).predict(misses)
-            sure = scored.where(F.col("confidence") >= self._confidence)
-            guessed = self.predictions.append(label, sure.withColumn("seniority", F.col("predicted")))
+            guessed = self._guess(misses, label)
             answered = ask(misses.join(guessed, "cache_key", "left_anti"), self._service, spec)
             stored = cache.write(label, cache.answer_records(answered, "seq"))
             paid = cache.askers(stored, probed.schema["seq"], "seniority")
             self._new_answers += paid.where(is_graded()).count()
-            enriched = apply_answers(probed, paid.unionByName(guessed.drop("confidence")), spec)
-            self.output.append(label, _mark_predicted(enriched, guessed))
+            answers = paid.unionByName(guessed, allowMissingColumns=True)
+            self.output.append(label, _mark_predicted(apply_answers(probed, answers, spec)))
+
+    def _guess(self, misses: DataFrame, label: str) -> DataFrame:
+        scored = self._current_model(label).predict(misses)
+        sure = scored.where(F.col("confidence") >= self._confidence)
+        return self.predictions.append(label, sure.withColumn("seniority", F.col("predicted")))
 
     def _current_model(self, label: str) -> LevelModel:
         if self._model is None or self._new_answers > RETRAIN_GROWTH * self._model.examples:
@@ -83,10 +85,9 @@ def stream_learned_enrichment(spark: SparkSession, data_dir: str, deliveries: in
     return job.output.read().select("seq", "cache_key", "seniority", "outcome", "confidence")
 
 
-def _mark_predicted(enriched: DataFrame, guessed: DataFrame) -> DataFrame:
-    guesses = guessed.selectExpr("cache_key", "seq AS guessed_at", "confidence")
-    from_model = F.expr("seq >= guessed_at")
-    return join_per_key(enriched, guesses, ["cache_key"], spread_by="seq").withColumns(
+def _mark_predicted(enriched: DataFrame) -> DataFrame:
+    from_model = F.col("confidence").isNotNull() & F.col("outcome").isin(LOOKUP, HIT)
+    return enriched.withColumns(
         {
             "outcome": F.when(from_model, PREDICTED).otherwise(F.col("outcome")),
             "confidence": F.when(from_model, F.col("confidence")),

@@ -34,10 +34,12 @@ def probe_live(batch: DataFrame, cache: CacheStore, label: str) -> tuple[DataFra
     rows to add to the cache. Rows that are no newer than their key's stored state, such as
     repeats from an earlier batch, have no effect on either.
     """
-    postings, log = keyed(part(batch, "postings")), part(batch, "log").where("cache_key IS NOT NULL")
+    postings = keyed(part(batch, "postings"))
+    log = part(batch, "log").where("cache_key IS NOT NULL")
     keys = postings.select("cache_key").unionByName(log.select("cache_key"))
     stored = cache.latest("seniority", before=label, only=keys)
-    positions = stored.selectExpr("cache_key", "seq AS stored_seq", f"source = '{SERVICE}' AS asked")
+    asked = f"source = '{SERVICE}' AS asked"
+    positions = stored.selectExpr("cache_key", "seq AS stored_seq", asked)
     updates = (
         join_per_key(log, positions, ["cache_key"], spread_by="seq")
         .where("stored_seq IS NULL OR seq > stored_seq OR (seq = stored_seq AND asked)")
@@ -69,7 +71,8 @@ class LiveEnrichment:
 
     def start(self, postings: DataFrame, log: DataFrame, poll: str | None = None) -> StreamingQuery:
         """Follow a stream of postings and a stream of cache log rows."""
-        return start_batches(combine(postings=postings, log=log), self._enrich, self._checkpoint, poll)
+        both = combine(postings=postings, log=log)
+        return start_batches(both, self._enrich, self._checkpoint, poll)
 
     def _enrich(self, batch: DataFrame, label: str) -> None:
         cache, spec = self._cache, seniority_enrichment()
@@ -81,7 +84,8 @@ class LiveEnrichment:
             records = cache.answer_records(answered, "seq")
             stored = cache.write(label, records.unionByName(updates, allowMissingColumns=True))
             levels = cache.askers(stored, probed.schema["seq"], "seniority").drop("seq")
-            answers = join_per_key(misses.select("cache_key", "era", "seq"), levels, ["cache_key"], "seq")
+            askers = misses.select("cache_key", "era", "seq")
+            answers = join_per_key(askers, levels, ["cache_key"], spread_by="seq")
             enriched = apply_answers(probed, answers, spec, ["era"])
             self.output.append(label, enriched.where(is_resolved()))
 

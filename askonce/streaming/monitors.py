@@ -22,7 +22,7 @@ from askonce.sources.pending import PendingTable
 from askonce.sources.replay import replay
 from askonce.sources.tables import read_table
 from askonce.sources.workspace import new_workspace, persisted
-from askonce.streaming.runner import combine, part, start_batches, start_updates
+from askonce.streaming.runner import start_batches, start_updates
 
 ALERT_WINDOW = "60 minutes"
 ALERT_STEP = "15 minutes"
@@ -78,7 +78,8 @@ class FailureAlerts:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = (
-            "window_start timestamp_ntz, window_end timestamp_ntz, calls bigint, failed_calls bigint"
+            "window_start timestamp_ntz, window_end timestamp_ntz,"
+            " calls bigint, failed_calls bigint"
         )
         self._windows = KeyedTable(
             Journal(spark, f"{path}/windows", schema),
@@ -93,7 +94,7 @@ class FailureAlerts:
             .dropDuplicates(["call_id"])
             .groupBy(F.window("sent_at", ALERT_WINDOW, ALERT_STEP))
             .agg(F.expr("count(*) AS calls"), F.expr(f"count_if({FAILED}) AS failed_calls"))
-            .selectExpr("window.start AS window_start", "window.end AS window_end", "* EXCEPT (window)")
+            .selectExpr("window.start AS window_start", "window.end AS window_end", "*")
         )
 
         def upsert(changed: DataFrame, label: str) -> None:
@@ -103,7 +104,8 @@ class FailureAlerts:
 
     def read(self) -> DataFrame:
         """The windows that are in alert. Good calls that are logged late can lift one."""
-        return self._windows.read().where(f"failed_calls >= {MIN_FAILURES} AND 2 * failed_calls > calls")
+        alarming = f"failed_calls >= {MIN_FAILURES} AND 2 * failed_calls > calls"
+        return self._windows.read().where(alarming)
 
 
 class MissBursts:
@@ -164,40 +166,37 @@ class MissBursts:
 class DeliveryTimeouts:
     """Postings without a good receipt within the deadline, either way since clocks disagree.
 
-    Spark's outer stream join needs a watermark. Here, postings and receipts each wait in a table
-    until they find a partner and are then forgotten, so only the unmatched few are kept.
+    Spark's outer stream join needs a watermark. Here, postings and receipts wait in a table until
+    they find a partner and are then forgotten, so only the unmatched few are kept.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        postings = "seq bigint, produced_at timestamp_ntz, cache_key string"
-        receipts = "seq bigint, acked_at timestamp_ntz"
-        self._postings = PendingTable(spark, f"{path}/postings", postings, "seq", "produced_at")
-        self._receipts = PendingTable(spark, f"{path}/receipts", receipts, "seq", "acked_at")
+        schema = "seq bigint, produced_at timestamp_ntz, cache_key string, acked_at timestamp_ntz"
+        self._unmatched = PendingTable(spark, f"{path}/unmatched", schema, "seq", "acked_at")
         self._checkpoint = f"{path}/checkpoint"
 
     def start(
         self, postings: DataFrame, receipts: DataFrame, poll: str | None = None
     ) -> StreamingQuery:
         """Follow both streams. Either may run ahead of the other by any amount."""
-        both = combine(
-            postings=keyed(postings).select("seq", "produced_at", "cache_key"),
-            receipts=receipts.where(DELIVERED).selectExpr("posting_seq AS seq", "acked_at"),
-        )
+        sent = keyed(postings).select("seq", "produced_at", "cache_key")
+        acked = receipts.where(DELIVERED).selectExpr("posting_seq AS seq", "acked_at")
+        both = sent.unionByName(acked, allowMissingColumns=True)
         return start_batches(both, self._match, self._checkpoint, poll)
 
     def read(self) -> DataFrame:
         """The postings that are not known to have been on time."""
-        return self._postings.read()
+        return self._unmatched.read().where("acked_at IS NULL").drop("acked_at")
 
     def _match(self, batch: DataFrame, label: str) -> None:
-        new_postings, new_receipts = part(batch, "postings"), part(batch, "receipts").distinct()
-        postings = self._postings.read(before=label).unionByName(new_postings)
-        receipts = self._receipts.read(before=label).unionByName(new_receipts)
+        rows = self._unmatched.read(before=label, only=batch).unionByName(batch)
+        postings = rows.where("acked_at IS NULL").select("seq", "produced_at")
+        receipts = rows.where("acked_at IS NOT NULL").select("seq", "acked_at")
         delay = F.abs(epoch_micros("acked_at") - epoch_micros("produced_at"))
         paired = join_per_key(receipts, postings, ["seq"], spread_by="acked_at", how="inner")
-        with persisted(paired.where(delay <= DELIVERY_DEADLINE).select("seq").distinct()) as on_time:
-            self._postings.update(label, new_postings, cleared=on_time)
-            self._receipts.update(label, new_receipts, cleared=on_time)
+        on_time = paired.where(delay <= DELIVERY_DEADLINE).select("seq").distinct()
+        with persisted(on_time):
+            self._unmatched.update(label, batch, cleared=on_time)
 
 
 def stream_hit_rate(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:

@@ -33,7 +33,8 @@ class ParkingLot:
 
     def start(self, postings: DataFrame, log: DataFrame, poll: str | None = None) -> StreamingQuery:
         """Follow a stream of postings and a stream of cache log rows."""
-        return start_batches(combine(postings=postings, log=log), self._advance, self._checkpoint, poll)
+        both = combine(postings=postings, log=log)
+        return start_batches(both, self._advance, self._checkpoint, poll)
 
     def history(self) -> DataFrame:
         """Every posting that was ever parked, with the log row that released it, if any."""
@@ -44,12 +45,12 @@ class ParkingLot:
     def _advance(self, batch: DataFrame, label: str) -> None:
         probed, updates = probe_live(batch, self._cache, label)
         levels = log_states(self._cache.write(label, updates)).where(is_known())
-        first_levels = levels.groupBy("cache_key").agg(F.expr("min(struct(seq, seniority)) AS release"))
+        firsts = levels.groupBy("cache_key").agg(F.expr("min(struct(seq, seniority)) AS release"))
         waiting = self.parked.read(before=label)
         with persisted(probed.where(~is_known()).select(waiting.columns)) as arrivals:
-            offered = join_per_key(waiting, first_levels, ["cache_key"], "seq", "inner").unionByName(
-                asof_join(arrivals, levels, "cache_key", "seq", "release", forward=True)
-            )
+            earlier = join_per_key(waiting, firsts, ["cache_key"], spread_by="seq", how="inner")
+            new = asof_join(arrivals, levels, "cache_key", "seq", "release", forward=True)
+            offered = earlier.unionByName(new)
             leaving = offered.where("release IS NOT NULL").withColumns(
                 {"release_seq": F.col("release.seq"), "seniority": F.col("release.seniority")}
             )

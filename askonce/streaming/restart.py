@@ -1,6 +1,7 @@
 """Streaming enrichment of decoded postings, and a drill that stops it at the worst moment."""
 
 from collections.abc import Callable, Iterable
+from itertools import chain
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -77,6 +78,6 @@ def enrich_stream_restart(
     """Survive a stop in mid-batch with every posting written once and no answer paid twice."""
     workspace = new_workspace(spark, "restart-drill")
     cache = cache_from_snapshot(read_table(spark, data_dir, "cache_snapshot"), f"{workspace}/cache")
-    streams = (postings for (postings,) in replay(spark, data_dir, "postings", deliveries=deliveries))
+    streams = chain.from_iterable(replay(spark, data_dir, "postings", deliveries=deliveries))
     output = restart_drill(streams, cache, service, workspace, stop_in=deliveries // 2)
     return output.select("seq", "cache_key", "seniority")

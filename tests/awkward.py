@@ -11,9 +11,9 @@ from tests.model import FIELDS, key_of
 from tests.support import START, write_tables
 
 HOT_PAIR = ("Busy Ltd", "Courier")
-COMPANIES = [None, "", "null", "a", "a_b", "A", " a", "Café", "Café", "x  y", "🚀 Inc"]
+COMPANIES = [None, "", "null", "a", "a_b", "A", " a", "Café", "Cafe\u0301", "x\u00a0 y", "🚀 Inc"]
 TITLES = [None, "", "null", "c", "b_c", "Cook", "cook", "Cok", "Cooks", "Co🚀k", "Coﬁk", "\n"]
-TITLES += ['say "hi"\\', "Head of Legal", "Head of  Legal ", "tab\t\x01\x1f ", "long " * 60]
+TITLES += ['say "hi"\\', "Head of Legal", "Head of  Legal ", "tab\t\x01\x1f\u2028", "long " * 60]
 LEVELS = [0, 0, None, 1, 2, 2, 3, 3, 3, 5, 7, -1, 99]
 URLS = [None, "", "https://h", "https://h/", "https://h/a b", "mailto:a@b.example", "h/%zz"]
 URLS += ["https://h/a%2Fb?q=1#f", "rel/é+%20x//", "https://h/[1]", "https://h/same", "same"]
@@ -167,11 +167,11 @@ class AwkwardRows(random.Random):
             return text + self.choice(["", "\n", "\n\n"])
 
         valid = '{"company":"a","title":"c","url":"x"}'
-        bodies = ["", "", "\n", "﻿", f"﻿{valid}\n{valid}", f"{valid}\r{valid}\n"]
+        bodies = ["", "", "\n", "\ufeff", f"\ufeff{valid}\n{valid}", f"{valid}\r{valid}\n"]
         bodies = self.with_repeats(bodies + [body() for _ in range(16)]) + [valid, valid]
         folders = ["", "_hidden/.", "day=1/", "../", "a b/é%20*:"]
         files = [
-            {"file_path": f"{self.choice(folders)}{n}.jsonl", "landed_at": self.time(), "body": text}
+            {"file_path": f"{self.choice(folders)}{n}.json", "landed_at": self.time(), "body": text}
             for n, text in enumerate(bodies)
         ]
         return self.with_repeats(files)

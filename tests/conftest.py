@@ -1,6 +1,7 @@
 """One small Spark session, and the folders of tables that the tests read."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,21 +10,23 @@ from askonce.session import get_session
 from tests.awkward import write_awkward_tables
 from tests.support import CallLog, settings_changed, write_tables
 
+# Nothing here runs long enough to repay the optimizing compiler or a concurrent collector.
+SHORT_RUN_JVM = ("-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = get_session(
         "askonce-tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[4, 2]",
             "spark.sql.shuffle.partitions": "2",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
             # Its clocks change during the recorded period, which must not matter.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.driver.memory": "4g",
-            # Nothing here runs long enough to repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": " ".join(SHORT_RUN_JVM),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "FATAL",
         },
@@ -32,6 +35,32 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def finished_checks():
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, spark, finished_checks):
+    """Run ``check(session, name)`` for a test that is parametrized by ``name``.
+
+    Small jobs mostly wait for their plans, so the first case runs all selected ones, several at a
+    time and each in its own session. Every case then reports its own outcome.
+    """
+
+    def run(check):
+        test = request.function
+        if test not in finished_checks:
+            cases = [item for item in request.session.items if item.function is test]
+            names = [case.callspec.params["name"] for case in cases]
+            with ThreadPoolExecutor(4) as pool:
+                outcomes = {name: pool.submit(check, spark.newSession(), name) for name in names}
+            finished_checks[test] = outcomes
+        finished_checks[test][request.node.callspec.params["name"]].result()
+
+    return run
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Treat every table as large, so that small inputs take the salted and split plans."""

@@ -97,6 +97,11 @@ def bag(rows):
     )
 
 
+def levels_in(cache):
+    """A stored cache as a mapping of keys to levels."""
+    return dict(cache.entries().select("cache_key", "seniority").collect())
+
+
 def plan_of(rows):
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -9,5 +9,8 @@ FIXED_ROWS = {"key_policy_savings": 4}
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_input(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+def test_empty_input(side_by_side, empty_dir, name):
+    def check(spark, name):
+        assert len(JOBS[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+
+    side_by_side(check)

@@ -1,5 +1,8 @@
 """Batch enrichment: the result of each row, and above all the number of calls."""
 
+import os
+from functools import partial
+
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql.types import StringType
@@ -11,7 +14,7 @@ from askonce.seniority import cache_from_log, keyed, open_cache, seniority_enric
 from askonce.service.standins import CustomerTierStandIn
 from askonce.sources.tables import read_tables
 from tests import model
-from tests.support import bag, frame, log_row, plan_of, posting, read_rows, table
+from tests.support import bag, frame, levels_in, log_row, plan_of, posting, read_rows, table
 
 LEVELS = {"Paralegal": 1, "Attorney": 3, "Lead Lawyer": 4, "CFO": 7, "CEO": 7}
 
@@ -32,6 +35,17 @@ class Buggy(Client):
         raise KeyError("not a service error")
 
 
+class DiesOnce(ByTitle):
+    def __init__(self, grave):
+        self.grave = grave
+
+    def call(self, requests):
+        if not self.grave.exists():
+            self.grave.touch()
+            os._exit(1)
+        return super().call(requests)
+
+
 def run(spark, postings, cache, service, label="run"):
     rows = keyed(table(spark, "postings", postings))
     with enrich(rows, seniority_enrichment(), cache, service, label) as enriched:
@@ -39,10 +53,6 @@ def run(spark, postings, cache, service, label="run"):
     return [row[1:] for row in ordered]
 
 
-def levels_in(cache):
-    return dict(cache.entries().select("cache_key", "seniority").collect())
-
-
 def test_worked_example(spark, tmp_path, calls):
     log = [log_row(1, "A_CEO", 6), log_row(2, "A_Paralegal", 0)]
     cache = cache_from_log(table(spark, "cache_log", log), str(tmp_path))
@@ -111,6 +121,15 @@ def test_client_bug_fails_the_run_and_caches_nothing(spark, tmp_path):
     assert levels_in(cache) == {}
 
 
+def test_lost_worker_costs_no_row_and_doubles_no_answer(spark, tmp_path):
+    cache = open_cache(spark, f"{tmp_path}/cache")
+    postings = [posting(seq, f"Company {seq}") for seq in range(20)]
+    results = run(spark, postings, cache, Service(partial(DiesOnce, tmp_path / "grave")))
+    assert (tmp_path / "grave").exists()
+    assert results == [("lookup", 7, False)] * 20
+    assert cache.log.history().count() == 20
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_batch_equals_row_by_row_and_shuffles_the_rows_once(spark, awkward_dir, tmp_path, calls):
     levels = model.current_levels(read_rows(awkward_dir, "cache_log"))

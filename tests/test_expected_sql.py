@@ -11,7 +11,7 @@ from tests.support import bag, expected, plan_of
 JOBS = jobs()
 
 
-def check(result, name, data_dir):
+def assert_as_expected(result, name, data_dir):
     columns, rows = expected(name, data_dir)
     assert result.columns == columns
     assert bag(result) == bag(rows)
@@ -21,13 +21,19 @@ def check(result, name, data_dir):
 
 
 @pytest.mark.parametrize("name", expected_sql())
-def test_on_recorded_tables(spark, small_dir, name):
-    check(JOBS[name](spark, small_dir), name, small_dir)
+def test_on_recorded_tables(side_by_side, small_dir, name):
+    def check(spark, name):
+        assert_as_expected(JOBS[name](spark, small_dir), name, small_dir)
+
+    side_by_side(check)
 
 
-@pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize("name", expected_sql())
-def test_on_awkward_tables_with_large_table_plans_and_restarts(spark, awkward_dir, name):
-    job = JOBS[name]
-    stops = {"deliveries": 3} if "deliveries" in inspect.signature(job).parameters else {}
-    assert check(job(spark, awkward_dir, **stops), name, awkward_dir)
+def test_on_awkward_tables_with_large_table_plans_and_restarts(side_by_side, awkward_dir, name):
+    def check(spark, name):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        job = JOBS[name]
+        stops = {"deliveries": 3} if "deliveries" in inspect.signature(job).parameters else {}
+        assert assert_as_expected(job(spark, awkward_dir, **stops), name, awkward_dir)
+
+    side_by_side(check)

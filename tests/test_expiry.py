@@ -8,9 +8,9 @@ from askonce.operators.expiry import renewals
 from tests.support import bag, frame
 
 
-@pytest.mark.parametrize("bands", [1, 4, 4096])
-def test_renewals_equal_a_walk_in_order(spark, bands):
-    draw, lifetimes = random.Random(bands), [1, 97, 1000]
+@pytest.mark.parametrize("max_list", [1, 100, 10_000])
+def test_renewals_equal_a_walk_in_order(spark, max_list):
+    draw, lifetimes = random.Random(max_list), [1, 97, 1000, 100_000]
     events = [
         (key, draw.randrange(-3000, 3000))
         for key, count in enumerate([1, 5, 40, 300, 5000])
@@ -24,5 +24,5 @@ def test_renewals_equal_a_walk_in_order(spark, bands):
             if not earlier or time - earlier[-1] >= lifetime:
                 wanted.append((key, lifetime, len(earlier), time))
                 earlier.append(time)
-    found = renewals(frame(spark, "key bigint, time bigint", events), lifetimes, bands)
+    found = renewals(frame(spark, "key bigint, time bigint", events), lifetimes, max_list)
     assert bag(found) == bag(wanted)

@@ -38,7 +38,8 @@ class Application:
     def send(self, seq, payload, topic="postings", key=None):
         payload = model.encode(payload).encode() if isinstance(payload, dict) else payload
         record = {"seq": seq, "produced_at": START, "record_key": key, "payload": payload}
-        pq.write_table(arrow_table("posting_feed", [record]), self.folder / topic / f"{seq}.parquet")
+        file = self.folder / topic / f"{seq}.parquet"
+        pq.write_table(arrow_table("posting_feed", [record]), file)
 
     def run(self):
         start_feed_enrichment(self.spark, self.settings).awaitTermination()

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from askonce.operators.json_records import decode_json
 from askonce.plans.records.quality import feed_field_drift
+from askonce.plans.records.repair import quarantine_repair
 from askonce.plans.records.topic import (
     forward_within_limit,
     json_export,
@@ -19,7 +20,7 @@ from askonce.seniority import decode_postings
 from askonce.streaming.intake import json_ingest
 from tests import model
 from tests.awkward import PAYLOADS
-from tests.support import bag, frame, posting, read_rows
+from tests.support import bag, frame, posting, read_rows, write_tables
 
 JSON_TYPES = {
     str: "string",
@@ -96,6 +97,32 @@ def test_screening_accounts_for_every_record_and_keeps_rejected_bytes(spark, tmp
     )
 
 
+def test_repair_undoes_damage_to_form_and_leaves_the_rest(spark, tmp_path):
+    # The damage is made up, in the ways that senders' faults show in a feed.
+    original = posting(1, location="Sjöbrück", uuid=None)
+    text = model.encode(original)
+    mendable = [
+        text.replace('"', "'"),
+        f"\ufeff{text}",
+        f" [{text}]",
+        text.replace('"title"', '"Title"'),
+        text.replace("{", '{"salary":{"from":1},'),
+        text.replace('"seniority":0', '"seniority":"senior"'),
+        text.replace('"seniority":0', '"seniority":true'),
+        text.replace('"seniority":0', '"seniority":3000000000'),
+        text.replace('"uuid":null', '"uuid":[1]'),
+        text.replace("1001", '"1001.9"'),
+    ]
+    payloads = [text.encode("latin-1"), *[each.encode() for each in mendable]]
+    others = [text, text[:-9], f"[{text},{text}]", '{"title":"x","pay":1}', "<html>", "[null]", "7"]
+    records = [*payloads, *[each.encode() for each in others], None, b""]
+    feed = [{"seq": seq, "payload": payload} for seq, payload in enumerate(records)]
+    repaired = quarantine_repair(spark, write_tables(tmp_path, posting_feed=feed))
+    assert bag(repaired) == bag(
+        (seq, "A_CEO", text, model.decode(payload)[1]) for seq, payload in enumerate(payloads)
+    )
+
+
 def test_size_limit_counts_bytes_and_accepts_a_record_exactly_at_it(spark, tmp_path):
     records = [("é", b"ab"), ("é", b"abc"), (None, None)]
     feed = frame(spark, "record_key string, payload binary", records)

@@ -7,12 +7,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from askonce.plans.models.call_skipping import confident_call_skipping
 from askonce.plans.models.employers import employer_segments, employer_title_inflation
-from askonce.plans.models.title_levels import (
-    LevelModel,
-    confident_call_skipping,
-    title_level_classifier,
-)
+from askonce.plans.models.title_levels import LevelModel, title_level_classifier
 from askonce.plans.models.traffic import (
     hourly_forecast,
     key_reuse_prediction,

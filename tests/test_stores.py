@@ -11,7 +11,7 @@ from askonce.seniority import open_cache
 from askonce.sources import journal
 from askonce.sources.pending import PendingTable
 from askonce.sources.workspace import materialize, shared_folder
-from tests.support import frame, log_row, plan_of, table
+from tests.support import frame, levels_in, log_row, plan_of, table
 
 
 def ids(rows):
@@ -70,12 +70,33 @@ def test_latest_cache_record_wins_with_or_without_compaction(spark, tmp_path, co
     ]
     for number, rows in enumerate(writes):
         cache.write(str(number), table(spark, "cache_log", rows), source="test")
-    levels = dict(cache.entries().select("cache_key", "seniority").collect())
-    assert levels == {"updated": 5, "failed": 0, "back": 4, "Back": 1}
+    assert levels_in(cache) == {"updated": 5, "failed": 0, "back": 4, "Back": 1}
     assert cache.entries(before="1").where("seniority = 3").count() == 4
     assert cache.log.history().count() == 11
 
 
+def test_write_of_another_job_survives_a_compaction_that_it_overtakes(spark, tmp_path, monkeypatch):
+    compacting, other = (open_cache(spark, str(tmp_path)) for _ in range(2))
+    compacting.write("old", table(spark, "cache_log", [log_row(9, "a", 1), log_row(9, "b", 1)]))
+    create_marker = journal.create_marker
+
+    def overtaken(session, path):
+        if "compaction" in path:
+            other.write("new", table(spark, "cache_log", [log_row(1, "a", 2)]))
+        create_marker(session, path)
+
+    monkeypatch.setattr(journal, "create_marker", overtaken)
+    compacting.compact()
+    assert levels_in(other) == {"a": 2, "b": 1}
+
+
+def test_probe_reads_only_the_field_that_it_needs(spark, tmp_path):
+    cache = open_cache(spark, str(tmp_path))
+    cache.write("log", table(spark, "cache_log", [log_row(1, "a", 2)]))
+    plan = plan_of(cache.entries("seniority"))
+    assert "seniority" in plan and "location" not in plan
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_keys_are_broadcast_only_up_to_the_limit(spark, monkeypatch):
     rows, wanted = spark.range(1000), spark.range(10, 13)

@@ -23,7 +23,8 @@ class Spellings:
         names = [(row["company"], row["title"]) for row in read_rows(data_dir, "postings")]
         self.postings = Counter(pair for pair in names if None not in pair)
         levels = model.current_levels(read_rows(data_dir, "cache_log"))
-        self.known = {pair: level for pair in self.postings if (level := levels.get("_".join(pair)))}
+        cached = {pair: levels.get("_".join(pair)) for pair in self.postings}
+        self.known = {pair: level for pair, level in cached.items() if level}
 
     def near(self, pair, max_edits=1):
         company, text = pair[0], pair[1].lower()
@@ -69,9 +70,9 @@ def test_nearest_cached_title(spark, awkward_dir):
 def test_title_variant_groups(spark, awkward_dir):
     spellings, wanted = Spellings(awkward_dir), []
     for pair in spellings.postings:
-        group = {each: spellings.postings[each] for each in model.distances_from(pair, spellings.near)}
+        group = model.distances_from(pair, spellings.near).keys()
         _, main_title = min(sorted(group), key=lambda each: -spellings.postings[each])
-        wanted.append((*pair, main_title, len(group), sum(group.values())))
+        wanted.append((*pair, main_title, len(group), sum(map(spellings.postings.get, group))))
     assert bag(title_variant_groups(spark, awkward_dir)) == bag(wanted)
 
 

@@ -2,14 +2,16 @@
 
 from datetime import timedelta
 
-from askonce.plans.cache.maintenance import CacheTable, merge_log, refresh_stale, repair_overwrites
+from askonce.plans.cache.maintenance import (
+    CacheTable,
+    evict_idle,
+    merge_log,
+    refresh_stale,
+    repair_overwrites,
+)
 from askonce.plans.market.adverts import AdvertTable
 from askonce.seniority import cache_from_log, cache_from_snapshot
-from tests.support import START, bag, log_row, posting, table
-
-
-def levels_in(cache):
-    return dict(cache.entries().select("cache_key", "seniority").collect())
+from tests.support import START, bag, levels_in, log_row, posting, table
 
 
 def snapshot(spark, ages_in_days):
@@ -33,10 +35,8 @@ def test_rebuild_replaces_the_table_and_records_its_position(spark, tmp_path):
 def test_merging_a_log_again_changes_nothing(spark, tmp_path):
     cache = cache_from_snapshot(snapshot(spark, {"same": 1, "new": 1, "gone": 1}), str(tmp_path))
     log = [log_row(1, "new", 5), log_row(2, "gone", None), log_row(3, "added", 0)]
-    first, second = (
-        dict(merge_log(cache, table(spark, "cache_log", log)).select("cache_key", "action").collect())
-        for _ in range(2)
-    )
+    merges = [merge_log(cache, table(spark, "cache_log", log)) for _ in range(2)]
+    first, second = (dict(each.select("cache_key", "action").collect()) for each in merges)
     assert first == {"same": "unchanged", "new": "update", "gone": "delete", "added": "insert"}
     assert set(second.values()) == {"unchanged"}
     assert levels_in(cache) == {"same": 2, "new": 5, "added": 0}
@@ -63,6 +63,14 @@ def test_refresh_asks_only_for_stale_keys_in_use_and_survives_failure(spark, tmp
     assert levels_in(cache) == dict.fromkeys(ages, 2) | {"A_CEO": 6}
 
 
+def test_eviction_spares_entries_that_are_new_or_in_use(spark, tmp_path):
+    ages = {"A_CEO": 50, "A_new": 1, "A_idle": 15}
+    cache = cache_from_snapshot(snapshot(spark, ages), str(tmp_path))
+    assert evict_idle(cache, table(spark, "postings", [])).isEmpty()
+    evict_idle(cache, table(spark, "postings", [posting(1)]))
+    assert levels_in(cache) == {"A_CEO": 2, "A_new": 2}
+
+
 def test_late_or_repeated_increments_do_not_change_an_advert(spark, tmp_path):
     adverts = AdvertTable(spark, str(tmp_path))
     newest = posting(5, seniority=3, url="u", location=None)
