@@ -15,13 +15,16 @@ from askonce.service.client import Service
 
 REQUEST = "request"
 
+# Every worker holds a connection and ends with a part-filled call, so more must be asked for.
+_MAX_DEFAULT_WORKERS = 1000
 
-def lookup(requests: DataFrame, service: Service, spread_by: str = REQUEST) -> DataFrame:
+
+def lookup(requests: DataFrame, service: Service) -> DataFrame:
     """Send each row's ``request`` struct to the service and add what came back.
 
     The new columns are ``answer`` (null without one), ``error``, ``call_label`` (equal for
     requests sent together), ``call_size``, ``sent_ms`` and ``attempts``. A failed call becomes
-    rows with an error and affects no other call. Rows go to workers by a hash of ``spread_by``.
+    rows with an error and affects no other call.
 
     The rate limit is divided evenly among a fixed number of tasks, so it holds without any
     coordination between them. Speculative execution would break it and should be off.
@@ -29,7 +32,8 @@ def lookup(requests: DataFrame, service: Service, spread_by: str = REQUEST) -> D
     The result is lazy and every action on it pays for the calls again: write it out once and
     read it back, as :func:`askonce.operators.enrich.enrich` does.
     """
-    workers = service.workers or requests.sparkSession.sparkContext.defaultParallelism
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    workers = service.workers or min(cores, _MAX_DEFAULT_WORKERS)
     allowance = None
     if service.rate_limit is not None:
         workers = min(workers, service.rate_limit)
@@ -58,6 +62,7 @@ def lookup(requests: DataFrame, service: Service, spread_by: str = REQUEST) -> D
                     batch = batch.append_column(field, pa.array(values, field.type))
                 yield batch
 
-    # Requests with equal ids cannot share a call, so they are mixed evenly among the others.
-    mixed = requests.repartition(workers, spread_by).sortWithinPartitions(F.xxhash64(REQUEST))
+    # Requests with equal ids cannot share a call, so they are mixed evenly among the others. Going
+    # by the key instead would let Spark reuse an earlier shuffle and coalesce it into one task.
+    mixed = requests.repartition(workers, REQUEST).sortWithinPartitions(F.xxhash64(REQUEST))
     return mixed.mapInArrow(call_service, StructType([*requests.schema, *added]))

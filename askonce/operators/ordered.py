@@ -12,7 +12,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from askonce.operators.skew import HotKeys, is_small
+from askonce.operators.skew import HotKeys, is_small, key_sample
+from askonce.sources.workspace import persisted
 
 _PIECE = "_piece"
 
@@ -24,7 +25,8 @@ class KeyOrder:
     _rows: DataFrame
     _keys: Sequence[str]
     _order: Sequence[str]
-    _is_hot: Column | None
+    _is_hot: Column | None = None
+    _last_piece: int = 0
 
     @property
     def rows(self) -> DataFrame:
@@ -57,15 +59,27 @@ class KeyOrder:
         within = _frame(piece, self._order, frame_end)
         rows = self._rows.withColumn(name, accumulate(value).over(within))
         if self._is_hot is not None:
-            summaries = self._rows.where(self._is_hot).groupBy(*piece).agg(summary.alias("_own"))
-            carry = accumulate(F.col("_own")).over(_frame(self._keys, [_PIECE], -1))
+            contributing = self._rows.where(self._is_hot & value.isNotNull())
+            summaries = contributing.groupBy(*piece).agg(summary.alias("_own"))
             rows = (
-                rows.join(summaries.select(*piece, carry.alias("_carry")), piece, "left")
+                rows.join(self._carries(summaries, accumulate), piece, "left")
                 .withColumn(name, combine(F.col(name), F.col("_carry")))
                 .drop("_carry")
             )
         return replace(self, _rows=rows)
 
+    def _carries(self, summaries: DataFrame, accumulate: Callable[[Column], Column]) -> DataFrame:
+        """What each piece inherits: the total after a summary holds up to the next summary."""
+        total = accumulate(F.col("_own")).over(_frame(self._keys, [_PIECE], 0))
+        by_piece = Window.partitionBy(*self._keys).orderBy(_PIECE)
+        reach = F.lead(_PIECE, default=self._last_piece).over(by_piece)
+        heirs = F.explode(F.sequence(F.col(_PIECE) + 1, "_reach"))
+        return (
+            summaries.withColumns({"_carry": total, "_reach": reach})
+            .where(F.col(_PIECE) < F.col("_reach"))
+            .select(*self._keys, heirs.alias(_PIECE), "_carry")
+        )
+
 
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> KeyOrder:
     """Prepare running computations per key.
@@ -73,12 +87,15 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> KeyO
     Keys must not be null. The first ``order`` column must be a non-null integer, and all of them
     together should tell a key's rows apart.
     """
-    hot = None if is_small(rows) else HotKeys(rows, keys)
-    if not hot:
-        return KeyOrder(rows, keys, order, None)
-    piece = _cuts_passed(order[0], hot.borders(order[0]))
-    cut_up = rows.withColumn(_PIECE, F.when(hot.matches(), piece).otherwise(0))
-    return KeyOrder(cut_up, keys, order, hot.matches())
+    if is_small(rows):
+        return KeyOrder(rows, keys, order)
+    with persisted(key_sample(rows, *keys, order[0])) as sample:
+        hot = HotKeys(sample, keys)
+        if not hot:
+            return KeyOrder(rows, keys, order)
+        borders = hot.borders(order[0])
+    piece = F.when(hot.matches(), _cuts_passed(order[0], borders)).otherwise(0)
+    return KeyOrder(rows.withColumn(_PIECE, piece), keys, order, hot.matches(), len(borders))
 
 
 def asof_join(

@@ -17,9 +17,8 @@ from askonce.sources.workspace import materialize
 _PIECES_PER_PARTITION = 4
 _MAX_PIECES = 8192
 
-# In tables above this size, a sample is enough to tell which keys are hot.
-_SAMPLE_ABOVE_BYTES = 1 << 30
-_SAMPLE = 0.01
+# So much of a table tells which keys are hot.
+_SAMPLE_BYTES_PER_PIECE = 16 << 10
 # Pieces are about even if their borders are chosen from this many rows each.
 _ROWS_PER_BORDER = 32
 
@@ -45,37 +44,45 @@ def piece_count(spark: SparkSession) -> int:
     return min(_PIECES_PER_PARTITION * partitions, _MAX_PIECES)
 
 
+def key_sample(rows: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of enough rows to find :class:`HotKeys` in."""
+    narrow, pieces = rows.select(*columns), piece_count(rows.sparkSession)
+    # Size estimates can be far too high, so at least one piece's worth of rows is taken.
+    share = max(pieces * _SAMPLE_BYTES_PER_PIECE / max(estimated_bytes(narrow), 1), 1 / pieces)
+    return narrow if share >= 1 else narrow.sample(share, seed=0)
+
+
 class HotKeys:
-    """The hot keys of a table, found by counting key hashes.
+    """The hot keys of a table, found by counting key hashes in its :func:`key_sample`.
 
     Fewer than :func:`piece_count` keys can be hot, so no more hashes than that are fetched. They
     only steer where rows go: an unlucky sample or a collision can cost balance, never a result.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._pieces = piece_count(rows.sparkSession)
+    def __init__(self, sample: DataFrame, keys: Sequence[str]):
+        self._sample = sample
+        self._pieces = piece_count(sample.sparkSession)
         self._hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-        large = estimated_bytes(rows) > _SAMPLE_ABOVE_BYTES
-        self._sample = rows.sample(_SAMPLE, seed=0) if large else rows
-        counts = self._sample.groupBy(F.expr(self._hash).alias("hash")).count()
-        filled = F.col("count") * self._pieces / counts.agg(F.sum("count")).scalar()
-        self._found = counts.withColumn("pieces", filled).where("pieces > 1").collect()
+        with_total = sample.selectExpr(f"{self._hash} AS hash").rollup("hash").count()
+        counts = dict(with_total.orderBy(F.desc("count")).take(self._pieces))
+        self._piece_rows = counts.pop(None, 0) / self._pieces
+        self._counts = {key: count for key, count in counts.items() if count > self._piece_rows}
 
     def __bool__(self) -> bool:
-        return bool(self._found)
+        return bool(self._counts)
 
     def matches(self) -> Column:
         """Whether a row's key is hot."""
-        return F.expr(f"{self._hash} IN ({', '.join(f'{key.hash}L' for key in self._found)})")
+        return F.expr(f"{self._hash} IN ({', '.join(f'{key}L' for key in self._counts)})")
 
     def parts(self) -> int:
         """How many ways to salt. Parts land by hash, so it takes spare ones to even them out."""
-        needed = math.ceil(max(key.pieces for key in self._found))
+        needed = math.ceil(max(self._counts.values()) / self._piece_rows)
         return min(_PIECES_PER_PARTITION * needed, self._pieces)
 
     def borders(self, position: str) -> list[int]:
         """Rising values of an integer column that cut the hot keys' rows into even pieces."""
-        share = _ROWS_PER_BORDER * self._pieces / sum(key["count"] for key in self._found)
+        share = _ROWS_PER_BORDER * self._pieces / sum(self._counts.values())
         few = self._sample.where(self.matches()).sample(min(share, 1.0), seed=1 << 32)
         fractions = ", ".join(f"{cut / self._pieces}D" for cut in range(1, self._pieces))
         quantiles = F.expr(f"percentile_approx(`{position}`, array({fractions}))")
@@ -118,7 +125,7 @@ class Salt:
 
     @cached_property
     def _hot(self) -> HotKeys:
-        return HotKeys(self._rows, self._keys)
+        return HotKeys(key_sample(self._rows, *self._keys), self._keys)
 
 
 def join_per_key(

@@ -7,65 +7,45 @@ from pyspark.sql import functions as F
 
 from askonce.functions.clock import date_of
 from askonce.operators.enrich import HIT, LOOKUP, PASSTHROUGH, enrich, fill_cache, is_resolved
-from askonce.schemas import POSTING_COLUMNS, POSTING_FIELDS
+from askonce.outputs import ARRIVAL, PostingOutput
+from askonce.schemas import POSTING_FIELDS
 from askonce.seniority import (
     STAND_IN,
     cache_from_log,
     cache_from_snapshot,
+    for_enrichment,
     keyed,
     label_from_cache,
     open_cache,
     seniority_enrichment,
-    with_reason_if_unresolved,
 )
 from askonce.service.client import Service
 from askonce.service.standins import RecoveringStandIn
 from askonce.sources.cache_store import SERVICE, CacheStore
-from askonce.sources.journal import Journal
 from askonce.sources.tables import read_table, read_tables
 from askonce.sources.workspace import new_workspace, store
 
 MOSTLY_DOWN = Service(partial(RecoveringStandIn, attempt=1))
 
-_OUTPUT = (
-    f"run string, seq bigint, produced_at timestamp_ntz, cache_key string, {POSTING_COLUMNS},"
-    " outcome string, reason string, verdict string"
-)
-
 
 class Backfill:
-    """Batch enrichment into an enriched and an unresolved table under ``path``.
-
-    Every posting ends up in one of the two. They are the folders ``verdict=enriched`` and
-    ``verdict=unresolved``, written in one pass and committed together. Missing stores are created.
-    """
+    """Batch enrichment through a cache into the ``output`` at ``path``, in named runs."""
 
     def __init__(self, cache: CacheStore, service: Service, path: str):
+        cache.log.create_if_missing()
+        self.output = PostingOutput(cache.log.spark, path, f"run string, {ARRIVAL}")
         self._cache = cache
         self._service = service
-        self._output = Journal(cache.log.spark, path, _OUTPUT, partition_by=["verdict"])
-        cache.log.create_if_missing()
-        self._output.create_if_missing()
 
     def run(self, postings: DataFrame, name: str) -> None:
         """Enrich and append postings. Repeating a name finishes what that run left undone."""
-        rows = keyed(postings).withColumns({"own": F.col("seniority"), "run": F.lit(name)})
-        verdict = F.when(is_resolved(), "enriched").otherwise("unresolved")
+        rows = for_enrichment(postings)
         with enrich(rows, seniority_enrichment(), self._cache, self._service, name) as enriched:
-            explained = with_reason_if_unresolved(enriched, own_level="own")
-            self._output.append(name, explained.withColumn("verdict", verdict))
+            self.output.append(name, enriched.withColumn("run", F.lit(name)))
 
     def redrive(self, earlier: str, name: str) -> None:
         """Send the postings that an earlier run left unresolved through a new run."""
-        self.run(self.unresolved().where(F.col("run") == earlier), name)
-
-    def enriched(self) -> DataFrame:
-        """The postings of all runs that have a level, with the ``outcome`` that gave it."""
-        return self._output.read().where("verdict = 'enriched'").drop("reason", "verdict")
-
-    def unresolved(self) -> DataFrame:
-        """The postings that each ``run`` left at 0, as they came, with the ``reason``."""
-        return self._output.read().where("verdict = 'unresolved'").drop("outcome", "verdict")
+        self.run(self.output.unresolved().where(F.col("run") == earlier), name)
 
 
 def daily_outcomes(enriched: DataFrame) -> DataFrame:
@@ -105,7 +85,7 @@ def redrive_unresolved(
     Backfill(cache, MOSTLY_DOWN, output).run(postings, "outage")
     recovery = Backfill(cache, service, output)
     recovery.redrive("outage", "recovery")
-    recovered = recovery.enriched().where("run = 'recovery'")
+    recovered = recovery.output.enriched().where("run = 'recovery'")
     return recovered.select("seq", "cache_key", "seniority", "outcome")
 
 
@@ -115,7 +95,7 @@ def enrich_cold_start(spark: SparkSession, data_dir: str, service: Service = STA
     backfill = Backfill(open_cache(spark, f"{workspace}/cache"), service, f"{workspace}/output")
     for run in ("1", "2"):
         backfill.run(read_table(spark, data_dir, "postings"), run)
-    return backfill.enriched().selectExpr("int(run) AS run", "seq", "seniority", "outcome")
+    return backfill.output.enriched().selectExpr("int(run) AS run", "seq", "seniority", "outcome")
 
 
 def cache_stats(spark: SparkSession, data_dir: str, service: Service = STAND_IN) -> DataFrame:
@@ -141,9 +121,9 @@ def cache_write_back(spark: SparkSession, data_dir: str, service: Service = STAN
     return after.select("cache_key", "seniority", origin.alias("origin"), asked_seq)
 
 
-def _warm_backfill(spark: SparkSession, data_dir: str, service: Service) -> Backfill:
+def _warm_backfill(spark: SparkSession, data_dir: str, service: Service) -> PostingOutput:
     postings, log = read_tables(spark, data_dir, "postings", "cache_log")
     workspace = new_workspace(spark, "backfill")
     backfill = Backfill(cache_from_log(log, f"{workspace}/cache"), service, f"{workspace}/output")
     backfill.run(postings, "archive")
-    return backfill
+    return backfill.output

@@ -41,6 +41,11 @@ def keyed(postings: DataFrame) -> DataFrame:
     return postings.withColumns({"cache_key": cache_key(), "seniority": level()})
 
 
+def for_enrichment(postings: DataFrame) -> DataFrame:
+    """:func:`keyed` postings that keep a copy of their level, in case they stay unresolved."""
+    return keyed(postings).withColumn("own_seniority", F.col("seniority"))
+
+
 def decode_postings(records: DataFrame, payload: str = "payload") -> DataFrame:
     """Raw records with the posting's fields and, if they hold no valid posting, the ``reason``."""
     return decode_json(records, payload, POSTING).withColumn("seniority", level())
@@ -123,13 +128,9 @@ def blank_scrape_details(postings: DataFrame, matched: Column) -> DataFrame:
     return postings.withColumns({name: F.when(~matched, F.col(name)) for name in details})
 
 
-def with_reason_if_unresolved(enriched: DataFrame, own_level: str) -> DataFrame:
+def with_reason_if_unresolved(enriched: DataFrame) -> DataFrame:
     """Give postings that stayed at level 0 a ``reason``, and their own level back."""
     unresolved = ~is_resolved()
     reason = F.when(F.col("outcome") == BAD_REQUEST, BAD_REQUEST).otherwise("lookup_failed")
-    return enriched.withColumns(
-        {
-            "reason": F.when(unresolved, reason),
-            "seniority": F.when(unresolved, F.col(own_level)).otherwise(F.col("seniority")),
-        }
-    )
+    seniority = F.when(unresolved, F.col("own_seniority")).otherwise(F.col("seniority"))
+    return enriched.withColumns({"reason": F.when(unresolved, reason), "seniority": seniority})

@@ -45,5 +45,9 @@ def to_kafka(records: DataFrame) -> DataFrame:
 
 def read_feed(spark: SparkSession, source: str, options: dict[str, str], schema: str) -> DataFrame:
     """A stream of records from a Kafka topic, or from a folder of files with this schema."""
-    reader = spark.readStream.format(source).options(**options)
-    return from_kafka(reader.load()) if source == "kafka" else reader.schema(schema).load()
+    reader = spark.readStream.format(source)
+    if source != "kafka":
+        return reader.schema(schema).load(**options)
+    # Otherwise each of a topic's few partitions, however busy, is decoded by a single task.
+    reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
+    return from_kafka(reader.load(**options))

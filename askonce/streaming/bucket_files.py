@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from askonce.operators.enrich import enrich, is_resolved
+from askonce.outputs import PostingOutput
 from askonce.schemas import POSTING_COLUMNS
 from askonce.seniority import (
     STAND_IN,
     blank_scrape_details,
     cache_from_snapshot,
-    keyed,
+    for_enrichment,
     seniority_enrichment,
     triage,
 )
@@ -24,14 +25,15 @@ from askonce.sources.tables import read_table, read_tables
 from askonce.sources.workspace import new_workspace, persisted
 from askonce.streaming.runner import EVERY_MINUTE, start_batches
 
+_PLACE = "file_path string, line_no int"
+
 
 class FileIngest:
     """Load valid lines into the typed table ``output``, with the file and line of each."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = path
-        schema = f"file_path string, line_no int, {POSTING_COLUMNS}"
-        self.output = Journal(spark, f"{path}/output", schema)
+        self.output = Journal(spark, f"{path}/output", f"{_PLACE}, {POSTING_COLUMNS}")
 
     def start(self, bucket: Bucket, poll: str | None = EVERY_MINUTE) -> StreamingQuery:
         """Start polling, or with ``poll=None`` take the files that are there and stop."""
@@ -48,19 +50,19 @@ class FileEnrichment:
         self._cache = cache
         self._service = service
         self._path = path
-        schema = f"file_path string, line_no int, cache_key string, {POSTING_COLUMNS}"
-        self.output = Journal(cache.log.spark, f"{path}/output", schema, "json")
+        self.output = PostingOutput(cache.log.spark, f"{path}/output", _PLACE, "json")
 
     def start(self, bucket: Bucket, poll: str | None = EVERY_MINUTE) -> StreamingQuery:
         """Start polling, or with ``poll=None`` take the files that are there and stop."""
         return _poll_postings(bucket, self._enrich, self._path, poll)
 
     def _enrich(self, postings: DataFrame, label: str) -> None:
-        rows = keyed(postings).withColumn("arrival", F.struct("landed_us", "file_path", "line_no"))
+        arrival = F.struct("landed_us", "file_path", "line_no")
+        rows = for_enrichment(postings).withColumn("arrival", arrival)
         spec = seniority_enrichment(order="arrival")
         with enrich(rows, spec, self._cache, self._service, label) as enriched:
-            resolved = enriched.where(is_resolved())
-            self.output.append(label, blank_scrape_details(resolved, F.col("matched")))
+            served_by_cache = F.col("matched") & is_resolved()
+            self.output.append(label, blank_scrape_details(enriched, served_by_cache))
 
 
 def line_quarantine(spark: SparkSession, path: str) -> Journal:
@@ -85,7 +87,7 @@ def enrich_bucket_files(
     job = FileEnrichment(cache_from_snapshot(snapshot, f"{workspace}/cache"), service, workspace)
     for bucket in restore_bucket(archive, deliveries):
         job.start(bucket, poll=None).awaitTermination()
-    return job.output.read()
+    return job.output.enriched().drop("outcome")
 
 
 def _poll_postings(

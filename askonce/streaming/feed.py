@@ -10,7 +10,7 @@ from askonce.seniority import (
     blank_scrape_details,
     decode_postings,
     encode_postings,
-    keyed,
+    for_enrichment,
     open_cache,
     seniority_enrichment,
     with_reason_if_unresolved,
@@ -91,7 +91,7 @@ class FeedEnrichment:
 
     def _enrich(self, decoded: DataFrame, label: str) -> DataFrame:
         valid, invalid = decoded.where("reason IS NULL"), decoded.where("reason IS NOT NULL")
-        postings = keyed(valid.selectExpr("seq", *POSTING_FIELDS, "seniority AS own"))
+        postings = for_enrichment(valid.select("seq", *POSTING_FIELDS))
         with enrich(postings, seniority_enrichment(), self.cache, self._service, label) as enriched:
             outgoing = self._encode(enriched)
             records = outgoing.unionByName(invalid.select(outgoing.columns))
@@ -101,7 +101,7 @@ class FeedEnrichment:
     def _encode(self, enriched: DataFrame) -> DataFrame:
         """Records with a ``reason`` unless they may go out. Unresolved ones are as they came."""
         options = self._settings["output"]
-        postings = with_reason_if_unresolved(enriched, own_level="own")
+        postings = with_reason_if_unresolved(enriched)
         if not options["keep_scrape_details"]:
             postings = blank_scrape_details(postings, F.expr("matched AND resolved"))
         too_large = F.when(record_bytes() > options["max_record_bytes"], "too_large")

@@ -1,7 +1,5 @@
 """Steps ahead of enrichment: decode the feed, drop resent postings and queue missing keys."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from askonce.functions.postings import is_askable, level
 from askonce.functions.urls import last_path_segment
 from askonce.operators.narrow import narrow_to
+from askonce.operators.reduce import first_sightings
 from askonce.schemas import POSTING_FIELDS, TABLES
 from askonce.seniority import decode_postings, keyed
 from askonce.sources.folders import make_folder
@@ -29,22 +28,6 @@ def start_decoding(feed: DataFrame, path: str, poll: str | None = None) -> Strea
     return triggered(postings, f"{path}/checkpoint", poll).start(f"{path}/postings", "parquet")
 
 
-def first_sightings(stream: DataFrame, identity: Sequence[str], order: str) -> DataFrame:
-    """The first row with each identity, once, as a stream for the update output mode.
-
-    ``dropDuplicates`` would keep any one of a micro-batch's equal rows and shuffle them all. An
-    aggregate keeps the right one and reduces before the shuffle. It reports an identity again in
-    every batch that has it, so rows pass only if their first batch is also their latest.
-    """
-    firsts = [F.min_by(name, order).alias(name) for name in stream.columns if name not in identity]
-    seen = (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*identity)
-        .agg(*firsts, F.expr("min(_batch_time) = max(_batch_time) AS _new"))
-    )
-    return seen.where("_new").drop("_new")
-
-
 def start_dropping_resends(
     postings: DataFrame, output: Journal, checkpoint: str, poll: str | None = None
 ) -> StreamingQuery:

@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from askonce.functions.postings import is_graded
 from askonce.operators.enrich import HIT, LOOKUP, apply_answers, ask, first_misses, probe
+from askonce.outputs import ARRIVAL, PostingOutput
 from askonce.plans.models.title_levels import SKIP_CONFIDENCE, LevelModel, training_examples
-from askonce.seniority import cache_from_log, keyed, seniority_enrichment
+from askonce.seniority import cache_from_log, for_enrichment, seniority_enrichment
 from askonce.service.client import Service
 from askonce.service.standins import TitleWordStandIn
 from askonce.sources.cache_store import CacheStore
@@ -15,7 +16,6 @@ from askonce.sources.journal import Journal
 from askonce.sources.replay import replay
 from askonce.sources.tables import read_table
 from askonce.sources.workspace import new_workspace, persisted
-from askonce.streaming.restart import ENRICHED
 from askonce.streaming.runner import start_batches
 
 PREDICTED = "predicted"
@@ -28,8 +28,8 @@ class LearnedEnrichment:
     """Cache first, then the model, then the service.
 
     Predictions go to ``predictions`` and never into the cache, so the model learns from paid
-    answers alone and a guess is made afresh when its key returns. ``output`` has every posting,
-    with the outcome ``predicted`` and a ``confidence`` where the model gave the level.
+    answers alone and a guess is made afresh when its key returns. In ``output``, postings that
+    got their level from the model have the outcome ``predicted`` and a ``confidence``.
     """
 
     def __init__(
@@ -38,7 +38,7 @@ class LearnedEnrichment:
         spark = cache.log.spark
         guesses = "cache_key string, seq bigint, seniority int, confidence double"
         self.predictions = Journal(spark, f"{path}/predictions", guesses)
-        self.output = Journal(spark, f"{path}/output", f"{ENRICHED}, confidence double")
+        self.output = PostingOutput(spark, f"{path}/output", f"{ARRIVAL}, confidence double")
         self._cache = cache
         self._service = service
         self._confidence = confidence
@@ -48,7 +48,7 @@ class LearnedEnrichment:
 
     def start(self, postings: DataFrame, poll: str | None = None) -> StreamingQuery:
         """Follow a stream of postings."""
-        return start_batches(keyed(postings), self._enrich, self._checkpoint, poll)
+        return start_batches(for_enrichment(postings), self._enrich, self._checkpoint, poll)
 
     def _enrich(self, postings: DataFrame, label: str) -> None:
         cache, spec = self._cache, seniority_enrichment()
@@ -82,7 +82,7 @@ def stream_learned_enrichment(spark: SparkSession, data_dir: str, deliveries: in
     job = LearnedEnrichment(cache, Service(TitleWordStandIn), workspace)
     for (postings,) in replay(spark, data_dir, "postings", deliveries=deliveries):
         job.start(postings).awaitTermination()
-    return job.output.read().select("seq", "cache_key", "seniority", "outcome", "confidence")
+    return job.output.enriched().select("seq", "cache_key", "seniority", "outcome", "confidence")
 
 
 def _mark_predicted(enriched: DataFrame) -> DataFrame:

@@ -10,32 +10,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from askonce.functions.postings import level
-from askonce.operators.enrich import apply_answers, ask, first_misses, is_resolved
+from askonce.operators.enrich import apply_answers, ask, first_misses
 from askonce.operators.ordered import asof_join
 from askonce.operators.reduce import last_per_key
 from askonce.operators.skew import join_per_key
-from askonce.seniority import STAND_IN, keyed, log_states, open_cache, seniority_enrichment
+from askonce.outputs import PostingOutput
+from askonce.seniority import STAND_IN, for_enrichment, log_states, open_cache, seniority_enrichment
 from askonce.service.client import Service
 from askonce.sources.cache_store import SERVICE, CacheStore
-from askonce.sources.journal import Journal
 from askonce.sources.replay import replay
 from askonce.sources.workspace import new_workspace, persisted
-from askonce.streaming.restart import ENRICHED
-from askonce.streaming.runner import combine, part, start_batches
+from askonce.streaming.runner import start_together
 
 # The era of what the cache held before the micro-batch.
 _BEFORE_BATCH = -(2**63)
 
 
-def probe_live(batch: DataFrame, cache: CacheStore, label: str) -> tuple[DataFrame, DataFrame]:
-    """Split a batch of combined ``postings`` and ``log`` streams, and apply the one to the other.
+def probe_live(
+    postings: DataFrame, log: DataFrame, cache: CacheStore, label: str
+) -> tuple[DataFrame, DataFrame]:
+    """Probe the cache as a micro-batch's log rows change it between the batch's keyed postings.
 
     Returns the postings, each with the level, ``matched`` and ``era`` of its arrival, and the log
     rows to add to the cache. Rows that are no newer than their key's stored state, such as
     repeats from an earlier batch, have no effect on either.
     """
-    postings = keyed(part(batch, "postings"))
-    log = part(batch, "log").where("cache_key IS NOT NULL")
+    log = log.where("cache_key IS NOT NULL")
     keys = postings.select("cache_key").unionByName(log.select("cache_key"))
     stored = cache.latest("seniority", before=label, only=keys)
     asked = f"source = '{SERVICE}' AS asked"
@@ -64,19 +64,18 @@ class LiveEnrichment:
     """The stream job, with its checkpoint and ``output`` under ``path``."""
 
     def __init__(self, cache: CacheStore, service: Service, path: str):
-        self.output = Journal(cache.log.spark, f"{path}/output", ENRICHED)
+        self.output = PostingOutput(cache.log.spark, f"{path}/output")
         self._cache = cache
         self._service = service
         self._checkpoint = f"{path}/checkpoint"
 
     def start(self, postings: DataFrame, log: DataFrame, poll: str | None = None) -> StreamingQuery:
         """Follow a stream of postings and a stream of cache log rows."""
-        both = combine(postings=postings, log=log)
-        return start_batches(both, self._enrich, self._checkpoint, poll)
+        return start_together([for_enrichment(postings), log], self._enrich, self._checkpoint, poll)
 
-    def _enrich(self, batch: DataFrame, label: str) -> None:
+    def _enrich(self, postings: DataFrame, log: DataFrame, label: str) -> None:
         cache, spec = self._cache, seniority_enrichment()
-        probed, updates = probe_live(batch, cache, label)
+        probed, updates = probe_live(postings, log, cache, label)
         with persisted(probed), persisted(first_misses(probed, spec, ["era"])) as misses:
             # A call made now is newer than every record in the batch, so it serves all of a key's
             # eras. It is logged at the last miss, the only one that a later batch could build on.
@@ -86,8 +85,7 @@ class LiveEnrichment:
             levels = cache.askers(stored, probed.schema["seq"], "seniority").drop("seq")
             askers = misses.select("cache_key", "era", "seq")
             answers = join_per_key(askers, levels, ["cache_key"], spread_by="seq")
-            enriched = apply_answers(probed, answers, spec, ["era"])
-            self.output.append(label, enriched.where(is_resolved()))
+            self.output.append(label, apply_answers(probed, answers, spec, ["era"]))
 
 
 def enrich_live_cache(
@@ -98,4 +96,4 @@ def enrich_live_cache(
     job = LiveEnrichment(open_cache(spark, f"{workspace}/cache"), service, workspace)
     for postings, log in replay(spark, data_dir, "postings", "cache_log", deliveries=deliveries):
         job.start(postings, log).awaitTermination()
-    return job.output.read().select("seq", "cache_key", "seniority", "outcome")
+    return job.output.enriched().select("seq", "cache_key", "seniority", "outcome")

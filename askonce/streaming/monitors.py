@@ -12,12 +12,12 @@ from askonce.functions.clock import MINUTE, epoch_micros, floor_to, from_epoch_m
 from askonce.functions.postings import is_known
 from askonce.operators.narrow import narrow_to
 from askonce.operators.ordered import in_order
-from askonce.operators.reduce import last_per_key
+from askonce.operators.reduce import first_sightings
 from askonce.operators.skew import join_per_key, reusable
 from askonce.plans.calls.log import FAILED
 from askonce.plans.records.delivery import DELIVERED
 from askonce.seniority import count_by_level, keyed, label_from_cache
-from askonce.sources.journal import COMMIT, Journal, KeyedTable
+from askonce.sources.journal import Journal, KeyedTable
 from askonce.sources.pending import PendingTable
 from askonce.sources.replay import replay
 from askonce.sources.tables import read_table
@@ -81,32 +81,34 @@ class FailureAlerts:
             "window_start timestamp_ntz, window_end timestamp_ntz,"
             " calls bigint, failed_calls bigint"
         )
-        self._windows = KeyedTable(
-            Journal(spark, f"{path}/windows", schema),
-            lambda rows: last_per_key(rows, ["window_start"], COMMIT),
-        )
+        self._windows = KeyedTable(Journal(spark, f"{path}/windows", schema), self._add_up)
         self._checkpoint = f"{path}/checkpoint"
 
     def start(self, calls: DataFrame, poll: str | None = None) -> StreamingQuery:
         """Follow a stream of logged calls, in which a call may be repeated at any time."""
-        windows = (
-            calls.select("call_id", "sent_at", "status")
-            .dropDuplicates(["call_id"])
-            .groupBy(F.window("sent_at", ALERT_WINDOW, ALERT_STEP))
-            .agg(F.expr("count(*) AS calls"), F.expr(f"count_if({FAILED}) AS failed_calls"))
-            .selectExpr("window.start AS window_start", "window.end AS window_end", "*")
-        )
+        outcomes = calls.selectExpr("call_id", "sent_at", f"int({FAILED}) AS failed_calls")
 
-        def upsert(changed: DataFrame, label: str) -> None:
-            self._windows.upsert(label, changed)
+        def count(new_calls: DataFrame, label: str) -> None:
+            windowed = new_calls.withColumn("window", F.window("sent_at", ALERT_WINDOW, ALERT_STEP))
+            counts = windowed.selectExpr(
+                "window.start AS window_start", "window.end AS window_end", "1 AS calls", "*"
+            )
+            self._windows.upsert(label, self._add_up(counts))
 
-        return start_updates(windows, upsert, self._windows.journal, self._checkpoint, poll)
+        once_each = first_sightings(outcomes, ["call_id"], "sent_at")
+        return start_updates(once_each, count, self._windows.journal, self._checkpoint, poll)
 
     def read(self) -> DataFrame:
         """The windows that are in alert. Good calls that are logged late can lift one."""
         alarming = f"failed_calls >= {MIN_FAILURES} AND 2 * failed_calls > calls"
         return self._windows.read().where(alarming)
 
+    @staticmethod
+    def _add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("window_start", "window_end").agg(
+            F.sum("calls").alias("calls"), F.sum("failed_calls").alias("failed_calls")
+        )
+
 
 class MissBursts:
     """Runs of misses on one key that follow each other within the gap.

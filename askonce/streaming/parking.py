@@ -8,13 +8,13 @@ from askonce.functions.postings import is_known
 from askonce.operators.ordered import asof_join
 from askonce.operators.skew import join_per_key
 from askonce.schemas import POSTING_COLUMNS
-from askonce.seniority import log_states, open_cache
+from askonce.seniority import keyed, log_states, open_cache
 from askonce.sources.journal import Journal
 from askonce.sources.pending import PendingTable
 from askonce.sources.replay import replay
 from askonce.sources.workspace import new_workspace, persisted
 from askonce.streaming.live_cache import probe_live
-from askonce.streaming.runner import combine, start_batches
+from askonce.streaming.runner import start_together
 
 _POSTING = f"seq bigint, cache_key string, {POSTING_COLUMNS}"
 
@@ -33,8 +33,7 @@ class ParkingLot:
 
     def start(self, postings: DataFrame, log: DataFrame, poll: str | None = None) -> StreamingQuery:
         """Follow a stream of postings and a stream of cache log rows."""
-        both = combine(postings=postings, log=log)
-        return start_batches(both, self._advance, self._checkpoint, poll)
+        return start_together([keyed(postings), log], self._advance, self._checkpoint, poll)
 
     def history(self) -> DataFrame:
         """Every posting that was ever parked, with the log row that released it, if any."""
@@ -42,8 +41,8 @@ class ParkingLot:
         waiting = self.parked.read().select("seq", "cache_key")
         return released.unionByName(waiting, allowMissingColumns=True)
 
-    def _advance(self, batch: DataFrame, label: str) -> None:
-        probed, updates = probe_live(batch, self._cache, label)
+    def _advance(self, postings: DataFrame, log: DataFrame, label: str) -> None:
+        probed, updates = probe_live(postings, log, self._cache, label)
         levels = log_states(self._cache.write(label, updates)).where(is_known())
         firsts = levels.groupBy("cache_key").agg(F.expr("min(struct(seq, seniority)) AS release"))
         waiting = self.parked.read(before=label)

@@ -7,19 +7,16 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from askonce.operators.enrich import enrich, is_resolved
-from askonce.schemas import POSTING_COLUMNS
-from askonce.seniority import STAND_IN, cache_from_snapshot, keyed, seniority_enrichment
+from askonce.operators.enrich import enrich
+from askonce.outputs import PostingOutput
+from askonce.seniority import STAND_IN, cache_from_snapshot, for_enrichment, seniority_enrichment
 from askonce.service.client import Service
 from askonce.sources.cache_store import CacheStore
-from askonce.sources.journal import Journal
 from askonce.sources.replay import replay
 from askonce.sources.tables import read_table
 from askonce.sources.workspace import new_workspace
 from askonce.streaming.runner import start_batches
 
-ENRICHED = f"seq bigint, cache_key string, {POSTING_COLUMNS}, outcome string"
-
 
 class PlannedStop(Exception):
     """Ends a stream on purpose, to prove that it recovers."""
@@ -33,7 +30,7 @@ def start_enrichment(
     checkpoint: str,
     poll: str | None = None,
 ) -> StreamingQuery:
-    """Enrich a stream of postings and pass each batch's label and resolved rows to ``write``.
+    """Enrich a stream of postings and pass each batch's label and rows to ``write``.
 
     A batch stores its answers first, then its output, and only then does Spark save the input
     position. Wherever it is stopped, running it again finds the finished steps under its label.
@@ -42,9 +39,9 @@ def start_enrichment(
 
     def on_postings(batch: DataFrame, label: str) -> None:
         with enrich(batch, spec, cache, service, label) as enriched:
-            write(label, enriched.where(is_resolved()))
+            write(label, enriched)
 
-    return start_batches(keyed(postings), on_postings, checkpoint, poll)
+    return start_batches(for_enrichment(postings), on_postings, checkpoint, poll)
 
 
 def restart_drill(
@@ -55,7 +52,7 @@ def restart_drill(
     ``stop_in`` numbers that delivery, from 0. Returns the stored output, which must be that of an
     unbroken run.
     """
-    output = Journal(cache.log.spark, f"{path}/output", ENRICHED)
+    output = PostingOutput(cache.log.spark, f"{path}/output")
     checkpoint = f"{path}/checkpoint"
 
     def stop(label: str, _: DataFrame) -> None:
@@ -69,7 +66,7 @@ def restart_drill(
                 if PlannedStop.__name__ not in str(error):
                     raise
         start_enrichment(stream, cache, service, output.append, checkpoint).awaitTermination()
-    return output.read()
+    return output.enriched()
 
 
 def enrich_stream_restart(

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from askonce.session import temporary_defaults
 from askonce.sources.folders import create_marker, list_names
 from askonce.sources.journal import Journal
+from askonce.sources.workspace import persisted
 
 EVERY_MINUTE = "1 minute"
 
@@ -72,6 +73,28 @@ def start_updates(
         return start_batches(stream, on_batch, checkpoint, poll)
 
 
+def start_together(
+    streams: Sequence[DataFrame],
+    handle: Callable[..., object],
+    checkpoint: str,
+    poll: str | None = None,
+) -> StreamingQuery:
+    """Call ``handle(*parts, label)`` with each stream's part of every micro-batch.
+
+    The streams run as one query, so that a single checkpoint holds all their positions.
+    """
+    names = [f"part{number}" for number in range(len(streams))]
+    wrapped = [stream.select(F.struct("*").alias(name)) for name, stream in zip(names, streams)]
+    combined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), wrapped)
+
+    def on_batch(batch: DataFrame, label: str) -> None:
+        with persisted(batch):
+            parts = [batch.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in names]
+            handle(*parts, label)
+
+    return start_batches(combined, on_batch, checkpoint, poll)
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait for several queries. None is left running if the wait ends in an error."""
     try:
@@ -82,17 +105,6 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def combine(**streams: DataFrame) -> DataFrame:
-    """Several streams as one, so that a single checkpoint holds all their positions."""
-    wrapped = [stream.select(F.struct("*").alias(name)) for name, stream in streams.items()]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), wrapped)
-
-
-def part(batch: DataFrame, name: str) -> DataFrame:
-    """The rows of a combined micro-batch that came from the named stream."""
-    return batch.where(F.col(name).isNotNull()).select(f"{name}.*")
-
-
 def _stream_id(spark: SparkSession, checkpoint: str) -> str:
     folder = f"{checkpoint}/identity"
     if not list_names(spark, folder):

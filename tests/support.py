@@ -147,6 +147,9 @@ class CallLog:
     def settings(self):
         return {"client": "tests.support:RecordingClient", "options": {"folder": str(self.folder)}}
 
+    def clients(self):
+        return len(list(self.folder.iterdir()))
+
     def batches(self):
         files = sorted(self.folder.iterdir())
         return [json.loads(line) for file in files for line in file.read_text().splitlines()]

@@ -103,6 +103,13 @@ def test_request_is_the_first_askable_postings_url_id_company_and_title(spark, t
     assert calls.batches() == [[{"uuid": "2", "company": "a_b", "title": "c"}]]
 
 
+@pytest.mark.parametrize("workers", [2, 3])
+def test_every_worker_calls_through_its_own_client(spark, tmp_path, calls, workers):
+    postings = [posting(seq, f"Company {seq}") for seq in range(60)]
+    run(spark, postings, open_cache(spark, str(tmp_path)), calls.service(workers=workers))
+    assert calls.clients() == workers
+
+
 def test_same_label_repeats_the_result_without_calls(spark, tmp_path, calls):
     cache, service = open_cache(spark, str(tmp_path)), calls.service(ByTitle)
     postings = [posting(1, seniority=2), posting(2), posting(3, title="COO")]
@@ -151,8 +158,8 @@ def test_backfill_keeps_unresolved_postings_as_they_came(spark, tmp_path):
     backfill = Backfill(cache, Service(ByTitle), f"{tmp_path}/output")
     for _ in range(2):
         backfill.run(table(spark, "postings", postings), "march")
-    assert bag(backfill.enriched().select("seq", "seniority")) == bag([(1, 7)])
-    assert bag(backfill.unresolved().select(*model.FIELDS, "reason")) == bag(
+    assert bag(backfill.output.enriched().select("seq", "seniority")) == bag([(1, 7)])
+    assert bag(backfill.output.unresolved().select(*model.FIELDS, "reason")) == bag(
         (*model.fields_of(row), reason)
         for row, reason in zip(postings[1:], ["lookup_failed", "bad_request"])
     )

@@ -15,7 +15,8 @@ def test_model_learnt_on_the_way_saves_calls_and_is_right(spark, medium_dir, tmp
     job = LearnedEnrichment(cache, calls.service(TitleWordStandIn), str(tmp_path))
     for (postings,) in replay(spark, medium_dir, "postings", deliveries=2):
         job.start(postings).awaitTermination()
-    rows = job.output.read().collect()
+    rows = job.output.enriched().collect()
+    assert len(rows) + job.output.unresolved().count() == len(read_rows(medium_dir, "postings"))
     guesses = {row.cache_key: row for row in rows if row.outcome == PREDICTED and row.title}
     right = [row.seniority == TitleWordStandIn().grade(row.title) for row in guesses.values()]
     assert len(right) > 100 and sum(right) >= 0.95 * len(right)
@@ -24,11 +25,11 @@ def test_model_learnt_on_the_way_saves_calls_and_is_right(spark, medium_dir, tmp
     assert Counter(row.cache_key for row in cache.entries().collect()) == calls.keys()
 
 
-def test_cached_levels_beat_the_model_and_no_posting_is_lost(spark, awkward_dir):
+def test_cached_levels_beat_the_model_and_every_askable_posting_gets_one(spark, awkward_dir):
     cached = model.current_levels(read_rows(awkward_dir, "cache_log"))
-    rows = sorted(stream_learned_enrichment(spark, awkward_dir).collect())
-    for row, posting in zip(rows, read_rows(awkward_dir, "postings"), strict=True):
-        assert row.seq == posting["seq"]
-        assert row.seniority or not model.is_askable(posting)
-        if cached.get(row.cache_key):
-            assert (row.seniority, row.outcome) == (cached[row.cache_key], "hit")
+    rows = {row.seq: row for row in stream_learned_enrichment(spark, awkward_dir).collect()}
+    for posting in read_rows(awkward_dir, "postings"):
+        row, key = rows.get(posting["seq"]), model.key_of(posting)
+        assert row or not model.is_askable(posting)
+        if cached.get(key):
+            assert (row.seniority, row.outcome) == (cached[key], "hit")

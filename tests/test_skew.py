@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from askonce.operators.ordered import asof_join, in_order
-from askonce.operators.skew import HotKeys, join_per_key
+from askonce.operators.skew import HotKeys, join_per_key, key_sample
 from tests.support import bag, frame, plan_of, settings_changed
 
 ROWS = 6000
@@ -34,6 +34,13 @@ def test_only_the_hot_key_is_found(skewed):
     assert not HotKeys(skewed, ["id"])
 
 
+def test_large_table_is_judged_by_a_sample(spark):
+    rows = spark.range(600_000).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    sample = key_sample(rows, "key")
+    assert sample.count() < 100_000
+    assert rows.where(HotKeys(sample, ["key"]).matches()).count() == 200_000
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salted_join_equals_the_plain_join(spark, skewed, how):
     per_key = spark.range(0, 500, 2).selectExpr("id AS key", "-id AS label")
@@ -74,6 +81,16 @@ def test_running_values_equal_plain_windows(skewed):
     assert largest_task_share(split) < 0.15 < 1 / 3 < largest_task_share(plain)
 
 
+def test_rare_versions_are_carried_across_the_pieces_between_them(spark, skewed):
+    versions = frame(spark, "key bigint, id bigint", [(0, 10), (0, 4000)])
+    joined = asof_join(skewed, versions, "key", "id", "version").where("key = 0")
+    assert bag(joined.select("id", "version.id")) == bag(
+        (row, max((each for each in (10, 4000) if each < row), default=None))
+        for row in range(ROWS)
+        if row % 3 == 0 or row % 500 == 0
+    )
+
+
 @pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize(
     ("forward", "wanted"), [(False, [None, None, 2, 2, 4]), (True, [2, 2, 4, 4, None])]
