@@ -6,16 +6,22 @@ many share one, like the "senior " of a large employer's titles, it is cut out o
 what remains is split again, until each bucket is small. No candidate is ever dropped.
 """
 
-from functools import reduce
+from functools import partial, reduce
+from os.path import commonprefix
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from askonce.operators.skew import join_per_key
 from askonce.sources.workspace import materialize, materialize_and_measure
 
 MAX_BUCKET_PAIRS = 10_000
 
+# Spark's levenshtein takes quadratic time even with a threshold, so longer texts go to Python.
+_LONG_TEXT = 500
+
 
 def edit_distance_join(
     left: DataFrame, right: DataFrame, max_edits: int, max_bucket_pairs: int = MAX_BUCKET_PAIRS
@@ -38,7 +44,7 @@ def edit_distance_join(
         )
         if not counted["buckets"]:
             found.append(_compare(members, max_edits))
-            return reduce(DataFrame.unionByName, found).distinct()
+            return _measure_long(reduce(DataFrame.unionByName, found).distinct(), max_edits)
         small = join_per_key(members, crowded, ["bucket"], "text", how="left_anti")
         found.append(_compare(small, max_edits))
         large = join_per_key(members, crowded, ["bucket"], "text", how="left_semi")
@@ -118,10 +124,38 @@ def _strip_shared_ends(members: DataFrame) -> DataFrame:
 
 
 def _compare(members: DataFrame, max_edits: int) -> DataFrame:
+    """The close pairs in each bucket, and those with a long text, whose ``edits`` stay open."""
     left = members.where("is_left").selectExpr("bucket", "scope", "left_id", "text AS a")
     right = members.where("NOT is_left").selectExpr("bucket", "scope", "right_id", "text AS b")
+    long = f"octet_length(a) > {_LONG_TEXT}"
     return (
         left.join(right, ["bucket", "scope"])
-        .select("left_id", "right_id", F.levenshtein("a", "b", max_edits).alias("edits"))
-        .where("edits >= 0")
+        .selectExpr(
+            "left_id",
+            "right_id",
+            f"if({long}, NULL, levenshtein(a, b, {max_edits})) AS edits",
+            f"if({long}, a, NULL) AS a",
+            f"if({long}, b, NULL) AS b",
+        )
+        .where("edits IS DISTINCT FROM -1")
     )
+
+
+def _measure_long(pairs: DataFrame, max_edits: int) -> DataFrame:
+    @F.pandas_udf(IntegerType())
+    def measure(a: pd.Series, b: pd.Series) -> pd.Series:
+        edits = a.dropna().combine(b.dropna(), partial(_edits_up_to, limit=max_edits))
+        return edits.reindex(a.index).astype("Int32")
+
+    # Unless it is marked like this, Spark runs the function once more for the filter.
+    edits = F.coalesce("edits", measure.asNondeterministic()("a", "b")).alias("edits")
+    return pairs.select("left_id", "right_id", edits).where(F.col("edits") <= max_edits)
+
+
+def _edits_up_to(a: str, b: str, limit: int) -> int:
+    """The edit distance, or ``limit + 1`` if it is larger. An edit is due where the texts part."""
+    if a == b or limit == 0:
+        return int(a != b)
+    start = len(commonprefix([a, b]))
+    skips = ((1, 1), (1, 0), (0, 1))
+    return 1 + min(_edits_up_to(a[start + i :], b[start + j :], limit - 1) for i, j in skips)

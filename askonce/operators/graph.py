@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askonce.operators.skew import Salt, join_per_key, reusable
-from askonce.sources.workspace import materialize_and_measure
+from askonce.sources.workspace import materialize, materialize_and_measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -56,23 +56,21 @@ def spread_labels(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     among the nearest seeds. A seed counts as one hop from itself.
     """
     by_source = Salt(edges, ["source"], spread_by="target")
-    frontier, visited, steps = seeds, [], []
+    frontier, recent, steps = seeds, [seeds.withColumn("hops", F.lit(1))], []
     while True:
-        sources = frontier.selectExpr("node AS source", "label")
-        reached = by_source.join(edges, sources, "inner").selectExpr("target AS node", "label")
-        if not steps:
-            reached = reached.unionByName(seeds)
-        reached = reached.groupBy("node").agg(F.min("label").alias("label"))
-        # An edge joins nodes at most one hop apart, so older steps cannot come up again.
-        for earlier in visited:
-            reached = reached.join(earlier, "node", "left_anti")
-        frontier, found = materialize_and_measure(
-            reached.withColumn("hops", F.lit(len(steps) + 1)), nodes=F.count("*")
+        hops = len(steps) + 1
+        offers = by_source.join(edges, frontier.selectExpr("node AS source", "label"), "inner")
+        nearest = (
+            _union([offers.selectExpr("target AS node", "label", f"{hops} AS hops"), *recent])
+            .groupBy("node")
+            .agg(F.min("label").alias("label"), F.min("hops").alias("hops"))
         )
+        frontier = materialize(nearest.where(f"hops = {hops}"))
         steps.append(frontier)
-        visited = steps[-2:]
-        if not found["nodes"]:
+        if frontier.isEmpty():
             return _union(steps)
+        # An edge joins nodes at most one hop apart, so older steps cannot come up again.
+        recent = steps[-2:]
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:

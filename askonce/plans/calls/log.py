@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askonce.functions.clock import epoch_micros
-from askonce.functions.postings import cache_key
+from askonce.functions.postings import cache_key, level
 from askonce.sources.tables import read_table
 
 FAILED = "status != 'OK'"
@@ -12,11 +12,12 @@ FAILED = "status != 'OK'"
 # The order in which requests were made, by the columns of `recorded_answers`.
 REQUEST_ORDER = ("sent_us", "call_id", "request_no")
 
-# Where the response to `request` is, from 1, or 0. A lone request takes the first response.
-_RESPONSE_NO = f"""CASE WHEN {FAILED} THEN 0
-    WHEN array_size(requests) = 1 THEN least(coalesce(array_size(responses), 0), 1)
-    ELSE coalesce(int(array_position(responses.uuid, request.uuid)), 0) END"""
-_ANSWER = f"coalesce(get(responses, ({_RESPONSE_NO}) - 1).seniority, 0)"
+# Each request's response or null, in the requests' order. A lone request takes the first response.
+# The outer transform only serves to list the ids once per call.
+_MATCHED = f"""CASE WHEN {FAILED} OR responses IS NULL THEN array()
+    WHEN array_size(requests) = 1 THEN slice(responses, 1, 1)
+    ELSE transform(array(responses.uuid), ids -> transform(
+        requests, request -> get(responses, int(array_position(ids, request.uuid)) - 1)))[0] END"""
 
 
 def distinct_calls(calls: DataFrame) -> DataFrame:
@@ -26,17 +27,16 @@ def distinct_calls(calls: DataFrame) -> DataFrame:
 
 def answered_requests() -> Column:
     """How many of a call's requests got a level."""
-    return F.expr(f"array_size(filter(requests, request -> {_ANSWER} != 0))")
+    return F.expr(f"array_size(filter({_MATCHED}, response -> response.seniority != 0))")
 
 
 def recorded_answers(calls: DataFrame) -> DataFrame:
     """One row per request, with its key, its answer as ``seniority`` and its ``outcome``."""
-    paired = f"""transform(requests, request -> named_struct(
-        'request', request, 'responded', {_RESPONSE_NO} > 0, 'seniority', {_ANSWER}))"""
+    paired = f"zip_with(requests, {_MATCHED}, (request, response) -> struct(request, response))"
     outcome = f"""CASE WHEN {FAILED} THEN 'call_failed'
-        WHEN NOT pair.responded THEN 'no_response'
-        WHEN pair.seniority = 0 THEN 'unknown'
-        ELSE 'answered' END AS outcome"""
+        WHEN pair.response IS NULL THEN 'no_response'
+        WHEN pair.response.seniority != 0 THEN 'answered'
+        ELSE 'unknown' END AS outcome"""
     pairs = calls.selectExpr("call_id", "sent_at", "status", f"posexplode({paired}) AS (i, pair)")
     return pairs.select(
         "call_id",
@@ -45,7 +45,7 @@ def recorded_answers(calls: DataFrame) -> DataFrame:
         epoch_micros("sent_at").alias("sent_us"),
         F.expr("pair.request.uuid AS request_id"),
         cache_key("pair.request.company", "pair.request.title").alias("cache_key"),
-        "pair.seniority",
+        level("pair.response.seniority").alias("seniority"),
         F.expr(outcome),
     )
 
@@ -54,7 +54,9 @@ def mismatched_calls(calls: DataFrame) -> DataFrame:
     """Successful calls in which ids are missing on one side or repeated. Null equals nothing."""
 
     def without_partner(ids: str, partners: str) -> str:
-        return f"array_size(filter({ids}, id -> array_contains({partners}, id) IS NOT TRUE))"
+        lonely = f"filter({ids}, id -> id IS NULL OR array_contains(absent, id))"
+        absent = f"array_except({ids}, {partners})"
+        return f"array_size(transform(array({absent}), absent -> {lonely})[0])"
 
     def repeats(ids: str) -> str:
         present = f"array_compact({ids})"

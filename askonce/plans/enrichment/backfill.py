@@ -1,13 +1,12 @@
 """Enrich an archive of postings in one batch, and report what that cost."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askonce.functions.clock import date_of
 from askonce.operators.enrich import HIT, LOOKUP, PASSTHROUGH, enrich, fill_cache, is_resolved
 from askonce.outputs import ARRIVAL, PostingOutput
+from askonce.plans.records.delivery import undelivered
 from askonce.schemas import POSTING_FIELDS
 from askonce.seniority import (
     STAND_IN,
@@ -20,12 +19,9 @@ from askonce.seniority import (
     seniority_enrichment,
 )
 from askonce.service.client import Service
-from askonce.service.standins import RecoveringStandIn
 from askonce.sources.cache_store import SERVICE, CacheStore
 from askonce.sources.tables import read_table, read_tables
-from askonce.sources.workspace import new_workspace, store
-
-MOSTLY_DOWN = Service(partial(RecoveringStandIn, attempt=1))
+from askonce.sources.workspace import materialize, new_workspace, store
 
 
 class Backfill:
@@ -63,7 +59,8 @@ def daily_outcomes(enriched: DataFrame) -> DataFrame:
 
 def enrich_backfill(spark: SparkSession, data_dir: str, service: Service = STAND_IN) -> DataFrame:
     """Every posting that gets a level from the recorded cache, the service or its sender."""
-    enriched = _warm_backfill(spark, data_dir, service).enriched()
+    postings, log = read_tables(spark, data_dir, "postings", "cache_log")
+    enriched = _warm_backfill(postings, log, service).enriched()
     return enriched.select("seq", "cache_key", *POSTING_FIELDS, "outcome")
 
 
@@ -71,22 +68,19 @@ def unresolved_postings(
     spark: SparkSession, data_dir: str, service: Service = STAND_IN
 ) -> DataFrame:
     """The postings that the backfill leaves without a level, and why."""
-    unresolved = _warm_backfill(spark, data_dir, service).unresolved()
+    postings, log = read_tables(spark, data_dir, "postings", "cache_log")
+    unresolved = _warm_backfill(postings, log, service).unresolved()
     return unresolved.selectExpr("seq", "cache_key", "seniority AS own_seniority", "reason")
 
 
-def redrive_unresolved(
+def redrive_undelivered(
     spark: SparkSession, data_dir: str, service: Service = STAND_IN
 ) -> DataFrame:
-    """Backfill during an outage, then recover its unresolved postings once the service is back."""
+    """Enrich again the postings that a past deployment never managed to write out."""
     postings, log = read_tables(spark, data_dir, "postings", "cache_log")
-    workspace = new_workspace(spark, "redrive")
-    cache, output = cache_from_log(log, f"{workspace}/cache"), f"{workspace}/output"
-    Backfill(cache, MOSTLY_DOWN, output).run(postings, "outage")
-    recovery = Backfill(cache, service, output)
-    recovery.redrive("outage", "recovery")
-    recovered = recovery.output.enriched().where("run = 'recovery'")
-    return recovered.select("seq", "cache_key", "seniority", "outcome")
+    lost = undelivered(postings, read_table(spark, data_dir, "output_receipts"))
+    enriched = _warm_backfill(materialize(lost, "undelivered"), log, service).enriched()
+    return enriched.select("seq", "cache_key", "seniority", "outcome")
 
 
 def enrich_cold_start(spark: SparkSession, data_dir: str, service: Service = STAND_IN) -> DataFrame:
@@ -121,9 +115,8 @@ def cache_write_back(spark: SparkSession, data_dir: str, service: Service = STAN
     return after.select("cache_key", "seniority", origin.alias("origin"), asked_seq)
 
 
-def _warm_backfill(spark: SparkSession, data_dir: str, service: Service) -> PostingOutput:
-    postings, log = read_tables(spark, data_dir, "postings", "cache_log")
-    workspace = new_workspace(spark, "backfill")
+def _warm_backfill(postings: DataFrame, log: DataFrame, service: Service) -> PostingOutput:
+    workspace = new_workspace(postings.sparkSession, "backfill")
     backfill = Backfill(cache_from_log(log, f"{workspace}/cache"), service, f"{workspace}/output")
     backfill.run(postings, "archive")
     return backfill.output

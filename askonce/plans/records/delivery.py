@@ -36,6 +36,12 @@ def reconcile(postings: DataFrame, receipts: DataFrame) -> DataFrame:
     )
 
 
+def undelivered(postings: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The postings that have no good receipt."""
+    written = receipts.where(DELIVERED).selectExpr("posting_seq AS seq").distinct()
+    return postings.join(written, "seq", "left_anti")
+
+
 def daily_latency(postings: DataFrame, receipts: DataFrame) -> DataFrame:
     """Exact daily percentiles of the time from producing a posting to its first good receipt.
 

@@ -1,5 +1,6 @@
 """Settings of the long-running jobs: a TOML file laid over the bundled ``defaults.toml``."""
 
+import inspect
 import tomllib
 from functools import partial
 from importlib import resources
@@ -36,8 +37,11 @@ def load_settings(path: str | None = None, **overrides: dict[str, Any]) -> Setti
 def configured_service(settings: Settings) -> Service:
     """The service that the ``[service]`` section describes."""
     section = settings["service"]
+    client = resolve_name(section["client"])
+    # Wrong options should show now, and not on the executors after the input has been probed.
+    inspect.signature(client).bind(**section["options"])
     return Service(
-        connect=partial(resolve_name(section["client"]), **section["options"]),
+        connect=partial(client, **section["options"]),
         batch_size=section["batch_size"],
         workers=section["workers"] or None,
         rate_limit=section["rate_limit"] or None,

@@ -21,10 +21,10 @@ _EXACT_TIMES = {
 class CacheStore:
     """Answers and outside writes, in one log that batch jobs and streams share.
 
-    A log row has ``seq``, ``written_at``, the key, the record (a struct, null for a delete), its
-    ``source`` and, for an answer, ``asked_by``: the position of the row that paid for it, as JSON.
-    A later write beats an earlier one. Within a write the higher ``seq`` wins, and on a tie an
-    outside record beats the service's answer.
+    A log row has ``seq``, ``written_at``, the key, the record (a struct, null for a delete) and its
+    ``source``. An answer notes the position of the row that paid for it: as its ``seq`` if that is
+    a whole number, or else as JSON in ``asked_by``. A later write beats an earlier one. Within a
+    write the higher ``seq`` wins, and on a tie an outside record beats the service's answer.
 
     Streams in one application may share an instance; they hold ``lock`` from reading the cache
     until their answers are in it, so that no two pay for the same key. Separate applications may
@@ -62,19 +62,24 @@ class CacheStore:
 
     def answer_records(self, answered: DataFrame, order: str) -> DataFrame:
         """Log rows for the rows that asked the service, which must hold the record's fields."""
-        numbered = isinstance(answered.schema[order].dataType, IntegralType)
+        if isinstance(answered.schema[order].dataType, IntegralType):
+            position = F.col(order).alias("seq")
+        else:
+            position = F.to_json(F.struct(order), _EXACT_TIMES).alias("asked_by")
         return answered.select(
-            (F.col(order) if numbered else F.lit(None)).cast("long").alias("seq"),
+            position,
             _utc_now().alias("written_at"),
             self.key,
             F.struct(*self.record_fields).alias(self.record),
             F.lit(SERVICE).alias("source"),
-            F.to_json(F.struct(order), _EXACT_TIMES).alias("asked_by"),
         )
 
     def askers(self, stored: DataFrame, order: StructField, value: str) -> DataFrame:
         """The key, order and value columns behind the answers among some log rows."""
-        position = F.from_json("asked_by", StructType([order]), _EXACT_TIMES)[order.name]
+        if isinstance(order.dataType, IntegralType):
+            position = F.col("seq")
+        else:
+            position = F.from_json("asked_by", StructType([order]), _EXACT_TIMES)[order.name]
         return stored.where(F.col("source") == SERVICE).select(
             self.key, position.alias(order.name), F.col(self.record)[value].alias(value)
         )

@@ -62,6 +62,11 @@ def test_defaults_fill_what_the_settings_leave_out():
     assert (service.rate_limit, service.batch_size, service.workers) == (50, 100, None)
 
 
+def test_options_that_the_client_does_not_take_are_refused_at_once():
+    with pytest.raises(TypeError, match="host"):
+        configured_service(load_settings(service={"options": {"host": "seniority.example"}}))
+
+
 @pytest.mark.parametrize("text", ["[servise]", "service.rate = 1", 'service.workers = "8"', "["])
 def test_wrong_settings_stop_the_job(tmp_path, capsys, text):
     (tmp_path / "job.toml").write_text(text)

@@ -152,7 +152,7 @@ def test_batch_equals_row_by_row_and_shuffles_the_rows_once(spark, awkward_dir,
     assert set(calls.keys().values()) == {1}
 
 
-def test_backfill_keeps_unresolved_postings_as_they_came(spark, tmp_path):
+def test_backfill_keeps_unresolved_postings_as_they_came_for_a_later_run(spark, tmp_path):
     postings = [posting(1), posting(2, title="COO"), posting(3, title="COO", seniority=4, url=None)]
     cache = open_cache(spark, f"{tmp_path}/cache")
     backfill = Backfill(cache, Service(ByTitle), f"{tmp_path}/output")
@@ -163,6 +163,10 @@ def test_backfill_keeps_unresolved_postings_as_they_came(spark, tmp_path):
         (*model.fields_of(row), reason)
         for row, reason in zip(postings[1:], ["lookup_failed", "bad_request"])
     )
+    Backfill(cache, Service(AlwaysOneWithAnotherId), f"{tmp_path}/output").redrive("march", "april")
+    assert bag(backfill.output.enriched().select("run", "seq", "seniority")) == bag(
+        [("march", 1, 7), ("april", 2, 1), ("april", 3, 1)]
+    )
 
 
 def test_any_table_reuses_its_cache_in_a_later_run(spark, tmp_path, calls):

@@ -1,4 +1,7 @@
-"""Buckets: reading files line by line, enriching them as they land, exporting and auditing."""
+"""Buckets: reading files line by line, enriching them as they land, exporting and auditing.
+
+The files, and the broken lines in them, are made up for the tests.
+"""
 
 import gzip
 import json

@@ -55,6 +55,20 @@ def test_edit_join_finds_exactly_the_close_pairs(spark, max_edits, max_bucket_pa
     assert bag(edit_distance_join(*sides, max_edits, max_bucket_pairs)) == bag(wanted)
 
 
+def test_edit_join_compares_very_long_texts_whole(spark):
+    filler = "é " * 50_000
+    ends = [(head, tail) for head in ("", "x", "yx") for tail in ("", "z", "w", "zzz")]
+    rows = [(n, "scope", head + filler + tail) for n, (head, tail) in enumerate(ends)]
+    texts = frame(spark, "id bigint, scope string, text string", rows)
+    wanted = [
+        (i, j, edits)
+        for i, a in enumerate(ends)
+        for j, b in enumerate(ends)
+        if (edits := sum(map(model.edit_distance, a, b))) <= 2
+    ]
+    assert bag(edit_distance_join(texts, texts, max_edits=2)) == bag(wanted)
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_nearest_cached_title(spark, awkward_dir):
     spellings, wanted = Spellings(awkward_dir), []
@@ -87,7 +101,8 @@ def test_level_propagation(spark, awkward_dir):
 
 
 def test_role_families_learn_typos_abbreviations_decorations_and_ranks(spark, tmp_path):
-    trades = "Baker Driver Welder Nurse Tailor Farmer Pilot Chemist Mason".split()
+    # The titles and the typo are made up.
+    trades = "Baker Joiner Welder Nurse Tailor Farmer Pilot Chemist Mason".split()
     wordings = {
         "{}": ("plain", 3),
         "{} (m/w/d)": ("plain", 3),

@@ -1,4 +1,4 @@
-"""Request ids from urls, well formed or not."""
+"""Request ids from urls, well formed or not. All urls here are made up."""
 
 import random
 
