@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from askonce.catalog import jobs
@@ -63,12 +64,15 @@ def main(argv: Sequence[str] | None = None) -> None:
         settings = load_settings(arguments.settings)
     except (OSError, ValueError) as error:
         parser.error(f"cannot use the settings: {error}")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("askonce").setLevel(logging.WARNING if arguments.quiet else logging.INFO)
     arguments.command(arguments, settings)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="askonce", description=__doc__)
     parser.add_argument("--settings", help="a TOML file that changes the bundled defaults")
+    parser.add_argument("--quiet", action="store_true", help="do not log each batch's requests")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable, *folders: str) -> argparse.ArgumentParser:
@@ -84,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
         "--files-per-poll", type=int, help="leave further files for the next poll"
     )
     add(backfill, "input", "cache", "output").add_argument(
-        "--name", required=True, help="names the run; repeating it finishes that run"
+        "--name", required=True, help="a name new to this cache; repeating it finishes that run"
     )
     add(compact, "cache")
     add(catalog)

@@ -41,7 +41,7 @@ class KeyFilter:
         size = spark.read.schema("word_count bigint").parquet(f"{path}/size").first()
         return cls(spark.read.schema(_WORDS).parquet(f"{path}/words"), size.word_count)
 
-    def judge(self, keys: DataFrame, key: str, name: str) -> DataFrame:
+    def check(self, keys: DataFrame, key: str, name: str) -> DataFrame:
         """Add ``name`` to rows with distinct keys: false means that the key is surely absent."""
         probes = keys.select("*", _word_no(key, self.word_count), _mask(key).alias("_mask"))
         verdict = F.expr("(bits & _mask) <=> _mask").alias(name)

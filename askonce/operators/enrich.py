@@ -11,6 +11,7 @@ no pass over a key's rows in order. The rows are shuffled at most once, since th
 reuses the partitioning of the first. A failing key is tried once per batch, not once per row.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
@@ -26,6 +27,8 @@ from askonce.service.client import Service
 from askonce.sources.cache_store import CacheStore
 from askonce.sources.workspace import persisted
 
+logger = logging.getLogger(__name__)
+
 # Outcomes of a row. The first three have a value, the last two do not.
 HIT = "hit"
 LOOKUP = "lookup"
@@ -94,6 +97,9 @@ def fill_cache(
     """
     answered = ask(first_misses(probed, spec), service, spec)
     stored = cache.write(label, cache.answer_records(answered, spec.order))
+    if logger.isEnabledFor(logging.INFO):
+        asked, failed = stored.selectExpr("count(*)", "count(error)").first()
+        logger.info("Batch %s asked for %d keys, of which %d failed", label, asked, failed)
     return cache.askers(stored, probed.schema[spec.order], spec.value)
 
 
@@ -117,7 +123,8 @@ def enrich(
     """Enrich one batch through a durable cache; see :func:`apply_answers` for the result.
 
     The answers are in the cache before the block starts. Running the same ``label`` again reuses
-    them and reads the cache as it was at first, so it gives the same rows and makes no calls.
+    them and reads the cache as it was at first, so it gives the same rows and makes no calls. A
+    label must therefore not be used for two different batches on one cache.
 
     The probed rows are needed twice. If the probe shuffles them they are kept until the block
     ends; a cache that Spark broadcasts is cheaper to probe again.

@@ -4,7 +4,7 @@ These are aggregates rather than ranked windows, so each task reduces its own ro
 hot key sends only one row per task through the shuffle.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +13,12 @@ from pyspark.sql.types import NumericType
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str | Column) -> DataFrame:
     """Each key's row with the lowest ``order``."""
-    return _pick(rows, keys, order, F.min_by)
+    return _pick(rows, keys, order, "min_by")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: str | Column) -> DataFrame:
     """Each key's row with the highest ``order``."""
-    return _pick(rows, keys, order, F.max_by)
+    return _pick(rows, keys, order, "max_by")
 
 
 def first_sightings(stream: DataFrame, identity: Sequence[str], order: str) -> DataFrame:
@@ -47,11 +47,12 @@ def plurality(votes: DataFrame, key: str, choice: str) -> DataFrame:
     )
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], order: str | Column, by: Callable) -> DataFrame:
+def _pick(rows: DataFrame, keys: Sequence[str], order: str | Column, by: str) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     groups = rows.groupBy(*keys)
     if isinstance(order, str) and isinstance(rows.schema[order].dataType, NumericType):
         # Picked one by one, unused columns are pruned and numbers need no sort. Each pick carries
         # its own copy of the order, so this only pays if that is small.
-        return groups.agg(*[by(name, order).alias(name) for name in others])
-    return groups.agg(by(F.struct(*others), order).alias("_row")).select(*keys, "_row.*")
+        return groups.agg(*[F.expr(f"{by}(`{name}`, `{order}`) AS `{name}`") for name in others])
+    row = F.call_function(by, F.struct(*others), order)
+    return groups.agg(row.alias("_row")).select(*keys, "_row.*")

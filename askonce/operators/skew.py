@@ -17,7 +17,7 @@ from askonce.sources.workspace import materialize
 _PIECES_PER_PARTITION = 4
 _MAX_PIECES = 8192
 
-# So much of a table tells which keys are hot.
+# A sample of this size is enough to tell which keys are hot.
 _SAMPLE_BYTES_PER_PIECE = 16 << 10
 # Pieces are about even if their borders are chosen from this many rows each.
 _ROWS_PER_BORDER = 32

@@ -179,7 +179,7 @@ def cache_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cache_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring a copy of the snapshot up to date from the log."""
+    """Bring a copy of the snapshot up to date from the log, and report each key's change."""
     snapshot, log = read_tables(spark, data_dir, "cache_snapshot", "cache_log")
     return merge_log(cache_from_snapshot(snapshot, new_workspace(spark, "cache")), log)
 

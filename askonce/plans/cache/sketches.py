@@ -95,12 +95,12 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cache_membership_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a Bloom filter of the cached keys, and judge the postings' keys from it alone."""
+    """Store a Bloom filter of the cached keys, and check the postings' keys from it alone."""
     log, postings = read_tables(spark, data_dir, "cache_log", "postings")
     cached_keys = materialize(current_entries(log).select("cache_key"))
     summary = KeyFilter.build(cached_keys, "cache_key", new_workspace(spark, "key-filter"))
     demand = keyed(postings).groupBy("cache_key").agg(F.count("*").alias("postings"))
-    return summary.judge(demand, "cache_key", "maybe_cached")
+    return summary.check(demand, "cache_key", "maybe_cached")
 
 
 def _in_merge_groups(rows: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ def redundant_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def answer_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect that the service's model changed."""
+    """Detect that the service's model changed, by repeated questions that get other answers."""
     return daily_drift(_answers(spark, data_dir))
 
 

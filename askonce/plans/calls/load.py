@@ -172,5 +172,5 @@ def approx_call_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def call_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split waiting time into a fixed part and a part per request, to judge if batching pays."""
+    """Split waiting time into a fixed part and a part per request, to tell if batching pays."""
     return waiting_time_fit(read_table(spark, data_dir, "service_calls"))

@@ -79,7 +79,7 @@ def mismatched_calls(calls: DataFrame) -> DataFrame:
 
 
 def apply_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair each recorded request with its answer."""
+    """Unpack recorded calls and pair each request with its answer, or say why it got none."""
     calls = distinct_calls(read_table(spark, data_dir, "service_calls"))
     return recorded_answers(calls).drop("sent_at", "sent_us")
 

@@ -58,7 +58,7 @@ def daily_outcomes(enriched: DataFrame) -> DataFrame:
 
 
 def enrich_backfill(spark: SparkSession, data_dir: str, service: Service = STAND_IN) -> DataFrame:
-    """Every posting that gets a level from the recorded cache, the service or its sender."""
+    """Give an archive of postings their levels through the recorded cache, asking once per miss."""
     postings, log = read_tables(spark, data_dir, "postings", "cache_log")
     enriched = _warm_backfill(postings, log, service).enriched()
     return enriched.select("seq", "cache_key", *POSTING_FIELDS, "outcome")
@@ -67,7 +67,7 @@ def enrich_backfill(spark: SparkSession, data_dir: str, service: Service = STAND
 def unresolved_postings(
     spark: SparkSession, data_dir: str, service: Service = STAND_IN
 ) -> DataFrame:
-    """The postings that the backfill leaves without a level, and why."""
+    """Keep the postings that a backfill leaves at 0, with the reason, to be sent again."""
     postings, log = read_tables(spark, data_dir, "postings", "cache_log")
     unresolved = _warm_backfill(postings, log, service).unresolved()
     return unresolved.selectExpr("seq", "cache_key", "seniority AS own_seniority", "reason")
@@ -93,7 +93,7 @@ def enrich_cold_start(spark: SparkSession, data_dir: str, service: Service = STA
 
 
 def cache_stats(spark: SparkSession, data_dir: str, service: Service = STAND_IN) -> DataFrame:
-    """Hits, paid lookups, pass-throughs and losses per day of a run against the recorded cache."""
+    """Report per day what a run against the recorded cache pays for, saves and loses."""
     postings, log = read_tables(spark, data_dir, "postings", "cache_log")
     workspace = new_workspace(spark, "cache-stats")
     cache = cache_from_log(log, f"{workspace}/cache")
@@ -102,7 +102,7 @@ def cache_stats(spark: SparkSession, data_dir: str, service: Service = STAND_IN)
 
 
 def cache_write_back(spark: SparkSession, data_dir: str, service: Service = STAND_IN) -> DataFrame:
-    """The stored cache after asking for every key that the postings miss, with what changed."""
+    """Ask for every key that the postings miss and store the answers in a copy of the snapshot."""
     postings, snapshot = read_tables(spark, data_dir, "postings", "cache_snapshot")
     cache = cache_from_snapshot(snapshot, new_workspace(spark, "cache"))
     probed = label_from_cache(postings, snapshot)

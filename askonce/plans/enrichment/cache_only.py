@@ -66,7 +66,7 @@ def corrections(postings: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def cache_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every posting as the current cache alone would label it."""
+    """Label every posting from the current cache alone, for when the service must not be called."""
     postings, log = read_tables(spark, data_dir, "postings", "cache_log")
     labelled = label_from_cache(postings, current_entries(log))
     trimmed = blank_scrape_details(labelled, F.col("matched"))

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from askonce.functions.clock import date_of
 from askonce.functions.postings import is_askable, is_known
-from askonce.operators.enrich import ask, first_misses, probe
+from askonce.operators.enrich import ask, probe
+from askonce.operators.lookup import REQUEST
 from askonce.operators.reduce import first_per_key
+from askonce.operators.skew import reusable
 from askonce.seniority import cache_from_snapshot, keyed, seniority_enrichment
 from askonce.service.client import Service
 from askonce.service.standins import FlakyByDayStandIn
@@ -18,32 +20,58 @@ from askonce.sources.tables import read_tables
 from askonce.sources.workspace import new_workspace, store
 
 
+def request_schedule(postings: DataFrame, entries: DataFrame) -> DataFrame:
+    """For each key and date, the posting that asks if the key has not been answered by then.
+
+    ``retry_of`` is the date of the key's previous turn, and null for its first. Only a day's first
+    labelled and first unlabelled posting can ever ask, so a key's window is bound by the calendar.
+    """
+    spec = seniority_enrichment()
+    dated = keyed(postings).where(is_askable())
+    dated = dated.withColumns({"run_date": date_of("produced_at"), "labelled": is_known()})
+    firsts = first_per_key(dated, ["cache_key", "run_date", "labelled"], "seq")
+    by_key = Window.partitionBy("cache_key")
+    first_asked = F.min(F.when(spec.lacks_value(), F.col("run_date"))).over(by_key)
+    # Once a key has failed it is cached as 0, and then its labelled postings ask too.
+    misses = (
+        probe(reusable(firsts), entries, spec)
+        .withColumn("failed_before", F.col("run_date") > first_asked)
+        .where(spec.lacks_value() | F.col("failed_before"))
+    )
+    return first_per_key(misses, ["cache_key", "run_date"], "seq").withColumns(
+        {REQUEST: spec.request, "retry_of": F.lag("run_date").over(by_key.orderBy("run_date"))}
+    )
+
+
 def run_daily(
     postings: DataFrame, cache: CacheStore, service_on: Callable[[datetime.date], Service]
 ) -> None:
     """Fill the cache date by date, oldest first. Answers are logged as written on their date.
 
-    The archive is read once. Only a key's first labelled and first unlabelled posting of a day
-    can ever ask, and none can if the key has a level already, so each run reads just those.
+    The archive and the cache's entries are read once. Each run then reads only its own part of
+    the :func:`request_schedule` and the failures that earlier runs have cached.
     """
     spec = seniority_enrichment()
-    dated = keyed(postings).where(is_askable())
-    dated = dated.withColumns({"run_date": date_of("produced_at"), "labelled": is_known()})
-    candidates = first_per_key(dated, ["cache_key", "run_date", "labelled"], "seq").join(
-        cache.entries("seniority").where(is_known()), "cache_key", "left_anti"
-    )
-    by_date = store(candidates, new_workspace(postings.sparkSession, "candidates"), "run_date")
-    for run_date in sorted(by_date.agg(F.collect_set("run_date")).first()[0]):
-        today = by_date.where(F.col("run_date") == run_date)
-        probed = probe(today, cache.entries("seniority", only=today), spec)
-        answered = ask(first_misses(probed, spec), service_on(run_date), spec)
-        written_at = F.lit(run_date).cast("timestamp_ntz")
-        records = cache.answer_records(answered, spec.order).withColumn("written_at", written_at)
-        cache.write(f"daily-{run_date}", records)
+    schedule = request_schedule(postings, cache.entries("seniority"))
+    schedule = store(schedule, new_workspace(postings.sparkSession, "schedule"), "run_date")
+    runs = []
+    for run_date in sorted(schedule.agg(F.collect_set("run_date")).first()[0]):
+        failures = (
+            cache.log.history(runs)
+            .where("posting.seniority = 0")
+            .selectExpr("cache_key", "date(written_at) AS retry_of")
+        )
+        today = schedule.where(f"run_date = DATE '{run_date}'")
+        retries = today.join(failures, ["cache_key", "retry_of"], "left_semi")
+        due = today.where("retry_of IS NULL").unionByName(retries)
+        records = cache.answer_records(ask(due, service_on(run_date), spec), spec.order)
+        written_at = F.expr(f"TIMESTAMP_NTZ '{run_date}'")
+        runs.append(f"daily-{run_date}")
+        cache.write(runs[-1], records.withColumn("written_at", written_at))
 
 
 def retry_unresolved(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every request of daily runs against a service that fails for other keys each day."""
+    """Run day by day against a flaky service, and list each key's attempts until it is answered."""
     postings, snapshot = read_tables(spark, data_dir, "postings", "cache_snapshot")
     cache = cache_from_snapshot(snapshot, new_workspace(spark, "cache"))
     run_daily(postings, cache, lambda date: Service(lambda: FlakyByDayStandIn(date.day)))

@@ -60,7 +60,7 @@ def plan_budget(misses: DataFrame, budget: int = REQUEST_BUDGET) -> DataFrame:
 
 
 def distinct_misses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The smallest request list that covers all cache misses: one request per missing key."""
+    """Build the smallest request list that covers all cache misses: one per missing key."""
     postings, log = read_tables(spark, data_dir, "postings", "cache_log")
     askable = misses_by_key(postings, current_entries(log)).where("first IS NOT NULL")
     return askable.select(

@@ -74,7 +74,7 @@ def remote_lookup(spark: SparkSession, data_dir: str, service: Service = ONE_BY_
 
 
 def batched_lookup(spark: SparkSession, data_dir: str, service: Service = STAND_IN) -> DataFrame:
-    """Ask for every key in shared calls. Requests with one ``call_label`` went together."""
+    """Ask for every key in batches, so that many share one call, and tell which went together."""
     requests = first_requests(read_table(spark, data_dir, "postings"))
     return _send_and_store(requests, service).selectExpr(
         "cache_key", "request.uuid AS request_id", "seniority", "call_label"

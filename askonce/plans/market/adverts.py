@@ -81,7 +81,7 @@ def vacancies(postings: DataFrame) -> DataFrame:
 
 
 def advert_upsert(spark: SparkSession, data_dir: str, increments: int = 3) -> DataFrame:
-    """Build the advert table from the archive, a few days at a time."""
+    """Keep one current row per advert, however often it is scraped, a few days at a time."""
     postings, snapshot = read_tables(spark, data_dir, "postings", "cache_snapshot")
     table = AdvertTable(spark, new_workspace(spark, "adverts"))
     for number, days in enumerate(spans(postings, date_of("produced_at"), increments)):

@@ -36,9 +36,11 @@ def hourly_forecast(postings: DataFrame) -> DataFrame:
         days.where(f"day < {cutoff}")
         .join(history.groupBy("day").agg(F.sum("weighted").alias("weighted")), "day", "left")
         .groupBy(weekday)
-        .agg(F.expr(f"sum(weighted) / sum({weight}) AS daily"))
+        .agg(F.expr(f"coalesce(sum(weighted), 0) / sum({weight}) AS daily"))
     )
     shape = history.groupBy("hour").agg(F.sum("weighted").alias("usual"))
+    # With under a week of history, a weekday that was never seen gets the mean of the others.
+    daily = F.coalesce("daily", totals.agg(F.avg("daily")).scalar())
     share = F.try_divide("usual", F.sum("usual").over(Window.partitionBy("day")))
     return (
         counts.selectExpr(f"explode(sequence(max(day) - {TEST_DAYS - 1}, max(day))) AS day")
@@ -49,7 +51,7 @@ def hourly_forecast(postings: DataFrame) -> DataFrame:
         .select(
             from_epoch_micros(F.expr(f"day * {DAY} + hour * {HOUR}")).alias("hour_start"),
             F.expr("coalesce(count, 0) AS actual"),
-            F.coalesce(F.col("daily") * share, F.lit(0.0)).alias("forecast"),
+            F.coalesce(daily * share, F.lit(0.0)).alias("forecast"),
         )
     )
 

@@ -77,5 +77,5 @@ def output_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """End-to-end latency per day."""
+    """Give exact daily percentiles of the time from producing a posting to writing it out."""
     return daily_latency(*read_tables(spark, data_dir, "postings", "output_receipts"))

@@ -90,5 +90,5 @@ def file_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the input bucket."""
+    """Audit the input bucket: each file's size, its valid lines and whether it is a repeat."""
     return manifest(read_table(spark, data_dir, "bucket_files"))

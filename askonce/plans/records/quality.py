@@ -76,13 +76,13 @@ def feed_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_request_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The id that each posting would send to the service, null if its url is broken."""
+    """Derive the id that each posting would send to the service, null if its url is broken."""
     postings = read_table(spark, data_dir, "postings")
     return postings.select("seq", request_id(F.col("url")).alias("request_id"))
 
 
 def posting_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily counts of flawed postings."""
+    """Count per day the flaws that block a lookup or let a wrong level through."""
     return daily_flaws(read_table(spark, data_dir, "postings"))
 
 

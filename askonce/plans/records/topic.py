@@ -39,21 +39,21 @@ def forward_within_limit(
 
 
 def json_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed records that hold no valid posting, with the reason."""
+    """Set aside undecodable feed records with their bytes and a reason, so they can be repaired."""
     feed = read_table(spark, data_dir, "posting_feed")
     rejects = screen_records(feed, new_workspace(spark, "quarantine")).where("verdict = 'rejected'")
     return rejects.selectExpr("seq", "bigint(octet_length(payload)) AS payload_bytes", "reason")
 
 
 def json_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write postings as keyed JSON records, and show them as text."""
+    """Write postings as keyed JSON records, ready for a topic, and show them as text."""
     records = encode_postings(keyed(read_table(spark, data_dir, "postings")))
     written = store(records, new_workspace(spark, "records"))
     return written.withColumn("payload", F.col("payload").cast("string"))
 
 
 def oversize_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed record's size, and whether it got through to a sink with the default limit."""
+    """Forward the feed to a size-limited sink, setting aside large records instead of failing."""
     feed = read_table(spark, data_dir, "posting_feed")
     written = forward_within_limit(feed, new_workspace(spark, "forwarded"))
     return written.selectExpr("seq", "record_bytes", "verdict = 'accepted' AS accepted")

@@ -87,7 +87,7 @@ class Bucket:
         file = Window.partitionBy("uri")
         lines_before = F.sum("lines").over(file.orderBy("block")) - F.col("lines")
         # The text reader swallows a byte order mark. It shows as bytes that no line accounts
-        # for (one fewer if the last line has no LF) and is put back, to judge lines as they are.
+        # for (one fewer if the last line has no LF) and is put back, to keep lines as they are.
         unread = F.col("file_bytes") - F.sum("bytes_read").over(file)
         marked = unread.isin(len(codecs.BOM_UTF8) - 1, len(codecs.BOM_UTF8))
         return self._identify(blocks).select(

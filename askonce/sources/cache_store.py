@@ -23,8 +23,10 @@ class CacheStore:
 
     A log row has ``seq``, ``written_at``, the key, the record (a struct, null for a delete) and its
     ``source``. An answer notes the position of the row that paid for it: as its ``seq`` if that is
-    a whole number, or else as JSON in ``asked_by``. A later write beats an earlier one. Within a
-    write the higher ``seq`` wins, and on a tie an outside record beats the service's answer.
+    a whole number, or else as JSON in ``asked_by``. A failed one also notes the ``error``.
+
+    A later write beats an earlier one. Within a write the higher ``seq`` wins, and on a tie an
+    outside record beats the service's answer.
 
     Streams in one application may share an instance; they hold ``lock`` from reading the cache
     until their answers are in it, so that no two pay for the same key. Separate applications may
@@ -43,7 +45,8 @@ class CacheStore:
         self.record = record.name
         self.record_fields = record.dataType.names
         schema = StructType().add("seq", "long").add("written_at", "timestamp_ntz")
-        schema = schema.add(key).add(record).add("source", "string").add("asked_by", "string")
+        schema = schema.add(key).add(record).add("source", "string")
+        schema = schema.add("asked_by", "string").add("error", "string")
         self.log = Journal(spark, path, schema)
         self.lock = threading.RLock()
         self._table = KeyedTable(self.log, self._latest, compact_after)
@@ -61,7 +64,7 @@ class CacheStore:
             return self._table.upsert(label, complete.where(F.col(self.key).isNotNull()))
 
     def answer_records(self, answered: DataFrame, order: str) -> DataFrame:
-        """Log rows for the rows that asked the service, which must hold the record's fields."""
+        """Log rows for rows that came back from a lookup. They must hold the record's fields."""
         if isinstance(answered.schema[order].dataType, IntegralType):
             position = F.col(order).alias("seq")
         else:
@@ -72,6 +75,7 @@ class CacheStore:
             self.key,
             F.struct(*self.record_fields).alias(self.record),
             F.lit(SERVICE).alias("source"),
+            "error",
         )
 
     def askers(self, stored: DataFrame, order: StructField, value: str) -> DataFrame:

@@ -116,9 +116,13 @@ class Journal:
         """The table's rows as they are now; later writes do not change the result."""
         return self.read_folders([commit.folder for commit in self.live_commits()])
 
-    def history(self) -> DataFrame:
-        """Every row that was ever appended, even if a later write has superseded it."""
-        return self.read_folders([each.folder for each in self.commits() if each.kind == _APPEND])
+    def history(self, labels: Sequence[str] | None = None) -> DataFrame:
+        """The rows appended ever, or under some labels, even if they have been superseded."""
+        commits = [commit for commit in self.commits() if commit.kind == _APPEND]
+        if labels is not None:
+            wanted = set(map(_escape, labels))
+            commits = [commit for commit in commits if commit.label in wanted]
+        return self.read_folders([commit.folder for commit in commits])
 
     def read_numbered(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows of some writes, with their write's place among these as ``commit_no``."""

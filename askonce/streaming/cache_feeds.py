@@ -83,7 +83,7 @@ class CacheMirror:
 
 
 def cache_prewarm(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
-    """A copy of the snapshot after outside producers' records have been streamed into it."""
+    """Stream outside producers' upserts and deletes into a copy of the snapshot, to save calls."""
     workspace = new_workspace(spark, "prewarm")
     cache = cache_from_snapshot(read_table(spark, data_dir, "cache_snapshot"), f"{workspace}/cache")
     for (feed,) in replay(spark, data_dir, "cache_feed", deliveries=deliveries):
@@ -92,7 +92,7 @@ def cache_prewarm(spark: SparkSession, data_dir: str, deliveries: int = 1) -> Da
 
 
 def stream_cache_table(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
-    """The latest-value table that results from streaming the cache log."""
+    """Keep a latest-value table in step with the streamed cache log, for other jobs to read."""
     mirror = CacheMirror(spark, new_workspace(spark, "cache-mirror"))
     for (log,) in replay(spark, data_dir, "cache_log", deliveries=deliveries):
         mirror.start(log).awaitTermination()

@@ -133,7 +133,7 @@ def start_feed_enrichment(spark: SparkSession, settings: Settings) -> StreamingQ
 
 
 def enrich_feed_stream(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
-    """Run the whole application over the recorded feeds, and decode its output."""
+    """Run the whole application: raw feed records in, keyed JSON records with a level out."""
     stores = {"root": new_workspace(spark, "feed-enrichment")}
     cache_feed = {"format": "parquet", "options": {"path": stream_path(data_dir, "cache_feed")}}
     for (inbox,) in deliver(spark, data_dir, "posting_feed", deliveries=deliveries):

@@ -76,7 +76,7 @@ class LearnedEnrichment:
 
 
 def stream_learned_enrichment(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
-    """Replay the postings through a copy of the recorded cache and a model learnt from it."""
+    """Enrich a stream with a model that keeps learning, and call the service only when unsure."""
     workspace = new_workspace(spark, "learned-enrichment")
     cache = cache_from_log(read_table(spark, data_dir, "cache_log"), f"{workspace}/cache")
     job = LearnedEnrichment(cache, Service(TitleWordStandIn), workspace)

@@ -91,7 +91,7 @@ class LiveEnrichment:
 def enrich_live_cache(
     spark: SparkSession, data_dir: str, service: Service = STAND_IN, deliveries: int = 1
 ) -> DataFrame:
-    """Replay the postings and the cache log together into a cache that starts empty."""
+    """Enrich streamed postings while the streamed log keeps setting and deleting cache entries."""
     workspace = new_workspace(spark, "live-enrichment")
     job = LiveEnrichment(open_cache(spark, f"{workspace}/cache"), service, workspace)
     for postings, log in replay(spark, data_dir, "postings", "cache_log", deliveries=deliveries):

@@ -211,7 +211,7 @@ def stream_hit_rate(spark: SparkSession, data_dir: str, deliveries: int = 1) ->
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
-    """Stream the call log and list the windows that raise an alert."""
+    """Stream the call log and raise an alert for each sliding hour in which most calls failed."""
     monitor = FailureAlerts(spark, new_workspace(spark, "failure-alerts"))
     for (calls,) in replay(spark, data_dir, "service_calls", deliveries=deliveries):
         monitor.start(calls).awaitTermination()

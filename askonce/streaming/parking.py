@@ -57,7 +57,7 @@ class ParkingLot:
 
 
 def stream_park_and_release(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
-    """Replay the postings and the cache log together, and list who had to wait for what."""
+    """Hold streamed postings without a level until the log brings one, and list who waited."""
     lot = ParkingLot(spark, new_workspace(spark, "parking"))
     for postings, log in replay(spark, data_dir, "postings", "cache_log", deliveries=deliveries):
         lot.start(postings, log).awaitTermination()

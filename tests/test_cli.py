@@ -1,6 +1,7 @@
 """The command line and the settings file."""
 
 import json
+import logging
 
 import pytest
 
@@ -13,6 +14,12 @@ from tests import model
 from tests.support import posting, settings_changed, write_tables
 
 
+@pytest.fixture(autouse=True)
+def usual_log_level():
+    yield
+    logging.getLogger("askonce").setLevel(logging.NOTSET)
+
+
 @pytest.fixture
 def command(spark, tmp_path, calls):
     (tmp_path / "job.toml").write_text(f"""
@@ -26,7 +33,7 @@ def command(spark, tmp_path, calls):
         yield lambda line: main(["--settings", f"{tmp_path}/job.toml", *line.split()])
 
 
-def test_backfill_bucket_and_stream_share_one_cache(spark, command, tmp_path, calls):
+def test_backfill_bucket_and_stream_share_one_cache(spark, command, tmp_path, calls, caplog):
     record = {"seq": 1, "payload": model.encode(posting(1)).encode()}
     write_tables(tmp_path, postings=[posting(1)], posting_feed=[record])
     (tmp_path / "bucket").mkdir()
@@ -37,6 +44,7 @@ def test_backfill_bucket_and_stream_share_one_cache(spark, command, tmp_path, ca
     command("stream")
     command(f"compact {cache}")
     assert calls.keys() == {"A_CEO": 1}
+    assert "Batch a asked for 1 keys, of which 0 failed" in caplog.messages
     landed = "".join(file.read_text() for file in (tmp_path / "files").rglob("part-*.json"))
     assert json.loads(landed)["seniority"] == 6
     feed = open_feed_enrichment(spark, load_settings(f"{tmp_path}/job.toml"))

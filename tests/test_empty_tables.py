@@ -1,4 +1,7 @@
-"""No job fails or invents rows when there is no input at all."""
+"""Without any input, every job still returns its documented columns and invents no rows."""
+
+import re
+from pathlib import Path
 
 import pytest
 
@@ -7,10 +10,15 @@ from askonce.catalog import jobs
 JOBS = jobs()
 FIXED_ROWS = {"key_policy_savings": 4}
 
+GUIDE = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+COLUMNS = dict(re.findall(r"### (\w+).*?Returns: `(.*?)`", GUIDE, re.DOTALL))
+
 
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_input(side_by_side, empty_dir, name):
     def check(spark, name):
-        assert len(JOBS[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+        result = JOBS[name](spark, empty_dir)
+        assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[name]
+        assert len(result.collect()) == FIXED_ROWS.get(name, 0)
 
     side_by_side(check)

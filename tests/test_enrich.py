@@ -75,6 +75,8 @@ def test_worked_example(spark, tmp_path, calls):
     paid = {"A_Paralegal": 1, "B_Attorney": 3, "C_CFO": 7, "D_COO": 0}
     assert levels_in(cache) == {"A_CEO": 6, **paid}
     assert calls.keys() == dict.fromkeys(paid, 1)
+    errors = cache.log.history().select("cache_key", "error").dropna()
+    assert bag(errors) == bag([("D_COO", "no response")])
 
 
 def test_warm_cache_makes_no_call(spark, tmp_path, calls):

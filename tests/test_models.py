@@ -19,7 +19,7 @@ from askonce.plans.models.traffic import (
 from askonce.schemas import GRADES
 from askonce.sources.tables import read_table
 from tests import model
-from tests.support import bag, frame, log_row, read_rows, write_tables
+from tests.support import bag, frame, log_row, posting, read_rows, table, write_tables
 
 LAST_WEEK = datetime(2025, 3, 24)
 
@@ -144,6 +144,13 @@ def test_last_week_does_not_leak_into_predictions(spark, small_dir, predict):
     assert thin == pytest.approx(full, abs=1e-6)
 
 
+def test_one_day_of_history_serves_every_weekday(spark):
+    times = [LAST_WEEK - timedelta(hours=15)] * 3 + [LAST_WEEK + timedelta(days=6)]
+    postings = [posting(seq, produced_at=time) for seq, time in enumerate(times)]
+    rows = hourly_forecast(table(spark, "postings", postings)).where("forecast > 0").collect()
+    assert bag((row.hour_start.hour, row.forecast) for row in rows) == {(9, 3): 7}
+
+
 def test_predictions_without_any_history(spark, awkward_dir):
     assert {row.forecast for row in posting_volume_forecast(spark, awkward_dir).collect()} == {0}
     assert key_reuse_prediction(spark, awkward_dir).isEmpty()

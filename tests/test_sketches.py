@@ -103,5 +103,5 @@ def test_stored_filter_is_small_and_serves_another_job(spark, tmp_path):
     KeyFilter.build(members, "id", str(tmp_path))
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) <= 4 * 50_000 + 4096
     summary = KeyFilter.load(spark, str(tmp_path))
-    assert summary.judge(members, "id", "maybe").where("NOT maybe").isEmpty()
-    assert summary.judge(strangers, "id", "maybe").where("maybe").count() <= 1000
+    assert summary.check(members, "id", "maybe").where("NOT maybe").isEmpty()
+    assert summary.check(strangers, "id", "maybe").where("maybe").count() <= 1000
