@@ -33,7 +33,8 @@ def watch(arguments: argparse.Namespace, settings: Settings) -> None:
 def backfill(arguments: argparse.Namespace, settings: Settings) -> None:
     """Enrich a Parquet archive of postings in one batch."""
     job = Backfill(_cache(arguments, settings), configured_service(settings), arguments.output)
-    job.run(get_session().read.schema(TABLES["postings"]).parquet(arguments.input), arguments.name)
+    postings = get_session().read.schema(TABLES["postings"]).parquet(arguments.input)
+    job.run(postings, arguments.name, arguments.installments)
 
 
 def compact(arguments: argparse.Namespace, settings: Settings) -> None:
@@ -87,9 +88,13 @@ def _parser() -> argparse.ArgumentParser:
     add(watch, "input", "cache", "output").add_argument(
         "--files-per-poll", type=int, help="leave further files for the next poll"
     )
-    add(backfill, "input", "cache", "output").add_argument(
+    batch = add(backfill, "input", "cache", "output")
+    batch.add_argument(
         "--name", required=True, help="a name new to this cache; repeating it finishes that run"
     )
+    batch.add_argument(
+        "--installments", type=int, default=1, help="save the answers in this many steps"
+    )
     add(compact, "cache")
     add(catalog)
     runner = add(run)

@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from askonce.operators.lookup import REQUEST, lookup
 from askonce.operators.reduce import first_per_key
-from askonce.operators.skew import Salt, is_small
+from askonce.operators.skew import Salt
 from askonce.service.client import Service
 from askonce.sources.cache_store import CacheStore
-from askonce.sources.workspace import persisted
+from askonce.sources.workspace import new_workspace, persisted, store
 
 logger = logging.getLogger(__name__)
 
@@ -89,17 +89,19 @@ def ask(misses: DataFrame, service: Service, spec: Enrichment) -> DataFrame:
 
 
 def fill_cache(
-    probed: DataFrame, spec: Enrichment, cache: CacheStore, service: Service, label: str
+    probed: DataFrame, spec: Enrichment, cache: CacheStore, service: Service, *labels: str
 ) -> DataFrame:
     """Ask once for each missing key and append the answers, failures included, to the cache.
 
-    Returns the key, order and new value of the rows that asked, read back from the cache.
+    The keys are dealt out among the labels, and each label's answers are saved before the next
+    are asked for. Returns the key, order and new value of the rows that asked, as stored.
     """
-    answered = ask(first_misses(probed, spec), service, spec)
-    stored = cache.write(label, cache.answer_records(answered, spec.order))
+    for label, misses in zip(labels, _deal(first_misses(probed, spec), spec.key, len(labels))):
+        cache.write(label, cache.answer_records(ask(misses, service, spec), spec.order))
+    stored = cache.log.history(labels)
     if logger.isEnabledFor(logging.INFO):
         asked, failed = stored.selectExpr("count(*)", "count(error)").first()
-        logger.info("Batch %s asked for %d keys, of which %d failed", label, asked, failed)
+        logger.info("Batch %s asked for %d keys, of which %d failed", labels[0], asked, failed)
     return cache.askers(stored, probed.schema[spec.order], spec.value)
 
 
@@ -118,28 +120,44 @@ def apply_answers(
 
 @contextmanager
 def enrich(
-    rows: DataFrame, spec: Enrichment, cache: CacheStore, service: Service, label: str
+    rows: DataFrame,
+    spec: Enrichment,
+    cache: CacheStore,
+    service: Service,
+    label: str,
+    installments: int = 1,
 ) -> Iterator[DataFrame]:
     """Enrich one batch through a durable cache; see :func:`apply_answers` for the result.
 
     The answers are in the cache before the block starts. Running the same ``label`` again reuses
     them and reads the cache as it was at first, so it gives the same rows and makes no calls. A
-    label must therefore not be used for two different batches on one cache.
+    label must therefore not be used for two different batches on one cache. If the calls will take
+    hours, save them in several ``installments``: a crash then costs at most one of those.
 
-    The probed rows are needed twice. If the probe shuffles them they are kept until the block
-    ends; a cache that Spark broadcasts is cheaper to probe again.
+    The probed rows are needed twice. If the probe may shuffle them they are kept until the block
+    ends; a tiny cache is cheaper to probe again.
     """
+    numbered = [f"{label}-{number + 1}-of-{installments}" for number in range(installments)]
+    labels = numbered if installments > 1 else [label]
     salt = Salt(rows, [spec.key], spread_by=spec.order)
     with ExitStack() as held:
         with cache.lock:
-            entries = cache.entries(spec.value, before=label, only=rows)
+            entries = cache.entries(spec.value, before=labels[0], only=rows)
             probed = _probe(rows, entries, spec, salt)
-            if not is_small(_entry_per_key(entries, spec)):
+            if salt.may_shuffle_much(_entry_per_key(entries, spec)):
                 held.enter_context(persisted(probed))
-            answers = fill_cache(probed, spec, cache, service, label)
+            answers = fill_cache(probed, spec, cache, service, *labels)
         yield _apply_answers(probed, answers, spec, salt)
 
 
+def _deal(rows: DataFrame, key: str, count: int) -> list[DataFrame]:
+    if count == 1:
+        return [rows]
+    numbered = rows.withColumn("installment", F.pmod(F.xxhash64(key), F.lit(count)))
+    stored = store(numbered, new_workspace(rows.sparkSession, "misses"), "installment")
+    return [stored.where(F.col("installment") == number) for number in range(count)]
+
+
 def _entry_per_key(entries: DataFrame, spec: Enrichment) -> DataFrame:
     return entries.select(spec.key, F.struct(spec.value).alias("_entry"))
 

@@ -17,6 +17,9 @@ from askonce.sources.workspace import materialize
 _PIECES_PER_PARTITION = 4
 _MAX_PIECES = 8192
 
+# Rows can take up this many times more room in a shuffle than in Parquet.
+_MAX_COMPRESSION = 64
+
 # A sample of this size is enough to tell which keys are hot.
 _SAMPLE_BYTES_PER_PIECE = 16 << 10
 # Pieces are about even if their borders are chosen from this many rows each.
@@ -29,8 +32,17 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether rows are too few for skew to matter: within the broadcast threshold by estimate."""
+    return estimated_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
+
+
+def is_sure_to_be_broadcast(rows: DataFrame) -> bool:
+    """Whether rows are so far below the threshold that Spark will broadcast them in any case.
+
+    Estimates come from compressed files. Once it has seen the real size, adaptive execution may
+    turn a planned broadcast into a shuffle.
+    """
+    return estimated_bytes(rows) * _MAX_COMPRESSION <= _broadcast_threshold(rows.sparkSession)
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -92,10 +104,10 @@ class HotKeys:
 class Salt:
     """Joins one table, and rows derived from it, to tables that have one row per key.
 
-    If either side is small enough for Spark to broadcast, this is a plain join. Otherwise the rows
-    of hot keys are spread by a hash of ``spread_by``, which must vary within a key, and those keys'
-    rows on the other side are repeated to meet them. The salt depends on the data alone, so a
-    retried task sends its rows to the same place.
+    If the table is small or the other side tiny, this is a plain join. Otherwise the rows of hot
+    keys are spread by a hash of ``spread_by``, which must vary within a key, and those keys' rows
+    on the other side are repeated to meet them. Whether to broadcast is left to Spark. The salt
+    depends on the data alone, so a retried task sends its rows to the same place.
 
     The salt stays in the result until :meth:`remove`, so a second join finds the rows already
     partitioned and shuffles only its other side.
@@ -108,9 +120,13 @@ class Salt:
         self._keys = list(keys)
         self._spread_by = spread_by
 
+    def may_shuffle_much(self, per_key: DataFrame) -> bool:
+        """Whether a join to ``per_key`` may have to shuffle more than a few rows."""
+        return not (is_small(self._rows) or is_sure_to_be_broadcast(per_key))
+
     def join(self, rows: DataFrame, per_key: DataFrame, how: str = "left") -> DataFrame:
         """Join on the keys. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``."""
-        if is_small(per_key) or is_small(self._rows) or not self._hot:
+        if not (self.may_shuffle_much(per_key) and self._hot):
             return rows.join(per_key, self._keys, how)
         parts = F.when(self._hot.matches(), self._hot.parts()).otherwise(1)
         if self._COLUMN not in rows.columns:
@@ -143,3 +159,7 @@ def join_per_key(
     """
     salt = Salt(rows if keys_like is None else keys_like, keys, spread_by)
     return salt.remove(salt.join(rows, per_key, how))
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jconf.autoBroadcastJoinThreshold()

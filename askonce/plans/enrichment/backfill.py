@@ -33,10 +33,13 @@ class Backfill:
         self._cache = cache
         self._service = service
 
-    def run(self, postings: DataFrame, name: str) -> None:
-        """Enrich and append postings. Repeating a name finishes what that run left undone."""
-        rows = for_enrichment(postings)
-        with enrich(rows, seniority_enrichment(), self._cache, self._service, name) as enriched:
+    def run(self, postings: DataFrame, name: str, installments: int = 1) -> None:
+        """Enrich and append postings. Repeating a name finishes what that run left undone.
+
+        Answers are saved in so many ``installments``, which bounds what a crash can waste.
+        """
+        rows, spec = for_enrichment(postings), seniority_enrichment()
+        with enrich(rows, spec, self._cache, self._service, name, installments) as enriched:
             self.output.append(name, enriched.withColumn("run", F.lit(name)))
 
     def redrive(self, earlier: str, name: str) -> None:

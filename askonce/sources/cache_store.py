@@ -94,13 +94,12 @@ class CacheStore:
         """Each key's deciding log row, with ``deleted`` and the record's fields as columns.
 
         Naming ``fields`` keeps the others from being read and shuffled. ``only`` is a table with
-        the keys that are needed; for it and ``before``, see :meth:`KeyedTable.increments`.
+        the keys that are needed; for it and ``before``, see :meth:`KeyedTable.read`.
         """
-        rows = self._table.increments(before, None if only is None else only.select(self.key))
         record = [f"`{self.record}`.`{name}`" for name in fields or self.record_fields]
         deleted = f"`{self.record}` IS NULL AS deleted"
-        about = (COMMIT, "seq", "written_at", "source")
-        return self._latest(rows.selectExpr(f"`{self.key}`", *about, deleted, *record)).drop(COMMIT)
+        columns = [f"`{self.key}`", "seq", "written_at", "source", deleted, *record]
+        return self._table.read(before, None if only is None else only.select(self.key), columns)
 
     def entries(
         self, *fields: str, before: str | None = None, only: DataFrame | None = None

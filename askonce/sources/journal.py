@@ -187,19 +187,24 @@ class KeyedTable:
             self.compact()
         return stored
 
-    def read(self, before: str | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The merged rows. For the arguments, see :meth:`increments`."""
-        return self.merge(self.increments(before, only)).select(*self.journal.schema.names)
-
-    def increments(self, before: str | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The rows that are to be merged, with their ``commit_no``.
+    def read(
+        self, before: str | None = None, only: DataFrame | None = None, columns: Sequence[str] = ()
+    ) -> DataFrame:
+        """The merged rows. Straight after a compaction they need no merge and no shuffle.
 
         ``before`` goes back to just before the write with that label, so that a batch which runs
         again sees what it saw the first time. ``only`` holds the key columns of the rows that
-        are needed; the others may then be left out, which spares them the merge.
+        are needed; the others may then be left out, which spares them the merge. ``columns`` are
+        SQL expressions to narrow the rows to first, if ``merge`` can do without the rest.
         """
-        rows = self.journal.read_numbered(self.journal.live_commits(before))
-        return rows if only is None else narrow_to(rows, only)
+        commits = self.journal.live_commits(before)
+        rows = self.journal.read_numbered(commits)
+        if columns:
+            rows = rows.selectExpr(*columns, COMMIT)
+        if only is not None:
+            rows = narrow_to(rows, only)
+        merged = self.merge(rows) if any(commit.kind == _APPEND for commit in commits) else rows
+        return merged.select([name for name in rows.columns if name != COMMIT])
 
     def compact(self) -> None:
         """Write the merged rows in place of their increments. Those that come meanwhile stay."""

@@ -30,7 +30,7 @@ class PendingTable:
     def update(self, label: str, arrived: DataFrame, cleared: DataFrame) -> None:
         """Add rows, and clear all rows old or new whose key is among the distinct ``cleared``."""
         keys = cleared.select(self._key)
-        waiting = self._table.increments(label, keys).select(self._key).distinct()
+        waiting = self.read(label, keys).select(self._key).distinct()
         marks = keys.join(waiting, self._key, "left_semi")
         changes = self._without(arrived, keys).withColumn("cleared", F.lit(False))
         marks = marks.withColumn("cleared", F.lit(True))

@@ -191,14 +191,19 @@ class DeliveryTimeouts:
         return self._unmatched.read().where("acked_at IS NULL").drop("acked_at")
 
     def _match(self, batch: DataFrame, label: str) -> None:
-        rows = self._unmatched.read(before=label, only=batch).unionByName(batch)
+        receipts = batch.where("acked_at IS NOT NULL").distinct()
+        with persisted(batch.where("acked_at IS NULL").unionByName(receipts)) as arrived:
+            rows = self._unmatched.read(before=label, only=arrived).unionByName(arrived)
+            with persisted(self._on_time(rows)) as on_time:
+                self._unmatched.update(label, arrived, cleared=on_time)
+
+    @staticmethod
+    def _on_time(rows: DataFrame) -> DataFrame:
         postings = rows.where("acked_at IS NULL").select("seq", "produced_at")
         receipts = rows.where("acked_at IS NOT NULL").select("seq", "acked_at")
         delay = F.abs(epoch_micros("acked_at") - epoch_micros("produced_at"))
         paired = join_per_key(receipts, postings, ["seq"], spread_by="acked_at", how="inner")
-        on_time = paired.where(delay <= DELIVERY_DEADLINE).select("seq").distinct()
-        with persisted(on_time):
-            self._unmatched.update(label, batch, cleared=on_time)
+        return paired.where(delay <= DELIVERY_DEADLINE).select("seq").distinct()
 
 
 def stream_hit_rate(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:

@@ -36,12 +36,12 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def finished_checks():
+def finished_cases():
     return {}
 
 
 @pytest.fixture
-def side_by_side(request, spark, finished_checks):
+def side_by_side(request, spark, finished_cases):
     """Run ``check(session, name)`` for a test that is parametrized by ``name``.
 
     Small jobs mostly wait for their plans, so the first case runs all selected ones, several at a
@@ -50,13 +50,13 @@ def side_by_side(request, spark, finished_checks):
 
     def run(check):
         test = request.function
-        if test not in finished_checks:
+        if test not in finished_cases:
             cases = [item for item in request.session.items if item.function is test]
             names = [case.callspec.params["name"] for case in cases]
             with ThreadPoolExecutor(4) as pool:
                 outcomes = {name: pool.submit(check, spark.newSession(), name) for name in names}
-            finished_checks[test] = outcomes
-        finished_checks[test][request.node.callspec.params["name"]].result()
+            finished_cases[test] = outcomes
+        finished_cases[test][request.node.callspec.params["name"]].result()
 
     return run
 

@@ -171,6 +171,26 @@ def test_backfill_keeps_unresolved_postings_as_they_came_for_a_later_run(spark,
     )
 
 
+def test_crash_between_installments_wastes_no_saved_answer(spark, tmp_path, calls, monkeypatch):
+    cache = open_cache(spark, f"{tmp_path}/cache", compact_after=1)
+    backfill = Backfill(cache, calls.service(ByTitle), f"{tmp_path}/output")
+    postings = table(spark, "postings", [posting(seq, f"Company {seq % 30}") for seq in range(60)])
+    write = cache.write
+
+    def stopping(label, records):
+        if label.endswith("3-of-3"):
+            raise OSError("power cut")
+        return write(label, records)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(cache, "write", stopping)
+        backfill.run(postings, "long", installments=3)
+    assert 0 < len(calls.keys()) < 30
+    backfill.run(postings, "long", installments=3)
+    assert list(calls.keys().values()) == [1] * 30
+    assert bag(backfill.output.enriched().select("outcome")) == {("lookup",): 30, ("hit",): 30}
+
+
 def test_any_table_reuses_its_cache_in_a_later_run(spark, tmp_path, calls):
     tiers = calls.service(
         CustomerTierStandIn, id_field="customer", answer_field="tier", answer_type=StringType()

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from askonce.operators import skew
 from askonce.operators.ordered import asof_join, in_order
 from askonce.operators.skew import HotKeys, join_per_key, key_sample
 from tests.support import bag, frame, plan_of, settings_changed
@@ -55,6 +56,23 @@ def test_null_keys_are_spread_too(spark, skewed):
     assert largest_task_share(joined) < 0.15
 
 
+def test_hot_key_stays_spread_if_a_broadcast_side_turns_out_large(spark, skewed, monkeypatch):
+    bulky = spark.range(500).selectExpr("id % 499 AS key", "repeat(string(id), 200) AS label")
+    per_key = bulky.groupBy("key").agg(F.max("label").alias("label"))
+
+    def tasks_with_hot_rows():
+        joined = join_per_key(skewed, per_key, ["key"], spread_by="id")
+        by_key = joined.withColumn("task", F.spark_partition_id()).groupBy("key")
+        rows = by_key.agg(F.collect_set("task").alias("tasks"), F.max("label")).collect()
+        return len(min(rows).tasks)
+
+    with settings_changed(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        assert tasks_with_hot_rows() > 1
+        # Trusting the estimate lets Spark swap the broadcast for the aggregate's shuffle.
+        monkeypatch.setattr(skew, "_MAX_COMPRESSION", 1)
+        assert tasks_with_hot_rows() == 1
+
+
 def test_small_side_is_joined_without_a_shuffle(spark):
     rows = spark.range(10**9).selectExpr("id", "id % 10 AS key")
     joined = join_per_key(rows, spark.range(10).selectExpr("id AS key"), ["key"], spread_by="id")

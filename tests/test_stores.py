@@ -90,11 +90,13 @@ def test_write_of_another_job_survives_a_compaction_that_it_overtakes(spark, tmp
     assert levels_in(other) == {"a": 2, "b": 1}
 
 
-def test_probe_reads_only_the_field_that_it_needs(spark, tmp_path):
+def test_probe_reads_one_field_and_shuffles_nothing_after_a_compaction(spark, tmp_path):
     cache = open_cache(spark, str(tmp_path))
     cache.write("log", table(spark, "cache_log", [log_row(1, "a", 2)]))
     plan = plan_of(cache.entries("seniority"))
     assert "seniority" in plan and "location" not in plan
+    cache.compact()
+    assert "Exchange" not in plan_of(cache.entries("seniority"))
 
 
 @pytest.mark.usefixtures("no_broadcast")
