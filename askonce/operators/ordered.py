@@ -114,6 +114,9 @@ def asof_join(
     """
     content = F.struct(*[column for column in versions.columns if column != key])
     marks = versions.where(F.col(key).isNotNull()).select(key, order, content.alias("_version"))
+    if not is_small(marks):
+        # Copies of one version share a position, so no border could part them.
+        marks = marks.distinct()
     is_version = F.col("_version").isNotNull()
     timeline = rows.unionByName(marks, allowMissingColumns=True).withColumns(
         {

@@ -82,12 +82,12 @@ def overwritten_answers(log: DataFrame) -> DataFrame:
         )
         .where("good_seq < last_seq AND (deleted_seq IS NULL OR deleted_seq < good_seq)")
     )
-    zeros = states.where("seniority = 0").select("cache_key", "seq")
+    zeros = states.where("seniority = 0").select("cache_key", "seq").distinct()
     zero_writes = (
         join_per_key(zeros, damaged.select("cache_key", "good_seq"), ["cache_key"], "seq", "inner")
         .where("seq > good_seq")
         .groupBy("cache_key")
-        .agg(F.count_distinct("seq").alias("zero_writes"))
+        .agg(F.count("*").alias("zero_writes"))
     )
     return damaged.join(zero_writes, "cache_key").select(
         "cache_key", "posting", "posting.seniority", "good_seq", "zero_writes"

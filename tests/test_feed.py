@@ -136,10 +136,10 @@ def test_crash_around_any_commit_loses_and_doubles_nothing(
     assert calls.keys() == {"A_CEO": requests}
 
 
-def test_replicas_pay_once_for_a_key_that_they_all_see(spark, awkward_dir, tmp_path, calls):
+def test_replicas_pay_once_for_a_shared_key_across_restarts(spark, awkward_dir, tmp_path, calls):
     settings = load_settings(service=calls.settings(), stream={"poll": ""})
     replicas = Replicas(open_cache(spark, f"{tmp_path}/cache"), str(tmp_path), settings, count=3)
-    for (feed,) in replay(spark, awkward_dir, "posting_feed"):
+    for (feed,) in replay(spark, awkward_dir, "posting_feed", deliveries=2):
         await_all(replicas.start(feed))
     assert all(times == 1 for key, times in calls.keys().items() if model.stand_in(key))
     handled = [row.seq for each in replicas.members for row in each.records.read().collect()]

@@ -1,5 +1,7 @@
 """A key with a third of the rows changes no result and never fills one task."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -99,6 +101,14 @@ def test_running_values_equal_plain_windows(skewed):
     assert largest_task_share(split) < 0.15 < 1 / 3 < largest_task_share(plain)
 
 
+def test_copies_of_one_version_enter_the_timeline_once(spark, skewed):
+    copies = spark.range(ROWS).selectExpr("0L AS key", "10L AS id")
+    with patch("askonce.operators.ordered.in_order", wraps=in_order) as ordering:
+        joined = asof_join(skewed, copies, "key", "id", "version")
+    assert ordering.call_args.args[0].count() == ROWS + 1
+    assert joined.where("version.id = 10").count() == skewed.where("key = 0 AND id > 10").count()
+
+
 def test_rare_versions_are_carried_across_the_pieces_between_them(spark, skewed):
     versions = frame(spark, "key bigint, id bigint", [(0, 10), (0, 4000)])
     joined = asof_join(skewed, versions, "key", "id", "version").where("key = 0")
