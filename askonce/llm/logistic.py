@@ -7,10 +7,14 @@ import numpy as np
 
 from askonce.llm.arrays import changes, ranges, runs
 
-# A term must explain this many examples, or this share of them, to earn a weight.
-_MIN_PENALTY = 1.0
-_PENALTY_PER_EXAMPLE = 2e-4
+# The L1 penalty of a term that, judged alone, raises the log odds by one.
+_PENALTY = 1.5
+# A term is judged as if it also occurred in so many average examples.
+_SMOOTHING = 10
+# A term is fully decisive with this many positive examples for each negative one and one more.
+_DECISIVE_ODDS = 30
 _RIDGE = 0.02
+_INPUT_RIDGE = 0.2
 
 _NEW_TERMS_PER_STEP = 32
 _TOLERANCE = 1e-5
@@ -61,23 +65,26 @@ class TermModel:
 def fit_terms(matrix: TermMatrix, inputs: np.ndarray, marked: np.ndarray) -> TermModel:
     """Minimise the log loss with an L1 penalty on non-negative term weights. NaN is no label.
 
-    Each projected Newton step works on the terms that have a weight and the most promising others.
-    The fit ends when a step no longer lowers the loss, and warns if that does not happen.
+    As in the adaptive lasso, a term that tells much by itself costs little. Each projected Newton
+    step works on the terms that have a weight and the most promising others. The fit ends when a
+    step no longer lowers the loss, and warns if that does not happen.
     """
     is_labelled, truth = ~np.isnan(marked), marked > 0
-    penalty = max(_MIN_PENALTY, _PENALTY_PER_EXAMPLE * is_labelled.sum())
     fixed = np.column_stack([np.ones(matrix.count), inputs])
     width = fixed.shape[1]
     columns, weights = np.empty(0, np.int64), np.zeros(width)
     if not truth.any():
         return TermModel(matrix.terms[columns], weights[width:], np.append(-np.inf, weights[1:]))
 
-    weights[0] = np.log(truth.sum() / (1 + is_labelled.sum() - truth.sum()))
-    predicted = _sigmoid(fixed @ weights)
+    share = truth.sum() / (1 + is_labelled.sum())
+    weights[0], predicted = np.log(share / (1 - share)), np.full(matrix.count, share)
+    positives, negatives = matrix.sum_per_term(truth), matrix.sum_per_term(is_labelled & ~truth)
+    alone = np.log((positives + _SMOOTHING * share) / (negatives + _SMOOTHING * (1 - share)))
+    penalties = _PENALTY / np.maximum(alone - weights[0], 1e-3) ** 2
     for _ in range(_MAX_STEPS):
-        excess = matrix.sum_per_term(is_labelled * (truth - predicted)) - penalty
+        excess = matrix.sum_per_term(is_labelled * (truth - predicted)) - penalties
         excess[columns] = 0
-        spread = matrix.sum_per_term(is_labelled * predicted * (1 - predicted)) + penalty
+        spread = matrix.sum_per_term(is_labelled * predicted * (1 - predicted)) + 1
         promising = np.flatnonzero(excess > 0)
         by_gain = np.argsort(-excess[promising] ** 2 / spread[promising], kind="stable")
         added = promising[by_gain[:_NEW_TERMS_PER_STEP]]
@@ -86,7 +93,7 @@ def fit_terms(matrix: TermMatrix, inputs: np.ndarray, marked: np.ndarray) -> Ter
         design = np.zeros((matrix.count, len(weights)), np.float32)
         design[:, :width] = fixed
         design[:, width:][matrix.cells(columns)] = 1
-        costs = np.append(np.zeros(width), np.full(len(columns), penalty))
+        costs = np.append(np.zeros(width), penalties[columns])
         weights, progress = _newton_step(design, truth, is_labelled, weights, costs)
         predicted = _sigmoid(design @ weights.astype(np.float32))
         is_used = (costs == 0) | (weights > 0)
@@ -95,24 +102,32 @@ def fit_terms(matrix: TermMatrix, inputs: np.ndarray, marked: np.ndarray) -> Ter
             break
     else:
         warnings.warn(f"The fit did not converge in {_MAX_STEPS} steps", RuntimeWarning)
+    # Decisive terms mostly come several to a text and share the weight, but one must be enough.
+    decisive = np.minimum(positives / (_DECISIVE_ODDS * (negatives + 1)), 1)
+    raised = np.maximum(weights[width:], (decisive * (alone - weights[0]))[columns])
     order = np.argsort(columns)
-    return TermModel(matrix.terms[columns[order]], weights[width:][order], weights[:width])
+    return TermModel(matrix.terms[columns[order]], raised[order], weights[:width])
 
 
 def _newton_step(
-    design: np.ndarray, truth: np.ndarray, counts: np.ndarray, weights: np.ndarray, costs: np.ndarray
+    design: np.ndarray,
+    truth: np.ndarray,
+    counts: np.ndarray,
+    weights: np.ndarray,
+    costs: np.ndarray,
 ) -> tuple[np.ndarray, float]:
     """Better weights, of which those with a cost stay non-negative, and the loss's relative fall."""
+    ridge = np.where(costs > 0, _RIDGE, _INPUT_RIDGE)
 
     def loss(trial: np.ndarray) -> float:
         logits = (design @ trial.astype(np.float32)).astype(np.float64)
         errors = np.logaddexp(0, logits) - truth * logits
-        return errors @ counts + costs @ trial + _RIDGE / 2 * trial @ trial
+        return errors @ counts + costs @ trial + ridge @ trial**2 / 2
 
     predicted = _sigmoid(design @ weights.astype(np.float32))
-    gradient = (counts * (predicted - truth)) @ design + costs + _RIDGE * weights
+    gradient = (counts * (predicted - truth)) @ design + costs + ridge * weights
     scaled = design * np.sqrt(counts * predicted * (1 - predicted))[:, None]
-    hessian = scaled.T @ scaled + _RIDGE * np.eye(len(weights))
+    hessian = scaled.T @ scaled + np.diag(ridge)
 
     # Coordinate descent on the quadratic model, which is where the bounds are kept.
     goal = weights.copy()

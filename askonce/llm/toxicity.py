@@ -4,9 +4,9 @@ The categories are predicted one after the other by logistic models, and each al
 probabilities of those before it. It is trained on out-of-fold predictions of them, which are as
 uncertain as the ones it will get on new documents.
 
-A model's terms are the words of a text and their beginnings, which carry over to unseen inflections.
-A term can only raise a probability, so no amount of harmless text hides an insult. The chain is
-fitted on a bounded sample of labelled rows; scoring then needs one pass and no shuffle.
+The models read the :mod:`askonce.llm.terms` of a text. A term can only raise a probability, so
+harmless words do not outweigh an insult. The chain is fitted on a bounded sample of labelled rows;
+scoring then needs one pass and no shuffle.
 """
 
 from collections.abc import Iterator, Sequence
@@ -19,18 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from askonce.llm.arrays import changes, flat_bytes, list_array, slices, span_hashes, word_spans
+from askonce.llm.arrays import list_array, slices
 from askonce.llm.corpus import spread, texts, whole_text
 from askonce.llm.logistic import TermMatrix, TermModel, fit_terms
+from askonce.llm.terms import text_terms
 
 MAX_EXAMPLES = 20_000
 THRESHOLD = 0.5
 
-_STEM_BYTES = (4, 5)
 _BATCH_BYTES = 1 << 20
-# Latin-1 and general punctuation; it separates words, as all ASCII but letters and digits does.
-_WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
-_IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 
 
 @dataclass(frozen=True)
@@ -42,9 +39,7 @@ class ClassifierChain:
     def predict(self, column: pa.Array) -> np.ndarray:
         """A row of probabilities for each text, with one column per category."""
         vocabulary = np.unique(np.concatenate([model.terms for model in self.models.values()]))
-        terms, rows = _terms(column)
-        is_known = pc.is_in(terms, pa.array(vocabulary)).to_numpy(zero_copy_only=False)
-        matrix = TermMatrix(terms[is_known], rows[is_known], len(column))
+        matrix = TermMatrix(*text_terms(column, vocabulary), len(column))
         earlier = np.empty((len(column), 0))
         for model in self.models.values():
             earlier = np.column_stack([earlier, model.predict(matrix, earlier)])
@@ -135,25 +130,8 @@ def drop_flagged(
     return docs.where(F.array_max(F.array(*[scores[name] for name in categories])) < threshold)
 
 
-def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """32-bit hashes of all lower-case words and their beginnings, and the row of each."""
-    plain = pc.replace_substring_regex(pc.utf8_lower(column), _WIDE_PUNCTUATION, " ")
-    data, borders = flat_bytes(plain)
-    starts, lengths, counts = word_spans(_IN_WORD[data], borders)
-    owner = np.repeat(np.arange(len(counts)), counts)
-    terms, rows = [span_hashes(data, starts, lengths)], [owner]
-    for size in _STEM_BYTES:
-        longer = np.flatnonzero(lengths > size)
-        terms.append(~span_hashes(data, starts[longer], np.full(len(longer), size)))
-        rows.append(owner[longer])
-    return np.concatenate(terms).astype(np.uint32), np.concatenate(rows)
-
-
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text", _BATCH_BYTES):
-        terms, rows = _terms(batch["text"])
-        pairs = np.sort(rows << 32 | terms)
-        pairs = pairs[changes(pairs)]
-        counts = np.bincount(pairs >> 32, minlength=len(batch))
-        distinct = list_array(counts, pairs.astype(np.int32))
-        yield pa.record_batch({"terms": distinct, "marks": batch["marks"]})
+        terms, rows = text_terms(batch["text"])
+        listed = list_array(np.bincount(rows, minlength=len(batch)), terms.view(np.int32))
+        yield pa.record_batch({"terms": listed, "marks": batch["marks"]})
