@@ -5,6 +5,7 @@ from contextlib import closing
 from itertools import chain
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -19,6 +20,19 @@ REQUEST = "request"
 _MAX_DEFAULT_WORKERS = 1000
 
 
+def worker_count(service: Service, cores: int) -> int:
+    """How many tasks call at once.
+
+    A rate limit allows only so many full calls a second. Each worker gets a whole number of them,
+    so more cores never make calls smaller and little of the rate is left unused.
+    """
+    workers = service.workers or min(cores, _MAX_DEFAULT_WORKERS)
+    if service.rate_limit is None:
+        return workers
+    calls = max(1, service.rate_limit // service.batch_size)
+    return next(count for count in range(workers, 0, -1) if 10 * (calls % count) <= calls)
+
+
 def lookup(requests: DataFrame, service: Service) -> DataFrame:
     """Send each row's ``request`` struct to the service and add what came back.
 
@@ -32,12 +46,8 @@ def lookup(requests: DataFrame, service: Service) -> DataFrame:
     The result is lazy and every action on it pays for the calls again: write it out once and
     read it back, as :func:`askonce.operators.enrich.enrich` does.
     """
-    cores = requests.sparkSession.sparkContext.defaultParallelism
-    workers = service.workers or min(cores, _MAX_DEFAULT_WORKERS)
-    allowance = None
-    if service.rate_limit is not None:
-        workers = min(workers, service.rate_limit)
-        allowance = service.rate_limit // workers
+    workers = worker_count(service, requests.sparkSession.sparkContext.defaultParallelism)
+    allowance = service.rate_limit and service.rate_limit // workers
     added = (
         StructType()
         .add("answer", service.answer_type)
@@ -54,7 +64,7 @@ def lookup(requests: DataFrame, service: Service) -> DataFrame:
         if first is None:
             return
         with closing(service.connect()) as client:
-            caller = Caller(service, client, allowance)
+            caller = Caller(service, client, allowance, TaskContext.get().partitionId() / workers)
             for batch in chain([first], batches):
                 replies = caller.ask(batch.column(REQUEST).to_pylist())
                 for field in arrow_fields:

@@ -9,8 +9,8 @@ from typing import Any, NamedTuple
 
 from askonce.service.client import Client, Message, Service, ServiceError, ServiceOverloaded
 
-# Under a rate limit, a call holds at most this part of a second's allowance, to keep load even.
-_CALLS_PER_SECOND = 20
+# The span in which the allowance must hold: a second, and a little for rounded clocks.
+_SECOND = 1.002
 
 # After an overload the speed is halved, down to the floor. Each good call then adds one step.
 _SPEED_FLOOR = 1 / 64
@@ -39,19 +39,22 @@ def pack(ids: Sequence[Hashable], batch_size: int) -> list[list[int]]:
 
 
 class Caller:
-    """Sends requests through one client, never more than ``allowance`` in any second."""
+    """Sends requests through one client, never more than ``allowance`` in any second.
 
-    def __init__(self, service: Service, client: Client, allowance: int | None = None):
+    Calls stay full and are spaced evenly. ``phase``, from 0 to 1, delays the first by that part of
+    the gap between two, so that workers which start together do not call together.
+    """
+
+    def __init__(
+        self, service: Service, client: Client, allowance: int | None = None, phase: float = 0.0
+    ):
         self._service = service
         self._client = client
-        self._batch_size = service.batch_size
-        self._pace = math.inf
-        if allowance is not None:
-            self._batch_size = max(1, min(service.batch_size, allowance // _CALLS_PER_SECOND))
-            # A call is waited off after it is sent, so the pace leaves room for the last one.
-            self._pace = allowance - self._batch_size + 1
+        self._allowance = allowance or math.inf
+        self._batch_size = min(service.batch_size, self._allowance)
         self._speed = 1.0
-        self._ready_at = time.monotonic()
+        self._ready_at = time.monotonic() + phase * self._batch_size / self._allowance
+        self._sent_at: deque[float] = deque(maxlen=allowance or 0)
 
     def ask(self, requests: Sequence[Message]) -> list[Reply]:
         """One reply for each request, in the same order."""
@@ -79,11 +82,15 @@ class Caller:
         return [replies[position] for position in range(len(requests))]
 
     def _wait_for_turn(self, requests: int) -> int:
+        too_many = len(self._sent_at) + requests - self._allowance
+        if too_many > 0:
+            self._ready_at = max(self._ready_at, self._sent_at[too_many - 1] + _SECOND)
         delay = self._ready_at - time.monotonic()
         if delay > 0:
             time.sleep(delay)
-        sent_ms = time.time_ns() // 1_000_000
-        self._ready_at = time.monotonic() + requests / (self._pace * self._speed)
+        sent_ms, now = time.time_ns() // 1_000_000, time.monotonic()
+        self._sent_at.extend([now] * requests)
+        self._ready_at = now + requests / (self._allowance * self._speed)
         return sent_ms
 
     def _back_off(self, error: ServiceError) -> bool:

@@ -39,7 +39,8 @@ class Service:
     Attributes:
         connect: Opens a client. It is sent to the executors, so it must be picklable.
         batch_size: The most requests in one call.
-        workers: Tasks that call at the same time; by default one per core, up to 1,000.
+        workers: Tasks that call at the same time; by default one per core, up to 1,000. Under a
+            rate limit, no more are used than can each make a full call every second.
         rate_limit: Requests per second over all workers together; by default unlimited.
         overload_retries: How often a request is sent again after an overload. If this is set,
             workers also slow down and shrink their batches until the service recovers.

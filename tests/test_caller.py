@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from askonce import Client, Service, ServiceError, ServiceOverloaded
+from askonce.operators.lookup import worker_count
 from askonce.service import caller
 from askonce.service.caller import Caller, pack
 from askonce.service.standins import CongestedStandIn, KeyLengthStandIn
@@ -82,9 +83,18 @@ def test_no_second_holds_more_than_the_allowance(allowance):
     assert times[-1] < 5500
 
 
-def test_overload_shrinks_batches_until_the_service_recovers():
+@pytest.mark.parametrize("cores", [1, 4, 32, 128, 8000])
+def test_more_cores_neither_shrink_calls_nor_waste_the_rate(cores):
+    workers = worker_count(Service(KeyLengthStandIn, rate_limit=5000), cores)
+    replies = ask(KeyLengthStandIn(), range(10_000), 5000 // workers)
+    assert workers <= cores and {reply.call_size for reply in replies} == {100}
+    assert 4400 < workers * 9900 / (max(reply.sent_ms for reply in replies) / 1000) < 5050
+
+
+@pytest.mark.parametrize("allowance", [100, 2000])
+def test_overload_shrinks_batches_until_the_service_recovers(allowance):
     client = CongestedStandIn(busy_calls=8, calm_calls=10_000)
-    replies = ask(client, range(3000), allowance=2000, overload_retries=8)
+    replies = ask(client, range(3000), allowance, overload_retries=8)
     assert all(reply.answer for reply in replies)
     sizes = [size for _, size in sorted({(reply.sent_ms, reply.call_size) for reply in replies})]
     assert sizes[0] <= client.busy_batch_size
