@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from askonce.functions.postings import is_graded, is_named
 from askonce.operators.skew import join_per_key
 from askonce.operators.two_way_ridge import row_effects
+from askonce.plans.models.fitting import MAX_STEPS, check_converged
 from askonce.schemas import GRADES
 from askonce.seniority import current_entries
 from askonce.sources.tables import read_table
@@ -17,7 +18,6 @@ EFFECT_PENALTY = 2.0
 EFFECT_TOLERANCE = 0.005
 SEGMENTS = 4
 
-_MAX_STEPS = 300
 _SEEDS = range(10)
 
 
@@ -80,10 +80,11 @@ def _cluster(profiles: DataFrame, segments: int) -> DataFrame:
     """Run k-means until nothing moves, from a new start if a segment should come out empty."""
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     k_means = KMeans(
-        k=segments, weightCol="weight", predictionCol="segment", tol=0.0, maxIter=_MAX_STEPS
+        k=segments, weightCol="weight", predictionCol="segment", tol=0.0, maxIter=MAX_STEPS
     )
     for seed in _SEEDS:
         model = k_means.setSeed(seed).fit(points)
+        check_converged("k-means", model.summary.numIter)
         if sum(size > 0 for size in model.summary.clusterSizes) == segments:
             return model.transform(points)
     raise RuntimeError(f"k-means found no {segments} non-empty segments")

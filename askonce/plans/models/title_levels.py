@@ -6,13 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askonce.functions.postings import is_graded
 from askonce.functions.text import words
+from askonce.plans.models.fitting import MAX_STEPS, check_converged
 from askonce.schemas import GRADES
 from askonce.seniority import current_entries
 from askonce.sources.tables import read_tables
@@ -23,12 +24,13 @@ logger = logging.getLogger(__name__)
 # A prediction may take the place of a call from this confidence on.
 SKIP_CONFIDENCE = 0.8
 
-# The vocabulary bounds the model at 2^18 x 7 weights, 15 MB, however many titles there are.
-_VOCABULARY = 1 << 18
+# Terms are hashed into at most this many features, so none is dropped and the weights take 15 MB.
+MAX_FEATURES = 1 << 18
+_FEATURES_PER_TERM = 4
 # Each task returns a whole gradient at every step, so it should have this much to do.
 _ROWS_PER_TASK = 50_000
 _PENALTY = 3.0
-_MAX_STEPS = 30
+_TOLERANCE = 1e-3
 
 # Word pairs tell "assistant to the chief" from "chief", and runs of letters survive typos.
 _SINGLE_WORDS = "transform(_words, word -> '=' || word)"
@@ -44,30 +46,36 @@ class LevelModel:
     examples: int
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> "LevelModel":
-        """Learn from :func:`training_examples`.
+    def fit(cls, examples: DataFrame, max_features: int = MAX_FEATURES) -> "LevelModel":
+        """Learn from :func:`training_examples`."""
+        return cls.fit_counts(example_counts(examples), max_features)
 
-        Equal ones are merged into one weighted row, so the steps of the fit cost as much as there
-        are distinct titles, however many employers use them.
+    @classmethod
+    def fit_counts(cls, counts: DataFrame, max_features: int = MAX_FEATURES) -> "LevelModel":
+        """Learn from :func:`example_counts`, until the loss has stopped falling.
+
+        A step costs as much as there are distinct titles, however many employers use them.
         """
-        label = (F.col("seniority") - GRADES[0]).alias("label")
-        weighted = examples.groupBy("title", label).agg(F.count("*").alias("weight"))
-        with persisted(_with_terms(weighted)) as training:
+        labelled = counts.withColumn("label", F.col("seniority") - GRADES[0])
+        with persisted(_with_terms(labelled)) as training:
             rows, count = training.agg(F.count("*"), F.sum("weight")).first()
             if not rows:
                 return cls(None, 0)
-            vectorizer = CountVectorizer(
-                inputCol="_terms", outputCol="features", vocabSize=_VOCABULARY, binary=True
-            )
+            terms = training.select(F.explode("_terms")).distinct().count()
+            features = min(max_features, _FEATURES_PER_TERM * terms)
+            hashing = HashingTF(numFeatures=features, inputCol="_terms", outputCol="features")
             regression = LogisticRegression(
                 family="multinomial",
                 weightCol="weight",
                 regParam=_PENALTY / count,
                 standardization=False,
-                maxIter=_MAX_STEPS,
+                tol=_TOLERANCE,
+                maxIter=MAX_STEPS,
             )
-            pipeline = Pipeline(stages=[vectorizer, regression])
-            return cls(pipeline.fit(training.coalesce(math.ceil(rows / _ROWS_PER_TASK))), count)
+            pipeline = Pipeline(stages=[hashing.setBinary(True), regression])
+            fitted = pipeline.fit(training.coalesce(math.ceil(rows / _ROWS_PER_TASK)))
+            check_converged("The title model", fitted.stages[-1].summary.totalIterations)
+            return cls(fitted, count)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LevelModel":
@@ -107,6 +115,11 @@ def training_examples(entries: DataFrame) -> DataFrame:
     return entries.where(is_graded() & F.col("title").isNotNull())
 
 
+def example_counts(examples: DataFrame) -> DataFrame:
+    """Each ``title`` and ``seniority`` with the number of its examples as ``weight``."""
+    return examples.groupBy("title", "seniority").agg(F.count("*").alias("weight"))
+
+
 def accuracy_report(model: LevelModel, graded_titles: DataFrame) -> DataFrame:
     """One row: how many hand-graded titles there are, and the share that the model gets right."""
     return model.predict(graded_titles.where(is_graded())).agg(

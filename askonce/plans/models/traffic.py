@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from askonce.functions.clock import DAY, HOUR, from_epoch_micros
+from askonce.plans.models.fitting import MAX_STEPS, check_converged
 from askonce.seniority import keyed
 from askonce.sources.tables import read_table
 from askonce.sources.workspace import materialize_and_measure
@@ -76,7 +77,9 @@ def reuse_chances(postings: DataFrame) -> DataFrame:
     keys = _as_of(activity, first, cutoff)
     if 0 < seen["returned"] < seen["keys"]:
         labelled = training.withColumn("label", F.col("seen_again").cast("int"))
-        keys = LogisticRegression(regParam=0.001, maxIter=25).fit(labelled).transform(keys)
+        model = LogisticRegression(regParam=0.001, maxIter=MAX_STEPS).fit(labelled)
+        check_converged("The reuse model", model.summary.totalIterations)
+        keys = model.transform(keys)
         chance = vector_to_array(F.col("probability"))[1]
     else:
         chance = F.lit((seen["returned"] + 1) / (seen["keys"] + 2))
