@@ -4,16 +4,22 @@ If a text is cut into k + 1 segments, k edits leave at least one of them intact
 old place (Li et al., "Pass-Join"). So only texts that share such a segment are compared. Where
 many share one, like the "senior " of a large employer's titles, it is cut out of them all and
 what remains is split again, until each bucket is small. No candidate is ever dropped.
+
+A bucket can stay large although its right texts differ in at most k characters, like "Driver 甲"
+and "Driver 乙". Such texts are gathered in *hubs*, by the characters that they share with a left
+text, and that text is compared with each hub once instead of with all of its members.
 """
 
 from functools import partial, reduce
 from os.path import commonprefix
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from askonce.operators.reduce import first_per_key
 from askonce.operators.skew import join_per_key
 from askonce.sources.workspace import materialize, materialize_and_measure
 
@@ -22,33 +28,78 @@ MAX_BUCKET_PAIRS = 10_000
 # Spark's levenshtein takes quadratic time even with a threshold, so longer texts go to Python.
 _LONG_TEXT = 500
 
+_PRIVATE_USE = 0xF0000
+
+
+class Hubs(NamedTuple):
+    """Many close pairs in linear space.
+
+    Attributes:
+        reaches: ``left_id``, ``hub`` and the ``edits`` that suffice for any member of the hub.
+        members: ``hub`` and ``right_id``, for the hubs that are reached.
+    """
+
+    reaches: DataFrame
+    members: DataFrame
+
 
 def edit_distance_join(
     left: DataFrame, right: DataFrame, max_edits: int, max_bucket_pairs: int = MAX_BUCKET_PAIRS
 ) -> DataFrame:
-    """Pairs of rows with equal ``scope`` whose ``text`` is at most ``max_edits`` apart.
+    """All :func:`close_texts` as ``left_id``, ``right_id`` and ``edits``, however many they are."""
+    pairs, hubs = close_texts(left, right, max_edits, max_bucket_pairs)
+    if hubs is None:
+        return pairs
+    both = pairs.unionByName(hubs.reaches.join(hubs.members, "hub").drop("hub"))
+    return both.groupBy("left_id", "right_id").agg(F.min("edits").alias("edits"))
+
 
-    Both sides have the columns ``id``, ``scope`` and ``text``, none of them null. An edit
-    inserts, deletes or replaces one code point. Returns ``left_id``, ``right_id`` and ``edits``.
-    ``max_bucket_pairs`` only decides when a bucket is split further; it never changes the result.
+def nearest_texts(left: DataFrame, right: DataFrame, max_edits: int) -> DataFrame:
+    """Of each left row's :func:`close_texts`, the one with the fewest edits, then the lowest id."""
+    pairs, hubs = close_texts(left, right, max_edits)
+    if hubs is not None:
+        lowest = hubs.members.groupBy("hub").agg(F.min("right_id").alias("right_id"))
+        pairs = pairs.unionByName(
+            join_per_key(hubs.reaches, lowest, ["hub"], "left_id").drop("hub")
+        )
+    return first_per_key(pairs, ["left_id"], F.struct("edits", "right_id"))
+
+
+def close_texts(
+    left: DataFrame, right: DataFrame, max_edits: int, max_bucket_pairs: int = MAX_BUCKET_PAIRS
+) -> tuple[DataFrame, Hubs | None]:
+    """Rows with equal ``scope`` whose ``text`` is at most ``max_edits`` apart.
+
+    Both sides have the columns ``id``, ``scope`` and ``text``, none of them null. An edit inserts,
+    deletes or replaces one code point. Each match is, with its exact ``edits``, among the pairs
+    (``left_id``, ``right_id``) or goes through a hub. ``max_bucket_pairs`` only decides which.
     """
-    start = ["scope", "text", "text AS rest", "xxhash64(scope) AS bucket"]
+    no_cuts = "cast(array() AS array<struct<head: int, size: int>>) AS cuts"
+    start = ["scope", "text", "text AS rest", no_cuts, "xxhash64(scope) AS bucket"]
     pending = left.selectExpr("id AS left_id", *start, "true AS is_left").unionByName(
         right.selectExpr("id AS right_id", *start, "false AS is_left"), allowMissingColumns=True
     )
-    found = []
-    while True:
-        members = _split(pending, max_edits)
+    found, spent = [], []
+    while pending is not None:
+        members, pending = _split(pending, max_edits), None
         crowded, counted = materialize_and_measure(
-            _crowded_buckets(members, max_edits, max_bucket_pairs), buckets=F.count("*")
+            _crowded_buckets(members, max_edits, max_bucket_pairs),
+            buckets=F.count("*"),
+            spent=F.count_if("is_spent"),
         )
-        if not counted["buckets"]:
-            found.append(_compare(members, max_edits))
-            return _measure_long(reduce(DataFrame.unionByName, found).distinct(), max_edits)
-        small = join_per_key(members, crowded, ["bucket"], "text", how="left_anti")
-        found.append(_compare(small, max_edits))
-        large = join_per_key(members, crowded, ["bucket"], "text", how="left_semi")
-        pending = materialize(_strip_shared_ends(large.distinct()))
+        if counted["buckets"]:
+            sized = join_per_key(members, crowded, ["bucket"], spread_by="text")
+            if counted["spent"]:
+                spent.append(sized.where("is_spent").drop("rest"))
+            if counted["spent"] < counted["buckets"]:
+                large = sized.where("NOT is_spent").select(members.columns)
+                pending = materialize(_strip_shared_ends(large.distinct()))
+            members = sized.where("is_spent IS NULL")
+        found.append(_compare(members, max_edits))
+    pairs = _measure_long(reduce(DataFrame.unionByName, found), max_edits)
+    if not spent:
+        return pairs, None
+    return pairs, _hubs(materialize(reduce(DataFrame.unionByName, spent).distinct()), max_edits)
 
 
 def _placements(max_edits: int) -> list[tuple[int, int, int]]:
@@ -67,7 +118,10 @@ def _placements(max_edits: int) -> list[tuple[int, int, int]]:
 
 
 def _split(members: DataFrame, max_edits: int) -> DataFrame:
-    """Move members into one finer bucket per segment, and cut that segment out of ``rest``."""
+    """Move members into one finer bucket per segment, and cut that segment out of ``rest``.
+
+    ``cuts`` tells, from the latest on, where the bucket's right texts were cut.
+    """
     segments = max_edits + 1
 
     def table(rows: list[tuple[int, int, int]]) -> str:
@@ -91,6 +145,7 @@ def _split(members: DataFrame, max_edits: int) -> DataFrame:
             "scope",
             "text",
             "concat(left(rest, head), substr(rest, tail + 1)) AS rest",
+            "array_prepend(cuts, struct(head - shift AS head, tail - head AS size)) AS cuts",
             f"xxhash64(bucket, size - extra, segment, {content}) AS bucket",
             "is_left",
         )
@@ -98,12 +153,54 @@ def _split(members: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _crowded_buckets(members: DataFrame, max_edits: int, max_pairs: int) -> DataFrame:
-    """Buckets with too many pairs, unless so little text is left that most pairs are matches."""
+    """Buckets with too many pairs, and whether each ``is_spent``: has too little text to split."""
     sizes = members.groupBy("bucket").agg(
         F.expr("double(count_if(is_left)) * count_if(NOT is_left) AS pairs"),
         F.expr("max(if(is_left, 0, length(rest))) AS remaining"),
     )
-    return sizes.where(f"pairs > {max_pairs} AND remaining > {max_edits}").select("bucket")
+    crowded = sizes.where(f"pairs > {max_pairs}")
+    return crowded.selectExpr("bucket", "remaining", f"remaining <= {max_edits} AS is_spent")
+
+
+def _hubs(members: DataFrame, max_edits: int) -> Hubs:
+    """Match within spent buckets, whose right texts are equal but for the characters at ``holes``.
+
+    In a best alignment, each of those either meets an equal character close by in the left text or
+    might as well be any other. A hub fixes the holes of the first kind and masks the rest.
+    """
+    holes = range(max_edits)
+    in_text = "aggregate(cuts, {}, (at, cut) -> at + if(at >= cut.head, cut.size, 0))"
+    places = ", ".join(f"if({hole} < remaining, {in_text.format(hole)}, NULL)" for hole in holes)
+    members = members.selectExpr("*", f"array({places}) AS holes")
+
+    def choices(side: str, reach: int) -> DataFrame:
+        chosen = members.where(side).selectExpr("*", "cast(array() AS array<string>) AS fixed")
+        for hole in holes:
+            near = [
+                f"substr(text, holes[{hole}] + {1 + step}, 1)" for step in range(-reach, reach + 1)
+            ]
+            options = f"array_except(array('', {', '.join(near)}), array(string(NULL)))"
+            chosen = chosen.withColumn("option", F.expr(f"explode({options})"))
+            chosen = chosen.withColumn("fixed", F.expr("fixed || array(option)"))
+        return chosen.withColumn("hub", F.struct("bucket", "scope", "fixed"))
+
+    right = choices("NOT is_left", 0)
+    samples = right.groupBy("hub").agg(F.min("text").alias("b"))
+    met = join_per_key(choices("is_left", max_edits), samples, ["hub"], "text", how="inner")
+
+    # There are more masks than characters around the holes, so one of them matches nothing there.
+    width = 2 * max_edits + 1
+    masks = ", ".join(f"'{chr(_PRIVATE_USE + n)}'" for n in range(max_edits * width + 1))
+    around = f"transform(holes, at -> substr(text, greatest(at + 1 - {max_edits}, 1), {width}))"
+    mask = f"filter(array({masks}), mask -> NOT contains(array_join({around}, ''), mask))[0]"
+    for hole in holes:
+        masked = f"if(fixed[{hole}] = '', overlay(b, {mask}, holes[{hole}] + 1), NULL)"
+        met = met.withColumn("b", F.expr(f"coalesce({masked}, b)"))
+    reaches = _close(met.selectExpr("left_id", "hub AS right_id", "text AS a", "b"), max_edits)
+    reaches = materialize(_measure_long(reaches, max_edits).withColumnRenamed("right_id", "hub"))
+    reached = reaches.select("hub").distinct()
+    used = join_per_key(right.select("hub", "right_id"), reached, ["hub"], "right_id", "left_semi")
+    return Hubs(reaches, materialize(used))
 
 
 def _strip_shared_ends(members: DataFrame) -> DataFrame:
@@ -119,37 +216,44 @@ def _strip_shared_ends(members: DataFrame) -> DataFrame:
         F.expr("min(length(rest)) AS shortest"),
     )
     middle = "substr(rest, prefix + 1, length(rest) - least(prefix + suffix, shortest))"
-    stripped = join_per_key(members, ends, ["bucket"], "text").withColumn("rest", F.expr(middle))
+    cuts = "array_prepend(cuts, struct(0 AS head, prefix AS size))"
+    changes = {"rest": F.expr(middle), "cuts": F.expr(cuts)}
+    stripped = join_per_key(members, ends, ["bucket"], "text").withColumns(changes)
     return stripped.select(*members.columns)
 
 
 def _compare(members: DataFrame, max_edits: int) -> DataFrame:
-    """The close pairs in each bucket, and those with a long text, whose ``edits`` stay open."""
     left = members.where("is_left").selectExpr("bucket", "scope", "left_id", "text AS a")
     right = members.where("NOT is_left").selectExpr("bucket", "scope", "right_id", "text AS b")
+    return _close(left.join(right, ["bucket", "scope"]), max_edits)
+
+
+def _close(candidates: DataFrame, max_edits: int) -> DataFrame:
+    """The close pairs of texts ``a`` and ``b``, and the long ones, whose ``edits`` stay open."""
     long = f"octet_length(a) > {_LONG_TEXT}"
-    return (
-        left.join(right, ["bucket", "scope"])
-        .selectExpr(
-            "left_id",
-            "right_id",
-            f"if({long}, NULL, levenshtein(a, b, {max_edits})) AS edits",
-            f"if({long}, a, NULL) AS a",
-            f"if({long}, b, NULL) AS b",
-        )
-        .where("edits IS DISTINCT FROM -1")
-    )
+    return candidates.selectExpr(
+        "left_id",
+        "right_id",
+        f"if({long}, NULL, levenshtein(a, b, {max_edits})) AS edits",
+        f"if({long}, a, NULL) AS a",
+        f"if({long}, b, NULL) AS b",
+    ).where("edits IS DISTINCT FROM -1")
 
 
 def _measure_long(pairs: DataFrame, max_edits: int) -> DataFrame:
+    """The distinct close pairs. Only those with open ``edits`` go through Python."""
+
     @F.pandas_udf(IntegerType())
     def measure(a: pd.Series, b: pd.Series) -> pd.Series:
-        edits = a.dropna().combine(b.dropna(), partial(_edits_up_to, limit=max_edits))
-        return edits.reindex(a.index).astype("Int32")
+        return a.combine(b, partial(_edits_up_to, limit=max_edits)).astype("int32")
 
+    pairs, counted = materialize_and_measure(pairs.distinct(), long=F.count("a"))
+    measured = pairs.where("edits IS NOT NULL").drop("a", "b")
+    if not counted["long"]:
+        return measured
     # Unless it is marked like this, Spark runs the function once more for the filter.
-    edits = F.coalesce("edits", measure.asNondeterministic()("a", "b")).alias("edits")
-    return pairs.select("left_id", "right_id", edits).where(F.col("edits") <= max_edits)
+    long = pairs.where("edits IS NULL").withColumn("edits", measure.asNondeterministic()("a", "b"))
+    return measured.unionByName(long.where(F.col("edits") <= max_edits).drop("a", "b"))
 
 
 def _edits_up_to(a: str, b: str, limit: int) -> int:

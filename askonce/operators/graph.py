@@ -1,5 +1,7 @@
 """Graph traversal as repeated joins. Each step is written to shared storage to cut lineage."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,20 +50,27 @@ def _small_star(links: DataFrame) -> DataFrame:
     )
 
 
-def spread_labels(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+def spread_labels(
+    edges: DataFrame, seeds: DataFrame, relays: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
     """Breadth-first search from all seeds at once.
 
     ``edges`` holds ``(source, target)`` in both directions and ``seeds`` one ``(node, label)`` per
     node. The result has each ``node`` that can be reached, its ``hops`` and the lowest ``label``
     among the nearest seeds. A seed counts as one hop from itself.
+
+    ``relays`` are edges into hubs and edges out of them. Passing through a hub is one hop.
     """
-    by_source = Salt(edges, ["source"], spread_by="target")
+    follow, through = _follower(edges), [_follower(each) for each in relays or ()]
     frontier, recent, steps = seeds, [seeds.withColumn("hops", F.lit(1))], []
     while True:
         hops = len(steps) + 1
-        offers = by_source.join(edges, frontier.selectExpr("node AS source", "label"), "inner")
+        offers = follow(frontier)
+        if through:
+            at_hubs = through[0](frontier).groupBy("node").agg(F.min("label").alias("label"))
+            offers = offers.union(through[1](at_hubs))
         nearest = (
-            _union([offers.selectExpr("target AS node", "label", f"{hops} AS hops"), *recent])
+            _union([offers.withColumn("hops", F.lit(hops)), *recent])
             .groupBy("node")
             .agg(F.min("label").alias("label"), F.min("hops").alias("hops"))
         )
@@ -73,6 +82,17 @@ def spread_labels(edges: DataFrame, seeds: DataFrame) -> DataFrame:
         recent = steps[-2:]
 
 
+def _follower(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that offers each ``(node, label)`` to the targets of the node's edges."""
+    by_source = Salt(edges, ["source"], spread_by="target")
+
+    def follow(labels: DataFrame) -> DataFrame:
+        offers = by_source.join(edges, labels.selectExpr("node AS source", "label"), "inner")
+        return offers.selectExpr("target AS node", "label")
+
+    return follow
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     """A balanced union, since a chain of many would nest the plan too deeply."""
     if len(frames) == 1:

@@ -1,6 +1,6 @@
 """Learn which differently worded titles name the same role, across employers and languages.
 
-No word list is used. Four kinds of difference are learnt from the data and removed:
+No word list is used. Five kinds of difference are learnt from the data and removed:
 
 1. Typos: a rare word that is very close to a far more common one.
 2. Abbreviations: a short word that stands in for a longer one with the same outer letters, in
@@ -8,19 +8,22 @@ No word list is used. Four kinds of difference are learnt from the data and remo
 3. Decorations, in any language: endings that are hung on many different titles without changing
    their level ("(m/f/d)", "- Nights", "正社員").
 4. Rank words: beginnings or endings that move many different titles to one level. Those that
-   lead to the same level ("Junior ...", "Graduate ...", "... I") count as the same word.
+   lead to the same level ("Junior ...", "Graduate ...", "... I") count as the same word. So do the
+   words that employers exchange between versions of one advert ("Head of ...", "... Director").
+5. Languages: see :mod:`askonce.plans.titles.translation`.
 
 Titles that are left with the same words, in any order, form a family.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askonce.functions.postings import is_graded
 from askonce.functions.text import nfc, words
-from askonce.operators.edit_join import edit_distance_join
+from askonce.operators.edit_join import nearest_texts
 from askonce.operators.reduce import first_per_key, plurality
 from askonce.operators.skew import join_per_key
+from askonce.plans.titles.translation import advert_titles, foreign_titles, translate
 from askonce.seniority import current_entries
 from askonce.sources.tables import read_tables
 from askonce.sources.workspace import materialize
@@ -31,27 +34,35 @@ LETTERS_PER_EDIT = 3
 # A change of wording must be seen on this many titles, and mostly have the same effect.
 MIN_EVIDENCE = 3
 MIN_AGREEMENT = 0.6
-# Decorations and ranks have up to this many words.
-AFFIX_WORDS = 5
+# A word names the work itself if this share of the adverts that use it do so in every wording.
+MIN_CONSTANCY = 0.7
 
 
-def role_families(postings: DataFrame, entries: DataFrame) -> DataFrame:
+def role_families(postings: DataFrame, entries: DataFrame, versions: DataFrame) -> DataFrame:
     """One row per title, with its family and the level that the family's cache entries suggest.
 
+    The titles are those of the postings and of the adverts' ``versions`` in other languages.
     ``family`` is the family's most posted title and ``titles`` its size. ``agreement`` is the
     share of its entries that hold ``seniority``; both are null if it was never answered.
     """
-    usage = postings.where("title IS NOT NULL").groupBy("title").agg(F.count("*").alias("postings"))
+    uses = postings.selectExpr("title", "1 AS posted").union(versions.selectExpr("title", "0"))
+    usage = uses.where("title IS NOT NULL").groupBy("title").agg(F.sum("posted").alias("postings"))
     votes = materialize(entries.where(is_graded()).select("cache_key", "title", "seniority"))
     titles = materialize(
         usage.join(plurality(votes, "title", "seniority"), "title", "left").select(
             "title", "postings", "seniority", words(nfc(F.col("title"))).alias("words")
         )
     )
+    foreign, versions = materialize(foreign_titles(titles)), materialize(advert_titles(versions))
+    titles = titles.join(foreign, "title", "left_anti")
     titles = _rewrite(titles, _typos(titles))
     titles = _rewrite(titles, _abbreviations(_wordings(titles)))
+    constancy = materialize(_constancy(titles, versions))
+    titles = _with_words(titles, constancy, "is_constant", "work")
     titles = _replace_affixes(titles, _decorations(titles))
     titles = _replace_affixes(titles, _ranks(titles))
+    titles = _rank_as_level(titles.drop("work"), constancy)
+    titles = materialize(titles.unionByName(translate(foreign, titles, versions)))
     # A title without any letters is a role of its own.
     role = "if(array_size(words) = 0, title, array_join(array_sort(words), ' ')) AS role"
     members = titles.selectExpr("title", "postings", role)
@@ -66,9 +77,11 @@ def role_families(postings: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def title_role_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group all posted titles into families that could share one answer."""
-    postings, log = read_tables(spark, data_dir, "postings", "cache_log")
-    return role_families(postings, current_entries(log, "posting.title"))
+    """Group all titles, in any language, into families that could share one answer."""
+    postings, log, versions = read_tables(
+        spark, data_dir, "postings", "cache_log", "advert_versions"
+    )
+    return role_families(postings, current_entries(log, "posting.title"), versions)
 
 
 def _typos(titles: DataFrame) -> DataFrame:
@@ -78,16 +91,19 @@ def _typos(titles: DataFrame) -> DataFrame:
         .where(r"word NOT RLIKE '\\p{N}'")
         .groupBy("word")
         .agg(F.count("*").alias("uses"))
-        .selectExpr("struct(word, uses) AS id", "0 AS scope", "word AS text")
+        .selectExpr("struct(-uses AS rarity, word, uses) AS id", "0 AS scope", "word AS text")
     )
     common = vocabulary.where(f"id.uses >= {TYPO_RARITY} AND length(text) > {LETTERS_PER_EDIT}")
-    matches = (
-        edit_distance_join(vocabulary, common, max_edits=2)
+    # A word is searched for only among those that are TYPO_RARITY times as common, give or take 2.
+    magnitude = "int(log2(id.uses))"
+    rare = vocabulary.withColumn("scope", F.expr(magnitude))
+    rarer_ones = F.expr(f"explode(sequence(0, int(log2(id.uses / {TYPO_RARITY}))))")
+    return (
+        nearest_texts(rare, common.withColumn("scope", rarer_ones), max_edits=2)
         .where(f"right_id.uses >= {TYPO_RARITY} * left_id.uses")
         .where(f"length(right_id.word) >= {LETTERS_PER_EDIT} * edits")
-        .selectExpr("left_id.word", "right_id.word AS replacement", "edits", "right_id.uses")
+        .selectExpr("left_id.word", "right_id.word AS replacement")
     )
-    return first_per_key(matches, ["word"], F.expr("struct(edits, -uses, replacement)"))
 
 
 def _abbreviations(wordings: DataFrame) -> DataFrame:
@@ -114,7 +130,7 @@ def _abbreviations(wordings: DataFrame) -> DataFrame:
 
 def _decorations(titles: DataFrame) -> DataFrame:
     """Endings that leave a title's level as it is. Their ``replacement`` is no word at all."""
-    harmless = _level_preserving(_extensions(titles).where("at_end"), "affix")
+    harmless = _level_preserving(_extensions(titles).where("affix.at_end"), "affix")
     return harmless.selectExpr("affix", "cast(array() AS array<string>) AS replacement")
 
 
@@ -128,32 +144,87 @@ def _ranks(titles: DataFrame) -> DataFrame:
     )
 
 
+def _constancy(titles: DataFrame, versions: DataFrame) -> DataFrame:
+    """Whether each word ``is_constant``: in all wordings of an advert if it is in one."""
+    worded = join_per_key(
+        versions, titles.select("title", "words"), ["title"], "advert_id", "inner"
+    )
+    return (
+        worded.groupBy("advert_id")
+        .agg(F.collect_set(F.array_sort("words")).alias("wordings"))
+        .where("array_size(wordings) > 1")
+        .selectExpr("wordings", "explode(array_distinct(flatten(wordings))) AS word")
+        .groupBy("word")
+        .agg(
+            F.expr("count(*) AS adverts"),
+            F.expr("avg(int(forall(wordings, each -> array_contains(each, word)))) AS constancy"),
+        )
+        .where(f"adverts >= {MIN_EVIDENCE}")
+        .selectExpr("word", f"constancy >= {MIN_CONSTANCY} AS is_constant")
+    )
+
+
+def _with_words(titles: DataFrame, facts: DataFrame, condition: str, name: str) -> DataFrame:
+    """Add a sorted column of each title's words that meet a condition on them and their facts."""
+    occurrences = titles.selectExpr("title", "explode(array_distinct(words)) AS word")
+    chosen = F.expr(f"sort_array(collect_list(word) FILTER (WHERE {condition})) AS {name}")
+    lists = join_per_key(occurrences, facts, ["word"], "title").groupBy("title").agg(chosen)
+    return materialize(titles.join(lists, "title", "left"))
+
+
+def _rank_as_level(titles: DataFrame, constancy: DataFrame) -> DataFrame:
+    """Replace a title's rank words by their usual level, or by nothing if that is the plain one."""
+    ranked = _with_words(titles, constancy, "NOT is_constant OR word LIKE '#%'", "rank")
+    usual = plurality(ranked.where("seniority IS NOT NULL"), "rank", "seniority")
+    usual = materialize(usual.selectExpr("rank", "array('#' || seniority) AS level"))
+    plain = usual.where("array_size(rank) = 0").agg(F.first("level")).scalar()
+    level = F.array_except(F.coalesce("level", "rank"), F.coalesce(plain, F.array()))
+    reworded = F.coalesce(F.concat(F.array_except("words", "rank"), level), "words")
+    levelled = join_per_key(ranked, usual, ["rank"], spread_by="title").withColumn(
+        "words", reworded
+    )
+    return materialize(levelled.select(titles.columns))
+
+
 def _extensions(titles: DataFrame) -> DataFrame:
     """Answered wordings that are an affix on another answered wording, whose level is ``usual``."""
     wordings = _wordings(titles)
-    stems = wordings.selectExpr("words AS stem", "seniority AS usual")
-    return join_per_key(_with_affixes(wordings), stems, ["stem"], spread_by="affix", how="inner")
+    sizes = _distinct_numbers(wordings, "array_size(words)")
+    cuts = F.transform(sizes, lambda stem: F.array_size("words") - stem)
+    stems = wordings.selectExpr("xxhash64(words) AS stem", "seniority AS usual")
+    extended = _with_affixes(wordings, cuts).withColumn("stem", F.xxhash64("stem"))
+    return join_per_key(extended, stems, ["stem"], spread_by="affix", how="inner")
 
 
-def _with_affixes(rows: DataFrame) -> DataFrame:
-    """A row for each way to read ``words`` as a ``stem`` and a short ``affix`` at either end."""
-    size = "array_size(words)"
+def _distinct_numbers(rows: DataFrame, word_count: str) -> Column:
+    """The word counts that occur, as a literal. W words in all allow only sqrt(2W) of them."""
+    return F.lit(rows.selectExpr(f"collect_set({word_count})").first()[0]).cast("array<int>")
+
+
+def _with_affixes(rows: DataFrame, cuts: Column) -> DataFrame:
+    """Each way to read ``words`` as a ``stem`` and an ``affix`` of one of the lengths in ``cuts``.
+
+    Callers name every length that can match, so a very long title is not cut at each of its words.
+    """
     return (
-        rows.where(f"{size} > 1")
-        .selectExpr("*", f"explode(sequence(1, least({size} - 1, {AFFIX_WORDS}))) AS cut")
+        rows.withColumn("cut", F.explode(cuts))
+        .where("cut > 0 AND cut < array_size(words)")
         .selectExpr("*", "explode(array(true, false)) AS at_end")
         .selectExpr(
-            "* EXCEPT (words)",
-            f"slice(words, if(at_end, 1, cut + 1), {size} - cut) AS stem",
-            "xxhash64(at_end, slice(words, if(at_end, -cut, 1), cut)) AS affix",
+            "* EXCEPT (words, cut, at_end)",
+            "slice(words, if(at_end, 1, cut + 1), array_size(words) - cut) AS stem",
+            "struct(cut, at_end, xxhash64(slice(words, if(at_end, -cut, 1), cut)) AS hash) affix",
         )
     )
 
 
 def _replace_affixes(titles: DataFrame, affixes: DataFrame) -> DataFrame:
-    """Replace each title's longest affix that is among the given ones."""
-    known = join_per_key(_with_affixes(titles), materialize(affixes), ["affix"], "title", "inner")
-    longest = F.expr("max_by(stem || replacement, struct(cut, at_end)) AS reworded")
+    """Replace each title's longest affix that is among the given ones and names no ``work``."""
+    affixes = materialize(affixes)
+    readings = _with_affixes(titles, _distinct_numbers(affixes, "affix.cut"))
+    readings = readings.where("array_size(array_except(work, stem)) = 0")
+    known = join_per_key(readings, affixes, ["affix"], "title", "inner")
+    longest = F.expr("max_by(stem || replacement, affix) AS reworded")
     changed = titles.join(known.groupBy("title").agg(longest), "title", "left")
     reworded = changed.withColumn("words", F.coalesce("reworded", "words"))
     return materialize(reworded.drop("reworded"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askonce.functions.postings import cache_key, is_known, is_named
-from askonce.operators.edit_join import edit_distance_join
+from askonce.operators.edit_join import Hubs, close_texts, nearest_texts
 from askonce.operators.graph import connected_components, spread_labels
 from askonce.operators.reduce import first_per_key
 from askonce.operators.skew import join_per_key
@@ -36,29 +36,33 @@ def nearest_known(pairs: DataFrame, max_edits: int = MAX_SUGGESTION_EDITS) -> Da
     unknown = pairs.where("seniority IS NULL")
     # Of titles that differ only in case, the lowest always wins, so it alone has to be searched.
     known = first_per_key(pairs.where("seniority IS NOT NULL"), _SPELLING, "title")
-    matches = edit_distance_join(
+    best = nearest_texts(
         unknown.selectExpr("struct(company, text) AS id", "company AS scope", "text").distinct(),
         known.selectExpr("struct(title, seniority) AS id", "company AS scope", "text"),
         max_edits,
     ).selectExpr("left_id.*", "right_id.title AS matched_title", "edits", "right_id.seniority")
-    best = first_per_key(matches, _SPELLING, F.struct("edits", "matched_title"))
     suggested = join_per_key(unknown.drop("seniority"), best, _SPELLING, "title", how="inner")
     return suggested.select("company", "title", "matched_title", "edits", "seniority")
 
 
-def typo_graph(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The pairs with their spelling's ``node``, and the edges between spellings one edit apart."""
+def typo_graph(pairs: DataFrame) -> tuple[DataFrame, DataFrame, Hubs | None]:
+    """The pairs with their spelling's ``node``, and the edges and hubs of those one edit apart."""
     pairs = materialize(pairs)
     nodes = materialize(pairs.groupBy(_SPELLING).agg(F.min("seq").alias("node")))
     texts = nodes.selectExpr("node AS id", "company AS scope", "text")
-    links = edit_distance_join(texts, texts, max_edits=1).where("left_id != right_id")
-    edges = links.selectExpr("left_id AS source", "right_id AS target")
-    return join_per_key(pairs, nodes, _SPELLING, spread_by="title"), edges
+    links, hubs = close_texts(texts, texts, max_edits=1)
+    edges = links.where("left_id != right_id").selectExpr("left_id AS source", "right_id AS target")
+    return join_per_key(pairs, nodes, _SPELLING, spread_by="title"), edges, hubs
 
 
 def variant_groups(pairs: DataFrame) -> DataFrame:
     """Give each pair the most used title among all that chains of single typos connect it to."""
-    located, edges = typo_graph(pairs)
+    located, edges, hubs = typo_graph(pairs)
+    if hubs is not None:
+        centres = hubs.members.groupBy("hub").agg(F.min("right_id").alias("target"))
+        around = hubs.members.selectExpr("hub", "right_id AS source")
+        around = around.union(hubs.reaches.select("hub", "left_id"))
+        edges = edges.unionByName(join_per_key(around, centres, ["hub"], "source").drop("hub"))
     grouped = join_per_key(located, connected_components(edges), ["node"], spread_by="title")
     grouped = grouped.withColumn("root", F.coalesce("root", "node"))
     groups = grouped.groupBy("root").agg(
@@ -72,10 +76,14 @@ def variant_groups(pairs: DataFrame) -> DataFrame:
 
 def propagate_levels(pairs: DataFrame) -> DataFrame:
     """Give pairs without a level the lowest level among the nearest pairs along typo chains."""
-    located, edges = typo_graph(pairs)
+    located, edges, hubs = typo_graph(pairs)
     known = located.where("seniority IS NOT NULL")
     seeds = known.groupBy("node").agg(F.min("seniority").alias("label"))
-    reached = spread_labels(materialize(edges), materialize(seeds))
+    relays = hubs and (
+        hubs.members.selectExpr("right_id AS source", "hub AS target"),
+        hubs.reaches.selectExpr("hub AS source", "left_id AS target"),
+    )
+    reached = spread_labels(materialize(edges), materialize(seeds), relays)
     return join_per_key(located, reached, ["node"], spread_by="title").selectExpr(
         "company",
         "title",

@@ -40,5 +40,8 @@ TABLES = {
     ),
     "output_receipts": "posting_seq bigint, acked_at timestamp_ntz, status string",
     "reviewed_titles": "title string, seniority int",
+    "advert_versions": (
+        "version_id bigint, advert_id bigint, company string, language string, title string"
+    ),
     "orders": "o_orderkey bigint, o_custkey bigint",
 }

@@ -50,7 +50,8 @@ def arrow_table(name, rows):
     columns = TABLES[name].replace("timestamp_ntz", "timestamp").replace(":", " ")
     columns = columns.replace("array<struct<", "struct(").replace(">>", ")[]")
     columns = columns.replace("struct<", "struct(").replace(">", ")")
-    schema = pa.table(duckdb.sql(f"SELECT unnest(NULL::struct({columns}))")).schema
+    with duckdb.connect() as database:
+        schema = pa.table(database.sql(f"SELECT unnest(NULL::struct({columns}))")).schema
     return pa.Table.from_pylist(list(rows), schema)
 
 

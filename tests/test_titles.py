@@ -10,10 +10,12 @@ from askonce.plans.titles.families import title_role_families
 from askonce.plans.titles.spelling import (
     level_propagation,
     nearest_cached_title,
+    title_pairs,
     title_variant_groups,
+    typo_graph,
 )
 from tests import model
-from tests.support import bag, frame, log_row, posting, read_rows, write_tables
+from tests.support import bag, frame, log_row, posting, read_rows, table, write_tables
 
 
 class Spellings:
@@ -36,7 +38,9 @@ class Spellings:
         return {other: count for other, count in edits.items() if count <= max_edits}
 
 
-@pytest.mark.parametrize(("max_edits", "max_bucket_pairs"), [(1, 10_000), (1, 30), (2, 300)])
+@pytest.mark.parametrize(
+    ("max_edits", "max_bucket_pairs"), [(1, 10_000), (1, 30), (2, 300), (1, 3)]
+)
 def test_edit_join_finds_exactly_the_close_pairs(spark, max_edits, max_bucket_pairs):
     draw = random.Random(max_edits)
 
@@ -100,6 +104,20 @@ def test_level_propagation(spark, awkward_dir):
     assert bag(level_propagation(spark, awkward_dir)) == bag(wanted)
 
 
+def test_thousands_of_one_character_variants_need_no_pairs(spark, tmp_path):
+    titles = [f"driver {chr(0x4E00 + number)} night" for number in range(2_000)]
+    postings = [posting(seq, title=title) for seq, title in enumerate([*titles, f"{titles[5]}s"])]
+    log = [log_row(0, f"A_{titles[n]}", 2 + n % 3) for n in range(1_000, 2_000)]
+    data_dir = write_tables(tmp_path, postings=postings, cache_log=log)
+    _, edges, hubs = typo_graph(title_pairs(table(spark, "postings", postings)))
+    assert edges.count() + hubs.reaches.count() + hubs.members.count() < 20 * len(titles)
+    assert bag(title_variant_groups(spark, data_dir).select("variants")) == {(2_001,): 2_001}
+    spread = level_propagation(spark, data_dir).where("hops > 0").select("hops", "seniority")
+    assert bag(spread) == {(1, 2): 1_000, (2, 2): 1}
+    nearest = nearest_cached_title(spark, data_dir).select("matched_title", "edits")
+    assert bag(nearest) == {(titles[1_000], 1): 1_000, (titles[1_000], 2): 1}
+
+
 def test_role_families_learn_typos_abbreviations_decorations_and_ranks(spark, tmp_path):
     # The titles and the typo are made up.
     trades = "Baker Joiner Welder Nurse Tailor Farmer Pilot Chemist Mason".split()
@@ -107,6 +125,7 @@ def test_role_families_learn_typos_abbreviations_decorations_and_ranks(spark, tm
         "{}": ("plain", 3),
         "{} (m/w/d)": ("plain", 3),
         "{} 正社員": ("plain", 3),
+        "{} - apply by the end of this very month": ("plain", 3),
         "{} I": ("junior", 2),
         "Junior {}": ("junior", 2),
         "Junior {} (m/w/d)": ("junior", 2),
@@ -130,7 +149,7 @@ def test_role_families_learn_typos_abbreviations_decorations_and_ranks(spark, tm
     assert all(role[-1] == level for role, (_, level) in matching)
 
 
-def test_role_families_are_few_and_agree_with_hand_grades(spark, large_dir):
+def test_role_families_are_few_and_agree_with_hand_grades_and_pairs(spark, large_dir):
     families = {row.title: row for row in title_role_families(spark, large_dir).collect()}
     sizes = Counter(row.family for row in families.values())
     assert all(row.titles == sizes[row.family] for row in families.values())
@@ -141,3 +160,14 @@ def test_role_families_are_few_and_agree_with_hand_grades(spark, large_dir):
         if row["seniority"] and row["title"] in families and families[row["title"]].seniority
     ]
     assert len(agrees) > 100 and sum(agrees) / len(agrees) > 0.75
+
+    verdicts = Counter()
+    for pair in read_rows(large_dir, "reviewed_pairs"):
+        one, other = families.get(pair["title_a"]), families.get(pair["title_b"])
+        if one and other and pair["same_role"] is not None:
+            translated = pair["language_a"] != pair["language_b"]
+            verdicts[translated, pair["same_role"], one.family == other.family] += 1
+    for translated in (False, True):
+        found = verdicts[translated, True, True]
+        assert found / (found + verdicts[translated, False, True]) > 0.9, verdicts
+        assert found / (found + verdicts[translated, True, False]) > 0.7, verdicts
