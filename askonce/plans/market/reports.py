@@ -38,13 +38,30 @@ def employer_profiles(postings: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def location_totals(postings: DataFrame, entries: DataFrame) -> DataFrame:
-    """Labelled postings, adverts and employers by location and level, with all subtotals."""
+    """Labelled postings, adverts and employers by location and level, with all subtotals.
+
+    Postings are reduced to their distinct adverts and employers first, and only those are repeated
+    for the subtotals. Counting both from the postings would repeat each of them twelve times.
+    """
     labelled = label_from_cache(postings, entries).where(is_known())
-    totals = labelled.cube("location", "seniority").agg(
-        F.expr("array('location_level', 'location', 'level', 'all')[grouping_id()] AS grain"),
-        F.count("*").alias("postings"),
-        F.count_distinct("url").alias("adverts"),
-        F.count_distinct("company").alias("employers"),
+    both = "stack(2, true, url, false, company) AS (is_advert, name)"
+    names = labelled.selectExpr("location", "seniority", both)
+    cell, named = ("location", "seniority"), ("is_advert", "name")
+    subtotals = [(*named, *kept) for kept in (cell, cell[:1], cell[1:], ())]
+    totals = (
+        names.groupBy(*cell, *named)
+        .count()
+        .groupingSets(subtotals, *named, *cell)
+        .agg(
+            F.expr("array('location_level', 'location', 'level', 'all')[grouping_id()] AS grain"),
+            F.sum("count").alias("postings"),
+        )
+        .groupBy("grain", *cell)
+        .agg(
+            F.expr("sum(postings) FILTER (WHERE is_advert) AS postings"),
+            F.expr("count(name) FILTER (WHERE is_advert) AS adverts"),
+            F.expr("count(name) FILTER (WHERE NOT is_advert) AS employers"),
+        )
     )
     return totals.select("grain", "location", "seniority", "postings", "adverts", "employers")
 

@@ -3,12 +3,13 @@
 The decoder is strict, so one extra field or a sender's wrong quotes lose a whole posting. This job
 mends what is only a matter of form:
 
-* bytes that are not UTF-8 are read as Latin-1, and a byte order mark is dropped;
+* a payload without any UTF-8 beyond ASCII is read as Latin-1, and a byte order mark is dropped;
 * single quotes, and an array around exactly one object, are accepted;
 * names are matched whatever their case, and unknown ones are dropped;
 * a value that does not fit its field becomes null. A lost level is then asked for like any other.
 
-Cut-off records stay in quarantine, and so do those that end up without a company or a title.
+Cut-off records stay in quarantine. So do those that mix encodings, and those that end up without a
+company or a title.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,13 +22,15 @@ from askonce.seniority import decode_postings, encode_postings, keyed
 from askonce.sources.tables import read_table
 from askonce.sources.workspace import new_workspace, store
 
-_TEXT = "coalesce(try_validate_utf8(string(payload)), decode(payload, 'ISO-8859-1'))"
+# A UTF-8 character of two, three or four bytes, as it looks when it is read as Latin-1.
+_UTF8_CHARACTER = r"[\xC2-\xDF][\x80-\xBF]|[\xE0-\xEF][\x80-\xBF]{2}|[\xF0-\xF4][\x80-\xBF]{3}"
 _PADDING = "\ufeff \t\r\n"
 
 
 def repair_rejects(rejects: DataFrame) -> DataFrame:
     """The rejects that can be mended, as valid records with the ``reason`` they had."""
-    text = F.trim(F.expr(_TEXT), F.lit(_PADDING))
+    utf8, latin1 = F.expr("try_validate_utf8(string(payload))"), F.decode("payload", "ISO-8859-1")
+    text = F.trim(F.coalesce(utf8, F.when(~latin1.rlike(_UTF8_CHARACTER), latin1)), F.lit(_PADDING))
     listed = F.when(text.startswith("["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
     objects = F.from_json(listed, "array<map<string, variant>>", {"allowSingleQuotes": "true"})
     postings = (
