@@ -25,14 +25,17 @@ def stream(_: argparse.Namespace, settings: Settings) -> None:
 def watch(arguments: argparse.Namespace, settings: Settings) -> None:
     """Enrich the JSON-lines files that land in a bucket."""
     cache, service = _cache(arguments, settings), configured_service(settings)
-    job = FileEnrichment(cache, service, arguments.output)
-    bucket = Bucket(get_session(), arguments.input, files_per_poll=arguments.files_per_poll)
+    job = FileEnrichment(cache, service, arguments.output, settings["stores"]["fold_keys"])
+    files = arguments.files_per_poll
+    pacing = {"maxFilesPerTrigger": str(files)} if files else {}
+    bucket = Bucket(get_session(), arguments.input, pacing=pacing)
     job.start(bucket, settings["stream"]["poll"]).awaitTermination()
 
 
 def backfill(arguments: argparse.Namespace, settings: Settings) -> None:
     """Enrich a Parquet archive of postings in one batch."""
-    job = Backfill(_cache(arguments, settings), configured_service(settings), arguments.output)
+    cache, service = _cache(arguments, settings), configured_service(settings)
+    job = Backfill(cache, service, arguments.output, settings["stores"]["fold_keys"])
     postings = get_session().read.schema(TABLES["postings"]).parquet(arguments.input)
     job.run(postings, arguments.name, arguments.installments)
 

@@ -6,14 +6,14 @@ The result is what handling the rows one at a time, in order, would give:
 2. If that leaves it unknown and it can form a request, it asks the service.
 3. The answer, unknown after a failure, is cached at once and so reaches all later rows of the key.
 
-Because only a key's first miss can change anything, this needs two joins and one aggregate and
-no pass over a key's rows in order. The rows are shuffled at most once, since the second join
-reuses the partitioning of the first. A failing key is tried once per batch, not once per row.
+Only a key's first miss can change anything, so no pass over a key's rows in order is needed. A
+first scan reduces the rows to the two per key that could be that miss. After the calls, a second
+joins the rows once to their keys' entries and answers. Nothing is kept on the executors in between,
+and the rows are shuffled at most once. A failing key is tried once per batch, not once per row.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from askonce.operators.lookup import REQUEST, lookup
 from askonce.operators.reduce import first_per_key
-from askonce.operators.skew import Salt
+from askonce.operators.skew import Salt, join_per_key
 from askonce.service.client import Service
 from askonce.sources.cache_store import CacheStore
-from askonce.sources.workspace import new_workspace, persisted, store
+from askonce.sources.workspace import new_workspace, store
 
 logger = logging.getLogger(__name__)
 
@@ -73,8 +73,15 @@ def is_resolved() -> Column:
 
 def probe(rows: DataFrame, entries: DataFrame, spec: Enrichment) -> DataFrame:
     """Replace each row's value by its key's entry, if there is one, and say so in ``matched``."""
-    salt = Salt(rows, [spec.key], spread_by=spec.order)
-    return salt.remove(_probe(rows, entries, spec, salt))
+    joined = join_per_key(rows, _entry_per_key(entries, spec), [spec.key], spec.order)
+    return _take_entry(joined, spec)
+
+
+def possible_askers(rows: DataFrame, spec: Enrichment, scope: Sequence[str] = ()) -> DataFrame:
+    """Whatever the cache holds, only a key's first askable row with or without a value can ask."""
+    askable = rows.where(spec.askable).withColumn("_lacks_value", spec.lacks_value())
+    firsts = first_per_key(askable, [spec.key, *scope, "_lacks_value"], spec.order)
+    return firsts.drop("_lacks_value")
 
 
 def first_misses(probed: DataFrame, spec: Enrichment, scope: Sequence[str] = ()) -> DataFrame:
@@ -96,7 +103,9 @@ def fill_cache(
     The keys are dealt out among the labels, and each label's answers are saved before the next
     are asked for. Returns the key, order and new value of the rows that asked, as stored.
     """
-    for label, misses in zip(labels, _deal(first_misses(probed, spec), spec.key, len(labels))):
+    needed = dict.fromkeys([spec.key, spec.order, *cache.record_fields, REQUEST])
+    all_misses = first_misses(probed, spec).select(*needed)
+    for label, misses in zip(labels, _deal(all_misses, spec.key, len(labels))):
         cache.write(label, cache.answer_records(ask(misses, service, spec), spec.order))
     stored = cache.log.history(labels)
     if logger.isEnabledFor(logging.INFO):
@@ -114,11 +123,10 @@ def apply_answers(
     are joined along. Adds ``resolved`` and ``outcome``. ``matched`` then tells whether the key had
     an entry when the row arrived, counting answers to earlier rows.
     """
-    salt = Salt(probed, [spec.key, *scope], spread_by=spec.order)
-    return _apply_answers(probed, answers, spec, salt)
+    joined = join_per_key(probed, _answer_per_key(answers, spec), [spec.key, *scope], spec.order)
+    return _take_answer(joined, spec)
 
 
-@contextmanager
 def enrich(
     rows: DataFrame,
     spec: Enrichment,
@@ -126,28 +134,27 @@ def enrich(
     service: Service,
     label: str,
     installments: int = 1,
-) -> Iterator[DataFrame]:
+) -> DataFrame:
     """Enrich one batch through a durable cache; see :func:`apply_answers` for the result.
 
-    The answers are in the cache before the block starts. Running the same ``label`` again reuses
+    The answers are in the cache by the time this returns. Running the same ``label`` again reuses
     them and reads the cache as it was at first, so it gives the same rows and makes no calls. A
     label must therefore not be used for two different batches on one cache. If the calls will take
     hours, save them in several ``installments``: a crash then costs at most one of those.
-
-    The probed rows are needed twice. If the probe may shuffle them they are kept until the block
-    ends; a tiny cache is cheaper to probe again.
     """
     numbered = [f"{label}-{number + 1}-of-{installments}" for number in range(installments)]
     labels = numbered if installments > 1 else [label]
     salt = Salt(rows, [spec.key], spread_by=spec.order)
-    with ExitStack() as held:
-        with cache.lock:
-            entries = cache.entries(spec.value, before=labels[0], only=rows)
-            probed = _probe(rows, entries, spec, salt)
-            if salt.may_shuffle_much(_entry_per_key(entries, spec)):
-                held.enter_context(persisted(probed))
-            answers = fill_cache(probed, spec, cache, service, *labels)
-        yield _apply_answers(probed, answers, spec, salt)
+    entries = _entry_per_key(cache.entries(spec.value, before=labels[0], only=rows), spec)
+    # Against a tiny cache it is cheaper to drop the hits first and reduce only the misses.
+    askers = possible_askers(rows, spec) if salt.may_shuffle_much(entries) else rows
+    probed = _take_entry(askers.join(entries, spec.key, "left"), spec)
+    answers = _answer_per_key(fill_cache(probed, spec, cache, service, *labels), spec)
+
+    both = entries.unionByName(answers, allowMissingColumns=True)
+    merged = [F.first(name, ignorenulls=True).alias(name) for name in both.columns[1:]]
+    joined = salt.remove(salt.join(rows, both.groupBy(spec.key).agg(*merged)))
+    return _take_answer(_take_entry(joined, spec), spec)
 
 
 def _deal(rows: DataFrame, key: str, count: int) -> list[DataFrame]:
@@ -159,18 +166,21 @@ def _deal(rows: DataFrame, key: str, count: int) -> list[DataFrame]:
 
 
 def _entry_per_key(entries: DataFrame, spec: Enrichment) -> DataFrame:
-    return entries.select(spec.key, F.struct(spec.value).alias("_entry"))
+    return entries.select(spec.key, F.lit(True).alias("_cached"), F.col(spec.value).alias("_entry"))
+
+
+def _answer_per_key(answers: DataFrame, spec: Enrichment) -> DataFrame:
+    return answers.withColumnsRenamed({spec.order: "_asker", spec.value: "_answer"})
 
 
-def _probe(rows: DataFrame, entries: DataFrame, spec: Enrichment, salt: Salt) -> DataFrame:
-    matched = F.col("_entry").isNotNull()
-    value = F.when(matched, F.col("_entry")[spec.value]).otherwise(F.col(spec.value))
+def _take_entry(joined: DataFrame, spec: Enrichment) -> DataFrame:
+    matched = F.col("_cached").isNotNull()
+    value = F.when(matched, F.col("_entry")).otherwise(F.col(spec.value))
     changed = {"matched": matched, spec.value: spec.or_unknown(value)}
-    return salt.join(rows, _entry_per_key(entries, spec)).withColumns(changed).drop("_entry")
+    return joined.withColumns(changed).drop("_cached", "_entry")
 
 
-def _apply_answers(rows: DataFrame, answers: DataFrame, spec: Enrichment, salt: Salt) -> DataFrame:
-    renamed = answers.withColumnsRenamed({spec.order: "_asker", spec.value: "_answer"})
+def _take_answer(joined: DataFrame, spec: Enrichment) -> DataFrame:
     position, asker, matched = F.col(spec.order), F.col("_asker"), F.col("matched")
     after_answer = {
         spec.value: F.when(position >= asker, F.col("_answer")).otherwise(F.col(spec.value)),
@@ -184,8 +194,7 @@ def _apply_answers(rows: DataFrame, answers: DataFrame, spec: Enrichment, salt:
         .otherwise(PASSTHROUGH)
     )
     return (
-        salt.remove(salt.join(rows, renamed))
-        .withColumns(after_answer)
+        joined.withColumns(after_answer)
         .withColumns({"resolved": ~lacks_value, "outcome": outcome})
         .drop("_asker", "_answer")
     )

@@ -94,7 +94,7 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> KeyO
         if not hot:
             return KeyOrder(rows, keys, order)
         borders = hot.borders(order[0])
-    piece = F.when(hot.matches(), _cuts_passed(order[0], borders)).otherwise(0)
+    piece = F.when(hot.matches(), cuts_passed(order[0], borders)).otherwise(0)
     return KeyOrder(rows.withColumn(_PIECE, piece), keys, order, hot.matches(), len(borders))
 
 
@@ -177,7 +177,7 @@ def _add(own: Column, carried: Column) -> Column:
     return own + F.coalesce(carried, F.lit(0))
 
 
-def _cuts_passed(position: str, cuts: Sequence[int]) -> Column:
+def cuts_passed(position: str, cuts: Sequence[int]) -> Column:
     """How many of the sorted cuts are at or below the position, by binary search."""
     table = F.expr(f"array({', '.join(f'{cut}L' for cut in cuts)})")
     steps = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])

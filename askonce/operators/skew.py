@@ -109,8 +109,7 @@ class Salt:
     on the other side are repeated to meet them. Whether to broadcast is left to Spark. The salt
     depends on the data alone, so a retried task sends its rows to the same place.
 
-    The salt stays in the result until :meth:`remove`, so a second join finds the rows already
-    partitioned and shuffles only its other side.
+    The hot keys are looked for once, and the salt stays in the result until :meth:`remove`.
     """
 
     _COLUMN = "_salt"

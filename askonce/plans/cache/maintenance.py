@@ -1,17 +1,19 @@
 """Jobs that rebuild, repair, seed, migrate, refresh or trim a stored cache."""
 
+import datetime
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from askonce.functions.clock import date_of
 from askonce.functions.postings import is_graded, is_known, is_named, level
 from askonce.functions.text import fold
 from askonce.operators.reduce import last_per_key, plurality
 from askonce.operators.skew import join_per_key
 from askonce.plans.lookups.requests import first_requests
 from askonce.plans.lookups.sending import send
-from askonce.schemas import POSTING_COLUMNS
+from askonce.schemas import POSTING_FIELDS
 from askonce.seniority import (
     STAND_IN,
     as_cache_records,
@@ -20,41 +22,40 @@ from askonce.seniority import (
     current_entries,
     keyed,
     log_states,
+    open_cache,
 )
 from askonce.service.client import Service
-from askonce.sources.cache_store import CacheStore
-from askonce.sources.journal import Journal
+from askonce.sources.cache_store import EVICTION, CacheStore
 from askonce.sources.tables import read_table, read_tables
-from askonce.sources.workspace import materialize, new_workspace, store
+from askonce.sources.workspace import materialize, new_workspace
 
 STALE_AFTER_DAYS = 30
 IDLE_AFTER_DAYS = 14
 
 
 class CacheTable:
-    """A plain table of the current entries, which can always be restored from the cache log."""
+    """A ``cache`` that any enrichment can use, and that can be restored from a recorded log."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"cache_key string, seq bigint, written_at timestamp_ntz, {POSTING_COLUMNS}"
-        self._journal = Journal(spark, path, schema)
+        self.cache = open_cache(spark, path)
 
     def rebuild(self, log: DataFrame) -> None:
         """Replace the table, whatever it held, and note how much of the log it covers."""
         position = log.agg(F.max("seq")).first()[0]
-        entries = current_entries(log, "written_at", "posting")
-        rows = entries.select("cache_key", "seq", "written_at", "posting.*")
-        label = f"{uuid.uuid4().hex}_{'' if position is None else position}"
-        self._journal.replace(label, rows.withColumn("seniority", level()))
+        label = f"rebuild-{uuid.uuid4().hex}_{'' if position is None else position}"
+        self.cache.replace(label, current_entries(log, "written_at", "posting"), source="log")
 
     def covered_position(self) -> int | None:
         """The last log position that went into the table; none if no log row did."""
-        commits = self._journal.commits()
-        position = commits[-1].label.partition("_")[2] if commits else ""
+        commits = self.cache.log.commits()
+        labels = [commit.label for commit in commits if commit.label.startswith("rebuild-")]
+        position = labels[-1].partition("_")[2] if labels else ""
         return int(position) if position else None
 
     def read(self) -> DataFrame:
-        """The entries as of the last finished rebuild."""
-        return self._journal.read()
+        """The entries of the last finished rebuild, and those written since."""
+        entries = self.cache.entries().withColumn("seniority", level())
+        return entries.select("cache_key", "seq", "written_at", *POSTING_FIELDS)
 
 
 def merge_log(cache: CacheStore, log: DataFrame) -> DataFrame:
@@ -126,6 +127,14 @@ def normalize_keys(entries: DataFrame) -> DataFrame:
     )
 
 
+def migrate_keys(entries: DataFrame, target: CacheStore) -> DataFrame:
+    """Fill a cache for jobs that run with ``fold_keys``, and return :func:`normalize_keys`."""
+    merged = materialize(normalize_keys(entries), "migration")
+    levels = merged.selectExpr("new_key AS cache_key", "seniority")
+    target.replace(f"migration-{uuid.uuid4().hex}", as_cache_records(levels), source="migration")
+    return merged
+
+
 def refresh_stale(
     cache: CacheStore, postings: DataFrame, service: Service, max_age_days: int = STALE_AFTER_DAYS
 ) -> DataFrame:
@@ -151,15 +160,29 @@ def refresh_stale(
     )
 
 
+def last_busy_date(postings: DataFrame) -> Column:
+    """The last date that over 1% of the postings reach, which a few wrong clocks cannot move."""
+    days = postings.groupBy(date_of("produced_at").alias("day")).count().dropna()
+    later = F.sum("count").over(Window.orderBy(F.desc("day")))
+    total = F.sum("count").over(Window.partitionBy())
+    is_busy = later >= F.least(total, F.floor(total / 100) + 2)
+    return days.select(F.when(is_busy, F.col("day")).alias("day")).agg(F.max("day")).scalar()
+
+
 def evict_idle(
-    cache: CacheStore, postings: DataFrame, idle_days: int = IDLE_AFTER_DAYS
+    cache: CacheStore,
+    postings: DataFrame,
+    idle_days: int = IDLE_AFTER_DAYS,
+    as_of: datetime.date | None = None,
 ) -> DataFrame:
     """Delete the entries that were neither used nor written lately, and return them.
 
-    Days are counted back from the newest posting. Without any posting, nothing is deleted.
+    Days are counted back from ``as_of``, by default the postings' :func:`last_busy_date`. Without
+    either, nothing is deleted. The cache is compacted afterwards, so it really shrinks.
     """
     uses = keyed(postings).groupBy("cache_key").agg(F.max("produced_at").alias("last_used"))
-    cutoff = postings.agg(F.expr(f"max(produced_at) - INTERVAL {idle_days} DAYS")).scalar()
+    today = last_busy_date(postings) if as_of is None else F.lit(as_of)
+    cutoff = F.date_sub(today, idle_days).cast("timestamp_ntz")
     idle = materialize(
         cache.entries("seniority")
         .join(uses, "cache_key", "left")
@@ -167,7 +190,8 @@ def evict_idle(
         .select("cache_key", level().alias("seniority"), "written_at", "last_used"),
         "evicted",
     )
-    cache.write(f"evict-{uuid.uuid4().hex}", idle.select("cache_key"), source="eviction")
+    cache.write(f"evict-{uuid.uuid4().hex}", idle.select("cache_key"), source=EVICTION)
+    cache.compact()
     return idle
 
 
@@ -202,7 +226,7 @@ def cache_seed_from_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def cache_key_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cache anew under keys that ignore case, spacing and Unicode form."""
     entries = current_entries(read_table(spark, data_dir, "cache_log"))
-    return store(normalize_keys(entries), new_workspace(spark, "normalized-cache"))
+    return migrate_keys(entries, open_cache(spark, new_workspace(spark, "normalized-cache")))
 
 
 def cache_refresh_stale(

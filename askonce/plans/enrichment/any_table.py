@@ -33,9 +33,8 @@ def enrich_table(
     record = StructField("record", StructType().add(value, service.answer_type))
     cache = CacheStore(spark, f"{path}/cache", rows.schema[key], record)
     blank = rows.withColumn(value, F.lit(None).cast(service.answer_type))
-    with enrich(blank, spec, cache, service, run) as enriched:
-        result = enriched.select(*blank.columns, "outcome")
-        return Journal(spark, f"{path}/enriched", result.schema).append(run, result)
+    result = enrich(blank, spec, cache, service, run).select(*blank.columns, "outcome")
+    return Journal(spark, f"{path}/enriched", result.schema).append(run, result)
 
 
 def enrich_any_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,26 +21,27 @@ from askonce.seniority import (
 from askonce.service.client import Service
 from askonce.sources.cache_store import SERVICE, CacheStore
 from askonce.sources.tables import read_table, read_tables
-from askonce.sources.workspace import materialize, new_workspace, store
+from askonce.sources.workspace import materialize, new_workspace
 
 
 class Backfill:
     """Batch enrichment through a cache into the ``output`` at ``path``, in named runs."""
 
-    def __init__(self, cache: CacheStore, service: Service, path: str):
+    def __init__(self, cache: CacheStore, service: Service, path: str, fold_keys: bool = False):
         cache.log.create_if_missing()
         self.output = PostingOutput(cache.log.spark, path, f"run string, {ARRIVAL}")
         self._cache = cache
         self._service = service
+        self._fold_keys = fold_keys
 
     def run(self, postings: DataFrame, name: str, installments: int = 1) -> None:
         """Enrich and append postings. Repeating a name finishes what that run left undone.
 
         Answers are saved in so many ``installments``, which bounds what a crash can waste.
         """
-        rows, spec = for_enrichment(postings), seniority_enrichment()
-        with enrich(rows, spec, self._cache, self._service, name, installments) as enriched:
-            self.output.append(name, enriched.withColumn("run", F.lit(name)))
+        rows, spec = for_enrichment(postings, self._fold_keys), seniority_enrichment()
+        enriched = enrich(rows, spec, self._cache, self._service, name, installments)
+        self.output.append(name, enriched.withColumn("run", F.lit(name)))
 
     def redrive(self, earlier: str, name: str) -> None:
         """Send the postings that an earlier run left unresolved through a new run."""
@@ -98,10 +99,8 @@ def enrich_cold_start(spark: SparkSession, data_dir: str, service: Service = STA
 def cache_stats(spark: SparkSession, data_dir: str, service: Service = STAND_IN) -> DataFrame:
     """Report per day what a run against the recorded cache pays for, saves and loses."""
     postings, log = read_tables(spark, data_dir, "postings", "cache_log")
-    workspace = new_workspace(spark, "cache-stats")
-    cache = cache_from_log(log, f"{workspace}/cache")
-    with enrich(keyed(postings), seniority_enrichment(), cache, service, "stats") as enriched:
-        return store(daily_outcomes(enriched), f"{workspace}/report")
+    cache = cache_from_log(log, new_workspace(spark, "cache"))
+    return daily_outcomes(enrich(keyed(postings), seniority_enrichment(), cache, service, "stats"))
 
 
 def cache_write_back(spark: SparkSession, data_dir: str, service: Service = STAND_IN) -> DataFrame:

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from askonce.functions.clock import date_of
-from askonce.functions.postings import is_askable, is_known
-from askonce.operators.enrich import ask, probe
+from askonce.operators.enrich import ask, possible_askers, probe
 from askonce.operators.lookup import REQUEST
 from askonce.operators.reduce import first_per_key
 from askonce.operators.skew import reusable
@@ -17,30 +16,27 @@ from askonce.service.client import Service
 from askonce.service.standins import FlakyByDayStandIn
 from askonce.sources.cache_store import SERVICE, CacheStore
 from askonce.sources.tables import read_tables
-from askonce.sources.workspace import new_workspace, store
+from askonce.sources.workspace import materialize, new_workspace, store
 
 
 def request_schedule(postings: DataFrame, entries: DataFrame) -> DataFrame:
     """For each key and date, the posting that asks if the key has not been answered by then.
 
-    ``retry_of`` is the date of the key's previous turn, and null for its first. Only a day's first
-    labelled and first unlabelled posting can ever ask, so a key's window is bound by the calendar.
+    ``is_retry`` holds for all but the key's first turn. Only two of a day's postings can ever ask
+    for a key, so its window is bound by the calendar.
     """
     spec = seniority_enrichment()
-    dated = keyed(postings).where(is_askable())
-    dated = dated.withColumns({"run_date": date_of("produced_at"), "labelled": is_known()})
-    firsts = first_per_key(dated, ["cache_key", "run_date", "labelled"], "seq")
+    dated = keyed(postings).withColumn("run_date", date_of("produced_at"))
+    firsts = possible_askers(dated, spec, ["run_date"])
     by_key = Window.partitionBy("cache_key")
     first_asked = F.min(F.when(spec.lacks_value(), F.col("run_date"))).over(by_key)
     # Once a key has failed it is cached as 0, and then its labelled postings ask too.
     misses = (
         probe(reusable(firsts), entries, spec)
-        .withColumn("failed_before", F.col("run_date") > first_asked)
-        .where(spec.lacks_value() | F.col("failed_before"))
-    )
-    return first_per_key(misses, ["cache_key", "run_date"], "seq").withColumns(
-        {REQUEST: spec.request, "retry_of": F.lag("run_date").over(by_key.orderBy("run_date"))}
+        .withColumn("is_retry", F.col("run_date") > first_asked)
+        .where(spec.lacks_value() | F.col("is_retry"))
     )
+    return first_per_key(misses, ["cache_key", "run_date"], "seq").withColumn(REQUEST, spec.request)
 
 
 def run_daily(
@@ -48,26 +44,26 @@ def run_daily(
 ) -> None:
     """Fill the cache date by date, oldest first. Answers are logged as written on their date.
 
-    The archive and the cache's entries are read once. Each run then reads only its own part of
-    the :func:`request_schedule` and the failures that earlier runs have cached.
+    A run reads only its own part of the :func:`request_schedule` and the keys that are still
+    failing. The archive and the cache are read again only if another job has written to the cache
+    meanwhile.
     """
-    spec = seniority_enrichment()
-    schedule = request_schedule(postings, cache.entries("seniority"))
-    schedule = store(schedule, new_workspace(postings.sparkSession, "schedule"), "run_date")
-    runs = []
-    for run_date in sorted(schedule.agg(F.collect_set("run_date")).first()[0]):
-        failures = (
-            cache.log.history(runs)
-            .where("posting.seniority = 0")
-            .selectExpr("cache_key", "date(written_at) AS retry_of")
-        )
+    spec, planned_at = seniority_enrichment(), None
+    dates = postings.agg(F.collect_set(date_of("produced_at"))).first()[0]
+    for run_date in sorted(dates):
+        if len(cache.log.commits()) != planned_at:
+            planned_at = len(cache.log.commits())
+            ahead = postings.where(date_of("produced_at") >= run_date)
+            schedule = request_schedule(ahead, cache.entries("seniority"))
+            schedule = store(schedule, new_workspace(postings.sparkSession, "schedule"), "run_date")
+            failing = schedule.select("cache_key").limit(0)
         today = schedule.where(f"run_date = DATE '{run_date}'")
-        retries = today.join(failures, ["cache_key", "retry_of"], "left_semi")
-        due = today.where("retry_of IS NULL").unionByName(retries)
+        retries = today.where("is_retry").join(failing, "cache_key", "left_semi")
+        due = today.where("NOT is_retry").unionByName(retries)
         records = cache.answer_records(ask(due, service_on(run_date), spec), spec.order)
-        written_at = F.expr(f"TIMESTAMP_NTZ '{run_date}'")
-        runs.append(f"daily-{run_date}")
-        cache.write(runs[-1], records.withColumn("written_at", written_at))
+        dated = records.withColumn("written_at", F.expr(f"TIMESTAMP_NTZ '{run_date}'"))
+        failing = _still_failing(failing, cache.write(f"daily-{run_date}", dated))
+        planned_at += 1
 
 
 def retry_unresolved(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +80,9 @@ def retry_unresolved(spark: SparkSession, data_dir: str) -> DataFrame:
         attempt.alias("attempt"),
         "posting.seniority",
     )
+
+
+def _still_failing(failing: DataFrame, answers: DataFrame) -> DataFrame:
+    levels = answers.select("cache_key", "posting.seniority").union(failing.selectExpr("*", "0"))
+    outcomes = levels.groupBy("cache_key").agg(F.expr("every(seniority = 0) AS fails"))
+    return materialize(outcomes.where("fails").select("cache_key"), "failing")

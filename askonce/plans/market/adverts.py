@@ -1,6 +1,8 @@
 """From postings to the adverts and vacancies behind them, which are scraped many times."""
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askonce.functions.clock import date_of
@@ -9,7 +11,6 @@ from askonce.operators.graph import connected_components
 from askonce.operators.skew import join_per_key
 from askonce.seniority import label_from_cache
 from askonce.sources.journal import Journal, KeyedTable
-from askonce.sources.replay import spans
 from askonce.sources.tables import read_table, read_tables
 from askonce.sources.workspace import materialize, new_workspace
 
@@ -84,7 +85,7 @@ def advert_upsert(spark: SparkSession, data_dir: str, increments: int = 3) -> Da
     """Keep one current row per advert, however often it is scraped, a few days at a time."""
     postings, snapshot = read_tables(spark, data_dir, "postings", "cache_snapshot")
     table = AdvertTable(spark, new_workspace(spark, "adverts"))
-    for number, days in enumerate(spans(postings, date_of("produced_at"), increments)):
+    for number, days in enumerate(_spans(postings, date_of("produced_at"), increments)):
         table.upsert(f"increment-{number}", label_from_cache(postings.where(days), snapshot))
     return table.read()
 
@@ -92,3 +93,16 @@ def advert_upsert(spark: SparkSession, data_dir: str, increments: int = 3) -> Da
 def advert_repost_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each vacancy through new scrapes and reposts, so that it is counted once."""
     return vacancies(read_table(spark, data_dir, "postings"))
+
+
+def _spans(rows: DataFrame, position: Column, count: int) -> list[Column]:
+    """Conditions that cut rows into ``count`` rising ranges of about equal size."""
+    fractions = [cut / count for cut in range(1, count)]
+    cuts = rows.agg(F.percentile_approx(position, fractions, 100)).first()[0] if fractions else []
+    edges = [None, *(cuts or [None] * len(fractions)), None]
+    everything = F.lit(True)
+    return [
+        (everything if low is None else position > low)
+        & (everything if high is None else position <= high)
+        for low, high in pairwise(edges)
+    ]

@@ -1,51 +1,64 @@
 """Buckets of JSON-lines files: export to one by day, and audit what has landed in another."""
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from askonce.functions.clock import date_of
 from askonce.functions.postings import is_known
 from askonce.operators.skew import join_per_key
-from askonce.schemas import POSTING_COLUMNS
+from askonce.schemas import POSTING_COLUMNS, POSTING_FIELDS
 from askonce.seniority import current_entries, decode_postings, label_from_cache
-from askonce.sources.folders import list_names
-from askonce.sources.journal import Journal
+from askonce.sources.folders import list_names, make_folder
 from askonce.sources.tables import read_table, read_tables
 from askonce.sources.workspace import materialize, new_workspace
 
+# How Spark names the folder of a null date.
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def daily_writer(labelled: DataFrame) -> DataFrameWriter:
+    """A writer of keyed postings as JSON lines, in one ``export_date=...`` folder per day.
+
+    In the mode ``overwrite`` it replaces the dates that it writes and leaves all others alone.
+    """
+    day = date_of("produced_at").alias("export_date")
+    writer = labelled.select(day, "seq", "cache_key", *POSTING_FIELDS).write.format("json")
+    options = {"ignoreNullFields": "false", "partitionOverwriteMode": "dynamic"}
+    return writer.partitionBy("export_date").options(**options)
+
 
 class DailyExport:
-    """Labelled postings as JSON lines, in one ``export_date=...`` folder per day.
+    """A bucket with one folder of JSON lines per day, which any reader can take as it is.
 
-    Exporting a date again replaces it: readers take each date from the last finished export that
-    has it. The earlier files stay where they are, so a rerun that fails does no harm.
+    Exporting a date again replaces its folder. Files that this object did not write are never
+    removed, though: to replace the dates of an earlier run, use :func:`daily_writer` yourself.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"export_date date, seq bigint, cache_key string, {POSTING_COLUMNS}"
-        self._journal = Journal(spark, path, schema, "json", partition_by=["export_date"])
+        self._spark = spark
+        self._path = path
+        self._own: set[str] = set()
+        make_folder(spark, path)
 
     def write(self, labelled: DataFrame) -> None:
         """Export keyed postings under the date on which they were produced."""
-        dated = labelled.withColumn("export_date", date_of("produced_at"))
-        self._journal.append(uuid.uuid4().hex, dated)
+        if foreign := set(self.folders()) - self._own:
+            days = labelled.select(date_of("produced_at")).distinct().collect()
+            if taken := foreign & {f"export_date={day or _NO_DATE}" for (day,) in days}:
+                raise FileExistsError(f"another run wrote {sorted(taken)} in {self._path}")
+        daily_writer(labelled).mode("overwrite").save(self._path)
+        self._own = set(self.folders()) - foreign
 
     def folders(self) -> list[str]:
-        """The folder in force for each date, relative to the export's path."""
-        journal = self._journal
-        in_force = {
-            name: f"{commit.folder}/{name}"
-            for commit in journal.commits()
-            for name in list_names(journal.spark, f"{journal.path}/{commit.folder}")
-            if name.startswith("export_date=")
-        }
-        return [in_force[name] for name in sorted(in_force)]
+        """The folder of each exported date."""
+        names = list_names(self._spark, self._path)
+        return [name for name in names if name.startswith("export_date=")]
 
     def read(self) -> DataFrame:
         """The exported postings, read from the files with the declared schema."""
-        return self._journal.read_folders(self.folders())
+        schema = f"export_date date, seq bigint, cache_key string, {POSTING_COLUMNS}"
+        exported = self._spark.read.schema(schema).json(self._path)
+        return exported.select("export_date", "seq", "cache_key", *POSTING_FIELDS)
 
 
 def manifest(bucket_files: DataFrame) -> DataFrame:

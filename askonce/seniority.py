@@ -11,6 +11,7 @@ from askonce.functions.postings import (
     level_only_posting,
     seniority_request,
 )
+from askonce.functions.text import fold
 from askonce.operators.enrich import BAD_REQUEST, Enrichment, is_resolved, probe
 from askonce.operators.json_records import decode_json, encode_json
 from askonce.operators.reduce import last_per_key
@@ -36,14 +37,18 @@ def seniority_enrichment(order: str = "seq") -> Enrichment:
     )
 
 
-def keyed(postings: DataFrame) -> DataFrame:
-    """Postings with their ``cache_key``, and with a null level read as 0."""
-    return postings.withColumns({"cache_key": cache_key(), "seniority": level()})
+def keyed(postings: DataFrame, fold_keys: bool = False) -> DataFrame:
+    """Postings with their ``cache_key``, and with a null level read as 0.
+
+    ``fold_keys`` is for a cache that was migrated to keys which ignore case, spacing and form.
+    """
+    key = fold(cache_key()) if fold_keys else cache_key()
+    return postings.withColumns({"cache_key": key, "seniority": level()})
 
 
-def for_enrichment(postings: DataFrame) -> DataFrame:
+def for_enrichment(postings: DataFrame, fold_keys: bool = False) -> DataFrame:
     """:func:`keyed` postings that keep a copy of their level, in case they stay unresolved."""
-    return keyed(postings).withColumn("own_seniority", F.col("seniority"))
+    return keyed(postings, fold_keys).withColumn("own_seniority", F.col("seniority"))
 
 
 def decode_postings(records: DataFrame, payload: str = "payload") -> DataFrame:

@@ -2,9 +2,10 @@
 
 import codecs
 import os
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
@@ -15,14 +16,17 @@ from pyspark.sql import functions as F
 from askonce.functions.clock import epoch_micros
 from askonce.operators.reduce import first_per_key
 from askonce.session import set_defaults
-from askonce.sources.folders import make_folder, qualify
-from askonce.sources.replay import spans
-from askonce.sources.workspace import new_workspace, persisted
+from askonce.sources.folders import make_folder, matching_paths, qualify
+from askonce.sources.replay import delivery_number, needed_deliveries
+from askonce.sources.topics import WHOLE_DELIVERY, feed_options
+from askonce.sources.workspace import new_workspace, persisted, store
 
 LINES = "file_path string, line_no int, line binary"
 
 # Unless this is set, Spark spends a whole task on looking at each new file.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Names that Spark's readers pass over. Those with "=" after a leading "_" are the exception.
+_HIDDEN = "{_*,.*,*._COPYING_}"
 _COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
 
@@ -32,24 +36,21 @@ class Bucket:
 
     A file is known by its path within the folder, and it landed when it was last modified. An
     ``inventory`` of ``(object_name, file_path, landed_us)`` can say otherwise, for files that
-    were restored from an archive under other names.
+    were restored from an archive under other names. ``pacing`` holds file options that replace
+    the default bound on a micro-batch.
     """
 
     spark: SparkSession
     folder: str
     inventory: DataFrame | None = None
-    files_per_poll: int | None = None
+    pacing: dict[str, str] = field(default_factory=dict)
 
     def watch(self) -> DataFrame:
         """The stream of new files' lines. Pass its micro-batches to :meth:`numbered`."""
         make_folder(self.spark, self.folder)
         set_defaults(self.spark, {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)})
-        reader = self.spark.readStream.options(lineSep="\n", recursiveFileLookup=True)
-        # By default, files a week older than the newest would be passed over.
-        reader = reader.option("maxFileAge", "36500d")
-        if self.files_per_poll:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_poll)
-        return reader.text(self.folder).selectExpr(
+        reader = self.spark.readStream.options(**feed_options(self.spark, "text", self.pacing))
+        return reader.text(self.folder, lineSep="\n").selectExpr(
             "binary(value) AS line",
             "_metadata.file_path AS uri",
             "_metadata.file_size AS file_bytes",
@@ -57,6 +58,11 @@ class Bucket:
             "_metadata.file_block_start AS block",
         )
 
+    def hidden_paths(self) -> list[str]:
+        """The files and folders that :meth:`watch` cannot see because of their names."""
+        found = matching_paths(self.spark, self.folder, _HIDDEN)
+        return [path for path in found if not re.search(r"(^|/)_([^/]*=[^/]*|SUCCESS)$", path)]
+
     @contextmanager
     def numbered(self, batch: DataFrame) -> Iterator[DataFrame]:
         """A micro-batch as ``file_path``, ``landed_us``, ``line_no`` (from 1) and ``line``.
@@ -136,7 +142,12 @@ def restore_bucket(archive: DataFrame, deliveries: int = 1) -> Iterator[Bucket]:
                     target.write(body.as_buffer())
             yield batch.select(["object_name"])
 
-    for span in spans(files, F.col("landed_us"), deliveries):
-        landing = first_per_key(files.where(span), ["object_name"], "landed_us")
+    parts = [files]
+    if (count := needed_deliveries(deliveries, archive)) > 1:
+        numbered = files.withColumn("delivery", delivery_number(files, "landed_us", count))
+        staged = store(numbered, new_workspace(spark, "staged-files"), "delivery")
+        parts = [staged.where(f"delivery = {number}") for number in range(count)]
+    for part in parts:
+        landing = first_per_key(part, ["object_name"], "landed_us")
         landing.mapInArrow(upload, "object_name string").write.mode("append").format("noop").save()
-        yield Bucket(spark, folder, files.drop("body").distinct())
+        yield Bucket(spark, folder, files.drop("body").distinct(), WHOLE_DELIVERY)

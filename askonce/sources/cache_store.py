@@ -1,7 +1,5 @@
 """The durable cache: a log of keyed records, of which the latest per key is in force."""
 
-import threading
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
@@ -11,6 +9,8 @@ from askonce.sources.journal import COMMIT, COMPACT_AFTER, Journal, KeyedTable
 
 # The source of records that hold the service's own answers.
 SERVICE = "service"
+# The source of deletes that only make room. Unlike other deletes, they leave no row behind.
+EVICTION = "eviction"
 
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -28,9 +28,8 @@ class CacheStore:
     A later write beats an earlier one. Within a write the higher ``seq`` wins, and on a tie an
     outside record beats the service's answer.
 
-    Streams in one application may share an instance; they hold ``lock`` from reading the cache
-    until their answers are in it, so that no two pay for the same key. Separate applications may
-    share the path, but can both pay for a key that they miss at the same time.
+    Any number of jobs may share an instance or the path. Two that miss a key at the same time can
+    both pay for it, unless they divide the keys, as :mod:`askonce.streaming.replicas` does.
     """
 
     def __init__(
@@ -48,8 +47,9 @@ class CacheStore:
         schema = schema.add(key).add(record).add("source", "string")
         schema = schema.add("asked_by", "string").add("error", "string")
         self.log = Journal(spark, path, schema)
-        self.lock = threading.RLock()
-        self._table = KeyedTable(self.log, self._latest, compact_after)
+        self._table = KeyedTable(self.log, self._latest, compact_after, f"source = '{EVICTION}'")
+        positions = Journal(spark, f"{path}/_feed", StructType([key]).add("seq", "long"))
+        self._feed_positions = KeyedTable(positions, self._last_by_seq, compact_after)
 
     def write(self, label: str, records: DataFrame, source: str | None = None) -> DataFrame:
         """Append records once per label and return them as stored.
@@ -57,11 +57,25 @@ class CacheStore:
         Missing columns are null, so bare keys are deletes. Records without a key are left out.
         ``source`` is for records that have no such column.
         """
-        defaults = {"written_at": _utc_now(), "source": F.lit(source)}
-        missing = [name for name in self.log.schema.names if name not in records.columns]
-        complete = records.withColumns({name: defaults.get(name, F.lit(None)) for name in missing})
-        with self.lock:
-            return self._table.upsert(label, complete.where(F.col(self.key).isNotNull()))
+        return self._table.upsert(label, self._complete(records, source))
+
+    def replace(self, label: str, records: DataFrame, source: str) -> DataFrame:
+        """Like :meth:`write`, but the records take the place of all that the cache held."""
+        return self.log.replace(label, self._complete(records, source))
+
+    def follow_feed(self, label: str, records: DataFrame) -> None:
+        """Write those records of the cache's feed that are newer than their key's last one from it.
+
+        They may thus come in any order and any number of times, and an old one neither undoes a
+        delete nor an answer that was paid for since.
+        """
+        known = self._feed_positions.read(label, records.select(self.key))
+        newer = (
+            self._last_by_seq(records)
+            .join(known.withColumnRenamed("seq", "known_seq"), self.key, "left")
+            .where("known_seq IS NULL OR seq > known_seq")
+        )
+        self._feed_positions.upsert(label, self.write(label, newer, source="feed"))
 
     def answer_records(self, answered: DataFrame, order: str) -> DataFrame:
         """Log rows for rows that came back from a lookup. They must hold the record's fields."""
@@ -109,8 +123,16 @@ class CacheStore:
 
     def compact(self) -> None:
         """Restore the latest-value table from the log, so that later reads start from it."""
-        with self.lock:
-            self._table.compact()
+        self._table.compact()
+
+    def _complete(self, records: DataFrame, source: str | None) -> DataFrame:
+        defaults = {"written_at": _utc_now(), "source": F.lit(source)}
+        missing = [name for name in self.log.schema.names if name not in records.columns]
+        complete = records.withColumns({name: defaults.get(name, F.lit(None)) for name in missing})
+        return complete.where(F.col(self.key).isNotNull())
+
+    def _last_by_seq(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, [self.key], "seq")
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         order = F.struct(COMMIT, "seq", F.col("source") != SERVICE)

@@ -1,5 +1,8 @@
 """The few folder operations that DataFrame writers lack, on any file system Spark can reach."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -39,3 +42,31 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists. It appears at once or not at all."""
     file_system, location = _locate(spark, path)
     file_system.create(location, False).close()
+
+
+def move_own(spark: SparkSession, path: str, target: str) -> None:
+    """Give a folder that this run has written its final place, all at once."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"cannot move {path} to {target}")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller itself has named and made in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The relative paths, at any depth of a folder, whose last part matches a glob pattern."""
+    file_system, location = _locate(spark, folder)
+    root, found = file_system.makeQualified(location).toString(), []
+    prefix = re.sub(r"([*?{}\[\]\\])", r"\\\1", root)
+
+    def glob(text: str) -> Sequence:
+        return file_system.globStatus(_locate(spark, text)[1]) or ()
+
+    while len(glob(f"{prefix}/*")):
+        found += [status.getPath().toString() for status in glob(f"{prefix}/{pattern}")]
+        prefix += "/*"
+    return sorted({path.removeprefix(f"{root}/") for path in found})

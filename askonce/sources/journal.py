@@ -7,53 +7,70 @@ that harmless, each write goes to a folder of its own and counts only once its m
     _commits/0/0000000007.append.3f2a....<label>
 
 A write that stops halfway has no marker and stays invisible; one whose label has a marker is
-skipped. Nothing is overwritten or deleted, so a reader is never disturbed. Several jobs may write
-to one journal under different labels: writes take their place in the order in which they finish.
+skipped. Several jobs may write under different labels, and may even take the same position.
+
+Finished writes are never changed or deleted. Reads are kept short by *summaries*: copies of the
+writes in a range of positions. A summary names how many writes it holds and is used only if the
+range has no others, so one that a slow writer has overtaken is ignored and can lose nothing.
 """
 
+import time
 import uuid
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from itertools import takewhile
+from operator import attrgetter
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from askonce.operators.narrow import narrow_to
-from askonce.sources.folders import create_marker, list_names, make_folder
+from askonce.operators.skew import estimated_bytes
+from askonce.sources.folders import create_marker, list_names, make_folder, remove_own
 
 COMMIT = "commit_no"
 COMPACT_AFTER = 24
 
+# Readers that began before a summary was superseded have this long to finish.
+KEEP_SUPERSEDED_SECONDS = 3600
+
 _WRITE_ID = "write_id"
-_APPEND = "append"
-_REPLACE = "replace"
-# Markers are kept in folders of this many, and a full folder is listed only once.
+_APPEND, _REPLACE, _BUNDLE, _COMPACTION = "append", "replace", "bundle", "compaction"
+# Markers are kept in folders of this many, and old folders are listed only once.
 _PAGE = 1000
+# This many equally long pieces are copied into one, if they have at most so many bytes together.
+_BUNDLE_PIECES = 24
+_BUNDLE_BYTES = 1 << 30
 
 
-@dataclass(frozen=True)
-class Commit:
-    """One finished write. A ``replace`` supersedes all appends up to its own position."""
+class Piece(NamedTuple):
+    """A folder with the rows of the ``writes`` at the positions from ``first`` to ``last``."""
 
-    position: int
+    first: int
+    last: int
+    writes: int
     kind: str
     write_id: str
-    label: str
-
-    @classmethod
-    def from_marker(cls, name: str) -> "Commit":
-        position, kind, write_id, label = name.split(".", 3)
-        return cls(int(position), kind, write_id, label)
 
     @property
-    def marker(self) -> str:
-        name = f"{self.position:010d}.{self.kind}.{self.write_id}.{self.label}"
-        return f"{self.position // _PAGE}/{name}"
+    def folder(self) -> str:
+        hidden = "_summaries/" if self.kind in (_BUNDLE, _COMPACTION) else ""
+        return f"{hidden}{_WRITE_ID}={self.write_id}"
+
+
+class Commit(NamedTuple):
+    """One finished write. A ``replace`` supersedes all writes before it."""
+
+    position: int
+    kind: str
+    write_id: str
+    label: str
 
     @property
-    def folder(self) -> str:
-        return f"{_WRITE_ID}={self.write_id}"
+    def piece(self) -> Piece:
+        return Piece(self.position, self.position, 1, self.kind, self.write_id)
 
 
 class Journal:
@@ -72,7 +89,8 @@ class Journal:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.file_format = file_format
         self.partition_by = list(partition_by)
-        self._in_full_pages: list[Commit] = []
+        self._in_old_pages: list[Commit] = []
+        self._own_summaries: dict[Piece, float] = {}
 
     def create_if_missing(self) -> None:
         """Make the table's folder now, so that a wrong path fails before anything is paid for."""
@@ -80,41 +98,55 @@ class Journal:
 
     def commits(self) -> list[Commit]:
         """Every finished write, oldest first."""
-        known = self._in_full_pages
+        known, newer = self._in_old_pages, []
         while True:
-            page = _next_position(known) // _PAGE
-            names = list_names(self.spark, f"{self.path}/_commits/{page}")
-            known = known + [Commit.from_marker(name) for name in names if name[0].isdigit()]
-            if _next_position(known) // _PAGE == page:
-                return known
-            self._in_full_pages = known
+            page = _next_position(newer or known) // _PAGE
+            listed = [Commit(int(position), *rest) for position, *rest in self._markers(page, 4)]
+            if _next_position(listed) // _PAGE <= page:
+                return known + newer + listed
+            self._in_old_pages = known = known + newer
+            newer = listed
 
     def holds(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return self._find(label) is not None
-
-    def live_commits(self, before: str | None = None) -> list[Commit]:
-        """The writes that make up the table now, or just before the write with that label."""
-        live, end = [], before and _escape(before)
-        for commit in self.commits():
-            if commit.label == end:
-                break
-            if commit.kind == _REPLACE:
-                live = []
-            live.append(commit)
-        return live
+        return _index(self.commits(), label) is not None
+
+    def pieces(self, before: str | None = None) -> list[Piece]:
+        """The fewest folders that make up the table now, or before the write with that label."""
+        commits, position = self.commits(), attrgetter("position")
+        end = before and _index(commits, before)
+        end = len(commits) if end is None else end
+        longest = {}
+        for summary in sorted(Piece(*map(int, at[:3]), *at[3:]) for at in self._markers("sums", 5)):
+            start = bisect_left(commits, summary.first, key=position)
+            if start + summary.writes == bisect_right(commits, summary.last, key=position) <= end:
+                longest[start] = summary
+        at = next((at for at in reversed(range(end)) if commits[at].kind == _REPLACE), 0)
+        pieces = []
+        while at < end:
+            pieces.append(longest.get(at, commits[at].piece))
+            at += pieces[-1].writes
+        return pieces
 
     def append(self, label: str, rows: DataFrame) -> DataFrame:
         """Add rows unless this label was written before. Returns what is stored under it."""
-        return self._write_once(label, _APPEND, rows)
+        stored = self._write_once(label, _APPEND, rows)
+        self._bundle()
+        return stored
 
-    def replace(self, label: str, rows: DataFrame, up_to: Commit | None = None) -> DataFrame:
-        """Like :meth:`append`, but the rows supersede all writes, or those ``up_to`` one."""
-        return self._write_once(label, _REPLACE, rows, up_to)
+    def replace(self, label: str, rows: DataFrame) -> DataFrame:
+        """Like :meth:`append`, but the rows supersede all earlier writes."""
+        return self._write_once(label, _REPLACE, rows)
+
+    def compact(self, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Let ``merge`` of the numbered rows stand for them. Writes that come meanwhile stay."""
+        if not _is_merged(pieces := self.pieces()):
+            merged = merge(self.read_numbered(pieces))
+            self._summarize(pieces, _COMPACTION, merged.to(self.schema.toNullable()))
 
     def read(self) -> DataFrame:
         """The table's rows as they are now; later writes do not change the result."""
-        return self.read_folders([commit.folder for commit in self.live_commits()])
+        return self._load(self.pieces())
 
     def history(self, labels: Sequence[str] | None = None) -> DataFrame:
         """The rows appended ever, or under some labels, even if they have been superseded."""
@@ -122,43 +154,76 @@ class Journal:
         if labels is not None:
             wanted = set(map(_escape, labels))
             commits = [commit for commit in commits if commit.label in wanted]
-        return self.read_folders([commit.folder for commit in commits])
-
-    def read_numbered(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows of some writes, with their write's place among these as ``commit_no``."""
-        write_ids = ",".join(commit.write_id for commit in commits)
-        number = f"find_in_set({_WRITE_ID}, '{write_ids}') AS {COMMIT}"
-        return self.read_folders([commit.folder for commit in commits], number)
-
-    def read_folders(self, folders: Sequence[str], *expressions: str) -> DataFrame:
-        """The rows in some committed folders, with any further SQL expressions."""
-        schema = StructType(list(self.schema)).add(_WRITE_ID, "string")
+        return self._load([commit.piece for commit in commits])
+
+    def read_numbered(self, pieces: Sequence[Piece]) -> DataFrame:
+        """The rows of some pieces, with a ``commit_no`` that rises from write to write."""
+        write_ids = ",".join(piece.write_id for piece in pieces)
+        numbers = "".join(
+            f", {piece.first << 16 | int(piece.write_id[:4], 16)}L" for piece in pieces
+        )
+        own = f"array(0L{numbers})[find_in_set({_WRITE_ID}, '{write_ids}')]"
+        return self._load(pieces, f"coalesce({COMMIT}, {own}) AS {COMMIT}")
+
+    def _markers(self, folder: int | str, fields: int) -> list[list[str]]:
+        names = list_names(self.spark, f"{self.path}/_commits/{folder}")
+        return [name.split(".", fields - 1) for name in names if name[0].isdigit()]
+
+    def _load(self, pieces: Sequence[Piece], *expressions: str) -> DataFrame:
+        schema = StructType(list(self.schema)).add(COMMIT, "long").add(_WRITE_ID, "string")
         reader = self.spark.read.format(self.file_format).schema(schema)
-        if folders:
-            reader = reader.option("basePath", self.path)
-        rows = reader.load([f"{self.path}/{folder}" for folder in folders])
+        paths, rows = [f"{self.path}/{piece.folder}" for piece in pieces], None
+        for base in {path.rpartition("/")[0] for path in paths}:
+            beneath = [path for path in paths if path.rpartition("/")[0] == base]
+            part = reader.load(beneath, basePath=base)
+            rows = part if rows is None else rows.unionByName(part)
+        rows = reader.load([]) if rows is None else rows
         return rows.selectExpr(*[f"`{name}`" for name in self.schema.names], *expressions)
 
-    def _find(self, label: str) -> Commit | None:
-        escaped = _escape(label)
-        return next((commit for commit in self.commits() if commit.label == escaped), None)
-
-    def _write_once(
-        self, label: str, kind: str, rows: DataFrame, beside: Commit | None = None
-    ) -> DataFrame:
-        commit = self._find(label)
-        if commit is None:
-            write_id = uuid.uuid4().hex
-            rows.to(self.schema.toNullable()).write.save(
-                f"{self.path}/{_WRITE_ID}={write_id}",
-                format=self.file_format,
-                partitionBy=self.partition_by,
-                ignoreNullFields=False,
-            )
-            position = beside.position if beside else _next_position(self.commits())
-            commit = Commit(position, kind, write_id, _escape(label))
-            create_marker(self.spark, f"{self.path}/_commits/{commit.marker}")
-        return self.read_folders([commit.folder])
+    def _save(self, rows: DataFrame, piece: Piece) -> None:
+        path = f"{self.path}/{piece.folder}"
+        rows.write.save(
+            path, self.file_format, partitionBy=self.partition_by, ignoreNullFields=False
+        )
+
+    def _write_once(self, label: str, kind: str, rows: DataFrame) -> DataFrame:
+        commits = self.commits()
+        if (at := _index(commits, label)) is not None:
+            return self._load([commits[at].piece])
+        piece = Piece(0, 0, 1, kind, uuid.uuid4().hex)
+        self._save(rows.to(self.schema.toNullable()), piece)
+        position = _next_position(self.commits())
+        name = f"{position:010d}.{kind}.{piece.write_id}.{_escape(label)}"
+        create_marker(self.spark, f"{self.path}/_commits/{position // _PAGE}/{name}")
+        return self._load([piece])
+
+    def _bundle(self) -> None:
+        """Join small writes in tiers, so that n of them are read from about log n folders."""
+        while len(pieces := self.pieces()) > _BUNDLE_PIECES:
+            alike = list(takewhile(lambda each: each.writes == pieces[-1].writes, pieces[:0:-1]))
+            if len(alike) % _BUNDLE_PIECES:
+                return
+            rows = self.read_numbered(pieces[-_BUNDLE_PIECES:])
+            if estimated_bytes(rows) > _BUNDLE_BYTES:
+                return
+            self._summarize(pieces[-_BUNDLE_PIECES:], _BUNDLE, rows.hint("rebalance"))
+
+    def _summarize(self, pieces: Sequence[Piece], kind: str, rows: DataFrame) -> None:
+        """Write a summary, and remove the long superseded ones that this object has written."""
+
+        def marker(piece: Piece) -> str:
+            return f"{self.path}/_commits/sums/{'.'.join(map(str, piece))}"
+
+        writes = sum(piece.writes for piece in pieces)
+        summary = Piece(pieces[0].first, pieces[-1].last, writes, kind, uuid.uuid4().hex)
+        self._save(rows, summary)
+        now, last_used = time.monotonic(), self._own_summaries
+        last_used |= dict.fromkeys({summary} | last_used.keys() & self.pieces(), now)
+        create_marker(self.spark, marker(summary))
+        for piece, used in list(last_used.items()):
+            if now - used > KEEP_SUPERSEDED_SECONDS and last_used.pop(piece, None):
+                remove_own(self.spark, marker(piece))
+                remove_own(self.spark, f"{self.path}/{piece.folder}")
 
 
 class KeyedTable:
@@ -166,8 +231,9 @@ class KeyedTable:
 
     An upsert therefore costs as much as its increment, however large the table is. ``merge``
     reduces journal rows, which carry a rising ``commit_no``, to one row per key. It must give the
-    same result when some of its input has been merged before, because every ``compact_after``
-    increments the merged rows are written out in their place.
+    same result when some of its input has been merged before: every ``compact_after`` writes, the
+    table is written anew if its increments have half as many rows as it had. Merged rows for which
+    the SQL condition ``forgettable`` holds are then left out.
     """
 
     def __init__(
@@ -175,16 +241,21 @@ class KeyedTable:
         journal: Journal,
         merge: Callable[[DataFrame], DataFrame],
         compact_after: int = COMPACT_AFTER,
+        forgettable: str = "false",
     ):
         self.journal = journal
         self.merge = merge
         self.compact_after = compact_after
+        self.forgettable = forgettable
 
     def upsert(self, label: str, increment: DataFrame) -> DataFrame:
         """Apply an increment once per label. Returns the increment as stored."""
         stored = self.journal.append(label, increment)
-        if len(self.journal.live_commits()) > self.compact_after:
-            self.compact()
+        base, *increments = self.journal.pieces()
+        if increments and sum(piece.writes for piece in increments) % self.compact_after == 0:
+            added, before = (self.journal.read_numbered(at).count() for at in (increments, [base]))
+            if 2 * added > before:
+                self.compact()
         return stored
 
     def read(
@@ -197,21 +268,29 @@ class KeyedTable:
         are needed; the others may then be left out, which spares them the merge. ``columns`` are
         SQL expressions to narrow the rows to first, if ``merge`` can do without the rest.
         """
-        commits = self.journal.live_commits(before)
-        rows = self.journal.read_numbered(commits)
+        pieces = self.journal.pieces(before)
+        rows = self.journal.read_numbered(pieces)
         if columns:
             rows = rows.selectExpr(*columns, COMMIT)
         if only is not None:
             rows = narrow_to(rows, only)
-        merged = self.merge(rows) if any(commit.kind == _APPEND for commit in commits) else rows
+        merged = rows if _is_merged(pieces) else self.merge(rows)
         return merged.select([name for name in rows.columns if name != COMMIT])
 
     def compact(self) -> None:
-        """Write the merged rows in place of their increments. Those that come meanwhile stay."""
-        commits = self.journal.live_commits()
-        if commits and commits[-1].kind != _REPLACE:
-            merged = self.merge(self.journal.read_numbered(commits))
-            self.journal.replace(f"compaction-{commits[-1].position}", merged, up_to=commits[-1])
+        """Write the merged rows in place of their increments."""
+        self.journal.compact(
+            lambda rows: self.merge(rows).where(f"({self.forgettable}) IS NOT TRUE")
+        )
+
+
+def _is_merged(pieces: Sequence[Piece]) -> bool:
+    return all(piece.kind == _COMPACTION for piece in pieces)
+
+
+def _index(commits: Sequence[Commit], label: str) -> int | None:
+    escaped = _escape(label)
+    return next((at for at in reversed(range(len(commits))) if commits[at].label == escaped), None)
 
 
 def _next_position(commits: Sequence[Commit]) -> int:

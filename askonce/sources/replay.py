@@ -1,53 +1,68 @@
 """Feed archived tables, unchanged and in arrival order, to a streaming job.
 
-In one delivery the tables are streamed from where they lie, which is the cheapest way through a
-backlog. In several, they are copied to an inbox range by range. The caller runs its job on what
-is available before it takes the next delivery, so each further run resumes from a checkpoint.
+An archive's files are in no particular order, so a limit on files per micro-batch would mix up the
+rows. Tables that fit one micro-batch are streamed from where they lie. Larger ones are cut into
+ranges of their order in one pass, and the ranges are moved to an inbox one by one. The caller runs
+its job on each delivery before it takes the next, so each further run resumes from a checkpoint.
 """
 
+import math
 from collections.abc import Iterator
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askonce.operators.ordered import cuts_passed
+from askonce.operators.skew import estimated_bytes
 from askonce.schemas import TABLES
+from askonce.sources.folders import list_names, make_folder, move_own
 from askonce.sources.tables import read_tables, stream_path
+from askonce.sources.topics import batch_bytes
 from askonce.sources.workspace import new_workspace
 
 
-def spans(rows: DataFrame, position: Column, count: int) -> list[Column]:
-    """Conditions that cut rows into ``count`` rising ranges of about equal size."""
+def needed_deliveries(at_least: int, *tables: DataFrame) -> int:
+    """Enough deliveries for each to fit a micro-batch."""
+    size = sum(map(estimated_bytes, tables))
+    return max(at_least, math.ceil(size / batch_bytes(tables[0].sparkSession)))
+
+
+def delivery_number(rows: DataFrame, position: str, count: int) -> Column:
+    """Numbers below ``count`` that cut rows into rising ranges of about equal size."""
     fractions = [cut / count for cut in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(position, fractions, 100)).first()[0] if fractions else []
-    edges = [None, *(cuts or [None] * len(fractions)), None]
-    everything = F.lit(True)
-    return [
-        (everything if low is None else position > low)
-        & (everything if high is None else position <= high)
-        for low, high in pairwise(edges)
-    ]
+    cuts = rows.agg(F.percentile_approx(position, fractions, 100 * count)).first()[0]
+    return F.coalesce(cuts_passed(position, sorted(set(cuts or [0]))), F.lit(0))
+
+
+def last_positions(spark: SparkSession, data_dir: str, *names: str) -> list[int | None]:
+    """The highest ``seq`` of each named table, where its stream will end; none if it is empty."""
+    return [table.agg(F.max("seq")).first()[0] for table in read_tables(spark, data_dir, *names)]
 
 
 def deliver(
     spark: SparkSession, data_dir: str, *names: str, deliveries: int = 1
 ) -> Iterator[list[str]]:
-    """Yield the paths to stream the named tables from, after each delivery.
+    """Yield the paths to stream the named tables from, after each of at least so many deliveries.
 
-    All tables are cut at the same values of their first column, which tells their order of
-    arrival, so their streams stay in step.
+    All tables are cut at the same values of their first column, which tells their order of arrival.
     """
+    tables = read_tables(spark, data_dir, *names)
+    deliveries = needed_deliveries(deliveries, *tables)
     if deliveries == 1:
         yield [stream_path(data_dir, name) for name in names]
         return
-    inboxes = [new_workspace(spark, "inbox") for _ in names]
-    tables = [
-        table.withColumn("_arrival", table[0]) for table in read_tables(spark, data_dir, *names)
-    ]
-    for span in spans(tables[0], F.col("_arrival"), deliveries):
-        for table, inbox in zip(tables, inboxes):
-            table.where(span).drop("_arrival").write.mode("append").parquet(inbox)
-        yield inboxes
+    tables = [table.withColumn("_arrival", table[0]) for table in tables]
+    number = delivery_number(tables[0], "_arrival", deliveries)
+    folders = [new_workspace(spark, "replay") for _ in names]
+    for table, folder in zip(tables, folders):
+        ranges = table.withColumn("delivery", number).drop("_arrival")
+        ranges.write.partitionBy("delivery").parquet(f"{folder}/staged")
+        make_folder(spark, f"{folder}/inbox")
+    for due in range(deliveries):
+        for folder in folders:
+            if f"delivery={due}" in list_names(spark, f"{folder}/staged"):
+                move_own(spark, f"{folder}/staged/delivery={due}", f"{folder}/inbox/{due}")
+        yield [f"{folder}/inbox/*" for folder in folders]
 
 
 def replay(

@@ -1,15 +1,26 @@
 """Keyed records, the unit that topics carry: ``record_key`` text and ``payload`` bytes."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from askonce.functions.clock import from_epoch_micros
+from askonce.sources.folders import make_folder
 
 # The largest record that a Kafka producer sends by default.
 MAX_RECORD_BYTES = 1_048_576
 
 REJECTS = "seq bigint, record_key string, payload binary, reason string"
 
+# By default, a micro-batch takes this much of a backlog for each core of the cluster.
+BATCH_BYTES_PER_CORE = 16 << 20
+BATCH_RECORDS_PER_CORE = 100_000
+
+# File options for input that comes in bounded deliveries, whose files have no order to cut by.
+WHOLE_DELIVERY = {"maxBytesPerTrigger": str(2**62)}
+
 # Offsets count within a partition. They are spaced this far apart to be unique across a topic.
 _MAX_PARTITIONS = 1 << 16
 
@@ -43,11 +54,56 @@ def to_kafka(records: DataFrame) -> DataFrame:
     return records.selectExpr("record_key AS key", "payload AS value", header)
 
 
-def read_feed(spark: SparkSession, source: str, options: dict[str, str], schema: str) -> DataFrame:
+def batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of files a micro-batch takes by default."""
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def feed_options(spark: SparkSession, source: str, options: dict[str, str]) -> dict[str, str]:
+    """The options over defaults that read a feed from its start, in bounded micro-batches."""
+    cores, given = spark.sparkContext.defaultParallelism, {name.lower() for name in options}
+    if source == "kafka":
+        # Without minPartitions, each of a topic's few partitions is decoded by a single task.
+        defaults = {
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": BATCH_RECORDS_PER_CORE * cores,
+            "minPartitions": cores,
+        }
+    else:
+        # Without maxFileAge, files a week older than the newest are passed over.
+        defaults = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+        if "maxfilespertrigger" not in given:
+            defaults["maxBytesPerTrigger"] = batch_bytes(spark)
+    unset = {name: str(value) for name, value in defaults.items() if name.lower() not in given}
+    return unset | options
+
+
+def read_feed(
+    spark: SparkSession, source: str, options: dict[str, str], schema: str | StructType
+) -> DataFrame:
     """A stream of records from a Kafka topic, or from a folder of files with this schema."""
-    reader = spark.readStream.format(source)
-    if source != "kafka":
-        return reader.schema(schema).load(**options)
-    # Otherwise each of a topic's few partitions, however busy, is decoded by a single task.
-    reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
-    return from_kafka(reader.load(**options))
+    reader = spark.readStream.format(source).options(**feed_options(spark, source, options))
+    return from_kafka(reader.load()) if source == "kafka" else reader.schema(schema).load()
+
+
+def publish(records: DataFrame, sink: str, options: dict[str, str], producer: str = "") -> None:
+    """Append records, at least once, to a Kafka topic or to a folder that stands for one.
+
+    In a folder they lie beneath their ``producer``. They need distinct keys there, since they all
+    get the one ``seq`` that follows the topic's highest.
+    """
+    if sink == "kafka":
+        to_kafka(records).write.format(sink).options(**options).save()
+    elif not records.isEmpty():
+        topic = read_published(records.sparkSession, options["path"], "seq bigint", sink)
+        position = F.lit((topic.agg(F.max("seq")).first()[0] or 0) + 1).cast("long")
+        folder = f"{options['path']}/{producer}/{uuid.uuid4().hex}"
+        records.withColumn("seq", position).write.save(format=sink, **options | {"path": folder})
+
+
+def read_published(
+    spark: SparkSession, folder: str, schema: str, file_format: str = "parquet"
+) -> DataFrame:
+    """All records in a folder that stands for a topic, or in one producer's part of it."""
+    make_folder(spark, folder)
+    return spark.read.load(folder, file_format, schema, recursiveFileLookup=True)

@@ -1,5 +1,6 @@
 """Jobs that poll a bucket for new files of postings. Each file is taken once, across restarts."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from askonce.sources.tables import read_table, read_tables
 from askonce.sources.workspace import new_workspace, persisted
 from askonce.streaming.runner import EVERY_MINUTE, start_batches
 
+HIDDEN_NAME = "hidden_name"
+
 _PLACE = "file_path string, line_no int"
 
 
@@ -46,9 +49,10 @@ class FileIngest:
 class FileEnrichment:
     """Enrich valid lines in the order in which they landed, into JSON-lines files in ``output``."""
 
-    def __init__(self, cache: CacheStore, service: Service, path: str):
+    def __init__(self, cache: CacheStore, service: Service, path: str, fold_keys: bool = False):
         self._cache = cache
         self._service = service
+        self._fold_keys = fold_keys
         self._path = path
         self.output = PostingOutput(cache.log.spark, f"{path}/output", _PLACE, "json")
 
@@ -58,15 +62,18 @@ class FileEnrichment:
 
     def _enrich(self, postings: DataFrame, label: str) -> None:
         arrival = F.struct("landed_us", "file_path", "line_no")
-        rows = for_enrichment(postings).withColumn("arrival", arrival)
+        rows = for_enrichment(postings, self._fold_keys).withColumn("arrival", arrival)
         spec = seniority_enrichment(order="arrival")
-        with enrich(rows, spec, self._cache, self._service, label) as enriched:
-            served_by_cache = F.col("matched") & is_resolved()
-            self.output.append(label, blank_scrape_details(enriched, served_by_cache))
+        enriched = enrich(rows, spec, self._cache, self._service, label)
+        served_by_cache = F.col("matched") & is_resolved()
+        self.output.append(label, blank_scrape_details(enriched, served_by_cache))
 
 
 def line_quarantine(spark: SparkSession, path: str) -> Journal:
-    """The invalid lines of the job at ``path``, with file, line number and reason."""
+    """The invalid lines of the job at ``path``, with file, line number and reason.
+
+    A file that Spark cannot read because of its name has one row without a line.
+    """
     return Journal(spark, f"{path}/quarantine", f"{LINES}, reason string")
 
 
@@ -99,5 +106,16 @@ def _poll_postings(
         with bucket.numbered(batch) as lines, persisted(triage(lines, "line")) as decoded:
             quarantine.append(label, decoded.where("reason IS NOT NULL"))
             handle(decoded.where("reason IS NULL").drop("line", "reason"), label)
+        _report_hidden(bucket, quarantine)
 
+    _report_hidden(bucket, quarantine)
     return start_batches(bucket.watch(), on_lines, f"{path}/checkpoint", poll)
+
+
+def _report_hidden(bucket: Bucket, quarantine: Journal) -> None:
+    if paths := bucket.hidden_paths():
+        rows = [(path, None, None, HIDDEN_NAME) for path in paths]
+        hidden = bucket.spark.createDataFrame(rows, quarantine.schema)
+        reported = quarantine.read().where(F.col("reason") == HIDDEN_NAME)
+        if not (new := hidden.join(reported, "file_path", "left_anti")).isEmpty():
+            quarantine.append(f"hidden-{uuid.uuid4().hex}", new)

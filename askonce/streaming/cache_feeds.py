@@ -35,16 +35,21 @@ def apply_cache_records(
     reason = F.expr(f"coalesce(nullif(reason, '{NULL_RECORD}'), 'no_key')")
     concurrently(
         decoded.sparkSession,
-        lambda: cache.write(f"{label}-feed", updates, source="feed"),
+        lambda: cache.follow_feed(label, updates),
         lambda: quarantine.append(label, decoded.where(~usable).withColumn("reason", reason)),
     )
 
 
+def cache_quarantine(spark: SparkSession, path: str) -> Journal:
+    """The invalid and keyless records that the pre-warming stream at ``path`` has set aside."""
+    return Journal(spark, f"{path}/quarantine", REJECTS)
+
+
 def start_prewarm(
     feed: DataFrame, cache: CacheStore, path: str, poll: str | None = None
 ) -> StreamingQuery:
     """Load a stream of raw cache records, keeping the checkpoint and quarantine under ``path``."""
-    quarantine = Journal(feed.sparkSession, f"{path}/quarantine", REJECTS)
+    quarantine = cache_quarantine(feed.sparkSession, path)
 
     def load(decoded: DataFrame, label: str) -> None:
         with persisted(decoded):

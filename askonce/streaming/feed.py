@@ -8,11 +8,11 @@ from askonce.operators.enrich import enrich
 from askonce.schemas import POSTING, POSTING_FIELDS, TABLES
 from askonce.seniority import (
     blank_scrape_details,
-    decode_postings,
     encode_postings,
     for_enrichment,
     open_cache,
     seniority_enrichment,
+    triage,
     with_reason_if_unresolved,
 )
 from askonce.settings import Settings, configured_service, load_settings
@@ -20,9 +20,9 @@ from askonce.sources.cache_store import CacheStore
 from askonce.sources.journal import Journal
 from askonce.sources.replay import deliver
 from askonce.sources.tables import stream_path
-from askonce.sources.topics import REJECTS, read_feed, record_bytes, to_kafka
+from askonce.sources.topics import REJECTS, WHOLE_DELIVERY, publish, read_feed, record_bytes
 from askonce.sources.workspace import new_workspace, persisted
-from askonce.streaming.cache_feeds import apply_cache_records
+from askonce.streaming.cache_feeds import cache_quarantine, start_prewarm
 from askonce.streaming.runner import start_batches
 
 # Settings for a run over recorded input that stops by itself and calls no real service.
@@ -46,25 +46,40 @@ class FeedEnrichment:
         spark = cache.log.spark
         schema = f"{REJECTS}, verdict string"
         self.records = Journal(spark, f"{path}/records", schema, partition_by=["verdict"])
-        self.cache_rejects = Journal(spark, f"{path}/cache_rejects", REJECTS)
+        self.cache_rejects = cache_quarantine(spark, f"{path}/prewarm")
         self.cache = cache
-        self._checkpoint = f"{path}/checkpoint"
+        self._path = path
         self._settings = settings
         self._service = configured_service(settings)
         for store in (cache.log, self.records, self.cache_rejects):
             store.create_if_missing()
 
     def start(self, postings: DataFrame, cache_feed: DataFrame | None = None) -> StreamingQuery:
-        """Enrich a stream of raw records. In each micro-batch, cache records are applied first."""
-        columns = ("seq", "produced_at", "record_key", "payload")
-        records = postings.selectExpr(*columns, "false AS for_cache")
-        if cache_feed is not None:
-            records = records.unionByName(cache_feed.selectExpr(*columns, "true AS for_cache"))
-        # A valid posting can be encoded again if it is rejected later, so its bytes are let go.
-        payload = F.expr("if(for_cache OR reason IS NOT NULL, payload, NULL)")
-        decoded = decode_postings(records).withColumn("payload", payload)
+        """Enrich a stream of raw records; see :meth:`start_decoded`."""
+        decoded = triage(postings.select("seq", "record_key", "payload"))
+        return self.start_decoded(decoded, cache_feed)
+
+    def start_decoded(
+        self, decoded: DataFrame, cache_feed: DataFrame | None = None
+    ) -> StreamingQuery:
+        """Enrich a stream of records that have been through :func:`askonce.seniority.triage`.
+
+        The cache feed's whole backlog is loaded before the first posting. While the job polls, that
+        is done again before every micro-batch, so no answer that the feed holds is paid for.
+        """
         poll = self._settings["stream"]["poll"]
-        return start_batches(decoded, self._handle, self._checkpoint, poll)
+
+        def catch_up() -> None:
+            if cache_feed is not None:
+                start_prewarm(cache_feed, self.cache, f"{self._path}/prewarm").awaitTermination()
+
+        def on_batch(batch: DataFrame, label: str) -> None:
+            if poll:
+                catch_up()
+            self._handle(batch, label)
+
+        catch_up()
+        return start_batches(decoded, on_batch, f"{self._path}/checkpoint", poll)
 
     def output(self) -> DataFrame:
         """The enriched records so far: ``seq``, the cache key and the posting as JSON."""
@@ -82,21 +97,34 @@ class FeedEnrichment:
 
     def _handle(self, decoded: DataFrame, label: str) -> None:
         with persisted(decoded):
-            cache_records = decoded.where("for_cache")
-            if cache_records.count():
-                apply_cache_records(cache_records, self.cache, self.cache_rejects, label)
-            written = self._enrich(decoded.where("NOT for_cache"), label)
+            written = self._enrich(decoded, label)
         if topic := self._settings["output"]["kafka"]:
-            to_kafka(written.where(_ENRICHED)).write.format("kafka").options(**topic).save()
+            publish(written.where(_ENRICHED), "kafka", topic)
+        if (sink := self._settings["answers"])["format"]:
+            publish(self._answers(label), sink["format"], sink["options"], sink["producer"])
 
     def _enrich(self, decoded: DataFrame, label: str) -> DataFrame:
         valid, invalid = decoded.where("reason IS NULL"), decoded.where("reason IS NOT NULL")
-        postings = for_enrichment(valid.select("seq", *POSTING_FIELDS))
-        with enrich(postings, seniority_enrichment(), self.cache, self._service, label) as enriched:
-            outgoing = self._encode(enriched)
-            records = outgoing.unionByName(invalid.select(outgoing.columns))
-            verdict = F.expr("if(reason IS NULL, 'enriched', 'rejected')")
-            return self.records.append(label, records.withColumn("verdict", verdict))
+        fold_keys = self._settings["stores"]["fold_keys"]
+        postings = for_enrichment(valid.select("seq", *POSTING_FIELDS), fold_keys)
+        enriched = enrich(postings, seniority_enrichment(), self.cache, self._service, label)
+        outgoing = self._encode(enriched)
+        records = outgoing.unionByName(invalid.select(outgoing.columns))
+        verdict = F.expr("if(reason IS NULL, 'enriched', 'rejected')")
+        return self.records.append(label, records.withColumn("verdict", verdict))
+
+    def _answers(self, label: str) -> DataFrame:
+        """The postings that asked in a batch, with their answers, as records for a cache feed."""
+        asked = self.cache.log.history([label]).selectExpr(
+            "seq", "written_at AS produced_at", "cache_key", "posting.*"
+        )
+        if not self._settings["output"]["keep_scrape_details"]:
+            before = self.cache.entries("seniority", before=label, only=asked)
+            asked = asked.join(
+                before.selectExpr("cache_key", "true AS matched"), "cache_key", "left"
+            )
+            asked = blank_scrape_details(asked, F.col("matched").isNotNull())
+        return encode_postings(asked, "produced_at")
 
     def _encode(self, enriched: DataFrame) -> DataFrame:
         """Records with a ``reason`` unless they may go out. Unresolved ones are as they came."""
@@ -118,18 +146,21 @@ def open_feed_enrichment(spark: SparkSession, settings: Settings) -> FeedEnrichm
     return FeedEnrichment(cache, stores["root"], settings)
 
 
-def start_feed_enrichment(spark: SparkSession, settings: Settings) -> StreamingQuery:
-    """Start, or resume, the application that the settings describe."""
+def configured_cache_feed(spark: SparkSession, settings: Settings) -> DataFrame | None:
+    """The stream that the ``[cache_feed]`` section describes, if any."""
+    section = settings["cache_feed"]
+    if not section["format"]:
+        return None
+    return read_feed(spark, section["format"], section["options"], TABLES["cache_feed"])
 
-    def feed(section: str, table: str) -> DataFrame:
-        source = settings[section]
-        return read_feed(spark, source["format"], source["options"], TABLES[table])
 
-    job = open_feed_enrichment(spark, settings)
+def start_feed_enrichment(spark: SparkSession, settings: Settings) -> StreamingQuery:
+    """Start, or resume, the application that the settings describe."""
+    job, section = open_feed_enrichment(spark, settings), settings["postings"]
     if settings["stores"]["rebuild_cache_on_start"]:
         job.cache.compact()
-    cache_feed = feed("cache_feed", "cache_feed") if settings["cache_feed"]["format"] else None
-    return job.start(feed("postings", "posting_feed"), cache_feed)
+    postings = read_feed(spark, section["format"], section["options"], TABLES["posting_feed"])
+    return job.start(postings, configured_cache_feed(spark, settings))
 
 
 def enrich_feed_stream(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
@@ -137,7 +168,7 @@ def enrich_feed_stream(spark: SparkSession, data_dir: str, deliveries: int = 1)
     stores = {"root": new_workspace(spark, "feed-enrichment")}
     cache_feed = {"format": "parquet", "options": {"path": stream_path(data_dir, "cache_feed")}}
     for (inbox,) in deliver(spark, data_dir, "posting_feed", deliveries=deliveries):
-        postings = {"options": {"path": inbox}}
+        postings = {"options": {"path": inbox, **WHOLE_DELIVERY}}
         settings = load_settings(stores=stores, postings=postings, cache_feed=cache_feed, **DRY_RUN)
         start_feed_enrichment(spark, settings).awaitTermination()
     return open_feed_enrichment(spark, settings).enriched_postings()

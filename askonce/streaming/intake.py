@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from askonce.functions.postings import is_askable, level
 from askonce.functions.urls import last_path_segment
+from askonce.operators.json_records import encode_json
 from askonce.operators.narrow import narrow_to
 from askonce.operators.reduce import first_sightings
 from askonce.schemas import POSTING_FIELDS, TABLES
@@ -14,8 +15,8 @@ from askonce.sources.folders import make_folder
 from askonce.sources.journal import Journal
 from askonce.sources.replay import replay
 from askonce.sources.tables import read_table
-from askonce.sources.workspace import new_workspace
-from askonce.streaming.runner import start_updates, triggered
+from askonce.sources.workspace import new_workspace, persisted
+from askonce.streaming.runner import apart, start_updates, together, triggered
 
 QUEUE = "cache_key string, seq bigint, request_id string, company string, title string"
 
@@ -31,11 +32,22 @@ def start_decoding(feed: DataFrame, path: str, poll: str | None = None) -> Strea
 def start_dropping_resends(
     postings: DataFrame, output: Journal, checkpoint: str, poll: str | None = None
 ) -> StreamingQuery:
-    """Pass on only the first of postings that agree in all seven fields, however far apart."""
-    firsts = first_sightings(postings.withColumn("seniority", level()), POSTING_FIELDS, "seq")
-    return start_updates(
-        firsts, lambda rows, label: output.append(label, rows), output, checkpoint, poll
-    )
+    """Pass on only the first of postings that agree in all seven fields, however far apart.
+
+    The state holds a SHA-256 of the fields and the first ``seq``, and no text. The postings travel
+    beside it, and those whose ``seq`` it reports are kept.
+    """
+    postings = postings.withColumn("seniority", level())
+    digest = F.unhex(F.sha2(encode_json(POSTING_FIELDS), 256)).alias("digest")
+    firsts = first_sightings(postings.select(digest, "seq"), ["digest"], "seq").select("seq")
+
+    def append(batch: DataFrame, label: str) -> None:
+        with persisted(batch):
+            batch.count()
+            arrived, passing = apart(batch)
+            output.append(label, arrived.join(passing, "seq", "left_semi"))
+
+    return start_updates(together([postings, firsts]), append, output, checkpoint, poll)
 
 
 def start_queueing(

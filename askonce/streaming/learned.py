@@ -1,18 +1,25 @@
 """Enrich a stream with a model that learns from the cache, and pay only where it is unsure."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from askonce.functions.postings import is_graded
 from askonce.operators.enrich import HIT, LOOKUP, apply_answers, ask, first_misses, probe
 from askonce.outputs import ARRIVAL, PostingOutput
-from askonce.plans.models.title_levels import SKIP_CONFIDENCE, LevelModel, training_examples
+from askonce.plans.models.title_levels import (
+    SKIP_CONFIDENCE,
+    LevelModel,
+    example_counts,
+    training_examples,
+)
 from askonce.seniority import cache_from_log, for_enrichment, seniority_enrichment
 from askonce.service.client import Service
 from askonce.service.standins import TitleWordStandIn
 from askonce.sources.cache_store import CacheStore
-from askonce.sources.journal import Journal
+from askonce.sources.folders import create_marker, list_names
+from askonce.sources.journal import Journal, KeyedTable
 from askonce.sources.replay import replay
 from askonce.sources.tables import read_table
 from askonce.sources.workspace import new_workspace, persisted
@@ -30,6 +37,9 @@ class LearnedEnrichment:
     Predictions go to ``predictions`` and never into the cache, so the model learns from paid
     answers alone and a guess is made afresh when its key returns. In ``output``, postings that
     got their level from the model have the outcome ``predicted`` and a ``confidence``.
+
+    The cache's titles are read once. From then on, each batch adds its answers to a table of
+    counts, from which the model is trained. Models are saved, so a restart goes on with the latest.
     """
 
     def __init__(
@@ -43,8 +53,10 @@ class LearnedEnrichment:
         self._service = service
         self._confidence = confidence
         self._checkpoint = f"{path}/checkpoint"
+        counts = Journal(spark, f"{path}/counts", "title string, seniority int, weight bigint")
+        self._counts = KeyedTable(counts, _add_up)
+        self._models = f"{path}/models"
         self._model: LevelModel | None = None
-        self._new_answers = 0
 
     def start(self, postings: DataFrame, poll: str | None = None) -> StreamingQuery:
         """Follow a stream of postings."""
@@ -58,7 +70,9 @@ class LearnedEnrichment:
             answered = ask(misses.join(guessed, "cache_key", "left_anti"), self._service, spec)
             stored = cache.write(label, cache.answer_records(answered, "seq"))
             paid = cache.askers(stored, probed.schema["seq"], "seniority")
-            self._new_answers += paid.where(is_graded()).count()
+            self._counts.upsert(
+                label, example_counts(training_examples(stored.select("posting.*")))
+            )
             answers = paid.unionByName(guessed, allowMissingColumns=True)
             self.output.append(label, _mark_predicted(apply_answers(probed, answers, spec)))
 
@@ -68,10 +82,18 @@ class LearnedEnrichment:
         return self.predictions.append(label, sure.withColumn("seniority", F.col("predicted")))
 
     def _current_model(self, label: str) -> LevelModel:
-        if self._model is None or self._new_answers > RETRAIN_GROWTH * self._model.examples:
+        spark, counts = self._cache.log.spark, self._counts
+        if not counts.journal.commits():
             entries = self._cache.entries("title", "seniority", before=label)
-            self._model = LevelModel.fit(training_examples(entries))
-            self._new_answers = 0
+            counts.upsert("cached", example_counts(training_examples(entries)))
+        if self._model is None and (saved := list_names(spark, f"{self._models}/finished")):
+            self._model = LevelModel.load(spark, f"{self._models}/{saved[-1]}")
+        examples = counts.journal.read().agg(F.sum("weight")).first()[0] or 0
+        if self._model is None or examples > (1 + RETRAIN_GROWTH) * self._model.examples:
+            name = f"{examples:019d}-{uuid.uuid4().hex}"
+            self._model = LevelModel.fit_counts(counts.read())
+            self._model.save(spark, f"{self._models}/{name}")
+            create_marker(spark, f"{self._models}/finished/{name}")
         return self._model
 
 
@@ -85,6 +107,10 @@ def stream_learned_enrichment(spark: SparkSession, data_dir: str, deliveries: in
     return job.output.enriched().select("seq", "cache_key", "seniority", "outcome", "confidence")
 
 
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("title", "seniority").agg(F.sum("weight").alias("weight"))
+
+
 def _mark_predicted(enriched: DataFrame) -> DataFrame:
     from_model = F.col("confidence").isNotNull() & F.col("outcome").isin(LOOKUP, HIT)
     return enriched.withColumns(

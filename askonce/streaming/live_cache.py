@@ -1,10 +1,12 @@
 """Enrich postings while other writers keep setting and deleting cache entries.
 
-Postings and cache records share one ``seq`` order, so within a micro-batch each posting must see
-exactly the records before it. Every record starts a new *era* for its key, and the usual rule,
+Postings and cache records share one ``seq`` order and are followed in step, and each posting must
+see exactly the records before it. Every record starts a new *era* for its key, and the usual rule,
 that the first miss asks and later postings share the answer, is applied per era.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,12 +17,15 @@ from askonce.operators.ordered import asof_join
 from askonce.operators.reduce import last_per_key
 from askonce.operators.skew import join_per_key
 from askonce.outputs import PostingOutput
+from askonce.schemas import TABLES
 from askonce.seniority import STAND_IN, for_enrichment, log_states, open_cache, seniority_enrichment
 from askonce.service.client import Service
 from askonce.sources.cache_store import SERVICE, CacheStore
-from askonce.sources.replay import replay
+from askonce.sources.replay import last_positions, replay
 from askonce.sources.workspace import new_workspace, persisted
-from askonce.streaming.runner import start_together
+from askonce.streaming.in_step import InStep
+
+LIVE_TABLES = ("postings", "cache_log")
 
 # The era of what the cache held before the micro-batch.
 _BEFORE_BATCH = -(2**63)
@@ -67,15 +72,22 @@ class LiveEnrichment:
         self.output = PostingOutput(cache.log.spark, f"{path}/output")
         self._cache = cache
         self._service = service
-        self._checkpoint = f"{path}/checkpoint"
+        schemas = [TABLES[name] for name in LIVE_TABLES]
+        self._streams = InStep(cache.log.spark, path, schemas, self._enrich)
 
-    def start(self, postings: DataFrame, log: DataFrame, poll: str | None = None) -> StreamingQuery:
-        """Follow a stream of postings and a stream of cache log rows."""
-        return start_together([for_enrichment(postings), log], self._enrich, self._checkpoint, poll)
+    def start(
+        self,
+        postings: DataFrame,
+        log: DataFrame,
+        poll: str | None = None,
+        ends: Sequence[int | None] | None = None,
+    ) -> StreamingQuery:
+        """Follow a stream of postings and one of cache log rows; see :meth:`InStep.start`."""
+        return self._streams.start([postings, log], poll, ends)
 
     def _enrich(self, postings: DataFrame, log: DataFrame, label: str) -> None:
         cache, spec = self._cache, seniority_enrichment()
-        probed, updates = probe_live(postings, log, cache, label)
+        probed, updates = probe_live(for_enrichment(postings), log, cache, label)
         with persisted(probed), persisted(first_misses(probed, spec, ["era"])) as misses:
             # A call made now is newer than every record in the batch, so it serves all of a key's
             # eras. It is logged at the last miss, the only one that a later batch could build on.
@@ -94,6 +106,7 @@ def enrich_live_cache(
     """Enrich streamed postings while the streamed log keeps setting and deleting cache entries."""
     workspace = new_workspace(spark, "live-enrichment")
     job = LiveEnrichment(open_cache(spark, f"{workspace}/cache"), service, workspace)
-    for postings, log in replay(spark, data_dir, "postings", "cache_log", deliveries=deliveries):
-        job.start(postings, log).awaitTermination()
+    ends = last_positions(spark, data_dir, *LIVE_TABLES)
+    for postings, log in replay(spark, data_dir, *LIVE_TABLES, deliveries=deliveries):
+        job.start(postings, log, ends=ends).awaitTermination()
     return job.output.enriched().select("seq", "cache_key", "seniority", "outcome")

@@ -1,20 +1,22 @@
 """Hold postings whose level is unknown until the cache log supplies one, instead of losing them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from askonce.functions.postings import is_known
+from askonce.operators.narrow import narrow_to
 from askonce.operators.ordered import asof_join
-from askonce.operators.skew import join_per_key
-from askonce.schemas import POSTING_COLUMNS
+from askonce.schemas import POSTING_COLUMNS, TABLES
 from askonce.seniority import keyed, log_states, open_cache
 from askonce.sources.journal import Journal
 from askonce.sources.pending import PendingTable
-from askonce.sources.replay import replay
+from askonce.sources.replay import last_positions, replay
 from askonce.sources.workspace import new_workspace, persisted
-from askonce.streaming.live_cache import probe_live
-from askonce.streaming.runner import start_together
+from askonce.streaming.in_step import InStep
+from askonce.streaming.live_cache import LIVE_TABLES, probe_live
 
 _POSTING = f"seq bigint, cache_key string, {POSTING_COLUMNS}"
 
@@ -29,11 +31,18 @@ class ParkingLot:
         self.parked = PendingTable(spark, f"{path}/parked", _POSTING, key="seq", spread_by="seq")
         self.released = Journal(spark, f"{path}/released", f"{_POSTING}, release_seq bigint")
         self._cache = open_cache(spark, f"{path}/cache")
-        self._checkpoint = f"{path}/checkpoint"
+        schemas = [TABLES[name] for name in LIVE_TABLES]
+        self._streams = InStep(spark, path, schemas, self._advance)
 
-    def start(self, postings: DataFrame, log: DataFrame, poll: str | None = None) -> StreamingQuery:
-        """Follow a stream of postings and a stream of cache log rows."""
-        return start_together([keyed(postings), log], self._advance, self._checkpoint, poll)
+    def start(
+        self,
+        postings: DataFrame,
+        log: DataFrame,
+        poll: str | None = None,
+        ends: Sequence[int | None] | None = None,
+    ) -> StreamingQuery:
+        """Follow a stream of postings and one of cache log rows; see :meth:`InStep.start`."""
+        return self._streams.start([postings, log], poll, ends)
 
     def history(self) -> DataFrame:
         """Every posting that was ever parked, with the log row that released it, if any."""
@@ -42,14 +51,12 @@ class ParkingLot:
         return released.unionByName(waiting, allowMissingColumns=True)
 
     def _advance(self, postings: DataFrame, log: DataFrame, label: str) -> None:
-        probed, updates = probe_live(postings, log, self._cache, label)
+        probed, updates = probe_live(keyed(postings), log, self._cache, label)
         levels = log_states(self._cache.write(label, updates)).where(is_known())
-        firsts = levels.groupBy("cache_key").agg(F.expr("min(struct(seq, seniority)) AS release"))
-        waiting = self.parked.read(before=label)
+        waiting = narrow_to(self.parked.read(before=label), levels.select("cache_key"))
         with persisted(probed.where(~is_known()).select(waiting.columns)) as arrivals:
-            earlier = join_per_key(waiting, firsts, ["cache_key"], spread_by="seq", how="inner")
-            new = asof_join(arrivals, levels, "cache_key", "seq", "release", forward=True)
-            offered = earlier.unionByName(new)
+            parked = waiting.unionByName(arrivals)
+            offered = asof_join(parked, levels, "cache_key", "seq", "release", forward=True)
             leaving = offered.where("release IS NOT NULL").withColumns(
                 {"release_seq": F.col("release.seq"), "seniority": F.col("release.seniority")}
             )
@@ -59,6 +66,7 @@ class ParkingLot:
 def stream_park_and_release(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
     """Hold streamed postings without a level until the log brings one, and list who waited."""
     lot = ParkingLot(spark, new_workspace(spark, "parking"))
-    for postings, log in replay(spark, data_dir, "postings", "cache_log", deliveries=deliveries):
-        lot.start(postings, log).awaitTermination()
+    ends = last_positions(spark, data_dir, *LIVE_TABLES)
+    for postings, log in replay(spark, data_dir, *LIVE_TABLES, deliveries=deliveries):
+        lot.start(postings, log, ends=ends).awaitTermination()
     return lot.history()

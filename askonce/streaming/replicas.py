@@ -1,8 +1,8 @@
-"""Several enrichment streams at once, each on its own input partitions, sharing one cache.
+"""Several enrichment streams at once, each on its own partition of the input, sharing one cache.
 
-Each replica has its own checkpoint and outputs, so it decodes, writes, fails and resumes by
-itself. Replicas take turns only to consult the cache and the service. That way a key that
-arrives on several partitions is paid for once, and the rate limit holds for all of them together.
+A first stream decodes the feed and deals it out by cache key. Every key thus has one owner, so the
+replicas need no lock: they call the service at the same time and never pay for the same key. Each
+has its own checkpoint and outputs, and fails and resumes by itself.
 """
 
 from functools import reduce
@@ -11,29 +11,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from askonce.seniority import open_cache
+from askonce.operators.reduce import first_per_key
+from askonce.schemas import POSTING_FIELDS, TABLES
+from askonce.seniority import decode_postings, keyed, open_cache, triage
 from askonce.settings import Settings, load_settings
 from askonce.sources.cache_store import CacheStore
+from askonce.sources.folders import make_folder
 from askonce.sources.replay import replay
+from askonce.sources.tables import read_table, stream_path
+from askonce.sources.topics import WHOLE_DELIVERY, read_feed, read_published
 from askonce.sources.workspace import new_workspace
-from askonce.streaming.cache_feeds import start_prewarm
-from askonce.streaming.feed import DRY_RUN, FeedEnrichment
-from askonce.streaming.runner import await_all
+from askonce.streaming.feed import DRY_RUN, FeedEnrichment, configured_cache_feed
+from askonce.streaming.runner import await_all, triggered
 
 
 class Replicas:
-    """A group of :class:`FeedEnrichment` streams. Keep ``count`` the same across restarts."""
+    """A group of :class:`FeedEnrichment` streams. Keep ``count`` the same across restarts.
+
+    The rate limit of the settings is divided among them.
+    """
 
     def __init__(self, cache: CacheStore, path: str, settings: Settings, count: int):
+        rate_limit = settings["service"]["rate_limit"]
+        if 0 < rate_limit < count:
+            raise ValueError(f"a rate limit of {rate_limit} cannot be shared by {count} replicas")
+        each = settings | {"service": settings["service"] | {"rate_limit": rate_limit // count}}
         self.members = [
-            FeedEnrichment(cache, f"{path}/replica-{number}-of-{count}", settings)
+            FeedEnrichment(cache, f"{path}/replica-{number}-of-{count}", each)
             for number in range(count)
         ]
+        self._dealt = f"{path}/dealt-to-{count}"
+        self._settings = settings
+
+    def start(self, feed: DataFrame, pacing: dict[str, str] | None = None) -> list[StreamingQuery]:
+        """Deal a feed out and start the replicas, which read with the file options in ``pacing``.
 
-    def start(self, feed: DataFrame) -> list[StreamingQuery]:
-        """Deal all of a feed's partitions out among the replicas, and start them."""
-        owner = F.pmod("feed_partition", F.lit(len(self.members)))
-        return [each.start(feed.where(owner == number)) for number, each in enumerate(self.members)]
+        The first replica loads the cache feed of the settings for all, before any of them starts.
+        """
+        spark, settings = feed.sparkSession, self._settings
+        poll, folder = settings["stream"]["poll"], f"{self._dealt}/records"
+        decoded = keyed(triage(feed), settings["stores"]["fold_keys"])
+        owner = F.when(F.col("reason").isNull(), F.xxhash64("cache_key")).otherwise(F.col("seq"))
+        dealt = decoded.withColumn("replica", F.pmod(owner, len(self.members))).drop("cache_key")
+        make_folder(spark, folder)
+        writer = triggered(dealt, f"{self._dealt}/checkpoint", poll).partitionBy("replica")
+        queries = [writer.start(folder, "parquet")]
+        if not poll:
+            queries[0].awaitTermination()
+        options = {"path": folder, "recursiveFileLookup": "false", **(pacing or {})}
+        records = read_feed(spark, "parquet", options, dealt.schema)
+        for number, member in enumerate(self.members):
+            cache_feed = None if number else configured_cache_feed(spark, settings)
+            queries.append(member.start_decoded(records.where(f"replica = {number}"), cache_feed))
+        return queries
 
     def enriched_postings(self) -> DataFrame:
         """The output of all replicas, with the ``replica`` that wrote each posting."""
@@ -45,17 +75,55 @@ class Replicas:
 
 
 def enrich_concurrent_replicas(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
-    """Pre-warm one cache and enrich the whole recorded feed through it with concurrent replicas.
+    """Pre-warm one cache and enrich the whole recorded feed through it with concurrent replicas."""
+    cache_feed = {"format": "parquet", "options": {"path": stream_path(data_dir, "cache_feed")}}
+    settings = load_settings(cache_feed=cache_feed, output={"keep_scrape_details": True}, **DRY_RUN)
+    return _run_replicas(spark, data_dir, settings, count).enriched_postings()
+
+
+def cache_topic_handover(
+    spark: SparkSession,
+    data_dir: str,
+    count: int = 3,
+    deliveries: int = 1,
+    service: dict | None = None,
+) -> DataFrame:
+    """Let replicas publish their paid answers, and a later deployment reuse them from the topic.
 
-    As with any replicas, there is no order between partitions. A posting that has a level of its
-    own may therefore come just before or just after another replica's answer for its key.
+    The first deployment enriches the raw feed and the second the archive of postings. They share
+    only the cache topic. Returns the first record that each of them published for each key.
     """
+    topic = new_workspace(spark, "cache-topic")
+    read_table(spark, data_dir, "cache_feed").write.parquet(f"{topic}/outside")
+    wiring = {"format": "parquet", "options": {"path": topic}}
+    changes = DRY_RUN | {"cache_feed": wiring, "service": service or DRY_RUN["service"]}
+    first, second = (
+        load_settings(answers=wiring | {"producer": name}, **changes) for name in ("1", "2")
+    )
+    _run_replicas(spark, data_dir, first, count, deliveries)
+
+    workspace = new_workspace(spark, "next-deployment")
+    successor = FeedEnrichment(open_cache(spark, f"{workspace}/cache"), workspace, second)
+    valid = ("string(NULL) AS record_key", "binary(NULL) AS payload", "string(NULL) AS reason")
+    for (postings,) in replay(spark, data_dir, "postings", deliveries=deliveries):
+        cache_feed = configured_cache_feed(spark, second)
+        successor.start_decoded(postings.selectExpr("*", *valid), cache_feed).awaitTermination()
+
+    published = [
+        read_published(spark, f"{topic}/{number}", TABLES["cache_feed"]).selectExpr(
+            f"{number} AS deployment", "record_key AS cache_key", "seq", "payload"
+        )
+        for number in (1, 2)
+    ]
+    firsts = first_per_key(published[0].union(published[1]), ["deployment", "cache_key"], "seq")
+    return decode_postings(firsts).select("deployment", "cache_key", *POSTING_FIELDS)
+
+
+def _run_replicas(
+    spark: SparkSession, data_dir: str, settings: Settings, count: int, deliveries: int = 1
+) -> Replicas:
     workspace = new_workspace(spark, "replicas")
-    cache = open_cache(spark, f"{workspace}/cache")
-    for (cache_feed,) in replay(spark, data_dir, "cache_feed"):
-        start_prewarm(cache_feed, cache, f"{workspace}/prewarm").awaitTermination()
-    settings = load_settings(output={"keep_scrape_details": True}, **DRY_RUN)
-    replicas = Replicas(cache, workspace, settings, count)
-    for (feed,) in replay(spark, data_dir, "posting_feed"):
-        await_all(replicas.start(feed))
-    return replicas.enriched_postings()
+    replicas = Replicas(open_cache(spark, f"{workspace}/cache"), workspace, settings, count)
+    for (feed,) in replay(spark, data_dir, "posting_feed", deliveries=deliveries):
+        await_all(replicas.start(feed, WHOLE_DELIVERY))
+    return replicas

@@ -38,8 +38,7 @@ def start_enrichment(
     spec = seniority_enrichment()
 
     def on_postings(batch: DataFrame, label: str) -> None:
-        with enrich(batch, spec, cache, service, label) as enriched:
-            write(label, enriched)
+        write(label, enrich(batch, spec, cache, service, label))
 
     return start_batches(for_enrichment(postings), on_postings, checkpoint, poll)
 

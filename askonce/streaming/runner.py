@@ -11,7 +11,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from askonce.session import temporary_defaults
 from askonce.sources.folders import create_marker, list_names
 from askonce.sources.journal import Journal
-from askonce.sources.workspace import persisted
 
 EVERY_MINUTE = "1 minute"
 
@@ -73,26 +72,15 @@ def start_updates(
         return start_batches(stream, on_batch, checkpoint, poll)
 
 
-def start_together(
-    streams: Sequence[DataFrame],
-    handle: Callable[..., object],
-    checkpoint: str,
-    poll: str | None = None,
-) -> StreamingQuery:
-    """Call ``handle(*parts, label)`` with each stream's part of every micro-batch.
-
-    The streams run as one query, so that a single checkpoint holds all their positions.
-    """
-    names = [f"part{number}" for number in range(len(streams))]
-    wrapped = [stream.select(F.struct("*").alias(name)) for name, stream in zip(names, streams)]
-    combined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), wrapped)
+def together(streams: Sequence[DataFrame]) -> DataFrame:
+    """Several streams as one, with a struct column each, so that one checkpoint serves them all."""
+    wrapped = [each.select(F.struct("*").alias(f"part{n}")) for n, each in enumerate(streams)]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), wrapped)
 
-    def on_batch(batch: DataFrame, label: str) -> None:
-        with persisted(batch):
-            parts = [batch.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in names]
-            handle(*parts, label)
 
-    return start_batches(combined, on_batch, checkpoint, poll)
+def apart(batch: DataFrame) -> list[DataFrame]:
+    """Each stream's rows in a micro-batch of streams that run :func:`together`."""
+    return [batch.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in batch.columns]
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

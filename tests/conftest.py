@@ -69,18 +69,25 @@ def no_broadcast(spark):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def scales():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 4)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_dir(scales):
+    return f"{scales}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def large_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def medium_dir(scales):
+    return f"{scales}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_dir(scales):
+    return f"{scales}/sf0.1"
 
 
 @pytest.fixture(scope="session")

@@ -49,7 +49,7 @@ def test_backfill_bucket_and_stream_share_one_cache(spark, command, tmp_path, ca
     assert json.loads(landed)["seniority"] == 6
     feed = open_feed_enrichment(spark, load_settings(f"{tmp_path}/job.toml"))
     assert [row.seniority for row in feed.enriched_postings().collect()] == [6]
-    assert len(open_cache(spark, f"{tmp_path}/stores/cache").log.live_commits()) == 1
+    assert len(open_cache(spark, f"{tmp_path}/stores/cache").log.pieces()) == 1
 
 
 def test_run_writes_a_jobs_result(spark, command, tmp_path):

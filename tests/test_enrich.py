@@ -1,6 +1,7 @@
 """Batch enrichment: the result of each row, and above all the number of calls."""
 
 import os
+import re
 from functools import partial
 
 import pytest
@@ -48,8 +49,8 @@ class DiesOnce(ByTitle):
 
 def run(spark, postings, cache, service, label="run"):
     rows = keyed(table(spark, "postings", postings))
-    with enrich(rows, seniority_enrichment(), cache, service, label) as enriched:
-        ordered = sorted(enriched.select("seq", "outcome", "seniority", "matched").collect())
+    enriched = enrich(rows, seniority_enrichment(), cache, service, label)
+    ordered = sorted(enriched.select("seq", "outcome", "seniority", "matched").collect())
     return [row[1:] for row in ordered]
 
 
@@ -145,11 +146,13 @@ def test_batch_equals_row_by_row_and_shuffles_the_rows_once(spark, awkward_dir,
     wanted = model.enrich(read_rows(awkward_dir, "postings"), levels)
     postings, log = read_tables(spark, awkward_dir, "postings", "cache_log")
     cache = cache_from_log(log, str(tmp_path))
-    with enrich(keyed(postings), seniority_enrichment(), cache, calls.service(), "run") as enriched:
-        result = enriched.select("seq", "cache_key", "seniority", "outcome", "matched")
-        assert bag(result) == bag((row.posting["seq"], *row[1:]) for row in wanted)
-        above_probed_rows = plan_of(result).partition("InMemoryTableScan")[0]
-    assert "_salt" in above_probed_rows and "Exchange" not in above_probed_rows
+    enriched = enrich(keyed(postings), seniority_enrichment(), cache, calls.service(), "run")
+    result = enriched.select("seq", "cache_key", "seniority", "outcome", "matched")
+    plan = plan_of(result)
+    assert bag(result) == bag((row.posting["seq"], *row[1:]) for row in wanted)
+    (shuffle,) = re.findall("Exchange.*", plan.partition("FileScan")[0])
+    assert "_salt" in shuffle
+    assert "InMemoryRelation" not in plan and "location#" not in plan
     assert {key: level or 0 for key, level in levels_in(cache).items()} == levels
     assert set(calls.keys().values()) == {1}
 

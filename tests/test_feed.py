@@ -1,22 +1,35 @@
 """The streaming application: its output, its rejects, its bill and its recovery from crashes."""
 
+import time
+import uuid
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from askonce.seniority import open_cache
+from askonce.service.standins import KeyLengthStandIn
 from askonce.settings import load_settings
-from askonce.sources import journal
+from askonce.sources import journal, topics
 from askonce.sources.replay import replay
-from askonce.sources.topics import from_kafka, to_kafka
+from askonce.sources.topics import feed_options, from_kafka, to_kafka
 from askonce.streaming.cache_feeds import cache_prewarm
 from askonce.streaming.feed import enrich_feed_stream, open_feed_enrichment, start_feed_enrichment
-from askonce.streaming.replicas import Replicas, enrich_concurrent_replicas
+from askonce.streaming.replicas import Replicas, cache_topic_handover, enrich_concurrent_replicas
 from askonce.streaming.runner import await_all
 from tests import model
-from tests.support import START, arrow_table, bag, frame, posting, read_rows
+from tests.support import (
+    START,
+    arrow_table,
+    bag,
+    frame,
+    levels_in,
+    posting,
+    read_rows,
+    write_tables,
+)
 
 
 class Application:
@@ -38,14 +51,28 @@ class Application:
     def send(self, seq, payload, topic="postings", key=None):
         payload = model.encode(payload).encode() if isinstance(payload, dict) else payload
         record = {"seq": seq, "produced_at": START, "record_key": key, "payload": payload}
-        file = self.folder / topic / f"{seq}.parquet"
-        pq.write_table(arrow_table("posting_feed", [record]), file)
+        pq.write_table(arrow_table("posting_feed", [record]), self.folder / "upload")
+        (self.folder / "upload").rename(self.folder / topic / f"{seq}.parquet")
 
     def run(self):
         start_feed_enrichment(self.spark, self.settings).awaitTermination()
         return open_feed_enrichment(self.spark, self.settings)
 
 
+class WaitsForAnother(KeyLengthStandIn):
+    """Answers only once a second client is in a call too."""
+
+    def __init__(self, folder):
+        self.folder = Path(folder)
+
+    def call(self, requests):
+        (self.folder / uuid.uuid4().hex).touch()
+        deadline = time.monotonic() + 60
+        while len(list(self.folder.iterdir())) < 2 and time.monotonic() < deadline:
+            time.sleep(0.05)
+        return super().call(requests) if time.monotonic() < deadline else []
+
+
 def row_by_row(data_dir):
     warmed = model.prewarm({}, read_rows(data_dir, "cache_feed"))
     cache = {key: level for key, (level, _) in warmed.items()}
@@ -93,6 +120,43 @@ def test_every_record_is_written_or_rejected(spark, tmp_path, calls):
     assert bag(job.cache_rejects.read().select("reason")) == bag([("no_key",)])
 
 
+def test_backlogs_go_in_bounded_batches_and_the_caches_first(spark, tmp_path, calls, monkeypatch):
+    monkeypatch.setattr(topics, "BATCH_BYTES_PER_CORE", 1)
+    application = Application(spark, tmp_path, calls)
+    for seq, key in enumerate(["other", "A_CEO"]):
+        application.send(seq, posting(0, seniority=2), "cache_feed", key)
+        application.send(seq, posting(seq))
+    job = application.run()
+    assert bag(job.enriched_postings().select("seq", "seniority")) == bag([(0, 2), (1, 2)])
+    assert len(job.records.commits()) == 2 and not calls.batches()
+
+
+def test_polling_job_follows_the_cache_feed(spark, tmp_path, calls):
+    application = Application(spark, tmp_path, calls)
+    application.settings["stream"]["poll"] = "100 milliseconds"
+    query = start_feed_enrichment(spark, application.settings)
+    try:
+        application.send(1, posting(0, seniority=2), "cache_feed", "A_CEO")
+        application.send(1, posting(1))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    output = open_feed_enrichment(spark, application.settings).enriched_postings()
+    assert bag(output.select("seniority")) == bag([(2,)])
+
+
+def test_old_cache_records_undo_neither_deletes_nor_answers(spark, tmp_path, calls):
+    application = Application(spark, tmp_path, calls)
+    application.send(10, posting(0, seniority=5), "cache_feed", "set")
+    application.send(11, None, "cache_feed", "deleted")
+    application.send(12, None, "cache_feed", "A_CEO")
+    application.send(1, posting(1))
+    application.run()
+    for seq, key in enumerate(["set", "deleted", "A_CEO"], start=3):
+        application.send(seq, posting(0, seniority=1), "cache_feed", key)
+    assert levels_in(application.run().cache) == {"set": 5, "A_CEO": 6}
+
+
 def test_outside_writers_correct_and_delete_entries_between_batches(spark, tmp_path, calls):
     application = Application(spark, tmp_path, calls, keep_scrape_details=True)
     application.send(1, posting(1))
@@ -146,13 +210,46 @@ def test_replicas_pay_once_for_a_shared_key_across_restarts(spark, awkward_dir,
     assert sorted(handled) == [row["seq"] for row in read_rows(awkward_dir, "posting_feed")]
 
 
-def test_replicas_agree_with_one_stream_where_order_plays_no_part(spark, awkward_dir):
+def test_replicas_agree_with_one_stream(spark, awkward_dir):
     rows = enrich_concurrent_replicas(spark, awkward_dir).collect()
-    levels = {row.seq: row.seniority for row in rows}
-    assert len(levels) == len(rows) and {row.replica for row in rows} == {0, 1, 2}
-    for row in row_by_row(awkward_dir):
-        if model.is_askable(row.posting) and not row.posting["seniority"]:
-            assert levels.get(row.posting["seq"], 0) == row.level
+    assert {row.replica for row in rows} == {0, 1, 2}
+    wanted = [(row.posting["seq"], row.level) for row in row_by_row(awkward_dir) if row.level]
+    assert bag((row.seq, row.seniority) for row in rows) == bag(wanted)
+
+
+def test_replicas_call_at_once_and_read_only_their_own_records(spark, tmp_path, calls):
+    payloads = [model.encode(posting(seq, f"Co {seq}")).encode() for seq in range(20)]
+    write_tables(
+        tmp_path, posting_feed=[{"seq": n, "payload": at} for n, at in enumerate(payloads)]
+    )
+    service = calls.settings() | {"client": "tests.test_feed:WaitsForAnother", "workers": 1}
+    settings = load_settings(service=service, stream={"poll": ""})
+    replicas = Replicas(open_cache(spark, f"{tmp_path}/cache"), str(tmp_path), settings, count=2)
+    ((feed,),) = replay(spark, str(tmp_path), "posting_feed")
+    _, *queries = replicas.start(feed)
+    await_all(queries)
+    assert replicas.enriched_postings().count() == 20
+    assert sum(batch.numInputRows for each in queries for batch in each.recentProgress) == 20
+
+
+def test_a_later_deployment_reuses_the_published_answers(spark, awkward_dir, calls):
+    warmed = model.prewarm({}, read_rows(awkward_dir, "cache_feed"))
+    cache, wanted = {key: level for key, (level, _) in warmed.items()}, {}
+    feed = model.feed_postings(read_rows(awkward_dir, "posting_feed"))
+    for deployment, postings in [(1, feed), (2, read_rows(awkward_dir, "postings"))]:
+        for row in model.enrich(postings, cache):
+            if row.outcome in ("lookup", "unresolved"):
+                wanted.setdefault((deployment, row.key), row.fields())
+    result = cache_topic_handover(spark, awkward_dir, 2, deliveries=2, service=calls.settings())
+    assert bag(result) == bag((*key, *fields) for key, fields in wanted.items())
+    assert all(times == 1 for key, times in calls.keys().items() if model.stand_in(key))
+
+
+def test_topics_are_read_from_their_start_in_bounded_batches_unless_told_otherwise(spark):
+    options = feed_options(spark, "kafka", {"subscribe": "postings"})
+    assert options["startingOffsets"] == "earliest" and int(options["maxOffsetsPerTrigger"]) > 0
+    assert "startingOffsets" not in feed_options(spark, "kafka", {"startingoffsets": "latest"})
+    assert "maxBytesPerTrigger" not in feed_options(spark, "json", {"maxFilesPerTrigger": "1"})
 
 
 def test_kafka_rows_become_records_and_back(spark):

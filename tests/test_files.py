@@ -7,7 +7,9 @@ import gzip
 import json
 from datetime import timedelta
 
-from askonce.plans.records.files import DailyExport, file_manifest
+import pytest
+
+from askonce.plans.records.files import DailyExport, daily_writer, file_manifest
 from askonce.seniority import keyed
 from askonce.sources.bucket import Bucket
 from askonce.streaming.bucket_files import (
@@ -83,10 +85,37 @@ def test_export_replaces_only_the_dates_that_it_writes(spark, tmp_path):
     assert bag(export.read().select("export_date", "seq")) == bag(
         [(START.date(), 1), (next_day.date(), 3)]
     )
-    (file,) = (tmp_path / export.folders()[0]).glob("*.json")
+    assert sorted(row.seq for row in spark.read.json(str(tmp_path)).collect()) == [1, 3]
+    (file,) = (tmp_path / f"export_date={START.date()}").glob("*.json")
     assert json.loads(file.read_text())["location"] is None
 
 
+def test_dates_of_an_earlier_run_are_replaced_only_by_the_caller(spark, tmp_path):
+    def day(seq, days):
+        return keyed(table(spark, "postings", [posting(seq, produced_at=START + timedelta(days))]))
+
+    DailyExport(spark, str(tmp_path)).write(day(1, 0))
+    later_run = DailyExport(spark, str(tmp_path))
+    later_run.write(day(2, 1))
+    with pytest.raises(FileExistsError, match=str(START.date())):
+        later_run.write(day(3, 0))
+    daily_writer(day(4, 0)).mode("overwrite").save(str(tmp_path))
+    assert bag(later_run.read().select("seq")) == bag([(2,), (4,)])
+
+
+def test_files_that_spark_passes_over_are_reported_once(spark, tmp_path):
+    folder = tmp_path / "bucket"
+    (folder / "day=1").mkdir(parents=True)
+    for name in ("a.jsonl", "_b.jsonl", "day=1/.c.jsonl", "_SUCCESS"):
+        (folder / name).write_text(numbered_lines(1))
+    job = FileIngest(spark, f"{tmp_path}/job")
+    job.start(Bucket(spark, str(folder)), poll=None).awaitTermination()
+    assert bag(job.output.read().select("file_path")) == bag([("a.jsonl",)])
+    assert bag(line_quarantine(spark, f"{tmp_path}/job").read()) == bag(
+        (name, None, None, "hidden_name") for name in ("_b.jsonl", "day=1/.c.jsonl")
+    )
+
+
 def test_manifest(spark, awkward_dir, no_broadcast):
     listed = read_rows(awkward_dir, "bucket_files")
     files = sorted({(file["landed_at"], file["file_path"], file["body"]) for file in listed})

@@ -1,13 +1,17 @@
 """The stream that replaces calls by predictions."""
 
 from collections import Counter
+from unittest.mock import patch
 
-from askonce.seniority import open_cache
+from askonce.plans.models.title_levels import LevelModel
+from askonce.seniority import cache_from_log, open_cache
 from askonce.service.standins import TitleWordStandIn
 from askonce.sources.replay import replay
 from askonce.streaming.learned import PREDICTED, LearnedEnrichment, stream_learned_enrichment
 from tests import model
-from tests.support import read_rows
+from tests.support import bag, log_row, posting, read_rows, table, write_tables
+
+RANKS = [("Intern", 1), ("Chief", 7)]
 
 
 def test_model_learnt_on_the_way_saves_calls_and_is_right(spark, medium_dir, tmp_path, calls):
@@ -25,6 +29,20 @@ def test_model_learnt_on_the_way_saves_calls_and_is_right(spark, medium_dir, tmp
     assert Counter(row.cache_key for row in cache.entries().collect()) == calls.keys()
 
 
+def test_restart_goes_on_with_the_saved_model(spark, tmp_path, calls):
+    log = [
+        log_row(n, f"{n}_{title}", level, title=title) for n in range(30) for title, level in RANKS
+    ]
+    cache = cache_from_log(table(spark, "cache_log", log), f"{tmp_path}/cache")
+    write_tables(tmp_path, postings=[posting(seq, f"New {seq}", "Intern") for seq in range(4)])
+    with patch.object(LevelModel, "fit_counts", wraps=LevelModel.fit_counts) as fitting:
+        for (postings,) in replay(spark, str(tmp_path), "postings", deliveries=2):
+            job = LearnedEnrichment(cache, calls.service(), f"{tmp_path}/job")
+            job.start(postings).awaitTermination()
+    assert (fitting.call_count, len(job.predictions.commits())) == (1, 2)
+    assert bag(job.output.enriched().select("seniority", "outcome")) == {(1, PREDICTED): 4}
+
+
 def test_cached_levels_beat_the_model_and_every_askable_posting_gets_one(spark, awkward_dir):
     cached = model.current_levels(read_rows(awkward_dir, "cache_log"))
     rows = {row.seq: row for row in stream_learned_enrichment(spark, awkward_dir).collect()}

@@ -90,6 +90,49 @@ def test_write_of_another_job_survives_a_compaction_that_it_overtakes(spark, tmp
     assert levels_in(other) == {"a": 2, "b": 1}
 
 
+def test_slow_writer_survives_a_compaction_of_its_position(spark, tmp_path, monkeypatch):
+    slow, fast = (open_cache(spark, str(tmp_path)) for _ in range(2))
+    create_marker = journal.create_marker
+
+    def delayed(session, path):
+        if path.endswith(".slow"):
+            fast.write("fast", table(spark, "cache_log", [log_row(1, "b", 2)]))
+            fast.compact()
+        create_marker(session, path)
+
+    monkeypatch.setattr(journal, "create_marker", delayed)
+    slow.write("slow", table(spark, "cache_log", [log_row(1, "a", 1)]))
+    assert [commit.position for commit in slow.log.commits()] == [0, 0]
+    assert levels_in(fast) == {"a": 1, "b": 2}
+    fast.compact()
+    assert len(slow.log.pieces()) == 1 and levels_in(slow) == {"a": 1, "b": 2}
+
+
+def test_cache_is_rewritten_only_when_it_has_grown_and_old_copies_go(spark, tmp_path, monkeypatch):
+    def write(label, keys):
+        cache.write(label, table(spark, "cache_log", [log_row(1, key, 1) for key in keys]))
+        return len(list(tmp_path.glob("_summaries/*")))
+
+    monkeypatch.setattr(journal, "KEEP_SUPERSEDED_SECONDS", 0)
+    cache = open_cache(spark, str(tmp_path), compact_after=1)
+    assert [write(*each) for each in [("1", "abcd"), ("2", ""), ("3", "e")]] == [0, 0, 0]
+    assert [write(label, "abcdefgh") for label in "4567"] == [1, 2, 2, 2]
+    assert cache.entries(before="5").count() == len(levels_in(cache)) == 8
+
+
+def test_small_writes_are_read_from_few_folders_and_keep_their_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(journal, "_BUNDLE_PIECES", 2)
+    cache = open_cache(spark, f"{tmp_path}/cache")
+    output = Journal(spark, f"{tmp_path}/output", "id bigint, odd int", "json", ["odd"])
+    for number in range(1, 7):
+        cache.write(str(number), table(spark, "cache_log", [log_row(-number, "a", number)]))
+        output.append(str(number), frame(spark, "id bigint, odd int", [(number, number % 2)]))
+    assert [piece.writes for piece in output.pieces()] == [1, 4, 1]
+    assert ids(output.read().where("odd = 1")) == [1, 3, 5]
+    assert ids(spark.read.json(output.path)) == [1, 2, 3, 4, 5, 6]
+    assert [cache.entries(before=label).first().seniority for label in "467"] == [3, 5, 6]
+
+
 def test_probe_reads_one_field_and_shuffles_nothing_after_a_compaction(spark, tmp_path):
     cache = open_cache(spark, str(tmp_path))
     cache.write("log", table(spark, "cache_log", [log_row(1, "a", 2)]))

@@ -6,12 +6,16 @@ from askonce.plans.cache.maintenance import (
     CacheTable,
     evict_idle,
     merge_log,
+    migrate_keys,
     refresh_stale,
     repair_overwrites,
 )
+from askonce.plans.enrichment.backfill import Backfill
+from askonce.plans.enrichment.daily import run_daily
 from askonce.plans.market.adverts import AdvertTable
-from askonce.seniority import cache_from_log, cache_from_snapshot
-from tests.support import START, bag, levels_in, log_row, posting, table
+from askonce.plans.records.repair import repair_rejects
+from askonce.seniority import cache_from_log, cache_from_snapshot, current_entries, open_cache
+from tests.support import START, bag, frame, levels_in, log_row, posting, table
 
 
 def snapshot(spark, ages_in_days):
@@ -71,6 +75,49 @@ def test_eviction_spares_entries_that_are_new_or_in_use(spark, tmp_path):
     assert levels_in(cache) == {"A_CEO": 2, "A_new": 2}
 
 
+def test_eviction_shrinks_the_table_and_survives_a_wrong_clock(spark, tmp_path):
+    cache = cache_from_snapshot(snapshot(spark, {"A_CEO": 50, "A_idle": 15}), str(tmp_path))
+    next_year = posting(3, title="CFO", produced_at=START + timedelta(days=365))
+    postings = table(spark, "postings", [posting(1), posting(2), next_year])
+    evict_idle(cache, postings)
+    assert bag(cache.log.read().select("cache_key")) == bag([("A_CEO",)])
+    evict_idle(cache, postings, as_of=(START + timedelta(days=15)).date())
+    assert cache.log.read().isEmpty()
+
+
+def test_rebuilt_and_migrated_caches_serve_an_enrichment(spark, tmp_path, calls):
+    log = table(spark, "cache_log", [log_row(1, "A_CEO", 2)])
+    CacheTable(spark, f"{tmp_path}/rebuilt").rebuild(log)
+    migrate_keys(current_entries(log), open_cache(spark, f"{tmp_path}/migrated"))
+    for name, title in [("rebuilt", "CEO"), ("migrated", "Ceo ")]:
+        cache = open_cache(spark, f"{tmp_path}/{name}")
+        backfill = Backfill(cache, calls.service(), f"{tmp_path}/output", name == "migrated")
+        backfill.run(table(spark, "postings", [posting(1, title=title)]), name)
+    assert bag(backfill.output.enriched().select("seniority", "outcome")) == {(2, "hit"): 2}
+
+
+def test_repair_reads_latin_1_but_does_not_guess_at_mixed_encodings(spark):
+    # Both damaged payloads are made up for the test.
+    text = '{"company": "Müller", "title": "CEO", "location": "?"}'
+    payloads = [text.encode("latin-1"), text.encode().replace(b"?", b"\xff")]
+    rejects = [(seq, payload, "not_utf8") for seq, payload in enumerate(payloads)]
+    mended = repair_rejects(frame(spark, "seq bigint, payload binary, reason string", rejects))
+    assert bag(mended.select("seq", "record_key")) == bag([(0, "Müller_CEO")])
+
+
+def test_daily_runs_see_what_another_job_writes_between_them(spark, tmp_path, calls):
+    def service_on(date):
+        if date == START.date():
+            cache.write("outside", table(spark, "cache_log", changes), source="log")
+        return calls.service()
+
+    changes = [log_row(1, "A_CFO", 3), log_row(2, "A_COO", None)]
+    cache = cache_from_snapshot(snapshot(spark, {"A_COO": 1}), str(tmp_path))
+    later = [posting(90_000 + n, title=title) for n, title in enumerate(["CEO", "CFO", "COO"])]
+    run_daily(table(spark, "postings", [posting(1), *later]), cache, service_on)
+    assert calls.keys() == {"A_CEO": 1, "A_COO": 1}
+
+
 def test_late_or_repeated_increments_do_not_change_an_advert(spark, tmp_path):
     adverts = AdvertTable(spark, str(tmp_path))
     newest = posting(5, seniority=3, url="u", location=None)
