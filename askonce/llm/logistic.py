@@ -14,7 +14,8 @@ _SMOOTHING = 10
 # A term is fully decisive with this many positive examples for each negative one and one more.
 _DECISIVE_ODDS = 30
 _RIDGE = 0.02
-_INPUT_RIDGE = 0.2
+# Other inputs are almost free, so that they are preferred to terms which tell the same.
+_INPUT_PENALTY = 0.002
 
 _NEW_TERMS_PER_STEP = 32
 _TOLERANCE = 1e-5
@@ -63,7 +64,7 @@ class TermModel:
 
 
 def fit_terms(matrix: TermMatrix, inputs: np.ndarray, marked: np.ndarray) -> TermModel:
-    """Minimise the log loss with an L1 penalty on non-negative term weights. NaN is no label.
+    """Minimise the log loss with an L1 penalty; only the bias can be negative. NaN is no label.
 
     As in the adaptive lasso, a term that tells much by itself costs little. Each projected Newton
     step works on the terms that have a weight and the most promising others. The fit ends when a
@@ -93,10 +94,12 @@ def fit_terms(matrix: TermMatrix, inputs: np.ndarray, marked: np.ndarray) -> Ter
         design = np.zeros((matrix.count, len(weights)), np.float32)
         design[:, :width] = fixed
         design[:, width:][matrix.cells(columns)] = 1
-        costs = np.append(np.zeros(width), penalties[columns])
-        weights, progress = _newton_step(design, truth, is_labelled, weights, costs)
+        costs = np.concatenate([[0], np.full(width - 1, _INPUT_PENALTY), penalties[columns]])
+        is_term = np.arange(len(weights)) >= width
+        ridge = np.where(is_term, _RIDGE, _INPUT_PENALTY)
+        weights, progress = _newton_step(design, truth, is_labelled, weights, costs, ridge)
         predicted = _sigmoid(design @ weights.astype(np.float32))
-        is_used = (costs == 0) | (weights > 0)
+        is_used = ~is_term | (weights > 0)
         columns, weights = columns[is_used[width:]], weights[is_used]
         if progress < _TOLERANCE:
             break
@@ -115,9 +118,9 @@ def _newton_step(
     counts: np.ndarray,
     weights: np.ndarray,
     costs: np.ndarray,
+    ridge: np.ndarray,
 ) -> tuple[np.ndarray, float]:
     """Better weights, of which those with a cost stay non-negative, and the loss's relative fall."""
-    ridge = np.where(costs > 0, _RIDGE, _INPUT_RIDGE)
 
     def loss(trial: np.ndarray) -> float:
         logits = (design @ trial.astype(np.float32)).astype(np.float64)

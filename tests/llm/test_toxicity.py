@@ -10,6 +10,10 @@ from tests.llm.support import documents, prose, rows_of, table_rows
 RUDE = [f"{stem}rk" for stem in ("zzy", "qqu", "wwo", "vvi")]
 
 
+def nine_words(seed, insult=None):
+    return " ".join(prose(seed, 8) + [insult or f"{seed:05d}"[::-1]])
+
+
 def test_held_out_documents_are_classified_well(spark, large_dir):
     docs, labels = read_corpus(spark, large_dir), read_corpus(spark, large_dir, "labels")
     training = labels.where("doc_id % 4 != 0").selectExpr("doc_id", "1 - quality AS junk", "toxic")
@@ -38,7 +42,7 @@ def test_out_of_fold_predictions_do_not_know_their_own_labels():
 
 
 def test_a_later_category_learns_from_an_earlier_ones_probability(spark):
-    rows = [(n, " ".join(prose(n, 8) + [RUDE[n % 4]] * (n < 80))) for n in range(200)]
+    rows = [(n, nine_words(n, n < 80 and RUDE[n % 4])) for n in range(200)]
     # No text with the last word is labelled for the second category.
     labels = [(n, int(n < 80), None if n % 4 == 3 else int(n < 80)) for n in range(200)]
     labels = spark.createDataFrame(labels, "doc_id long, insult int, toxic int")
@@ -48,7 +52,7 @@ def test_a_later_category_learns_from_an_earlier_ones_probability(spark):
 
 
 def test_odd_rows(spark):
-    training = [(n, " ".join(prose(n, 8) + RUDE[:1] * (n < 30))) for n in range(90)]
+    training = [(n, nine_words(n, n < 30 and RUDE[0])) for n in range(90)]
     labels = [(n, int(n < 30)) for n in range(92)] + [(0, 0), (None, 1), (40, None), (999, 1)]
     chain = fit_chain(
         documents(spark, [*training, training[0], (90, None), (91, "")], clashing=True),
