@@ -23,17 +23,17 @@ _MAX_STEPS = 1000
 
 
 class TermMatrix:
-    """Which of ``count`` rows hold which 32-bit terms, stored term by term."""
+    """Which of ``count`` rows hold which 32-bit terms, from distinct pairs of the two."""
 
-    def __init__(self, terms: np.ndarray, rows: np.ndarray, count: int):
+    def __init__(self, terms: np.ndarray, rows: np.ndarray, count: int, min_rows: int = 1):
         pairs = np.empty((len(terms), 2), "<u4")
         pairs[:, 0], pairs[:, 1] = rows, terms
-        packed = pairs.view("<u8").ravel()
-        packed.sort()
-        is_new = changes(packed)
-        self._rows, terms = pairs[:, 0][is_new], pairs[:, 1][is_new]
-        self._starts, self._sizes = runs(changes(terms))
-        self.terms = terms[self._starts]
+        pairs.view("<u8").ravel().sort()
+        starts, sizes = runs(changes(pairs[:, 1]))
+        is_kept = sizes >= min_rows
+        self._rows, self._sizes = pairs[:, 0][np.repeat(is_kept, sizes)], sizes[is_kept]
+        self._starts = np.cumsum(self._sizes) - self._sizes
+        self.terms = pairs[starts[is_kept], 1]
         self.count = count
 
     def sum_per_term(self, values: np.ndarray) -> np.ndarray:

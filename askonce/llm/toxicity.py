@@ -80,19 +80,8 @@ def fit_chain(
         .limit(max_examples)
     )
     labelled = texts(docs).join(F.broadcast(chosen), "doc_id").select("text", "marks")
-    examples = (
-        labelled.mapInArrow(_examples, "terms array<int>, marks array<double>")
-        .groupBy(F.xxhash64("terms").alias("key"), "marks")
-        .agg(F.first("terms").alias("terms"))
-        .toArrow()
-    )
-    count = len(examples)
-    rows = pc.list_parent_indices(examples["terms"].combine_chunks()).to_numpy()
-    matrix = TermMatrix(pc.list_flatten(examples["terms"]).to_numpy().view(np.uint32), rows, count)
-    truth = pc.list_flatten(examples["marks"]).to_numpy().reshape(count, len(categories))
-    fold_of = examples["key"].to_numpy() % folds
-
-    models, earlier = {}, np.empty((count, 0))
+    matrix, truth, keys = _training_data(labelled, len(categories))
+    models, earlier, fold_of = {}, np.empty((matrix.count, 0)), keys % folds
     for name, marked in zip(categories, truth.T):
         models[name] = fit_terms(matrix, earlier, marked)
         if len(models) < len(categories):
@@ -130,6 +119,23 @@ def drop_flagged(
     return docs.where(F.array_max(F.array(*[scores[name] for name in categories])) < threshold)
 
 
+def _training_data(labelled: DataFrame, width: int) -> tuple[TermMatrix, np.ndarray, np.ndarray]:
+    """The distinct examples' terms, their marks and a hash of each."""
+    examples = (
+        labelled.mapInArrow(_examples, "terms array<int>, marks array<double>")
+        .groupBy(F.xxhash64("terms").alias("key"), "marks")
+        .agg(F.first("terms").alias("terms"))
+        .toArrow()
+    )
+    keys, sizes = examples["key"].to_numpy().copy(), pc.list_value_length(examples["terms"])
+    truth = pc.list_flatten(examples["marks"]).to_numpy().reshape(-1, width).copy()
+    terms = pc.list_flatten(examples["terms"]).to_numpy().view(np.uint32)
+    del examples
+    rows = np.repeat(np.arange(len(keys), dtype=np.min_scalar_type(len(keys))), sizes)
+    # A term of one example could only learn that example by heart.
+    return TermMatrix(terms, rows, len(keys), min_rows=2), truth, keys
+
+
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text", _BATCH_BYTES):
         terms, rows = text_terms(batch["text"])
