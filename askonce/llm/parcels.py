@@ -1,7 +1,6 @@
 """Shuffle billions of tiny records as compressed parcels instead of one Spark row each."""
 
 import math
-import zlib
 from collections.abc import Callable
 from functools import partial
 
@@ -10,7 +9,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from askonce.llm.arrays import changes, runs
+from askonce.llm.arrays import changes, mix, runs
 
 PARCELS = "bucket long, parcel binary"
 
@@ -36,7 +35,9 @@ class Route:
 
     def send(self, records: np.ndarray) -> pa.RecordBatch:
         """Wrap records as rows of :data:`PARCELS`. Within a parcel they keep their order."""
-        origin = zlib.crc32(records.tobytes()) % (1 << self.bits) if self._shuffles > 1 else 0
+        # Any starting bucket will do, but a retried task must choose the same, in whatever order
+        # its records then come.
+        origin = int(mix(self._key(records)).sum()) >> 64 - self.bits if self._shuffles > 1 else 0
         return self._wrap(records, origin, 0)
 
     def receive(
