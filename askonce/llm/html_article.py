@@ -1,8 +1,8 @@
 """Tell a page's article from what surrounds it, given the subtrees that its site repeats."""
 
 import re
-from collections import Counter
-from collections.abc import Set
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Set
 
 from askonce.llm.html_tree import BLOCKS, HEADINGS, Element, text_blocks
 
@@ -10,14 +10,15 @@ from askonce.llm.html_tree import BLOCKS, HEADINGS, Element, text_blocks
 _UNSEEN = frozenset(
     "audio button canvas datalist dialog label object option select svg template video".split()
 )
-_SURROUNDING = frozenset("aside footer form header menu nav".split())
+_SURROUNDING = frozenset("aside footer menu nav".split())
 
 # Words in a class, id or role that commonly name page furniture, headers, comments or articles.
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert breadcrumb breadcrumbs"
     " complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr login menu"
-    " modal nav navbar navigation newsletter notice pager pagination popup promo recommended related"
-    " search share sharing side sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    " modal nav navbar navigation newsletter notice pager pagination popup promo recommended"
+    " related search share sharing side sidebar signup social sponsor sponsored subscribe toolbar"
+    " widget".split()
 )
 _HEADER_WORDS = frozenset("banner header masthead topbar".split())
 _COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply respond".split())
@@ -26,6 +27,11 @@ _ARTICLE_WORDS = frozenset("article entry post story".split())
 # Blocks that make up running text, as opposed to containers that lay out a page.
 _PROSE = HEADINGS | frozenset("blockquote dd dl dt figure li ol p pre ul".split())
 
+# A paragraph has at least this many characters, and a line that names an author at most that many.
+_MIN_PARAGRAPH = 20
+_MAX_BYLINE = 80
+_DATE_OR_TIME = re.compile(r"\b(?:(?:19|20)\d\d|\d\d?[:./-]\d\d|ago)\b")
+
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 # Names such as "has-sidebar" or "tag-social" describe an element's content, not its part.
@@ -38,127 +44,84 @@ def main_text(
 ) -> str:
     """The article's blocks in page order, joined by blank lines.
 
-    Blocks with a ``site_wide`` digest are deleted anywhere. Those that are only ``recurring`` may be
-    a phrase that many articles use, and are deleted unless they are part of running text.
+    Blocks with a ``site_wide`` digest are deleted anywhere. Those that are only ``recurring`` may
+    be a phrase that many articles use, and are deleted unless they are part of running text.
     """
     page = _Page(elements)
-    page.measure()
-    page.skipped |= {element for element in elements if page.is_furniture(element)}
-    if recurring:
-        page.skipped |= page.template(recurring, site_wide)
-    page.measure()
-    return "\n\n".join(text_blocks(page.article(), page.skipped))
+    repeated = [each for each in elements[1:] if each.digest in recurring and each.tag in BLOCKS]
+    outside = {each for each in repeated if each not in page.in_article}
+    template = {each for each in repeated if each.digest in site_wide}
+    page.skip(template | {each for each in outside if each.tag not in _PROSE})
+
+    headline = _headline(page)
+    spine = set(_lineage(headline))
+    # A box under one of the site's own headings holds comments, teasers or the like.
+    headings = [each for each in template | outside if each.tag in HEADINGS and headline]
+    boxes = {each.parent for each in headings if _contents(each.parent)[0] is each}
+    furniture = {each for each in page.shown if _is_furniture(page, each)}
+    page.skip((boxes | furniture) - spine)
+    if posts := _posts(page, headline) - spine:
+        page.skip(posts)
+    root, margins = _article(page, headline)
+    return "\n\n".join(text_blocks(root, page.skipped | margins))
 
 
 class _Page:
-    """A page's elements, which of them are skipped, and how much text the others hold."""
+    """A page's elements, which of them are skipped, and how much text the others hold.
+
+    Attributes:
+        parts: Each element's tag, or the landmark that its role stands for.
+        names: The words of an element's class, id and role.
+        plain: The characters below an element that are outside links; ``linked`` has the others.
+    """
 
     def __init__(self, elements: list[Element]):
-        self._elements, self._root = elements, elements[0]
+        self.root, self.shown = elements[0], elements
         self.skipped = {element for element in elements if element.tag in _UNSEEN}
-        self._names: dict[Element, set[str]] = {}
-        self._parts = {element: element.tag for element in elements}
-        self._in_article: set[Element] = set()
-        for element in elements:
+        self.names: dict[Element, set[str]] = {}
+        self.parts = {element: element.tag for element in elements}
+        self.in_article: set[Element] = set()
+        for element in elements[1:]:
             if element.attributes:
                 self._read_attributes(element)
-            if self._parts[element] == "article" or element.parent in self._in_article:
-                self._in_article.add(element)
-
-    def measure(self) -> None:
-        """Count the characters outside and inside links, and note who holds a landmark."""
-        self._plain, self._linked, self._links = Counter(), Counter(), Counter()
-        self._holds: dict[str, set[Element]] = {"article": set(), "h1": set(), "main": set()}
-        hidden = set(self.skipped)
-        for element in self._elements:
-            if element.parent in hidden:
-                hidden.add(element)
-        self._shown = [element for element in self._elements if element not in hidden]
-        for element in reversed(self._shown):
-            self._plain[element] += _own_characters(element)
+            if self.parts[element] == "article" or element.parent in self.in_article:
+                self.in_article.add(element)
+
+    def skip(self, elements: Set[Element]) -> None:
+        """Leave out some elements with all below them, and measure what remains."""
+        self.skipped |= elements
+        for element in self.shown:
+            if element.parent in self.skipped:
+                self.skipped.add(element)
+        self.shown = [element for element in self.shown if element not in self.skipped]
+        self.plain, self.linked, self.links = Counter(), Counter(), Counter()
+        for element in reversed(self.shown):
+            self.plain[element] += _own_characters(element)
             if element.tag == "a" and "href" in element.attributes.lower():
-                self._linked[element] += self._plain.pop(element)
-                self._links[element] += 1
-            for counter in (self._plain, self._linked, self._links):
+                self.linked[element] += self.plain.pop(element)
+                self.links[element] += 1
+            for counter in (self.plain, self.linked, self.links):
                 if element in counter:
                     counter[element.parent] += counter[element]
-            holders, holder = self._holds.get(self._parts[element]), element
-            while holders is not None and holder and holder not in holders:
-                holders.add(holder)
-                holder = holder.parent
-
-    def is_furniture(self, element: Element) -> bool:
-        """Whether its tag, its names or its many links mark an element as no part of the article."""
-        names, tag = self._names.get(element, frozenset()), element.tag
-        is_link_list = self._links[element] > 2 and self._linked[element] > 4 * self._plain[element]
-        if not (names or is_link_list or tag in _SURROUNDING):
-            return False
-        has_article, has_headline, has_main = (element in held for held in self._holds.values())
-        if tag in ("html", "body") or has_main or has_article and has_headline:
-            return False
-        if names & _COMMENT_WORDS and not has_headline:
-            return True
-        wraps_most = 2 * self._plain[element] > self._plain[self._root]
-        if wraps_most and (has_article or has_headline) and tag not in _SURROUNDING - {"form"}:
+
+    def marked(self, *parts: str) -> list[Element]:
+        """The shown elements that play one of some parts."""
+        return [element for element in self.shown if self.parts[element] in parts]
+
+    def text(self, element: Element) -> str:
+        """An element's shown text on one line."""
+        return " ".join(text_blocks(element, self.skipped))
+
+    def paragraphs(self, element: Element) -> list[Element]:
+        """An element's children that are blocks of running text."""
+        return list(filter(self.is_paragraph, element.children))
+
+    def is_paragraph(self, child: Element | str) -> bool:
+        """Whether something is a block of running text."""
+        if isinstance(child, str) or child.tag in HEADINGS or child.tag not in BLOCKS:
             return False
-        if tag == "header" or names & _HEADER_WORDS:
-            heads_main = has_headline and self._parts[element.parent] == "main"
-            return not (element in self._in_article or heads_main or names & _ARTICLE_WORDS)
-        if tag in _SURROUNDING or names & _FURNITURE_WORDS:
-            return True
-        holds_prose = any(self._is_paragraph(child) for child in element.children)
-        is_text = has_article or has_headline or holds_prose or tag == "p" or tag not in BLOCKS
-        return is_link_list and not is_text
-
-    def template(self, recurring: Set[int], site_wide: Set[int]) -> set[Element]:
-        """The site's own blocks, and the boxes that start with one of its headings."""
-        found = set()
-        for element in self._elements[1:]:
-            if element.digest not in recurring or element.tag not in BLOCKS:
-                continue
-            box, is_outside = element.parent, element not in self._in_article
-            if element.digest in site_wide or is_outside and element.tag not in _PROSE:
-                found.add(element)
-            if is_outside and element.tag in HEADINGS and _first_content(box) is element:
-                if self._holds["h1"] and not any(box in held for held in self._holds.values()):
-                    found.add(box)
-        return found
-
-    def article(self) -> Element:
-        """The marked article, or else the container around the headline and the running text."""
-        headed = self._holds["h1"]
-        scope = max(self._marked("main"), key=self._plain.__getitem__, default=self._root)
-        ranked = [(each in headed, self._plain[each], each) for each in self._marked("article")]
-        has_headline, size, best = max(ranked, key=lambda entry: entry[:2], default=(False, 0, None))
-        if has_headline or 3 * size > self._plain[scope]:
-            stands_under_headline = not has_headline and best.parent in headed and scope.parent
-            return scope if stands_under_headline else best
-
-        running_text, inside = Counter(), {scope}
-        for element in self._shown:
-            if element is scope or element.parent in inside:
-                inside.add(element)
-                if element is not scope and (element.tag in _PROSE or _is_leaf(element)):
-                    running_text[element.parent] += self._plain[element]
-                else:
-                    running_text[element] += _own_characters(element)
-        best, size = max(running_text.items(), key=lambda entry: entry[1], default=(scope, 0))
-        headlines = [each for each in self._marked("h1") if each in inside]
-        if not headlines:
-            return scope if scope.parent else _with_equal_siblings(best)
-        if best in headed:
-            return _with_equal_siblings(best)
-        around = headlines[-1]
-        while around is not scope and 4 * (self._plain[around] - self._plain[headlines[-1]]) < size:
-            around = around.parent
-        return around
-
-    def _marked(self, part: str) -> list[Element]:
-        return [element for element in self._shown if self._parts[element] == part]
-
-    def _is_paragraph(self, child: Element | str) -> bool:
-        is_block = isinstance(child, Element) and child.tag in BLOCKS - HEADINGS
-        return is_block and self._plain[child] > self._linked[child]
+        is_text = self.plain[child] >= max(_MIN_PARAGRAPH, self.linked[child])
+        return is_text and (child.tag in _PROSE or _is_leaf(child))
 
     def _read_attributes(self, element: Element) -> None:
         found = _ATTRIBUTE.findall(element.attributes)
@@ -168,13 +131,170 @@ class _Page:
             if element.tag not in ("html", "body"):
                 self.skipped.add(element)
         if values.get("role") in ("article", "main"):
-            self._parts[element] = values["role"]
+            self.parts[element] = values["role"]
         # The id of a heading usually repeats its words.
         keys = ("class", "role") if element.tag in HEADINGS else ("class", "id", "role")
         if names := " ".join(values[key] for key in keys if key in values):
             words = _NAME_WORD.findall(_DESCRIPTION.sub("", names))
             if element.parent.tag not in ("code", "pre"):
-                self._names[element] = {word.lower() for word in words}
+                self.names[element] = {word.lower() for word in words}
+
+
+def _headline(page: _Page) -> Element | None:
+    """The heading that the page's title repeats, or else the first ``h1`` in no frame."""
+    title, ranked = " ".join(page.root.attributes.split()), []
+    for heading in page.marked("h1", "h2", "h3"):
+        text = page.text(heading)
+        is_title = text in title and 3 * len(text) > len(title)
+        if text and (is_title or heading.tag == "h1"):
+            is_aside = any(_is_frame(page, each) for each in _lineage(heading))
+            if not is_aside or is_title and not page.linked[heading]:
+                ranked.append((not is_aside, is_title * len(text), -heading.number, heading))
+    return max(ranked)[-1] if ranked else None
+
+
+def _is_frame(page: _Page, element: Element) -> bool:
+    """Whether an element is the site's header, footer or side, by its tag or as a named header."""
+    names = page.names.get(element, frozenset())
+    if element.tag == "header" or names & _HEADER_WORDS and element.tag not in ("html", "body"):
+        heads_text = element in page.in_article or page.parts[element.parent] == "main"
+        return not (heads_text or names & _ARTICLE_WORDS)
+    return element.tag in _SURROUNDING
+
+
+def _is_furniture(page: _Page, element: Element) -> bool:
+    """Whether its tag, its names or its links mark an element as no part of the article."""
+    names, tag = page.names.get(element, frozenset()), element.tag
+    if page.parts[element] in ("html", "body", "main"):
+        return False
+    if names & _COMMENT_WORDS or _is_frame(page, element):
+        return True
+    if tag == "form" or names & _FURNITURE_WORDS:
+        if 2 * page.plain[element] <= page.plain[page.root]:
+            return True
+        landmarks = page.marked("article", "main")
+        wraps_landmark = landmarks and element in _lineage(landmarks[0])
+        return not wraps_landmark and len(page.paragraphs(element)) < 3
+    if page.linked[element] <= 3 * page.plain[element] or page.paragraphs(element):
+        return False
+    return tag in ("div", "section") or tag in BLOCKS and tag != "p" and page.links[element] > 2
+
+
+def _posts(page: _Page, headline: Element | None) -> set[Element]:
+    """Unnamed comments and teasers, and the lists that hold little else.
+
+    They are boxes after the first paragraph that open with a byline. That must hold a date, unless
+    the box has siblings of its kind.
+    """
+    start = headline.number if headline else 0
+    later = (each for each in page.shown if each.number > start)
+    next(filter(page.is_paragraph, later), None)
+    bylines = {box: line for box in later if (line := _byline(page, box))}
+    kinds = Counter((box.parent, _kind(page, box)) for box in bylines)
+    lists = defaultdict(set)
+    for box, line in bylines.items():
+        if _DATE_OR_TIME.search(line) or box.tag != "li" and kinds[
+            box.parent, _kind(page, box)
+        ] > 1:
+            lists[box.parent].add(box)
+
+    found = set()
+    for parent, posts in lists.items():
+        other_text = page.plain[parent] - sum(page.plain[box] for box in posts)
+        found |= posts if other_text > _MAX_BYLINE or page.paragraphs(parent) else {parent}
+    return found
+
+
+def _byline(page: _Page, box: Element) -> str | None:
+    """The short line with which a box of several blocks opens, if it is no heading or sentence."""
+    if box.tag not in ("article", "div", "li", "section") or _is_leaf(box):
+        return None
+    lead, *rest = _contents(box)
+    if not rest or isinstance(lead, Element) and lead.tag in HEADINGS and not page.linked[lead]:
+        return None
+    lines = text_blocks(box, page.skipped)
+    line, has_more = next(lines, ""), any(lines)
+    return line if has_more and len(line) <= _MAX_BYLINE and line[-1] not in ".!?" else None
+
+
+def _article(page: _Page, headline: Element | None) -> tuple[Element, set[Element]]:
+    """The element that holds the article, and the boxes in it that lie before or after that."""
+    scope = max(page.marked("main"), key=page.plain.__getitem__, default=page.root)
+    headed = [each for each in _lineage(headline) if page.parts[each] == "article"]
+    if headed and page.plain[headed[0]] > page.plain[headline]:
+        return headed[0], set()
+    largest = max(page.marked("article"), key=page.plain.__getitem__, default=None)
+    is_marked = largest and 2 * page.plain[largest] > page.plain[scope]
+    body = largest if is_marked else _body(page, scope, headline)
+    parts = {body} if is_marked else _continuations(page, body)
+
+    root = body if len(parts) == 1 else body.parent
+    if headline:
+        around_headline = set(_lineage(headline))
+        root = next(each for each in _lineage(root) if each in around_headline)
+    elif any(child.tag in HEADINGS for child in _siblings(root) if child.number < root.number):
+        root = root.parent
+    first = min(each.number for each in [*parts, headline or root])
+    path = {each for part in [*parts, headline] for each in _lineage(part)}
+    paragraphs = [child for part in parts for child in page.paragraphs(part)]
+    last = max(each.number for each in [*parts, *paragraphs])
+    return root, {
+        each
+        for each in page.shown
+        if each.parent in path and each not in path and not (is_marked and each.parent is body)
+        if each.number < first or each.number > last and not _goes_on(page, each, parts)
+    }
+
+
+def _body(page: _Page, scope: Element, headline: Element | None) -> Element:
+    """The first container after the headline with much running text, or the one with the most."""
+    sizes, inside = Counter(), {scope}
+    for element in page.shown:
+        if element is scope or element.parent in inside:
+            inside.add(element)
+            if element is scope or not (element.tag in _PROSE or _is_leaf(element)):
+                if own := _own_characters(element):
+                    sizes[element] += own
+            elif element.tag not in HEADINGS and (not headline or element.number > headline.number):
+                sizes[element.parent] += page.plain[element]
+    enough = max(sizes.values(), default=0) / (4 if headline else 1)
+    return next((each for each, size in sizes.items() if size >= enough), scope)
+
+
+def _continuations(page: _Page, body: Element) -> set[Element]:
+    """The body and its siblings of the same kind that hold paragraphs too."""
+    alike = [each for each in _siblings(body) if _kind(page, each) == _kind(page, body)]
+    return {body, *filter(page.paragraphs, alike)}
+
+
+def _goes_on(page: _Page, element: Element, parts: Set[Element]) -> bool:
+    """Whether something after the body's last paragraph is still text, or a further section."""
+    if element.parent in parts and (element.tag in _PROSE | {"table"} or _is_leaf(element)):
+        return True
+    lead = next(iter(_contents(element)), None)
+    is_headed = isinstance(lead, Element) and lead.tag in HEADINGS and lead not in page.skipped
+    return element.tag in _PROSE or is_headed and bool(page.paragraphs(element))
+
+
+def _kind(page: _Page, element: Element) -> tuple[str, ...]:
+    """An element's tag and class, by which a template's repeated boxes are alike."""
+    found = _ATTRIBUTE.findall(element.attributes) if element in page.names else []
+    return element.tag, *["".join(value) for name, *value in found if name.lower() == "class"]
+
+
+def _lineage(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
+
+
+def _siblings(element: Element) -> list[Element]:
+    family = element.parent.children if element.parent else []
+    return [each for each in family if isinstance(each, Element) and each is not element]
+
+
+def _contents(element: Element) -> list[Element | str]:
+    return [child for child in element.children if not isinstance(child, str) or child.strip()]
 
 
 def _own_characters(element: Element) -> int:
@@ -185,17 +305,3 @@ def _is_leaf(element: Element) -> bool:
     """Whether an element holds one block of text at most."""
     tags = [child.tag for child in element.children if isinstance(child, Element)]
     return BLOCKS.isdisjoint(tags) and tags.count("br") < 2
-
-
-def _first_content(element: Element) -> Element | str:
-    return next(child for child in element.children if not isinstance(child, str) or child.strip())
-
-
-def _with_equal_siblings(element: Element) -> Element:
-    """The parent if the text goes on in containers of the same kind or has its heading there."""
-    for sibling in element.parent.children if element.parent else ():
-        if isinstance(sibling, Element) and sibling is not element:
-            is_alike = (sibling.tag, sibling.attributes) == (element.tag, element.attributes)
-            if is_alike or sibling.tag in HEADINGS:
-                return element.parent
-    return element

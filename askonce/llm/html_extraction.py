@@ -39,10 +39,11 @@ def extract_main_text(
 ) -> DataFrame:
     """``page_id``, ``url`` and the article's ``text`` for every row of ``page_id, url, html``.
 
-    ``recurring`` subtrees are deleted around the running text, and ``site_wide`` ones also within it.
-    Character references are decoded, white space in a block becomes one space, and blocks are joined
-    by blank lines. Null html, or a page without an article, gives the empty text. A page whose url
-    is null or names no host has no template. Repeated rows and null ids are kept as they are.
+    ``recurring`` subtrees are deleted around the running text, and ``site_wide`` ones also within
+    it. Character references are decoded, white space in a block becomes one space, and blocks are
+    joined by blank lines. Null html, or a page without an article, gives the empty text. A page
+    whose url is null or names no host has no template. Repeated rows and null ids are kept as they
+    are.
     """
     hosted = spread(pages.select("page_id", "url", "html")).select(
         F.col("page_id").cast("long").alias("page_id"),

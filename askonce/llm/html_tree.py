@@ -18,7 +18,9 @@ BLOCKS = HEADINGS | frozenset(
 )
 
 # Elements without content, and those whose content is neither markup nor shown as text.
-_VOID = frozenset("area base br col embed head hr img input link meta param source track wbr".split())
+_VOID = frozenset(
+    "area base br col embed head hr img input link meta param source track wbr".split()
+)
 _RAW_END = {
     tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.I)
     for tag in "iframe noembed noframes noscript script style textarea title".split()
@@ -43,17 +45,21 @@ _MARKUP = re.compile(
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A tag with its raw attributes. ``digest`` covers the tags and words below it."""
+    """A tag, its raw attributes and its place. ``digest`` covers the tags and words below it."""
 
     tag: str
     attributes: str
     parent: "Element | None"
+    number: int
     children: "list[Element | str]" = field(default_factory=list)
     digest: int = 0
 
 
 def parse(html: str) -> list[Element]:
-    """All elements in page order, starting with a root. Character references are decoded."""
+    """All elements in page order. Character references are decoded.
+
+    The first is a root, which has the page's title in place of attributes.
+    """
     tree, position = _Tree(), 0
     while True:
         markup = _MARKUP.search(html, position)
@@ -68,7 +74,10 @@ def parse(html: str) -> list[Element]:
             tree.end(tag)
         elif tag in _RAW_END:
             if not attributes.endswith("/"):
-                position = _RAW_END[tag].search(html, position).end()
+                end = _RAW_END[tag].search(html, position)
+                if tag == "title" and not tree.elements[0].attributes:
+                    tree.elements[0].attributes = _decode(html[position : end.start()])
+                position = end.end()
         elif tag:
             tree.start(tag, attributes)
 
@@ -117,7 +126,7 @@ class _Tree:
     """The elements so far and those still open, as a stack of blocks with their inline elements."""
 
     def __init__(self) -> None:
-        self.current = Element("html", "", None)
+        self.current = Element("html", "", None, 0)
         self.elements = [self.current]
         self._blocks = [self.current]
         self._open: Counter[tuple[str, int]] = Counter()
@@ -135,7 +144,7 @@ class _Tree:
                     self.end(block.tag)
                 if block.tag in ended or block.tag in fences:
                     break
-        element = Element(tag, attributes, self.current)
+        element = Element(tag, attributes, self.current, len(self.elements))
         self.current.children.append(element)
         self.elements.append(element)
         if tag in _VOID or tag not in BLOCKS and tag != "a" and attributes.endswith("/"):

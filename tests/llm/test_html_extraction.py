@@ -1,6 +1,7 @@
 """All pages here are made up."""
 
 import html
+import random
 import re
 
 import pytest
@@ -49,6 +50,8 @@ def test_markup_tells_the_article_from_its_surroundings(page):
         ('<p title="a > b">1 < 2 <a href=/x/>link</a></p></div></p>', "1 < 2 link"),
         ("<article>a<br> <br>b<ul><li>c<ul><li>d</ul><li>e</ul></article>", "a\n\nb\n\nc\n\nd\n\ne"),
         ("<p>cut off <a hre", "cut off"),
+        (f"{BODY}<section><h2>More</h2>{CHATTER}</section>", f"{TEXT}\n\nMore\n\n{CHATTER[3:-4]}"),
+        (f"<div>{BODY}<table><tr><td>a<td>b</table></div><div>End</div>", f"{TEXT}\n\na\n\nb"),
         ("<nav>Menu</nav><footer>End</footer>", ""),
     ],
 )
@@ -59,7 +62,9 @@ def test_text_is_decoded_and_normalised(page, text):
 @settings(max_examples=500, deadline=None)
 @given(
     st.lists(
-        st.from_regex(r"</?(p|a href|b|li|td|h1|h2|div|br|main|article|nav|ul class=ad)/?>", fullmatch=True)
+        st.from_regex(
+            r"</?(p|a href|b|li|td|h1|h2|div|br|main|article|nav|ul class=ad)/?>", fullmatch=True
+        )
         | st.sampled_from(["word", " ", "<", "&#", '"', "<!--", "<script>"])
     ),
     st.booleans(),
@@ -94,6 +99,41 @@ def test_unmarked_blocks_go_only_where_their_host_repeats_them(spark, no_broadca
     assert rows_of(extract_main_text(pages(spark, rows)), "page_id", "text") == expected
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><div><h1>{title}</h1></div><div class=a>{one}{two}</div><div>{posts}</div></div>{side}",
+        "<h1><a href=/>Site</a></h1><div><h2>{title}</h2>{one}{two}</div><div>{posts}</div>{side}",
+        "<article><h1>{title}</h1>{one}{ad}{two}<section><h3>Talk</h3>{posts}</section></article>",
+        "<div><div class=a><h1>{title}</h1>{one}</div>{ad}<div class=a>{two}</div></div>{side}",
+        "<h1>{title}</h1>{one}{two}{ad}<h3>Talk</h3>{posts}",
+        "<div class=sidebar><div class=share><h1>{title}</h1>{one}{two}</div></div>{posts}{side}",
+    ],
+)
+def test_layouts_without_telling_names(layout):
+    def words(count):
+        return " ".join(prose(chance.random(), count))
+
+    chance, site = random.Random(0), {}
+    for number in range(20):
+        blocks = [words(6), *[words(chance.randint(9, 80)) for _ in range(2)]]
+        posts = [
+            f"<div><b>{words(1)}</b> 2021-03-04<p>{words(60)}</div>" for _ in range(number % 4)
+        ]
+        body = layout.format(
+            title=blocks[0],
+            one=f"<p>{blocks[1]}</p>",
+            two=f"<p>{blocks[2]}</p>",
+            posts="".join(posts),
+            ad=f"<div><a href=/buy>{words(8)}</a></div>",
+            side=f"<div><h3>More</h3><p>{words(30)}</p></div>",
+        )
+        page = f"<title>{blocks[0]} - Site</title><ul>{LINKS}</ul>{body}<p>The small print.</p>"
+        site["\n\n".join(blocks)] = parse(page)
+    repeated = set.intersection(*[{each.digest for each in page} for page in site.values()])
+    assert [main_text(page, repeated, repeated) for page in site.values()] == list(site)
+
+
 def test_odd_rows(spark):
     deep, long = "<div>" * 20_000 + "deep", "<p>many words" * 30_000
     rows = [(1, None, BODY), (2, "no url", None), (3, "http://a.example", ""), (None, "", "plain")]
