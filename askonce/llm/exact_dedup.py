@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askonce.llm.arrays import slices
-from askonce.llm.corpus import boxed, one_row_per_id, stored, texts
+from askonce.llm.corpus import one_row_per_id, stored, texts
 from askonce.operators.skew import piece_count
 
 BUCKET_BYTES = 32 << 20
@@ -29,13 +29,15 @@ _GROUPS = "doc_id long, keep_id long, group_size long"
 _SPILL = f"{_GROUPS}, text binary"
 
 
-def mark_copies(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def mark_copies(
+    docs: DataFrame, bucket_bytes: int = BUCKET_BYTES, carry: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """Group documents with identical texts; of each group, the largest ``doc_id`` stays.
 
-    Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the whole input ``row`` as a struct.
-    A null text equals the empty one. Rows that share an id are one document. A row without an id is
-    a kept group of its own with a null ``keep_id``. A task holds about ``bucket_bytes`` of text at a
-    time, or a few texts if they are longer than that.
+    Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and a struct ``row`` of the input
+    columns to ``carry``. A null text equals the empty one. Rows that share an id are one document.
+    A row without an id is a kept group of its own with a null ``keep_id``. A task holds about
+    ``bucket_bytes`` of text at a time, or a few texts if they are longer than that.
     """
     docs = one_row_per_id(docs)
     records = texts(docs).where("doc_id IS NOT NULL")
@@ -47,7 +49,7 @@ def mark_copies(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
 
     combined = records.withColumn("hash", F.xxhash64("text")).mapInArrow(combine, _SPILL)
     return (
-        boxed(docs)
+        docs.select("doc_id", F.struct(*carry).alias("row"))
         .join(_spill_and_group(combined, bucket_bytes, level=1), "doc_id", "left")
         .selectExpr(
             "doc_id",
@@ -61,7 +63,7 @@ def mark_copies(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
 
 def drop_copies(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """The rows that :func:`mark_copies` keeps, with all their columns."""
-    return mark_copies(docs, bucket_bytes).where("kept").select("row.*")
+    return mark_copies(docs, bucket_bytes, carry=["*"]).where("kept").select("row.*")
 
 
 def first_equal(hashes: Sequence[int], contents: Sequence[bytes]) -> list[int]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askonce.llm.corpus import read_corpus
+from askonce.llm.corpus import read_corpus, whole_text
 from askonce.llm.exact_dedup import mark_copies
 from askonce.llm.html_extraction import extract_main_text
 from askonce.llm.jaccard_join import jaccard_components
@@ -39,8 +39,8 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays for its text, and that text's SHA-256."""
-    digest = F.sha2(F.coalesce("row.text", F.lit("")), 256)
-    return mark_copies(read_corpus(spark, data_dir)).withColumn("text_sha256", digest).drop("row")
+    docs = read_corpus(spark, data_dir).withColumn("text_sha256", F.sha2(whole_text(), 256))
+    return mark_copies(docs, carry=["text_sha256"]).select("*", "row.*").drop("row")
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
