@@ -18,7 +18,9 @@ from askonce.llm.corpus import spread, text_bytes
 from askonce.llm.parcels import PARCELS, Route, records_of
 
 # ``key`` is a run's anchor while it is ASKED or marks a CROWD, and its home once it is HOUSED.
-_RUN = np.dtype([("key", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("count", "<i4"), ("kind", "u1")])
+_RUN = np.dtype(
+    [("key", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("count", "<i4"), ("kind", "u1")]
+)
 _ASKED, _CROWD, _HOUSED = range(3)
 _STRETCHES = "doc_id long, stretches array<struct<home: long, start: int, length: int>>"
 

@@ -103,7 +103,9 @@ def cut_spans(content: Column, spans: Column) -> Column:
     def between(data: Column) -> Column:
         starts = F.concat(F.array(F.lit(0)), spans["end"])
         ends = F.concat(spans["start"], F.array(F.length(data)))
-        parts = F.zip_with(starts, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
+        parts = F.zip_with(
+            starts, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string")
+        )
         return F.concat_ws("", parts).cast("binary")
 
     return F.when(spans.isNull(), content).otherwise(let(content, between))

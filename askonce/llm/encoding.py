@@ -19,8 +19,8 @@ _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 # Latin, Greek, Cyrillic, punctuation, kana, Han and Hangul that all Unicode versions class alike.
 SETTLED_CHARACTERS = (
-    "\x00-ɏΑ-ΡΣ-ώЀ-џ - €"
-    "ぁ-ゔァ-ヾ一-龥가-힣"
+    "\x00-\u024f\u0391-\u03a1\u03a3-\u03ce\u0400-\u045f\u2000-\u205f\u20ac"
+    "\u3041-\u3094\u30a1-\u30fe\u4e00-\u9fa5\uac00-\ud7a3"
 )
 _UNSETTLED = re.compile(f"[^{SETTLED_CHARACTERS}]")
 

@@ -119,7 +119,7 @@ def _decode(text: str) -> str:
         return unescape(text)
     except ValueError:
         # A number of thousands of digits, which int() refuses, names no character.
-        return unescape(re.sub(r"&#\d{100,};?", "�", text))
+        return unescape(re.sub(r"&#\d{100,};?", "\ufffd", text))
 
 
 class _Tree:

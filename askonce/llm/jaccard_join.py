@@ -66,9 +66,9 @@ def jaccard_components(
     """Link documents whose sets of shingles have a Jaccard similarity of ``threshold`` or more.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to) and
-    ``n_links``. See :func:`askonce.llm.shingles.shingle_sets` for the sets; shingles are compared by
-    64-bit hashes. A null text, or one without words, links to nothing. Rows that share an id are one
-    document. A row without an id has no links and a null component. Other columns are ignored.
+    ``n_links``. See :func:`askonce.llm.shingles.shingle_sets` for the sets; shingles are compared
+    by 64-bit hashes. A null text, or one without words, links to nothing. Rows that share an id are
+    one document. A row without an id has no links and a null component. Other columns are ignored.
     """
     return _components(texts(one_row_per_id(docs)), words, threshold, group_size)
 
@@ -169,7 +169,8 @@ def _links(groups: DataFrame, least: Fraction) -> DataFrame:
             found = [np.empty((3, 0), np.int64)]
             for one, other in zip(batch["queries"], batch["members"]):
                 queries = _Group.read(one)
-                found.append(_compare(queries, _Group.read(other) if other.is_valid else queries, least))
+                members = _Group.read(other) if other.is_valid else queries
+                found.append(_compare(queries, members, least))
             yield pa.record_batch(list(np.hstack(found)), ["doc_id", "root", "n_links"])
 
     return between.unionByName(within, allowMissingColumns=True).mapInArrow(compare, _LINKS)
@@ -269,7 +270,8 @@ def _compare(queries: _Group, members: _Group, least: Fraction) -> np.ndarray:
         return np.empty((3, 0), np.int64)
 
     exact = np.float32 if len(ours) < 1 << 24 else np.float64
-    overlap = (in_union[asking].astype(exact) @ members.open(theirs).astype(exact).T).astype(np.int64)
+    opened = members.open(theirs).astype(exact)
+    overlap = (in_union[asking].astype(exact) @ opened.T).astype(np.int64)
     union = queries.sizes[asking, None] + members.sizes - overlap
     ids = queries.ids[asking]
     is_link = (overlap >= _min_overlap(union, least)) & (ids[:, None] != members.ids)
@@ -283,5 +285,7 @@ def _compare(queries: _Group, members: _Group, least: Fraction) -> np.ndarray:
         roots = lowered
     # Within one group, every document is counted as a query already.
     other_links = queries.weights[asking] @ is_link * (members is not queries)
-    found = np.hstack([[ids, roots, is_link @ members.weights], [members.ids, other_roots, other_links]])
+    found = np.hstack(
+        [[ids, roots, is_link @ members.weights], [members.ids, other_roots, other_links]]
+    )
     return found[:, np.append(is_link.any(axis=1), is_link.any(axis=0))]

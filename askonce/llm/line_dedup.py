@@ -89,7 +89,7 @@ def _trimmed(column: str) -> Column:
 
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:
-    """Each line that is not blank, as a struct of its hash, its number among those and its bytes."""
+    """Each line that is not blank, as its hash, its number among those and its bytes."""
     in_order = Window.partitionBy("doc_id").orderBy("pos")
     end = F.sum("bytes").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (

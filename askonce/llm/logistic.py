@@ -41,7 +41,7 @@ class TermMatrix:
         return np.add.reduceat(values.astype(np.float32)[self._rows], self._starts)
 
     def cells(self, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows that hold some of ``terms``, given by position, and which one of these each is."""
+        """The rows that hold some of ``terms``, given by position, and which one each holds."""
         sizes = self._sizes[columns]
         rows = self._rows[ranges(self._starts[columns], sizes)]
         return rows, np.repeat(np.arange(len(columns)), sizes)
@@ -49,7 +49,7 @@ class TermMatrix:
 
 @dataclass(frozen=True)
 class TermModel:
-    """Positive ``weights`` of rising ``terms``; ``dense`` holds the bias and those of other inputs."""
+    """Positive ``weights`` of rising ``terms``; ``dense`` has the bias and the inputs' own."""
 
     terms: np.ndarray
     weights: np.ndarray
@@ -120,7 +120,7 @@ def _newton_step(
     costs: np.ndarray,
     ridge: np.ndarray,
 ) -> tuple[np.ndarray, float]:
-    """Better weights, of which those with a cost stay non-negative, and the loss's relative fall."""
+    """Better weights, of which those with a cost stay non-negative, and the relative gain."""
 
     def loss(trial: np.ndarray) -> float:
         logits = (design @ trial.astype(np.float32)).astype(np.float64)

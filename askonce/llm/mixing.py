@@ -96,8 +96,8 @@ def mix_sources(
     its documents differ by at most one in how often they are drawn.
 
     Null is a source like any other. A null or empty text has size 0 and is drawn like its
-    neighbours, unless its source's target is 0. Rows that share an id are one document. A row without
-    an id is never drawn and adds nothing to its source. Other columns are passed through.
+    neighbours, unless its source's target is 0. Rows that share an id are one document. A row
+    without an id is never drawn and adds nothing to its source. Other columns are passed through.
     """
     docs = one_row_per_id(docs)
     size = F.regexp_count(whole_text(), F.lit(_WORD)).cast("long")
@@ -119,7 +119,8 @@ def mix_sources(
 def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Split each ``(source_no, quota)``, numbered from 0, exactly among equally large shards.
 
-    Returns ``shard``, ``source_no``, ``quota`` and the shard's range of it, ``first`` and ``count``.
+    Returns ``shard``, ``source_no``, ``quota`` and the shard's range of it, ``first`` and
+    ``count``.
     """
     whole = F.expr("struct(source_no, quota, 0L AS first, quota AS count)")
     nodes = quotas.agg(F.sort_array(F.collect_list(whole)).alias("parts"))
@@ -165,7 +166,8 @@ def _targets(measured: DataFrame, weights: Weights, budget: float, max_epochs: i
     filling = Window.orderBy(F.try_divide(size, weight).asc_nulls_last(), "source_no")
     earlier = filling.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    words_left = budget * F.sum(size).over(everything) - max_epochs * (F.sum(size).over(earlier) - size)
+    capped_words = max_epochs * (F.sum(size).over(earlier) - size)
+    words_left = budget * F.sum(size).over(everything) - capped_words
     weight_left = F.sum(weight).over(everything) - F.sum(weight).over(earlier) + weight
     level = F.coalesce(F.max("level").over(everything), F.lit(0.0))
     return (
@@ -195,9 +197,10 @@ def _block_owners(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     """The ``shard`` of every ``(source_no, block)``: a source's slots, ranked by a hash."""
     blocks = quotas.agg(F.sum("quota")).first()[0] or 0
     leaves = split_quotas(quotas, max(1, math.ceil(blocks / shard_blocks)), seed)
-    slots = stored(leaves, "mix-shards").where("count > 0")
-    slots = slots.selectExpr("shard", "source_no", "explode(sequence(first, first + count - 1)) slot")
-    permuted = total_before(slots, "source_no", F.xxhash64(F.lit(seed), "source_no", "slot"), F.lit(1))
+    slot = F.expr("explode(sequence(first, first + count - 1)) AS slot")
+    slots = stored(leaves, "mix-shards").where("count > 0").select("shard", "source_no", slot)
+    chance = F.xxhash64(F.lit(seed), "source_no", "slot")
+    permuted = total_before(slots, "source_no", chance, F.lit(1))
     return permuted.select("source_no", F.col("before").alias("block"), "shard")
 
 
@@ -215,15 +218,12 @@ def _children(nodes: DataFrame, seed: int) -> DataFrame:
             lambda got: urn(total - part["count"], draws - got, F.array_append(left["drawn"], got)),
         )
 
+    def remainder(part: Column, got: Column) -> Column:
+        return part.withField("first", part["first"] + got).withField("count", part["count"] - got)
+
     full = urn(F.col("total"), F.expr("total * half DIV shards"), F.array().cast("array<long>"))
     to_left = F.zip_with("parts", "drawn", lambda part, got: part.withField("count", got))
-    to_right = F.zip_with(
-        "parts",
-        "drawn",
-        lambda part, got: part.withField("first", part["first"] + got).withField(
-            "count", part["count"] - got
-        ),
-    )
+    to_right = F.zip_with("parts", "drawn", remainder)
     return (
         nodes.withColumn("total", F.expr("aggregate(parts.count, 0L, (a, b) -> a + b)"))
         .withColumn("half", F.expr("shards DIV 2"))

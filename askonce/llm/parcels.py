@@ -63,7 +63,9 @@ class Route:
         table = records.view(np.uint8).reshape(-1, self._dtype.itemsize).take(order, axis=0)
         compress = zstandard.ZstdCompressor(level=1).compress
         # Byte by byte rather than record by record, since the high bytes of numbers hardly vary.
-        parcels = [compress(table[at : at + count].T.tobytes()) for at, count in zip(starts, counts)]
+        parcels = [
+            compress(table[at : at + count].T.tobytes()) for at, count in zip(starts, counts)
+        ]
         buckets = origin & ~(mask << shift) | digits[starts].astype(np.int64) << shift
         return pa.record_batch({"bucket": buckets, "parcel": pa.array(parcels, pa.binary())})
 

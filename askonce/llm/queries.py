@@ -44,7 +44,7 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's probabilities of being junk and toxic, and whether it is rejected as toxic."""
+    """Every document's probabilities of being junk and toxic, and whether it is rejected."""
     scored = score_documents(read_corpus(spark, data_dir), toxicity_chain(spark, data_dir))
     is_toxic = F.col("p_toxic") >= THRESHOLD
     return scored.select("doc_id", is_toxic.alias("toxic"), "p_toxic", "p_junk")
@@ -53,7 +53,9 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes of every document, and for which shards."""
     mixture = standard_mixture(read_corpus(spark, data_dir))
-    drawn = mixture.draws.groupBy("doc_id").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
+    drawn = mixture.draws.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list("shard")).alias("shards")
+    )
     return mixture.sizes.join(drawn, "doc_id", "left").selectExpr(
         "doc_id",
         "size",

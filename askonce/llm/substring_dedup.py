@@ -43,14 +43,16 @@ def remove_repeats(
     """Remove each byte that is covered by a window which a smaller ``doc_id`` also holds.
 
     Texts are UTF-8 bytes, matches never cross documents, and windows are judged on the input.
-    Returns ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as ``(start, end)`` from 0, and the
-    ``kept`` bytes, which may be cut inside a character.
+    Returns ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as ``(start, end)`` from 0, and
+    the ``kept`` bytes, which may be cut inside a character.
 
     A null text is empty. Repeats within one document stay. Rows that share an id are one document,
     and a row without an id is compared with nothing. Other columns are ignored.
     """
     if min_bytes < 1 or 2 * shard_bytes + min_bytes > MAX_SHARD_BYTES:
-        raise ValueError(f"Two shards and a window of a byte or more must fit {MAX_SHARD_BYTES} bytes")
+        raise ValueError(
+            f"Two shards and a window of a byte or more must fit {MAX_SHARD_BYTES} bytes"
+        )
     docs = texts(one_row_per_id(docs)).withColumn("text", F.col("text").cast("binary"))
     stretches = repeatable_stretches(docs.where("doc_id IS NOT NULL"), min_bytes, shard_bytes)
     passages = stored(_passages(docs, stored(stretches, "stretches")), "passages")
@@ -94,8 +96,10 @@ def _repeated_spans(passages: DataFrame, min_bytes: int, shard_bytes: int) -> Da
     order = ("home", F.xxhash64("bytes"), "doc_id")
     in_order = passages.repartitionByRange(*order).sortWithinPartitions(*order)
     searched = stored(in_order.mapInArrow(search, f"{PARCELS}, is_final boolean"), "shard-results")
-    within, undecided = (searched.where(F.col("is_final") == is_final) for is_final in (True, False))
-    across = to_merge.receive(undecided, lambda runs: to_document.send(_merge_shards(runs)), PARCELS)
+    within, undecided = searched.where("is_final"), searched.where("NOT is_final")
+    across = to_merge.receive(
+        undecided, lambda runs: to_document.send(_merge_shards(runs)), PARCELS
+    )
     return to_document.receive(within.drop("is_final").union(across), _per_document, _SPANS)
 
 

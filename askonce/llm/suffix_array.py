@@ -75,7 +75,7 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarr
 
 
 def merge_runs(keys: np.ndarray) -> np.ndarray:
-    """The order that sorts keys which come as sorted runs, merging pairs of runs by binary search."""
+    """The order that sorts keys which come as sorted runs, by merging them with binary search."""
     parts = np.split(np.arange(len(keys)), np.flatnonzero(keys[1:] < keys[:-1]) + 1)
     while len(parts) > 1:
         merged = [

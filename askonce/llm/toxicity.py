@@ -66,8 +66,8 @@ def fit_chain(
 ) -> ClassifierChain:
     """Fit a chain on at most ``max_examples`` labelled documents, chosen by a hash of their id.
 
-    ``labels`` has a ``doc_id`` and a 0/1 column per category. A null label leaves the document out of
-    that category's fit, and of conflicting labels 1 counts. Copies of a text are one example, so
+    ``labels`` has a ``doc_id`` and a 0/1 column per category. A null label leaves the document out
+    of that category's fit, and of conflicting labels 1 counts. Copies of a text are one example, so
     they cannot leak between folds. A category without a positive example is never predicted.
     """
     marks = [F.max(F.col(name).cast("double")) for name in categories]

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from askonce.llm.corpus import one_row_per_id, stored
 
-_INDEX = "shard int, ids array<long>, low array<long>, width array<long>, cells binary, exact binary"
+_INDEX = (
+    "shard int, ids array<long>, low array<long>, width array<long>, cells binary, exact binary"
+)
 _HITS = "query_id long, vec_id long, score long"
 
 # By Cauchy-Schwarz, the score of two vectors with smaller squared norms fits in 64 bits.

@@ -25,7 +25,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut runs of lines that came before, and drop documents of which nothing else is left.
 
-    Rows that share an id become one. Null and empty texts, and rows without an id, stay as they are.
+    Rows that share an id become one. Null and empty texts, and rows without an id, stay as they
+    are.
     """
     return drop_repeated_lines(docs)
 
@@ -47,7 +48,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's pieces in sequences of 1,024 tokens; a null text is packed as an empty one."""
+    """Place every row's pieces in sequences of 1,024 tokens; a null text counts as empty."""
     return packing_layout(docs)
 
 

@@ -28,7 +28,9 @@ def documents(spark, rows, clashing=False):
 def prose(seed, count):
     """Words that no other seed gives."""
     chance = random.Random(seed)
-    return ["".join(chance.choices("abcdefghijklmnoé", k=chance.randint(2, 11))) for _ in range(count)]
+    return [
+        "".join(chance.choices("abcdefghijklmnoé", k=chance.randint(2, 11))) for _ in range(count)
+    ]
 
 
 def table_rows(data_dir, name, *columns):

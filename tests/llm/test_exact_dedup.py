@@ -10,7 +10,9 @@ MARKS = ("doc_id", "keep_id", "group_size", "kept")
 
 
 def test_the_job_equals_its_statement(spark, medium_dir):
-    assert_matches_sql(exact_dedup(spark, medium_dir), GROUPS_OF_EQUAL_TEXTS, medium_dir, "documents")
+    assert_matches_sql(
+        exact_dedup(spark, medium_dir), GROUPS_OF_EQUAL_TEXTS, medium_dir, "documents"
+    )
 
 
 def test_colliding_hashes_do_not_merge_different_texts():
@@ -21,7 +23,9 @@ def test_large_buckets_spill_until_they_fit(spark, no_broadcast, monkeypatch):
     rows = [(n, "a third of all rows" if n % 3 == 0 else f"text {n % 211}") for n in range(900)]
     rows += [(n, "larger than a bucket" * 200) for n in range(900, 906)]
     spills, stored = [], operator.stored
-    monkeypatch.setattr(operator, "stored", lambda rows, name: spills.append(name) or stored(rows, name))
+    monkeypatch.setattr(
+        operator, "stored", lambda rows, name: spills.append(name) or stored(rows, name)
+    )
     groups = defaultdict(list)
     for doc_id, text in rows:
         groups[text].append(doc_id)

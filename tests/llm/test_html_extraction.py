@@ -31,8 +31,8 @@ def pages(spark, rows):
         f"<header><h1>Site</h1></header><nav>Menu</nav><main>{BODY}</main><footer>End</footer>",
         f'<article>{BODY}<div class="adSlot">Buy</div><form>Name <input></form></article>',
         f'<article>{BODY}</article><div id="comments"><article>{CHATTER * 3}</article></div>',
-        f'<form><div class="page has-sidebar"><div>{BODY}</div><div class=sidebar>Tags</div></form>',
-        f'<div role="navigation">Menu</div><div class="sidebar-layout">{BODY}<ul>{LINKS}</ul></div>',
+        f'<form><div class="page has-sidebar"><div>{BODY}</div><div class=sidebar>Tag</div></form>',
+        f'<div role=navigation>Menu</div><div class="sidebar-layout">{BODY}<ul>{LINKS}</ul></div>',
         f"<div>Menu</div><div>{BODY}</div><div><div>{CHATTER}</div><div>{CHATTER}</div></div>",
         f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td>Small print</table>",
         f'<head><title>A</title><script>x="<p>no</p>"</script>{BODY}<!-- <p>no --><p hidden>no',
@@ -48,7 +48,7 @@ def test_markup_tells_the_article_from_its_surroundings(page):
     [
         ("<P> a\n <B>b</B>c&nbsp;&amp;lt; &#233;&#x1F600;<br>d<p>e", "a bc &lt; é😀 d\n\ne"),
         ('<p title="a > b">1 < 2 <a href=/x/>link</a></p></div></p>', "1 < 2 link"),
-        ("<article>a<br> <br>b<ul><li>c<ul><li>d</ul><li>e</ul></article>", "a\n\nb\n\nc\n\nd\n\ne"),
+        ("<article>a<br> <br>b<ul><li>c<ul><li>d</ul><li>e</ul>", "a\n\nb\n\nc\n\nd\n\ne"),
         ("<p>cut off <a hre", "cut off"),
         (f"{BODY}<section><h2>More</h2>{CHATTER}</section>", f"{TEXT}\n\nMore\n\n{CHATTER[3:-4]}"),
         (f"<div>{BODY}<table><tr><td>a<td>b</table></div><div>End</div>", f"{TEXT}\n\na\n\nb"),
@@ -102,7 +102,7 @@ def test_unmarked_blocks_go_only_where_their_host_repeats_them(spark, no_broadca
 @pytest.mark.parametrize(
     "layout",
     [
-        "<div><div><h1>{title}</h1></div><div class=a>{one}{two}</div><div>{posts}</div></div>{side}",
+        "<div><div><h1>{title}</h1></div><div id=a>{one}{two}</div><div>{posts}</div></div>{side}",
         "<h1><a href=/>Site</a></h1><div><h2>{title}</h2>{one}{two}</div><div>{posts}</div>{side}",
         "<article><h1>{title}</h1>{one}{ad}{two}<section><h3>Talk</h3>{posts}</section></article>",
         "<div><div class=a><h1>{title}</h1>{one}</div>{ad}<div class=a>{two}</div></div>{side}",

@@ -19,11 +19,11 @@ def shingles(text, size):
 
 
 def brute_force(rows, size, threshold):
+    def is_link(one, other):
+        return one and len(one & other) >= threshold * len(one | other)
+
     sets = {doc_id: shingles(text, size) for doc_id, text in rows}
-    links = {
-        a: [b for b, other in sets.items() if a != b and own and len(own & other) >= threshold * len(own | other)]
-        for a, own in sets.items()
-    }
+    links = {a: [b for b in sets if a != b and is_link(sets[a], sets[b])] for a in sets}
     components = {}
     for root in sorted(sets):
         reached = [root]
@@ -35,7 +35,9 @@ def brute_force(rows, size, threshold):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.text("aAÉé\0 \t\x0b\xa0", max_size=40), min_size=1, max_size=4), st.integers(1, 5))
+@given(
+    st.lists(st.text("aAÉé\0 \t\x0b\xa0", max_size=40), min_size=1, max_size=4), st.integers(1, 5)
+)
 def test_hashes_stand_for_shingles_one_to_one(texts, size):
     hashes, rows = shingle_sets(pa.array(texts), size)
     for row, text in enumerate(texts):
@@ -45,7 +47,9 @@ def test_hashes_stand_for_shingles_one_to_one(texts, size):
 
 
 def test_the_job_equals_its_statement(spark, medium_dir):
-    assert_matches_sql(jaccard_join(spark, medium_dir), NEAR_COPY_COMPONENTS, medium_dir, "documents")
+    assert_matches_sql(
+        jaccard_join(spark, medium_dir), NEAR_COPY_COMPONENTS, medium_dir, "documents"
+    )
 
 
 @pytest.mark.parametrize("size, threshold, group_size", [(5, "0.8", 7), (2, "0.6", 1)])

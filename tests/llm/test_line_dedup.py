@@ -11,7 +11,9 @@ def brute_force(rows, min_lines):
     seen, result = set(), []
     for doc_id, text in sorted(rows):
         lines = text.split("\n")
-        filled = [(at, line.encode().strip()) for at, line in enumerate(lines) if line.encode().strip()]
+        filled = [
+            (at, line.encode().strip()) for at, line in enumerate(lines) if line.encode().strip()
+        ]
         gone = set()
         for first in range(len(filled) - min_lines + 1):
             places, run = zip(*filled[first : first + min_lines])

@@ -34,7 +34,9 @@ def test_the_job_takes_each_source_up_to_its_target(spark, medium_dir):
         by_source[row.source].append(row)
     for source, target in reshared_targets(sizes).items():
         own = by_source[source]
-        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own)
+        assert all(
+            (row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own
+        )
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
         epochs = target / sizes[source]
         assert {row.taken / row.size for row in own} <= {math.floor(epochs), math.ceil(epochs)}
@@ -66,7 +68,9 @@ def test_shards_are_mixed_and_reruns_agree_however_the_rows_lie(spark, no_broadc
     docs = documents(spark, [(n, "four words in each", "ab"[n % 3 == 0]) for n in range(600)])
 
     def shards(table):
-        mixture = mix_sources(table, named_weights({"a": 1, "b": 3}), block_words=8, shard_blocks=60)
+        mixture = mix_sources(
+            table, named_weights({"a": 1, "b": 3}), block_words=8, shard_blocks=60
+        )
         found = defaultdict(list)
         for row in mixture.documents("shard").collect():
             found[row.shard].append(row.doc_id)

@@ -53,7 +53,9 @@ def test_planning_on_counts_is_best_fit_decreasing(lengths):
 def test_the_job_places_every_piece_by_best_fit(spark, small_dir):
     pieces = list(expected_pieces(table_rows(small_dir, "documents", "doc_id", "text"), 1024))
     result = best_fit_packing(spark, small_dir).collect()
-    assert sorted(row[:5] for row in result) == sorted((*at, zlib.crc32(part)) for *at, part in pieces)
+    assert sorted(row[:5] for row in result) == sorted(
+        (*at, zlib.crc32(part)) for *at, part in pieces
+    )
     loads = gapless_loads((row.sequence_id, row.offset, row.length) for row in result)
     assert loads == best_fit_loads([row.length for row in result], 1024)
 

@@ -31,7 +31,9 @@ def brute_force(rows, size):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 9]), max_size=40), st.integers(1, 30))
+@given(
+    st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 9]), max_size=40), st.integers(1, 30)
+)
 def test_suffix_array_and_common_prefixes(parts, depth):
     text = b"".join(parts)
     data = np.frombuffer(text, np.uint8)

@@ -21,7 +21,9 @@ def ids(text):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text() | st.sampled_from([" ", "\n", "\xa0", "\x1c", "'s", "<|endoftext|>", "é"])))
+@given(
+    st.lists(st.text() | st.sampled_from([" ", "\n", "\xa0", "\x1c", "'s", "<|endoftext|>", "é"]))
+)
 def test_the_encoder_gives_the_tokenizers_ids(parts):
     assert ENCODER.encode("".join(parts)).tolist() == ids("".join(parts))
 

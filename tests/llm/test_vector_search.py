@@ -31,7 +31,9 @@ def brute_force(vectors, k):
 
 
 def test_the_job_equals_its_statement(spark, large_dir):
-    assert_matches_sql(exact_top_k(spark, large_dir), HIGHEST_INNER_PRODUCTS, large_dir, "embeddings")
+    assert_matches_sql(
+        exact_top_k(spark, large_dir), HIGHEST_INNER_PRODUCTS, large_dir, "embeddings"
+    )
 
 
 @pytest.mark.parametrize("bits, largest", [(1, 3), (3, 10**9)])
@@ -45,13 +47,17 @@ def test_ties_and_huge_scores_are_exact_across_shards_and_blocks(spark, bits, la
 def test_most_exact_vectors_are_never_read(spark, large_dir):
     vectors = integer_vectors(read_corpus(spark, large_dir, "embeddings"), scale=64)
     file, queries = ApproximationFile(build_index(vectors).toArrow()), vectors.toArrow()
-    assert len(list(file.search(queries["vec_id"].to_numpy(), queries["vector"], 20))) == len(queries)
+    assert len(
+        list(file.search(queries["vec_id"].to_numpy(), queries["vector"], 20))
+    ) == len(queries)
     assert file.reads < 0.1 * len(queries) ** 2
 
 
 def test_odd_rows(spark):
     rows = [(1, [0.5, -0.01]), (1, [0.5, -0.01]), (2, [1.0]), (3, []), (4, [0.0, 1.0, 2.0])]
-    rows += [(5, None), (6, [1.0, None]), (7, [math.nan]), (8, [-math.inf]), (9, [1e30]), (None, [1.0])]
+    rows += [
+        (5, None), (6, [1.0, None]), (7, [math.nan]), (8, [-math.inf]), (9, [1e30]), (None, [1.0])
+    ]
     vectors = integer_vectors(embeddings(spark, rows), scale=64)
     expected = brute_force({1: [32, -1], 2: [64], 3: [], 4: [0, 64, 128]}, 20)
     assert rows_of(search(build_index(vectors, shard_rows=2), vectors, k=20)) == expected
