@@ -120,7 +120,7 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Split each ``(source_no, quota)``, numbered from 0, exactly among equally large shards.
 
     Returns ``shard``, ``source_no``, ``quota`` and the shard's range of it, ``first`` and
-    ``count``.
+    ``count``. A source of which a shard gets nothing need not have a row for it.
     """
     whole = F.expr("struct(source_no, quota, 0L AS first, quota AS count)")
     nodes = quotas.agg(F.sort_array(F.collect_list(whole)).alias("parts"))
@@ -228,7 +228,8 @@ def _children(nodes: DataFrame, seed: int) -> DataFrame:
         nodes.withColumn("total", F.expr("aggregate(parts.count, 0L, (a, b) -> a + b)"))
         .withColumn("half", F.expr("shards DIV 2"))
         .withColumn("drawn", F.aggregate("parts", full, draw)["drawn"])
-        .withColumns({"to_left": to_left, "to_right": to_right})
+        .withColumn("to_left", F.filter(to_left, lambda part: part["count"] > 0))
+        .withColumn("to_right", F.filter(to_right, lambda part: part["count"] > 0))
         .selectExpr(
             """inline(array(
                 struct(shard, half AS shards, to_left AS parts),
