@@ -5,8 +5,8 @@ old place (Li et al., "Pass-Join"). So only texts that share such a segment are
 many share one, like the "senior " of a large employer's titles, it is cut out of them all and
 what remains is split again, until each bucket is small. No candidate is ever dropped.
 
-A bucket can stay large although its right texts differ in at most k characters, like "Driver 甲"
-and "Driver 乙". Such texts are gathered in *hubs*, by the characters that they share with a left
+A bucket can stay large although its right texts differ in at most k characters, like "Welder 甲"
+and "Welder 乙". Such texts are gathered in *hubs*, by the characters that they share with a left
 text, and that text is compared with each hub once instead of with all of its members.
 """
 

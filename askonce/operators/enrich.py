@@ -153,7 +153,7 @@ def enrich(
 
     both = entries.unionByName(answers, allowMissingColumns=True)
     merged = [F.first(name, ignorenulls=True).alias(name) for name in both.columns[1:]]
-    joined = salt.remove(salt.join(rows, both.groupBy(spec.key).agg(*merged)))
+    joined = salt.join(rows, both.groupBy(spec.key).agg(*merged))
     return _take_answer(_take_entry(joined, spec), spec)
 
 

@@ -108,8 +108,7 @@ class Salt:
     keys are spread by a hash of ``spread_by``, which must vary within a key, and those keys' rows
     on the other side are repeated to meet them. Whether to broadcast is left to Spark. The salt
     depends on the data alone, so a retried task sends its rows to the same place.
-
-    The hot keys are looked for once, and the salt stays in the result until :meth:`remove`.
+    The hot keys are looked for once, however many joins there are.
     """
 
     _COLUMN = "_salt"
@@ -128,15 +127,9 @@ class Salt:
         if not (self.may_shuffle_much(per_key) and self._hot):
             return rows.join(per_key, self._keys, how)
         parts = F.when(self._hot.matches(), self._hot.parts()).otherwise(1)
-        if self._COLUMN not in rows.columns:
-            part = F.pmod(F.xxhash64(self._spread_by), parts).cast("int")
-            rows = rows.withColumn(self._COLUMN, part)
+        rows = rows.withColumn(self._COLUMN, F.pmod(F.xxhash64(self._spread_by), parts).cast("int"))
         repeated = per_key.withColumn(self._COLUMN, F.explode(F.sequence(F.lit(0), parts - 1)))
-        return rows.join(repeated, [*self._keys, self._COLUMN], how)
-
-    def remove(self, rows: DataFrame) -> DataFrame:
-        """The rows without the salt."""
-        return rows.drop(self._COLUMN)
+        return rows.join(repeated, [*self._keys, self._COLUMN], how).drop(self._COLUMN)
 
     @cached_property
     def _hot(self) -> HotKeys:
@@ -156,8 +149,7 @@ def join_per_key(
     See :class:`Salt`. Looking for hot keys takes a pass over ``rows``; if they are costly to
     compute, name a cheaper table with the same keys in ``keys_like``.
     """
-    salt = Salt(rows if keys_like is None else keys_like, keys, spread_by)
-    return salt.remove(salt.join(rows, per_key, how))
+    return Salt(rows if keys_like is None else keys_like, keys, spread_by).join(rows, per_key, how)
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

@@ -1,5 +1,7 @@
 """Working storage under ``spark.checkpoint.dir``, which outlives any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
 
-    Only a single-machine session may go without one; it is then given a temporary folder.
+    Only a single-machine session may go without one; it is then given a temporary folder, which
+    lasts as long as the process.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -19,7 +22,9 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="askonce-"))
+    temporary = tempfile.mkdtemp(prefix="askonce-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 

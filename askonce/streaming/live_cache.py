@@ -15,7 +15,7 @@ from askonce.functions.postings import level
 from askonce.operators.enrich import apply_answers, ask, first_misses
 from askonce.operators.ordered import asof_join
 from askonce.operators.reduce import last_per_key
-from askonce.operators.skew import join_per_key
+from askonce.operators.skew import is_small, join_per_key
 from askonce.outputs import PostingOutput
 from askonce.schemas import TABLES
 from askonce.seniority import STAND_IN, for_enrichment, log_states, open_cache, seniority_enrichment
@@ -41,6 +41,9 @@ def probe_live(
     repeats from an earlier batch, have no effect on either.
     """
     log = log.where("cache_key IS NOT NULL")
+    if not is_small(log):
+        # Copies of one row share a position, so no salt could part them.
+        log = log.distinct()
     keys = postings.select("cache_key").unionByName(log.select("cache_key"))
     stored = cache.latest("seniority", before=label, only=keys)
     asked = f"source = '{SERVICE}' AS asked"

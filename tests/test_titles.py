@@ -105,7 +105,7 @@ def test_level_propagation(spark, awkward_dir):
 
 
 def test_thousands_of_one_character_variants_need_no_pairs(spark, tmp_path):
-    titles = [f"driver {chr(0x4E00 + number)} night" for number in range(2_000)]
+    titles = [f"welder {chr(0x4E00 + number)} night" for number in range(2_000)]
     postings = [posting(seq, title=title) for seq, title in enumerate([*titles, f"{titles[5]}s"])]
     log = [log_row(0, f"A_{titles[n]}", 2 + n % 3) for n in range(1_000, 2_000)]
     data_dir = write_tables(tmp_path, postings=postings, cache_log=log)
