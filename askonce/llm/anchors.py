@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from askonce.llm import arrays
-from askonce.llm.corpus import spread, text_bytes
+from askonce.llm.corpus import in_small_batches, spread, text_bytes
 from askonce.llm.parcels import PARCELS, Route, records_of
 
 # ``key`` is a run's anchor while it is ASKED or marks a CROWD, and its home once it is HOUSED.
@@ -54,7 +54,7 @@ def repeatable_stretches(docs: DataFrame, window: int, max_windows: int) -> Data
             yield outward.send(_house_crowds(found))
 
     # In a fixed order, a retried task forms the same batches and so the same crowds.
-    posted = spread(docs).sortWithinPartitions("doc_id").mapInArrow(post, PARCELS)
+    posted = in_small_batches(spread(docs)).sortWithinPartitions("doc_id").mapInArrow(post, PARCELS)
     housed = outward.receive(posted, lambda found: homeward.send(_house_shared(found)), PARCELS)
     return homeward.receive(housed, lambda found: _join(found, window, max_windows), _STRETCHES)
 

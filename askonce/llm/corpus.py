@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from askonce.operators.skew import estimated_bytes, piece_count
-from askonce.session import temporary_defaults
+from askonce.session import set_defaults, temporary_defaults
 from askonce.sources.tables import table_path
 from askonce.sources.workspace import materialize
 
@@ -16,6 +16,9 @@ _STEP_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
+# Both the JVM and a Python worker hold a few Arrow batches at a time, and keep that memory.
+_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 # The usual size of a Parquet row group, which only one task can read.
 _ROW_GROUP_BYTES = 128 << 20
 
@@ -38,6 +41,12 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have rows reach Python a few megabytes at a time, unless the session says otherwise."""
+    set_defaults(rows.sparkSession, _BATCH_SETTINGS)
+    return rows
+
+
 def whole_text() -> Column:
     """The ``text`` column, with null as the empty text."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))

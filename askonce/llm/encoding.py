@@ -42,9 +42,8 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._definition = definition
+        self._tokenizer: Tokenizer | None = None
         settings = json.loads(definition)
         self._added = [token["content"] for token in settings["added_tokens"]]
         self._fast = _as_tiktoken(settings["model"]) if _is_plain_byte_bpe(settings) else None
@@ -65,6 +64,10 @@ class Encoder:
         return self._fast.encode_to_numpy(text, disallowed_special=())
 
     def _encode_generally(self, text: str) -> np.ndarray:
+        if self._tokenizer is None:
+            self._tokenizer = Tokenizer.from_str(self._definition)
+            self._tokenizer.no_truncation()
+            self._tokenizer.no_padding()
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
 

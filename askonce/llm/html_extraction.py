@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askonce.llm.arrays import slices
-from askonce.llm.corpus import spread, stored
+from askonce.llm.corpus import in_small_batches, spread, stored
 from askonce.llm.html_article import main_text
 from askonce.llm.html_tree import BLOCKS, parse
 from askonce.operators.skew import join_per_key
@@ -45,7 +45,7 @@ def extract_main_text(
     whose url is null or names no host has no template. Repeated rows and null ids are kept as they
     are.
     """
-    hosted = spread(pages.select("page_id", "url", "html")).select(
+    hosted = in_small_batches(spread(pages.select("page_id", "url", "html"))).select(
         F.col("page_id").cast("long").alias("page_id"),
         F.col("url").cast("string").alias("url"),
         F.coalesce(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host"),

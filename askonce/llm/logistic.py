@@ -2,6 +2,7 @@
 
 import warnings
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -17,6 +18,7 @@ _RIDGE = 0.02
 # Other inputs are almost free, so that they are preferred to terms which tell the same.
 _INPUT_PENALTY = 0.002
 
+_PAIRS_PER_SORT = 1 << 20
 _NEW_TERMS_PER_STEP = 32
 _TOLERANCE = 1e-5
 _MAX_STEPS = 1000
@@ -26,14 +28,20 @@ class TermMatrix:
     """Which of ``count`` rows hold which 32-bit terms, from distinct pairs of the two."""
 
     def __init__(self, terms: np.ndarray, rows: np.ndarray, count: int, min_rows: int = 1):
-        pairs = np.empty((len(terms), 2), "<u4")
-        pairs[:, 0], pairs[:, 1] = rows, terms
-        pairs.view("<u8").ravel().sort()
-        starts, sizes = runs(changes(pairs[:, 1]))
-        is_kept = sizes >= min_rows
-        self._rows, self._sizes = pairs[:, 0][np.repeat(is_kept, sizes)], sizes[is_kept]
+        bits = (len(terms) // _PAIRS_PER_SORT).bit_length()
+        borders = [part << 32 - bits for part in range((1 << bits) + 1)]
+        parts = []
+        for low, high in pairwise(borders):
+            chosen = np.flatnonzero((terms >= low) & (terms < high))
+            pairs = np.sort(terms[chosen].astype(np.uint64) << 32 | rows[chosen].astype(np.uint64))
+            starts, sizes = runs(changes(pairs >> 32))
+            is_kept = sizes >= min_rows
+            holders = pairs[np.repeat(is_kept, sizes)].astype(np.min_scalar_type(count))
+            parts.append(
+                ((pairs[starts[is_kept]] >> 32).astype(np.uint32), sizes[is_kept], holders)
+            )
+        self.terms, self._sizes, self._rows = map(np.concatenate, zip(*parts))
         self._starts = np.cumsum(self._sizes) - self._sizes
-        self.terms = pairs[starts[is_kept], 1]
         self.count = count
 
     def sum_per_term(self, values: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askonce.llm.arrays import ranges, slices
-from askonce.llm.corpus import spread, stored, texts, total_before
+from askonce.llm.corpus import in_small_batches, spread, stored, texts, total_before
 from askonce.llm.encoding import Encoder, tokenizer_definition
 
 CAPACITY = 1024
@@ -60,7 +60,7 @@ def cut_pieces(
             encoded = [np.append(encoder.encode(text.as_py()), ending) for text in batch["text"]]
             yield _pieces(batch["doc_id"], encoded, capacity)
 
-    return spread(texts(docs)).mapInArrow(cut, _PIECES)
+    return in_small_batches(spread(texts(docs))).mapInArrow(cut, _PIECES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from askonce.llm import arrays
-from askonce.llm.corpus import spread, text_bytes
+from askonce.llm.corpus import in_small_batches, spread, text_bytes
 from askonce.llm.parcels import PARCELS, Route, records_of
 
 # Receives a document's id, its number of shingles, its shared shingles and how common each is.
@@ -76,7 +76,7 @@ def shared_shingles(docs: DataFrame, words: int, describe: Describe, schema: str
             yield outward.send(_postings(batch, words))
 
     # In a fixed order, a retried task forms the same batches and so the same crowds.
-    posted = spread(docs).sortWithinPartitions("doc_id").mapInArrow(post, PARCELS)
+    posted = in_small_batches(spread(docs)).sortWithinPartitions("doc_id").mapInArrow(post, PARCELS)
     counted = outward.receive(posted, lambda found: homeward.send(_drop_unique(found)), PARCELS)
     return homeward.receive(counted, lambda found: describe(_per_document(found)), schema)
 

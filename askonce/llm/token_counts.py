@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from askonce.llm.corpus import spread, whole_text
+from askonce.llm.corpus import in_small_batches, spread, whole_text
 from askonce.llm.encoding import Encoder, tokenizer_definition
 
 
@@ -35,7 +35,8 @@ def length_histogram(docs: DataFrame, tokenizer_path: str | None = None) -> Data
             lengths = [len(encoder.encode(text.as_py())) for text in batch["text"]]
             yield pa.record_batch({"length": pa.array(lengths, pa.int64())})
 
-    lengths = spread(docs.select(whole_text().alias("text"))).mapInArrow(measure, "length long")
+    contents = in_small_batches(spread(docs.select(whole_text().alias("text"))))
+    lengths = contents.mapInArrow(measure, "length long")
     longest_first = Window.orderBy(F.desc("length"))
     suffix = longest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     everything = longest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from askonce.llm.arrays import list_array, slices
-from askonce.llm.corpus import spread, texts, whole_text
+from askonce.llm.corpus import in_small_batches, spread, texts, whole_text
 from askonce.llm.logistic import TermMatrix, TermModel, fit_terms
 from askonce.llm.terms import text_terms
 
@@ -106,7 +106,8 @@ def score_documents(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
 
     A null or empty text gets the probabilities of a text without any known term.
     """
-    scored = spread(texts(docs)).withColumn("scores", chain.probabilities(F.col("text")))
+    contents = in_small_batches(spread(texts(docs)))
+    scored = contents.withColumn("scores", chain.probabilities(F.col("text")))
     columns = [F.col("scores")[name].alias(f"p_{name}") for name in chain.models]
     return scored.select("doc_id", *columns)
 
@@ -116,13 +117,15 @@ def drop_flagged(
 ) -> DataFrame:
     """The rows, unchanged, whose probability is below the threshold in all of ``categories``."""
     scores = chain.probabilities(whole_text())
-    return docs.where(F.array_max(F.array(*[scores[name] for name in categories])) < threshold)
+    worst = F.array_max(F.array(*[scores[name] for name in categories]))
+    return in_small_batches(docs).where(worst < threshold)
 
 
 def _training_data(labelled: DataFrame, width: int) -> tuple[TermMatrix, np.ndarray, np.ndarray]:
     """The distinct examples' terms, their marks and a hash of each."""
     examples = (
-        labelled.mapInArrow(_examples, "terms array<int>, marks array<double>")
+        in_small_batches(labelled)
+        .mapInArrow(_examples, "terms array<int>, marks array<double>")
         .groupBy(F.xxhash64("terms").alias("key"), "marks")
         .agg(F.first("terms").alias("terms"))
         .toArrow()
@@ -131,6 +134,7 @@ def _training_data(labelled: DataFrame, width: int) -> tuple[TermMatrix, np.ndar
     truth = pc.list_flatten(examples["marks"]).to_numpy().reshape(-1, width).copy()
     terms = pc.list_flatten(examples["terms"]).to_numpy().view(np.uint32)
     del examples
+    pa.default_memory_pool().release_unused()
     rows = np.repeat(np.arange(len(keys), dtype=np.min_scalar_type(len(keys))), sizes)
     # A term of one example could only learn that example by heart.
     return TermMatrix(terms, rows, len(keys), min_rows=2), truth, keys
