@@ -23,7 +23,7 @@ def request_schedule(postings: DataFrame, entries: DataFrame) -> DataFrame:
     """For each key and date, the posting that asks if the key has not been answered by then.
 
     ``is_retry`` holds for all but the key's first turn. Only two of a day's postings can ever ask
-    for a key, so its window is bound by the calendar.
+    for a key, so its window is bounded by the calendar.
     """
     spec = seniority_enrichment()
     dated = keyed(postings).withColumn("run_date", date_of("produced_at"))

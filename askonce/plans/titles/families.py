@@ -91,12 +91,11 @@ def _typos(titles: DataFrame) -> DataFrame:
         .where(r"word NOT RLIKE '\\p{N}'")
         .groupBy("word")
         .agg(F.count("*").alias("uses"))
-        .selectExpr("struct(-uses AS rarity, word, uses) AS id", "0 AS scope", "word AS text")
+        .selectExpr("struct(-uses AS rarity, word, uses) AS id", "word AS text")
     )
     common = vocabulary.where(f"id.uses >= {TYPO_RARITY} AND length(text) > {LETTERS_PER_EDIT}")
-    # A word is searched for only among those that are TYPO_RARITY times as common, give or take 2.
-    magnitude = "int(log2(id.uses))"
-    rare = vocabulary.withColumn("scope", F.expr(magnitude))
+    # The scope is a rare word's order of magnitude, so that it meets only far more common words.
+    rare = vocabulary.withColumn("scope", F.expr("int(log2(id.uses))"))
     rarer_ones = F.expr(f"explode(sequence(0, int(log2(id.uses / {TYPO_RARITY}))))")
     return (
         nearest_texts(rare, common.withColumn("scope", rarer_ones), max_edits=2)

@@ -120,9 +120,8 @@ class FeedEnrichment:
         )
         if not self._settings["output"]["keep_scrape_details"]:
             before = self.cache.entries("seniority", before=label, only=asked)
-            asked = asked.join(
-                before.selectExpr("cache_key", "true AS matched"), "cache_key", "left"
-            )
+            cached = before.selectExpr("cache_key", "true AS matched")
+            asked = asked.join(cached, "cache_key", "left")
             asked = blank_scrape_details(asked, F.col("matched").isNotNull())
         return encode_postings(asked, "produced_at")
 
