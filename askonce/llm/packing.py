@@ -75,8 +75,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     histogram = dict(pieces.groupBy(checked).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
-    schema = ", ".join(f"{name} long" for name in Slots._fields)
-    plan = pieces.sparkSession.createDataFrame(plan_slots(histogram, capacity), schema)
+    slots = np.array(plan_slots(histogram, capacity), np.int64).reshape(-1, len(Slots._fields))
+    plan = pieces.sparkSession.createDataFrame(pa.table(list(slots.T), list(Slots._fields)))
 
     rows = pieces.select("length", F.struct("*").alias("row"))
     ranked = total_before(rows, "length", F.xxhash64("row"), F.lit(1))

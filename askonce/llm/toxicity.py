@@ -5,16 +5,16 @@ probabilities of those before it. It is trained on out-of-fold predictions of th
 uncertain as the ones it will get on new documents.
 
 The models read the :mod:`askonce.llm.terms` of a text. A term can only raise a probability, so
-harmless words do not outweigh an insult. The chain is fitted on a bounded sample of labelled rows;
-scoring then needs one pass and no shuffle.
+harmless words do not outweigh an insult. One task fits the chain on a bounded sample of labelled
+rows; scoring then needs one pass and no shuffle.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -28,6 +28,7 @@ MAX_EXAMPLES = 20_000
 THRESHOLD = 0.5
 
 _BATCH_BYTES = 1 << 20
+_MODELS = "terms array<long>, weights array<double>, dense array<double>"
 
 
 @dataclass(frozen=True)
@@ -80,13 +81,23 @@ def fit_chain(
         .limit(max_examples)
     )
     labelled = texts(docs).join(F.broadcast(chosen), "doc_id").select("text", "marks")
-    matrix, truth, keys = _training_data(labelled, len(categories))
-    models, earlier, fold_of = {}, np.empty((matrix.count, 0)), keys % folds
-    for name, marked in zip(categories, truth.T):
-        models[name] = fit_terms(matrix, earlier, marked)
-        if len(models) < len(categories):
-            earlier = np.column_stack([earlier, out_of_fold(matrix, earlier, marked, fold_of)])
-    return ClassifierChain(models)
+    # One example without labels teaches nothing, but makes sure that the fit runs.
+    unlabelled = F.lit([None] * len(categories)).cast("array<double>")
+    blank = docs.sparkSession.range(0, 1, 1, 1).select(F.lit(""), unlabelled)
+    fitted = (
+        in_small_batches(labelled.union(blank))
+        .mapInArrow(_examples, "terms array<int>, marks array<double>")
+        .groupBy(F.xxhash64("terms").alias("key"), "marks")
+        .agg(F.first("terms").alias("terms"))
+        .repartition(1)
+        .sortWithinPartitions("key")
+        .mapInArrow(partial(_fit, categories=len(categories), folds=folds), _MODELS)
+    )
+    models = [
+        TermModel(np.array(terms, np.uint32), np.array(weights), np.array(dense))
+        for terms, weights, dense in fitted.collect()
+    ]
+    return ClassifierChain(dict(zip(categories, models, strict=True)))
 
 
 def out_of_fold(
@@ -121,23 +132,33 @@ def drop_flagged(
     return in_small_batches(docs).where(worst < threshold)
 
 
-def _training_data(labelled: DataFrame, width: int) -> tuple[TermMatrix, np.ndarray, np.ndarray]:
-    """The distinct examples' terms, their marks and a hash of each."""
-    examples = (
-        in_small_batches(labelled)
-        .mapInArrow(_examples, "terms array<int>, marks array<double>")
-        .groupBy(F.xxhash64("terms").alias("key"), "marks")
-        .agg(F.first("terms").alias("terms"))
-        .toArrow()
-    )
-    keys, sizes = examples["key"].to_numpy().copy(), pc.list_value_length(examples["terms"])
-    truth = pc.list_flatten(examples["marks"]).to_numpy().reshape(-1, width).copy()
-    terms = pc.list_flatten(examples["terms"]).to_numpy().view(np.uint32)
-    del examples
-    pa.default_memory_pool().release_unused()
-    rows = np.repeat(np.arange(len(keys), dtype=np.min_scalar_type(len(keys))), sizes)
+def _fit(batches: Iterator[pa.RecordBatch], categories: int, folds: int) -> Iterator[
+    pa.RecordBatch
+]:
+    """One row per category's model, in the order of the chain."""
+    matrix, marks, keys = _gather(batches)
+    earlier = np.empty((matrix.count, 0))
+    for number, marked in enumerate(marks.reshape(-1, categories).T, start=1):
+        model = fit_terms(matrix, earlier, marked)
+        terms = model.terms.astype(np.int64)
+        yield pa.record_batch(
+            {"terms": [terms], "weights": [model.weights], "dense": [model.dense]}
+        )
+        if number < categories:
+            earlier = np.column_stack([earlier, out_of_fold(matrix, earlier, marked, keys % folds)])
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> tuple[TermMatrix, np.ndarray, np.ndarray]:
+    terms, sizes, marks, keys = bytearray(), [], [], []
+    for batch in batches:
+        terms += batch["terms"].flatten().to_numpy().data
+        sizes += batch["terms"].value_lengths().to_pylist()
+        marks += batch["marks"].flatten().to_pylist()
+        keys += batch["key"].to_pylist()
+    rows = np.arange(len(keys), dtype=np.min_scalar_type(len(keys))).repeat(sizes)
     # A term of one example could only learn that example by heart.
-    return TermMatrix(terms, rows, len(keys), min_rows=2), truth, keys
+    matrix = TermMatrix(np.frombuffer(terms, np.uint32), rows, len(keys), min_rows=2)
+    return matrix, np.array(marks, float), np.array(keys, np.int64)
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
