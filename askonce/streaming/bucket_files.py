@@ -106,7 +106,8 @@ def _poll_postings(
         with bucket.numbered(batch) as lines, persisted(triage(lines, "line")) as decoded:
             quarantine.append(label, decoded.where("reason IS NOT NULL"))
             handle(decoded.where("reason IS NULL").drop("line", "reason"), label)
-        _report_hidden(bucket, quarantine)
+        if poll:
+            _report_hidden(bucket, quarantine)
 
     _report_hidden(bucket, quarantine)
     return start_batches(bucket.watch(), on_lines, f"{path}/checkpoint", poll)
