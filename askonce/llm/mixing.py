@@ -8,12 +8,12 @@
 3. A shard thus owns a range of each source's permuted block numbers, disjoint from all others.
 4. Each shard shuffles its own documents.
 
-Every random choice is a hash of the seed and the data, so reruns and retried tasks agree. The
-list of sources is taken to fit in one task; no source's documents ever have to.
+Every random choice is a hash of the seed and the data, so reruns and retried tasks agree. Neither
+a source's documents nor the list of sources, which may be web domains, has to fit in one task.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,13 +22,17 @@ from pyspark.sql import functions as F
 from askonce.llm.corpus import boxed, let, one_row_per_id, spread, stored, total_before, whole_text
 from askonce.operators.skew import join_per_key
 
-Weights = Callable[[Column], Column]
+# Receives a source's name and its place from 0 in code point order, the null source last.
+Weights = Callable[[Column, Column], Column]
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
 # Nodes multiply by 64 over this many levels, and are then stored and dealt out again.
 _LEVELS_PER_STEP = 6
 
+# A row of the tree holds the quotas of at most this many sources.
+_BUNDLE = 128
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -63,7 +67,7 @@ class Mixture:
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weights:
     """Weights by the sources' names; ``None`` stands for the null source."""
 
-    def weigh(source: Column) -> Column:
+    def weigh(source: Column, place: Column) -> Column:
         cases = [F.when(source.eqNullSafe(name), float(value)) for name, value in weights.items()]
         return F.coalesce(*cases, F.lit(float(default)))
 
@@ -73,8 +77,7 @@ def named_weights(weights: Mapping[str | None, float], default: float = 0.0) ->
 def repeating_weights(cycle: Sequence[float]) -> Weights:
     """Weights dealt in turn to the sources in code point order, the null source last."""
 
-    def weigh(source: Column) -> Column:
-        place = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
+    def weigh(source: Column, place: Column) -> Column:
         return F.lit([float(weight) for weight in cycle])[place % len(cycle)]
 
     return weigh
@@ -105,7 +108,7 @@ def mix_sources(
     # In a struct, the null source joins like any other.
     key = F.struct(F.col("source").cast("string").alias("source"))
     measured = stored(measured.select("doc_id", key.alias("key"), size.alias("size")), "mix-sizes")
-    sources = stored(_targets(measured, weights, budget, max_epochs), "mix-targets")
+    sources = _with_targets(_sources(measured, weights), budget, max_epochs)
     sizes = join_per_key(measured, sources, ["key"], spread_by="doc_id").drop("key")
 
     quotas = sources.select("source_no", F.ceil(F.col("target") / block_words).alias("quota"))
@@ -116,21 +119,20 @@ def mix_sources(
     return Mixture(docs, sources.drop("key"), sizes, draws)
 
 
-def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
+def split_quotas(quotas: DataFrame, shards: int, seed: int = 0, bundle: int = _BUNDLE) -> DataFrame:
     """Split each ``(source_no, quota)``, numbered from 0, exactly among equally large shards.
 
     Returns ``shard``, ``source_no``, ``quota`` and the shard's range of it, ``first`` and
-    ``count``. A source of which a shard gets nothing need not have a row for it.
+    ``count``. A source of which a shard gets nothing has no row for it.
+
+    A node draws among bundles of sources first and then within each ``bundle``. That follows the
+    same law as one draw among all of them, and keeps every row small.
     """
-    whole = F.expr("struct(source_no, quota, 0L AS first, quota AS count)")
-    nodes = quotas.agg(F.sort_array(F.collect_list(whole)).alias("parts"))
-    nodes = nodes.selectExpr("0L AS shard", f"{shards}L AS shards", "parts")
-    for level in range((shards - 1).bit_length()):
-        if level and level % _LEVELS_PER_STEP == 0:
-            tasks = min(1 << level, nodes.sparkSession.sparkContext.defaultParallelism)
-            nodes = stored(nodes, "mix-tree").repartition(tasks)
-        nodes = _children(nodes, seed)
-    return nodes.select("shard", F.inline("parts"))
+    if shards < 1 or bundle < 2:
+        raise ValueError("There must be a shard, and a bundle must hold two sources or more")
+    sources = (quotas.agg(F.max("source_no")).first()[0] or 0) + 1
+    *_, leaves = _tree_levels(quotas, sources, shards, seed, bundle, tier=0)
+    return leaves
 
 
 def hypergeometric(marked: Column, total: Column, draws: Column, seed: Column) -> Column:
@@ -159,26 +161,40 @@ def hypergeometric(marked: Column, total: Column, draws: Column, seed: Column) -
     return F.aggregate(F.sequence(lowest, highest), start, visit)["best"]["outcome"]
 
 
-def _targets(measured: DataFrame, weights: Weights, budget: float, max_epochs: int) -> DataFrame:
-    """Water-filling in one pass: sources reach their caps in the order of size per weight."""
+def _sources(measured: DataFrame, weights: Weights) -> DataFrame:
+    """Each source's size, number and weight. Ranges of names are numbered side by side."""
     counted = F.when(F.col("doc_id").isNotNull(), F.col("size")).otherwise(0)
-    source, size, weight = F.col("key.source"), F.col("source_size"), F.col("weight")
-    filling = Window.orderBy(F.try_divide(size, weight).asc_nulls_last(), "source_no")
-    earlier = filling.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    capped_words = max_epochs * (F.sum(size).over(earlier) - size)
-    words_left = budget * F.sum(size).over(everything) - capped_words
-    weight_left = F.sum(weight).over(everything) - F.sum(weight).over(earlier) + weight
-    level = F.coalesce(F.max("level").over(everything), F.lit(0.0))
-    return (
+    by_name = F.col("source").asc_nulls_last()
+    ranged = stored(
         measured.groupBy("key")
         .agg(F.sum(counted).alias("source_size"))
-        .withColumn("source_no", F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1)
-        .withColumn("weight", F.greatest(weights(source), F.lit(0.0)))
-        .withColumn("level", F.when(weight > 0, F.try_divide(words_left, weight_left)))
-        .withColumn("target", F.least(level * weight, max_epochs * size.cast("double")))
-        .select("key", source, "source_no", "source_size", "target")
+        .withColumn("source", F.col("key.source"))
+        .repartitionByRange(by_name)
+        .withColumn("range", F.spark_partition_id()),
+        "mix-ranges",
     )
+    earlier = F.sum("count").over(Window.orderBy("range")) - F.col("count")
+    starts = ranged.groupBy("range").count().select("range", earlier.alias("start"))
+    place = F.col("start") + F.row_number().over(Window.partitionBy("range").orderBy(by_name)) - 1
+    return stored(
+        ranged.join(starts, "range")
+        .select("key", "source", place.alias("source_no"), "source_size")
+        .withColumn("weight", F.greatest(weights(F.col("source"), F.col("source_no")), F.lit(0.0))),
+        "mix-sources",
+    )
+
+
+def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
+    """Water-filling: the words per unit of weight rise until no further source reaches its cap."""
+    size, weight = F.col("source_size").cast("double"), F.col("weight")
+    cap, level = max_epochs * size, 0.0
+    while True:
+        is_capped = level * weight > cap
+        words_left = budget * F.sum(size) - F.sum(F.when(is_capped, cap).otherwise(0))
+        raised = sources.agg(F.try_divide(words_left, F.sum(F.when(~is_capped, weight)))).first()[0]
+        if raised is None or not raised > level:
+            return sources.withColumn("target", F.least(level * weight, cap)).drop("weight")
+        level = raised
 
 
 def _blocks(sizes: DataFrame, max_epochs: int, block_words: int, seed: int) -> DataFrame:
@@ -204,14 +220,50 @@ def _block_owners(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     return permuted.select("source_no", F.col("before").alias("block"), "shard")
 
 
-def _children(nodes: DataFrame, seed: int) -> DataFrame:
-    """Halve every node of several shards. The draw takes the sources one after the other."""
+def _tree_levels(
+    quotas: DataFrame, sources: int, shards: int, seed: int, bundle: int, tier: int
+) -> Iterator[DataFrame]:
+    """Level by level, what each node holds of each source. A node goes by its first ``shard``.
+
+    Several bundles are themselves the sources of a tree one tier up, which tells each of them how
+    many blocks it hands to a node's left child.
+    """
+    whole = F.expr("struct(source_no, quota, 0L AS first, quota AS count)")
+    bundles = quotas.groupBy(F.expr(f"source_no DIV {bundle} AS bundle")).agg(
+        F.sort_array(F.collect_list(whole)).alias("parts"), F.sum("quota").alias("quota")
+    )
+    above = None
+    if sources > bundle:
+        totals = bundles.selectExpr("bundle AS source_no", "quota")
+        above = _tree_levels(totals, math.ceil(sources / bundle), shards, seed, bundle, tier + 1)
+
+    nodes = bundles.selectExpr("bundle", "0L AS shard", f"{shards}L AS shards", "parts")
+    for level in range(max(1, (shards - 1).bit_length())):
+        if level and level % _LEVELS_PER_STEP == 0:
+            tasks = min(1 << level, nodes.sparkSession.sparkContext.defaultParallelism)
+            nodes = stored(nodes, "mix-tree").repartition(tasks)
+        total = F.expr("aggregate(parts.count, 0L, (a, b) -> a + b)")
+        nodes = nodes.withColumns({"total": total, "half": F.expr("(shards + 1) DIV 2")})
+        if above is None:
+            nodes = nodes.withColumn("draws", F.expr("total * half DIV shards"))
+        else:
+            handed = next(above).selectExpr("shard", "source_no AS bundle", "count AS draws")
+            nodes = nodes.join(handed, ["shard", "bundle"], "left").fillna(0, "draws")
+        nodes = _children(nodes, F.xxhash64(F.lit(seed), F.lit(tier)))
+        if tier:
+            # Both the next level and the tier below read it.
+            nodes = stored(nodes, "mix-tier")
+        yield nodes.select("shard", F.inline("parts"))
+
+
+def _children(nodes: DataFrame, seed: Column) -> DataFrame:
+    """Hand ``draws`` of a row's ``total`` blocks to its first ``half`` shards, source by source."""
 
     def urn(total: Column, draws: Column, drawn: Column) -> Column:
         return F.struct(total.alias("total"), draws.alias("draws"), drawn.alias("drawn"))
 
     def draw(left: Column, part: Column) -> Column:
-        chance = F.xxhash64(F.lit(seed), "shard", "shards", part["source_no"])
+        chance = F.xxhash64(seed, "shard", "shards", part["source_no"])
         total, draws = left["total"], left["draws"]
         return let(
             hypergeometric(part["count"], total, draws, chance),
@@ -221,20 +273,19 @@ def _children(nodes: DataFrame, seed: int) -> DataFrame:
     def remainder(part: Column, got: Column) -> Column:
         return part.withField("first", part["first"] + got).withField("count", part["count"] - got)
 
-    full = urn(F.col("total"), F.expr("total * half DIV shards"), F.array().cast("array<long>"))
+    full = urn(F.col("total"), F.col("draws"), F.array().cast("array<long>"))
     to_left = F.zip_with("parts", "drawn", lambda part, got: part.withField("count", got))
     to_right = F.zip_with("parts", "drawn", remainder)
     return (
-        nodes.withColumn("total", F.expr("aggregate(parts.count, 0L, (a, b) -> a + b)"))
-        .withColumn("half", F.expr("shards DIV 2"))
-        .withColumn("drawn", F.aggregate("parts", full, draw)["drawn"])
+        nodes.withColumn("drawn", F.aggregate("parts", full, draw)["drawn"])
         .withColumn("to_left", F.filter(to_left, lambda part: part["count"] > 0))
         .withColumn("to_right", F.filter(to_right, lambda part: part["count"] > 0))
         .selectExpr(
+            "bundle",
             """inline(array(
                 struct(shard, half AS shards, to_left AS parts),
                 struct(shard + half AS shard, shards - half AS shards, to_right AS parts)
-            ))"""
+            ))""",
         )
-        .where("shards > 0")
+        .where("size(parts) > 0")
     )

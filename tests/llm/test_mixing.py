@@ -51,11 +51,12 @@ def test_the_sampler_follows_the_hypergeometric_law(spark):
         assert counts[outcome] / 20_000 == pytest.approx(chance, abs=0.01)
 
 
-def test_the_tree_splits_quotas_exactly_into_even_shards(spark):
+@pytest.mark.parametrize("bundle", [3, 128])
+def test_the_tree_splits_quotas_exactly_into_even_shards(spark, bundle):
     quotas = [1_000_000, 0, 3, 54_321]
     table = spark.createDataFrame(list(enumerate(quotas)), "source_no int, quota long")
     per_shard, dealt = Counter(), [0] * len(quotas)
-    for shard, source, _, first, count in rows_of(split_quotas(table, 100)):
+    for shard, source, _, first, count in rows_of(split_quotas(table, 100, bundle=bundle)):
         assert first == dealt[source]
         assert abs(count - quotas[source] / 100) < 6 * math.sqrt(quotas[source] / 100) + 3
         dealt[source] += count
@@ -64,6 +65,39 @@ def test_the_tree_splits_quotas_exactly_into_even_shards(spark):
     assert len(per_shard) == 100 and max(per_shard.values()) - min(per_shard.values()) <= 1
 
 
+def test_draws_through_tiers_of_bundles_follow_the_law_of_one_draw(spark):
+    sources = 40_000
+    quotas = spark.range(sources).selectExpr("id AS source_no", "3L AS quota")
+    first_shard = split_quotas(quotas, 3).where("shard = 0")
+    counts = Counter(count for (count,) in first_shard.select("count").collect())
+    assert sum(count * times for count, times in counts.items()) == sources
+    for count in (1, 2, 3):
+        ways = math.comb(sources, count) * math.comb(2 * sources, 3 - count)
+        assert counts[count] / sources == pytest.approx(ways / math.comb(3 * sources, 3), abs=0.01)
+
+
+def test_thousands_of_sources_get_their_targets_across_tasks(spark, no_broadcast):
+    sizes = {f"{'aéZ😀'[n % 4]}{n}": 1 + n * n % 97 for n in range(3000)} | {None: 5000}
+    rows = [(n, "w " * size, name) for n, (name, size) in enumerate(sizes.items())]
+    many_tasks = {
+        "spark.sql.shuffle.partitions": "5",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings_changed(spark, many_tasks):
+        mixture = standard_mixture(documents(spark, rows))
+        times = Counter(source for (source,) in mixture.documents().select("source").collect())
+    targets = reshared_targets(sizes)
+    assert dict(rows_of(mixture.sources, "source", "target")) == pytest.approx(targets)
+    assert all(abs(times[name] * size - targets[name]) <= size / 2 for name, size in sizes.items())
+
+
+def test_a_source_without_weight_is_left_out_even_if_the_others_run_short(spark):
+    docs = documents(spark, [(1, "one two", "small"), (2, "w " * 100, "unwanted")])
+    mixture = mix_sources(docs, named_weights({"small": 1}))
+    assert rows_of(mixture.sources, "source", "target") == [("small", 4), ("unwanted", 0)]
+    assert rows_of(mixture.documents(), "doc_id") == [(1,), (1,)]
+
+
 def test_shards_are_mixed_and_reruns_agree_however_the_rows_lie(spark, no_broadcast):
     docs = documents(spark, [(n, "four words in each", "ab"[n % 3 == 0]) for n in range(600)])
 
