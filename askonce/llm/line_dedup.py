@@ -50,7 +50,8 @@ def drop_repeated_lines(
     cleaned = _without_runs(docs, min_lines, gram_lines)
     changed = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        changed = changed.withField("n_chars", F.length("text").cast("long"))
+        n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+        changed = changed.withField("n_chars", n_chars)
     is_intact = F.col("n_runs") == 0
     return (
         cleaned.where(is_intact | (_trimmed("text") != ""))

@@ -52,3 +52,11 @@ def test_odd_rows(spark):
         for doc_id, text in [(1, run), (3, "é\nend"), (4, None), (5, ""), (6, long), (7, "more")]
         + [(None, run)] * 2
     )
+
+
+def test_rows_keep_the_types_of_their_columns(spark):
+    rows = [(1, "a\nb\nc", 5), (2, "a\nb\nc\nnew", 9)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, n_chars int")
+    cleaned = drop_repeated_lines(docs)
+    assert cleaned.dtypes == docs.dtypes
+    assert rows_of(cleaned) == [rows[0], (2, "new", 3)]
