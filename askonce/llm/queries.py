@@ -34,7 +34,7 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
-    return packing_layout(read_corpus(spark, data_dir))
+    return pack_pieces(checksummed_pieces(read_corpus(spark, data_dir)).drop("ids"))
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,6 @@ def standard_mixture(docs: DataFrame) -> Mixture:
     return mix_sources(docs, repeating_weights([5, 2, 1]), budget=1.5, max_epochs=2)
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """The packed pieces with a checksum in place of their ids, which then need no shuffle."""
-    pieces = cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
-    return pack_pieces(pieces.drop("ids"))
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' pieces of at most 1,024 token ids, each with the CRC-32 of those ids."""
+    return cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from askonce.llm.corpus import read_corpus, stored
 from askonce.llm.jaccard_join import drop_near_copies
 from askonce.llm.line_dedup import drop_repeated_lines
-from askonce.llm.queries import packing_layout, standard_mixture, toxicity_chain
+from askonce.llm.packing import pack_pieces
+from askonce.llm.queries import checksummed_pieces, standard_mixture, toxicity_chain
 from askonce.llm.toxicity import drop_flagged
 
 
@@ -48,8 +49,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's pieces in sequences of 1,024 tokens; a null text counts as empty."""
-    return packing_layout(docs)
+    """Place every row's pieces, with their token ids, in sequences of 1,024 tokens.
+
+    A null text counts as empty, and a repeated row is packed as often as it comes.
+    """
+    return pack_pieces(checksummed_pieces(docs))
 
 
 STAGES = [

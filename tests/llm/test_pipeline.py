@@ -1,10 +1,14 @@
+import os
 from collections import Counter
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from askonce.llm import queries
 from askonce.llm.corpus import read_corpus, stored
+from askonce.llm.packing import assemble_sequences
 from tests.llm.support import DOCUMENTS, documents, prose, rows_of, table_rows
 
 JOBS = (
@@ -59,6 +63,15 @@ def test_a_run_packs_most_of_the_corpus_tightly(spark, small_dir):
     assert packed.doc_id.nunique() > 0.6 * read_corpus(spark, small_dir).count()
 
 
+def test_the_last_stage_holds_the_tokens_to_train_on(spark, small_dir):
+    rows = [(1, "the longer of two texts"), (2, "a short one")]
+    packed = corpus_pipeline.pack(spark, documents(spark, rows), small_dir)
+    (sequence,) = assemble_sequences(packed).collect()
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    first, second = (tokenizer.encode(text, add_special_tokens=False).ids for _, text in rows)
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == [*first, 2, *second, 2]
+
+
 @pytest.mark.parametrize("name", ["run", *JOBS])
 def test_empty_tables_give_no_rows(side_by_side, empty_corpus, name):
     def check(session, name):
