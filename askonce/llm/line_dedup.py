@@ -7,11 +7,15 @@
 3. Each match is extended backwards and forwards, in every way that reaches ``min_lines`` lines.
    A position is compared with the earliest one that extends alike, not with all the others, so a
    run that a billion documents share costs a billion rows.
-4. Overlapping matches are chained into maximal runs, which are cut from the text.
+4. Shorter runs, down to single lines, are all fingerprinted. Their size and how often they occur
+   tell copied passages and boilerplate from lines that are equal by chance.
+5. Overlapping matches are chained into maximal runs, which are cut from the text.
 
 Only hashes and positions are shuffled until the last step.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,10 +28,27 @@ GRAM_LINES = 2
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
+class ShortRuns(NamedTuple):
+    """From which size, or from how many occurrences, a repeat of few lines is no accident."""
+
+    min_bytes: int
+    min_count: int
+
+
+SHORT_RUNS = ShortRuns(min_bytes=50, min_count=10)
+
+
 def dedup_lines(
-    docs: DataFrame, min_lines: int = MIN_LINES, gram_lines: int = GRAM_LINES
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    gram_lines: int = GRAM_LINES,
+    short_runs: ShortRuns | None = SHORT_RUNS,
 ) -> DataFrame:
-    """Delete every run of ``min_lines`` or more lines that also starts earlier in the corpus.
+    """Delete every run of lines that also starts earlier in the corpus, unless it may be chance.
+
+    A run of ``min_lines`` or more always goes. A shorter one goes if its lines hold
+    ``short_runs.min_bytes`` together, if it occurs ``short_runs.min_count`` times in all, or if it
+    is all that its document has. With ``short_runs=None``, only the number of lines decides.
 
     Earlier means in a document with a smaller id, or further up in the same one; runs are judged on
     the input. Lines end at LF and are compared without the ASCII white space around them, by 64-bit
@@ -37,17 +58,20 @@ def dedup_lines(
     blank ones). A text without repeats is unchanged, and null stays null. Rows that share an id
     give one row; a row without an id is left as it is. Other columns are ignored.
     """
-    return _without_runs(docs, min_lines, gram_lines).drop("row")
+    return _without_runs(docs, min_lines, gram_lines, short_runs).drop("row")
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_lines: int = MIN_LINES, gram_lines: int = GRAM_LINES
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    gram_lines: int = GRAM_LINES,
+    short_runs: ShortRuns | None = SHORT_RUNS,
 ) -> DataFrame:
     """:func:`dedup_lines` applied to whole rows, with ``n_chars`` kept true if there is one.
 
     A document goes if it lost lines and only white space is left. All others stay, also empty ones.
     """
-    cleaned = _without_runs(docs, min_lines, gram_lines)
+    cleaned = _without_runs(docs, min_lines, gram_lines, short_runs)
     changed = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -60,21 +84,28 @@ def drop_repeated_lines(
     )
 
 
-def _without_runs(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
+def _without_runs(
+    docs: DataFrame, min_lines: int, gram_lines: int, short_runs: ShortRuns | None
+) -> DataFrame:
     if not 1 <= gram_lines <= min_lines:
         raise ValueError("gram_lines must be from 1 to min_lines")
     docs = one_row_per_id(docs)
     lines = _hashed_lines(spread(texts(docs).where("doc_id IS NOT NULL")))
     fingerprints = stored(_winnow(lines, min_lines, gram_lines), "line-fingerprints")
     extended = stored(_extend(_repeated(fingerprints), min_lines, gram_lines), "line-matches")
-    runs = stored(_chain(_later(extended)), "line-runs")
+    matches = _later(extended)
+    if short_runs and min_lines > 1:
+        short = stored(_short(lines, min_lines, short_runs.min_bytes), "short-line-runs")
+        matches = matches.unionByName(_later_short(short, short_runs.min_count))
+    runs = stored(_chain(matches), "line-runs")
 
     # With a last LF added, every line owns the one that follows it.
     terminated = F.concat("row.text", F.lit("\n")).cast("binary")
     rest = F.regexp_replace(cut_spans(terminated, F.col("runs")).cast("string"), r"\n\z", "")
+    # Boilerplate gives runs to a large share of all documents. A hash join spares the texts a sort.
     return (
         boxed(docs)
-        .join(runs, "doc_id", "left")
+        .join(runs.hint("shuffle_hash"), "doc_id", "left")
         .select(
             "doc_id",
             "row",
@@ -90,7 +121,7 @@ def _trimmed(column: str) -> Column:
 
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:
-    """Each line that is not blank, as its hash, its number among those and its bytes."""
+    """Each line that is not blank: its hash, number among those, byte span and trimmed size."""
     in_order = Window.partitionBy("doc_id").orderBy("pos")
     end = F.sum("bytes").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (
@@ -100,11 +131,13 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
             "pos",
             F.when(_trimmed("col") != "", F.xxhash64(_trimmed("col"))).alias("hash"),
             (F.octet_length("col") + 1).alias("bytes"),
+            F.octet_length(_trimmed("col")).alias("size"),
         )
         .withColumn("end", end.cast("int"))
         .where("hash IS NOT NULL")
         .withColumn("number", F.row_number().over(in_order))
-        .selectExpr("doc_id", "pos", "struct(hash, number, end - bytes AS start, end) AS line")
+        .withColumn("line", F.expr("struct(hash, number, end - bytes AS start, end)"))
+        .select("doc_id", "pos", "line", "size")
     )
 
 
@@ -162,10 +195,53 @@ def _later(extended: DataFrame) -> DataFrame:
     return joined.where(place > F.col("earliest")).drop("hashes", "earliest")
 
 
+def _short(lines: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
+    """Every run of fewer than ``min_lines`` lines, and whether one earlier copy is enough."""
+    in_order = Window.partitionBy("doc_id").orderBy("pos")
+    sized = F.col("line").withField("size", F.col("size"))
+    following = F.array(*[F.lead(sized, step).over(in_order) for step in range(min_lines)])
+    ahead = [F.col("ahead")[step] for step in range(min_lines)]
+
+    def run(length: int) -> Column:
+        first, last = ahead[0], ahead[length - 1]
+        is_long = sum(line["size"] for line in ahead[:length]) >= min_bytes
+        is_whole = (first["number"] == 1) & ahead[length].isNull()
+        return F.struct(
+            F.xxhash64(*[line["hash"] for line in ahead[:length]]).alias("fingerprint"),
+            (is_long | is_whole).alias("is_telling"),
+            first["start"].alias("start"),
+            last["end"].alias("end"),
+            first["number"].alias("first_line"),
+            last["number"].alias("last_line"),
+        )
+
+    return (
+        lines.select("doc_id", following.alias("ahead"))
+        .select("doc_id", F.inline(F.array(*map(run, range(1, min_lines)))))
+        .where("last_line IS NOT NULL")
+    )
+
+
+def _later_short(short: DataFrame, min_count: int) -> DataFrame:
+    place = F.struct("doc_id", "start")
+    counts = short.groupBy("fingerprint").agg(
+        F.count("*").alias("count"), F.min(place).alias("earliest")
+    )
+    repeated = stored(counts.where("count > 1"), "short-line-repeats")
+    return (
+        join_per_key(short, repeated, ["fingerprint"], "doc_id", "inner")
+        .where(place > F.col("earliest"))
+        .where(F.col("is_telling") | (F.col("count") >= min_count))
+        .drop("fingerprint", "is_telling", "count", "earliest")
+    )
+
+
 def _chain(matches: DataFrame) -> DataFrame:
     """Per document, the byte spans of its maximal ``runs`` and their ``n_lines``."""
     in_order = Window.partitionBy("doc_id").orderBy("start")
-    starts_run = F.col("start") > F.lag("end", 1, -1).over(in_order)
+    # A short match may lie inside a longer one, so the one before need not reach furthest.
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts_run = F.col("start") > F.coalesce(reached, F.lit(-1))
     return (
         matches.withColumn("starts_run", starts_run)
         .withColumn("run", F.count_if("starts_run").over(in_order))

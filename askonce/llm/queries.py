@@ -17,7 +17,7 @@ from askonce.llm.vector_search import build_index, integer_vectors, search
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without the runs of three or more lines that came before."""
+    """Every document's text without the passages and boilerplate lines that came before."""
     return dedup_lines(read_corpus(spark, data_dir))
 
 

@@ -1,23 +1,38 @@
 import random
+from collections import Counter
 
 import pytest
 
-from askonce.llm.line_dedup import dedup_lines, drop_repeated_lines
+import corpus_pipeline
+from askonce.llm.line_dedup import ShortRuns, dedup_lines, drop_repeated_lines
 from askonce.llm.queries import line_dedup
 from tests.llm.support import documents, in_order, rows_of, table_rows
 
 
-def brute_force(rows, min_lines):
+def filled_lines(text):
+    lines = enumerate(text.encode().split(b"\n"))
+    return [(at, line.strip()) for at, line in lines if line.strip()]
+
+
+def runs_in(filled, max_lines):
+    for length in range(1, max_lines + 1):
+        for first in range(len(filled) - length + 1):
+            yield zip(*filled[first : first + length])
+
+
+def brute_force(rows, min_lines, min_bytes=None, min_count=None):
+    counts = Counter(run for _, text in rows for _, run in runs_in(filled_lines(text), min_lines))
     seen, result = set(), []
     for doc_id, text in sorted(rows):
-        lines = text.split("\n")
-        filled = [
-            (at, line.encode().strip()) for at, line in enumerate(lines) if line.encode().strip()
-        ]
+        lines, filled = text.split("\n"), filled_lines(text)
         gone = set()
-        for first in range(len(filled) - min_lines + 1):
-            places, run = zip(*filled[first : first + min_lines])
-            if run in seen:
+        for places, run in runs_in(filled, min_lines):
+            is_telling = min_bytes and (
+                sum(map(len, run)) >= min_bytes
+                or counts[run] >= min_count
+                or len(run) == len(filled)
+            )
+            if run in seen and (len(run) == min_lines or is_telling):
                 gone.update(range(places[0], places[-1] + 1))
             seen.add(run)
         kept = "\n".join(line for at, line in enumerate(lines) if at not in gone)
@@ -26,7 +41,7 @@ def brute_force(rows, min_lines):
 
 
 def test_the_job_equals_brute_force(spark, medium_dir):
-    expected = brute_force(table_rows(medium_dir, "documents", "doc_id", "text"), 3)
+    expected = brute_force(table_rows(medium_dir, "documents", "doc_id", "text"), 3, 50, 10)
     assert any(removed for *_, removed in expected)
     assert rows_of(line_dedup(spark, medium_dir), "doc_id", "text", "n_lines_removed") == expected
 
@@ -36,8 +51,26 @@ def test_no_run_is_missed_among_many_equal_lines(spark, no_broadcast, min_lines,
     chance = random.Random(min_lines)
     lines = ["a", " a\r", "bé", "c", "d", "", "  "]
     rows = [(n, "\n".join(chance.choices(lines, k=chance.randint(0, 25)))) for n in range(-5, 90)]
-    result = dedup_lines(documents(spark, rows), min_lines, gram_lines)
+    # These lines are all frequent, so the rule for short runs would hide a missed long one.
+    result = dedup_lines(documents(spark, rows), min_lines, gram_lines, short_runs=None)
     assert rows_of(result, "doc_id", "text", "n_lines_removed") == brute_force(rows, min_lines)
+    result = dedup_lines(documents(spark, rows), min_lines, gram_lines, ShortRuns(4, 200))
+    expected = brute_force(rows, min_lines, 4, 200)
+    assert rows_of(result, "doc_id", "text", "n_lines_removed") == expected
+
+
+def test_short_runs_go_if_they_are_long_frequent_or_a_whole_document(spark):
+    long, almost, pair = "é" * 25, "x" * 49, f"{'y' * 25}\n\n{'z' * 25}"
+    first = f"{long}\n{almost}\n{pair}"
+    cases = [(first, first), (f"one\n {long}\ntwo", "one\ntwo"), (f"{pair}\nthree", "three")]
+    cases += [(f"four\n {almost} ",) * 2, ("tiny\ntext",) * 2, ("tiny\ntext", "")]
+    cases += [(f"a{n}\nShare", f"a{n}" if n else "a0\nShare") for n in range(10)]
+    cases += [(f"b{n}\nYes.",) * 2 for n in range(9)]
+    docs = documents(spark, [(n, text) for n, (text, _) in enumerate(cases)])
+    expected = [(n, kept) for n, (_, kept) in enumerate(cases)]
+    assert rows_of(dedup_lines(docs), "doc_id", "text") == expected
+    staged = corpus_pipeline.remove_repeated_lines(spark, docs, "")
+    assert rows_of(staged, "doc_id", "text") == [(n, kept) for n, kept in expected if kept]
 
 
 def test_odd_rows(spark):
