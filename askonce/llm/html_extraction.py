@@ -5,33 +5,44 @@ deletes the subtrees that recur on many of the host's pages. Adverts, comments a
 that changes from page to page, or belongs to a host with too few pages, is told by its markup.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askonce.llm.arrays import slices
 from askonce.llm.corpus import in_small_batches, spread, stored
 from askonce.llm.html_article import main_text
-from askonce.llm.html_tree import BLOCKS, parse
-from askonce.operators.skew import join_per_key
+from askonce.llm.html_tree import BLOCKS, HEADINGS, Element, parse, text_blocks
+from askonce.operators.skew import is_sure_to_be_broadcast, join_per_key
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 _BATCH_BYTES = 4 << 20
 
+# Parts of tables and glossaries, which up to this many characters are a label or a value.
+_CELLS = frozenset("caption dd dt td th thead tr".split())
+_MAX_LABEL = 40
+
+# A subtree's rank as a template; 0 is none.
+_RECURRING, _SITE_WIDE = 1, 2
+
 
 class Recurrence(NamedTuple):
-    """On how many of a host's different pages, and on which share of them, a subtree must be."""
+    """On how many of a host's different pages, and on which share of them, a subtree must be.
+
+    On ``enough`` pages its share does not matter, as with one section of a large host.
+    """
 
     pages: int
     share: float
+    enough: int = 1000
 
 
-RECURRING = Recurrence(3, 0.25)
-SITE_WIDE = Recurrence(5, 0.6)
+RECURRING = Recurrence(3, 0.25, 100)
+SITE_WIDE = Recurrence(5, 0.6, 1000)
 
 
 def extract_main_text(
@@ -51,36 +62,57 @@ def extract_main_text(
         F.coalesce(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host"),
         F.coalesce("html", F.lit("")).alias("html"),
     )
-    templates = stored(site_templates(hosted, recurring, site_wide), "site-templates")
-    joined = join_per_key(hosted, templates, ["host"], spread_by="page_id")
-    return joined.drop("host").mapInArrow(_extract, "page_id long, url string, text string")
+    # Ids may be null or repeated, so a page is known by all that its template depends on.
+    hosted = hosted.withColumn("page", F.xxhash64("host", "html"))
+    hashed = hosted.where("host != ''").select("host", "page", "html")
+    schema = "host string, page long, content long, digests array<long>"
+    hashed = stored(hashed.mapInArrow(_subtrees, schema), "page-subtrees")
+    templates = stored(page_templates(hashed, recurring, site_wide), "page-templates")
+    if not is_sure_to_be_broadcast(templates):
+        # Both sides grow with the input. A hash join spares the pages a sort.
+        templates = templates.hint("shuffle_hash")
+    joined = join_per_key(hosted, templates, ["page"], spread_by="page_id", keys_like=hashed)
+    return joined.drop("host", "page").mapInArrow(_extract, "page_id long, url string, text string")
+
+
+def page_templates(hashed: DataFrame, recurring: Recurrence, site_wide: Recurrence) -> DataFrame:
+    """Per ``page``, the ``template``: those of its host's :func:`site_templates` that it holds.
+
+    A list is thus no longer than its page has subtrees, however many templates the host has.
+    """
+    templates = stored(site_templates(hashed, recurring, site_wide), "site-templates")
+    held = hashed.select("host", "page", F.explode("digests").alias("digest"))
+    subtree = F.struct(*templates.drop("host").columns)
+    return (
+        join_per_key(held, templates, ["host", "digest"], "page", "inner")
+        .groupBy("page")
+        .agg(F.collect_set(subtree).alias("template"))
+    )
 
 
-def site_templates(pages: DataFrame, recurring: Recurrence, site_wide: Recurrence) -> DataFrame:
-    """Per ``host``, the digests of its ``recurring`` subtrees and of the ``site_wide`` among them.
+def site_templates(hashed: DataFrame, recurring: Recurrence, site_wide: Recurrence) -> DataFrame:
+    """The ``host`` and ``digest`` of each recurring subtree, ranked ``by_share`` and ``by_count``.
 
     Pages with the same text count once, so an article under many urls is not taken for a template.
-    A host's list is at most its average page's subtrees divided by ``recurring.share``.
     """
-    hashed = pages.where("host != ''").select("host", "html")
-    hashed = hashed.mapInArrow(_subtrees, "host string, content long, digests array<long>")
     different = hashed.groupBy("host", "content").agg(F.min("digests").alias("digests"))
     # The null digest, once per page, counts the host's pages along the way.
     digest = F.explode(F.array_append("digests", F.lit(None).cast("long"))).alias("digest")
     counts = different.select("host", digest).groupBy("host", "digest").count()
-    counts = stored(counts.where(F.col("count") >= recurring.pages), "subtree-counts")
-    totals = counts.where("digest IS NULL").select("host", F.col("count").alias("pages"))
-
     count, total = F.col("count"), F.col("pages")
-    is_site_wide = (count >= site_wide.pages) & (count >= site_wide.share * total)
+    fewest = min(recurring.pages, recurring.enough, site_wide.enough)
+    counts = stored(counts.where(count >= fewest), "subtree-counts")
+    totals = counts.where("digest IS NULL").select("host", count.alias("pages"))
+
+    def rank(meets: Callable[[Recurrence], Column]) -> Column:
+        return F.when(meets(site_wide), _SITE_WIDE).when(meets(recurring), _RECURRING).otherwise(0)
+
+    by_share = rank(lambda rule: (count >= rule.pages) & (count >= rule.share * total))
+    by_count = rank(lambda rule: count >= rule.enough)
     return (
         join_per_key(counts.where("digest IS NOT NULL"), totals, ["host"], spread_by="digest")
-        .where(count >= recurring.share * total)
-        .groupBy("host")
-        .agg(
-            F.collect_list("digest").alias("recurring"),
-            F.collect_list(F.when(is_site_wide, F.col("digest"))).alias("site_wide"),
-        )
+        .select("host", "digest", by_share.alias("by_share"), by_count.alias("by_count"))
+        .where("by_share > 0 OR by_count > 0")
     )
 
 
@@ -92,13 +124,42 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             contents.append(xxhash.xxh3_64_intdigest(main_text(elements).encode()) >> 1)
             digests.append(sorted({each.digest for each in elements if each.tag in BLOCKS}))
         lists = pa.array(digests, pa.list_(pa.int64()))
-        yield pa.record_batch({"host": batch["host"], "content": contents, "digests": lists})
+        yield pa.record_batch(
+            {"host": batch["host"], "page": batch["page"], "content": contents, "digests": lists}
+        )
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html", _BATCH_BYTES):
         found = []
-        for html, *digests in zip(batch["html"], batch["recurring"], batch["site_wide"]):
-            template = [set(each.values.to_numpy().tolist()) for each in digests if each.is_valid]
-            found.append(main_text(parse(html.as_py()), *template))
+        for html, template in zip(batch["html"], batch["template"]):
+            elements = parse(html.as_py())
+            found.append(main_text(elements, *_template_digests(elements, template.as_py() or [])))
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(found, pa.string()))
+
+
+def _template_digests(elements: list[Element], template: list[dict]) -> tuple[set[int], set[int]]:
+    """A page's recurring and site-wide digests.
+
+    Labels go by their share alone. On a large host many articles have a heading such as "History",
+    which as a template would take the section under it along.
+    """
+    subtrees = {subtree["digest"]: subtree for subtree in template}
+    recurring, site_wide = set(), set()
+    for element in elements:
+        if subtree := subtrees.get(element.digest):
+            rank = subtree["by_share"]
+            if subtree["by_count"] > rank and not _is_label(element):
+                rank = subtree["by_count"]
+            if rank >= _RECURRING:
+                recurring.add(element.digest)
+            if rank >= _SITE_WIDE:
+                site_wide.add(element.digest)
+    return recurring, site_wide
+
+
+def _is_label(element: Element) -> bool:
+    """Whether an element is a heading or a short cell, which belong to the text beside them."""
+    if element.tag in _CELLS:
+        return sum(map(len, text_blocks(element, set()))) <= _MAX_LABEL
+    return element.tag in HEADINGS

@@ -99,6 +99,21 @@ def test_unmarked_blocks_go_only_where_their_host_repeats_them(spark, no_broadca
     assert rows_of(extract_main_text(pages(spark, rows)), "page_id", "text") == expected
 
 
+def test_notices_of_one_section_go_once_they_are_on_enough_pages(spark, no_broadcast):
+    rows, expected = [], []
+    for section, size in enumerate([1000, 1000, 1000, 1000, 999, 100, 99]):
+        inner, outer = (f"An {kind} notice of section {section}." for kind in ("inner", "outer"))
+        for n in range(len(rows), len(rows) + size):
+            one, two = (" ".join(prose(2 * n + step, 12)) for step in range(2))
+            part = f"<section><h2>Part {section}</h2><p>{two}</p></section>"
+            table = f"<table><tr><td>{n}<td>Kind {section}</table>"
+            page = f"<div><h1>Title {n}</h1><p>{one}</p><p>{inner}</p>{part}{table}<div>{outer}"
+            rows.append((n, f"https://large.example/{n}", page))
+            kept = [f"Title {n}", one, *[inner] * (size < 1000), f"Part {section}", two, str(n)]
+            expected.append((n, "\n\n".join([*kept, f"Kind {section}", *[outer] * (size < 100)])))
+    assert rows_of(extract_main_text(pages(spark, rows)), "page_id", "text") == expected
+
+
 @pytest.mark.parametrize(
     "layout",
     [
