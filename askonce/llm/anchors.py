@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from askonce.llm import arrays
-from askonce.llm.corpus import in_small_batches, spread, text_bytes
+from askonce.llm.corpus import in_small_batches, spread
 from askonce.llm.parcels import PARCELS, Route, records_of
 
 # ``key`` is a run's anchor while it is ASKED or marks a CROWD, and its home once it is HOUSED.
@@ -27,7 +27,8 @@ _STRETCHES = "doc_id long, stretches array<struct<home: long, start: int, length
 # Anchors in more documents of one batch all share one home, and only a mark travels for each. That
 # keeps an anchor of every third document from filling a bucket.
 _CROWD_SIZE = 4
-_CROWD_HOME = 1 << 63
+CROWD_HOME = -(1 << 63)
+_CROWD_KEY = CROWD_HOME % (1 << 64)
 _ROW_BITS = 24
 
 _HASHING_BYTES = 1 << 16
@@ -35,13 +36,13 @@ _BATCH_BYTES = 8 << 20
 _BUCKET_BYTES = 16 << 20
 
 
-def repeatable_stretches(docs: DataFrame, window: int, max_windows: int) -> DataFrame:
+def repeatable_stretches(docs: DataFrame, size: int, window: int, max_windows: int) -> DataFrame:
     """Per ``doc_id``, the ``stretches`` of bytes that hold all windows which occur elsewhere too.
 
     Equal windows lie in stretches with the same ``home``. Longer stretches than ``max_windows``
-    windows come in overlapping parts. The documents need distinct ids.
+    windows come in overlapping parts. The documents need distinct ids and have ``size`` bytes.
     """
-    buckets = math.ceil(text_bytes(docs) / _BUCKET_BYTES)
+    buckets = math.ceil(size / _BUCKET_BYTES)
     outward, homeward = Route(_RUN, _first_stop, buckets), Route(_RUN, _own_document, buckets)
     # Anchors that collide are merely treated as one, so 32 bits within a bucket are plenty.
     mask = (1 << min(outward.bits + 32, 64)) - 1
@@ -59,16 +60,22 @@ def repeatable_stretches(docs: DataFrame, window: int, max_windows: int) -> Data
     return homeward.receive(housed, lambda found: _join(found, window, max_windows), _STRETCHES)
 
 
+def gram_hashes(data: np.ndarray, gram: int, count: int) -> np.ndarray:
+    """Hashes of ``gram`` bytes, fewer than 8 or a multiple, at the first ``count`` positions."""
+    loads = arrays.eight_bytes(data, max(count - len(data), 0) + gram)
+    loads = loads & np.uint64((1 << 8 * min(gram, 8)) - 1)
+    hashes = np.zeros(count, np.uint64)
+    for step in range(0, gram, 8):
+        hashes += loads[step : step + count]
+        hashes *= arrays.GOLDEN
+        hashes ^= hashes >> 32
+    return hashes
+
+
 def window_anchors(data: np.ndarray, window: int) -> np.ndarray:
     """The anchor of the window at each position; zeros follow the end of the data."""
     gram = max(window // 2 // 8 * 8, min(window, 8))
-    loads = arrays.eight_bytes(data, window) & np.uint64((1 << 8 * min(gram, 8)) - 1)
-    count = len(data) + window - gram
-    least = np.zeros(count, np.uint64)
-    for step in range(0, gram, 8):
-        least += loads[step : step + count]
-        least *= arrays.GOLDEN
-        least ^= least >> 32
+    least = gram_hashes(data, gram, len(data) + window - gram)
     covered = 1
     while step := min(covered, window - gram + 1 - covered):
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
@@ -106,7 +113,7 @@ def _house_crowds(found: np.ndarray) -> np.ndarray:
     crowded = pa.array(per_document[starts[counts > _CROWD_SIZE]])
     in_crowd = np.flatnonzero(pc.is_in(shortened, crowded).to_numpy(zero_copy_only=False))
     anchors = np.unique(found["key"][in_crowd])
-    found["key"][in_crowd], found["kind"][in_crowd] = _CROWD_HOME, _HOUSED
+    found["key"][in_crowd], found["kind"][in_crowd] = _CROWD_KEY, _HOUSED
     return np.concatenate([found, records_of(_RUN, len(anchors), key=anchors, kind=_CROWD)])
 
 
@@ -118,7 +125,7 @@ def _house_shared(found: np.ndarray) -> np.ndarray:
     is_crowded = arrays.per_run(np.maximum, asked["kind"], is_first) == _CROWD
     first_doc = arrays.per_run(np.minimum, docs, is_first)
     is_shared = is_crowded | (first_doc != arrays.per_run(np.maximum, docs, is_first))
-    asked["key"] = np.where(is_crowded, np.uint64(_CROWD_HOME), first_doc.view(np.uint64))
+    asked["key"] = np.where(is_crowded, np.uint64(_CROWD_KEY), first_doc.view(np.uint64))
     shared = asked.compress(is_shared & (asked["kind"] == _ASKED))
     return np.concatenate([shared, found.compress(is_housed)])
 

@@ -107,3 +107,10 @@ def distinct_per_row(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray
 def list_array(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """Flat values as one Arrow list per length."""
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
+
+
+def binary_array(lengths: np.ndarray, data: np.ndarray) -> pa.BinaryArray:
+    """Flat bytes as one Arrow value per length."""
+    borders = np.append(0, np.cumsum(lengths)).astype(np.int32)
+    buffers = [None, pa.py_buffer(borders), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)

@@ -9,13 +9,18 @@ quadratic, so the shards are formed to keep equal windows together:
 2. The sorted passages are cut into shards. Each gets a suffix array and its common prefixes, which
    show every window that an earlier document of the shard holds.
 3. Only a shard's first and last home can go on in other shards, however many that are. Their
-   remaining windows leave as sorted runs, which are merged across shards by binary search.
+   remaining windows are kept as the text that they cover, and leave from there as sorted runs,
+   which are merged across shards by binary search.
+
+Passages overlap, and windows that travel singly are many times as large as their text. Steps 2 and
+3 therefore run in passes, each of which frees its shuffle files before the next begins.
 
 Hashes only choose where a window goes. Whether two windows are equal is decided on their bytes.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +29,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askonce.llm import arrays
-from askonce.llm.anchors import repeatable_stretches
-from askonce.llm.corpus import cut_spans, let, one_row_per_id, stored, texts
+from askonce.llm.anchors import CROWD_HOME, gram_hashes, repeatable_stretches
+from askonce.llm.corpus import cut_spans, let, one_row_per_id, stored, text_bytes, texts
 from askonce.llm.parcels import PARCELS, Route, records_of
 from askonce.llm.suffix_array import MAX_SHARD_BYTES, common_prefixes, merge_runs, suffix_array
 
@@ -34,8 +39,15 @@ SHARD_BYTES = 1 << 19
 
 _SPAN = np.dtype([("doc", "<i8"), ("start", "<i4"), ("end", "<i4")])
 _SPANS = "doc_id long, spans array<struct<start: int, end: int>>"
+_UNDECIDED = "doc_id long, start int, length int, bytes binary"
 _WINDOWS_PER_BUCKET = 1 << 20
 
+# Before compression, a pass shuffles this share of the corpus' size. A small corpus needs only one.
+_PASS_SHARE = 0.5
+_MIN_PASS_BYTES = 128 << 20
+# What a passage takes up in a shuffle besides its bytes.
+_PASSAGE_OVERHEAD = 56
+
 
 def remove_repeats(
     docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES
@@ -54,9 +66,12 @@ def remove_repeats(
             f"Two shards and a window of a byte or more must fit {MAX_SHARD_BYTES} bytes"
         )
     docs = texts(one_row_per_id(docs)).withColumn("text", F.col("text").cast("binary"))
-    stretches = repeatable_stretches(docs.where("doc_id IS NOT NULL"), min_bytes, shard_bytes)
+    compared = docs.where("doc_id IS NOT NULL")
+    size = text_bytes(compared)
+    stretches = repeatable_stretches(compared, size, min_bytes, shard_bytes)
     passages = stored(_passages(docs, stored(stretches, "stretches")), "passages")
-    spans = stored(_repeated_spans(passages, min_bytes, shard_bytes), "repeated-spans")
+    pass_bytes = max(_MIN_PASS_BYTES, int(_PASS_SHARE * size))
+    spans = stored(_repeated_spans(passages, min_bytes, shard_bytes, pass_bytes), "repeated-spans")
     return docs.join(spans, "doc_id", "left").select(
         "doc_id",
         F.length("text").cast("long").alias("n_bytes"),
@@ -75,32 +90,67 @@ def _passages(docs: DataFrame, stretches: DataFrame) -> DataFrame:
     return docs.join(stretches, "doc_id").select("doc_id", F.inline(let(F.col("text"), fill)))
 
 
-def _repeated_spans(passages: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
-    buckets = math.ceil((passages.agg(F.sum("length")).first()[0] or 0) / _WINDOWS_PER_BUCKET)
-    to_merge = Route(_window_type(min_bytes), _window_hash, buckets)
+def _repeated_spans(
+    passages: DataFrame, min_bytes: int, shard_bytes: int, pass_bytes: int
+) -> DataFrame:
+    count, size = _count_and_size(passages)
+    passes = math.ceil((size + _PASSAGE_OVERHEAD * count) / pass_bytes) or 1
+    buckets = math.ceil(size / _WINDOWS_PER_BUCKET)
     to_document = Route(_SPAN, lambda spans: arrays.mix(spans["doc"]), buckets)
 
-    def tagged(parcels: pa.RecordBatch, is_final: bool) -> pa.RecordBatch:
-        return parcels.append_column("is_final", pa.repeat(is_final, len(parcels)))
-
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             distinct, copies = _without_copies(batch)
-            found = [copies]
-            for shard in arrays.slices([distinct], "bytes", shard_bytes):
-                spans, undecided = _search_shard(shard, min_bytes)
-                found.append(spans)
-                yield tagged(to_merge.send(undecided), False)
-            yield tagged(to_document.send(np.concatenate(found)), True)
-
-    order = ("home", F.xxhash64("bytes"), "doc_id")
-    in_order = passages.repartitionByRange(*order).sortWithinPartitions(*order)
-    searched = stored(in_order.mapInArrow(search, f"{PARCELS}, is_final boolean"), "shard-results")
-    within, undecided = searched.where("is_final"), searched.where("NOT is_final")
-    across = to_merge.receive(
-        undecided, lambda runs: to_document.send(_merge_shards(runs)), PARCELS
-    )
-    return to_document.receive(within.drop("is_final").union(across), _per_document, _SPANS)
+            shards = arrays.slices([distinct], "bytes", shard_bytes)
+            spans, undecided = zip(*[_search_shard(shard, min_bytes) for shard in shards])
+            parcels = pa.table(to_document.send(np.concatenate([copies, *spans])))
+            both = pa.concat_tables([parcels, *undecided], promote_options="default")
+            yield from both.to_batches()
+
+    def search_pass(number: int) -> DataFrame:
+        home, content = F.col("home"), F.xxhash64("bytes")
+        # The crowds' home comes first in any shard, so it may also go on in other passes.
+        lot = F.when(home == CROWD_HOME, content).otherwise(F.xxhash64(home))
+        due, order = passages.where(F.pmod(lot, passes) == number), (home, content, "doc_id")
+        in_order = due.repartitionByRange(*order).sortWithinPartitions(*order)
+        return in_order.mapInArrow(search, f"{PARCELS}, {_UNDECIDED}")
+
+    searched = _in_passes(search_pass, passes, "shard-results")
+    within = searched.where("bucket IS NOT NULL").select("bucket", "parcel")
+    undecided = searched.where("bucket IS NULL").drop("bucket", "parcel")
+    across = _across_shards(undecided, to_document, min_bytes, pass_bytes)
+    return to_document.receive(within.union(across), _per_document, _SPANS)
+
+
+def _across_shards(
+    undecided: DataFrame, to_document: Route, min_bytes: int, pass_bytes: int
+) -> DataFrame:
+    """Parcels with the spans of undecided text that an earlier document's undecided text holds."""
+    count, size = _count_and_size(undecided)
+    windows, window_type = size - count * (min_bytes - 1), _window_type(min_bytes)
+    passes = math.ceil(windows * window_type.itemsize / pass_bytes) or 1
+    to_merge = Route(window_type, _window_hash, math.ceil(windows / passes / _WINDOWS_PER_BUCKET))
+
+    def post(number: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in arrays.slices(batches, "bytes", _WINDOWS_PER_BUCKET):
+            yield to_merge.send(_sorted_run(part, min_bytes, number, passes))
+
+    def merge_pass(number: int) -> DataFrame:
+        posted = undecided.mapInArrow(partial(post, number), PARCELS)
+        found = to_merge.receive(
+            posted, lambda runs: to_document.send(_merge_shards(runs)), PARCELS
+        )
+        return to_document.receive(found, lambda spans: to_document.send(_joined(spans)), PARCELS)
+
+    return _in_passes(merge_pass, passes, "merge-results")
+
+
+def _in_passes(one_pass: Callable[[int], DataFrame], passes: int, purpose: str) -> DataFrame:
+    return reduce(DataFrame.union, [stored(one_pass(number), purpose) for number in range(passes)])
+
+
+def _count_and_size(passages: DataFrame) -> tuple[int, int]:
+    return tuple(passages.selectExpr("count(*)", "coalesce(sum(length), 0)").first())
 
 
 def _window_type(min_bytes: int) -> np.dtype:
@@ -123,8 +173,8 @@ def _without_copies(passages: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarra
     return passages.filter(~is_copy), spans.compress(is_copy)
 
 
-def _search_shard(shard: pa.RecordBatch, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The spans that repeat within a shard, and the sorted windows that other shards may hold."""
+def _search_shard(shard: pa.RecordBatch, min_bytes: int) -> tuple[np.ndarray, pa.Table]:
+    """The spans that repeat within a shard, and the text whose windows other shards may hold."""
     docs, starts, homes = (shard[name].to_numpy() for name in ("doc_id", "start", "home"))
     data, borders = arrays.flat_bytes(shard["bytes"])
     order = suffix_array(data, min_bytes)
@@ -137,17 +187,35 @@ def _search_shard(shard: pa.RecordBatch, min_bytes: int) -> tuple[np.ndarray, np
     is_later = docs[owners] > arrays.per_run(np.minimum, docs[owners], arrays.changes(window_no))
     shift = starts - borders[:-1]
 
-    later = np.sort(order[is_later])
-    firsts, counts = arrays.runs(arrays.changes(later - np.arange(len(later)), passage_at[later]))
-    first, passage = later[firsts], passage_at[later[firsts]]
-    spans = records_of(_SPAN, len(first), doc=docs[passage], start=first + shift[passage])
-    spans["end"] = spans["start"] + counts + min_bytes - 1
-
-    is_undecided = ((homes == homes[0]) | (homes == homes[-1]))[owners] & ~is_later
-    at, passage = order[is_undecided], owners[is_undecided]
+    def covered(is_chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The span of each run of chosen windows, and where it begins in the shard."""
+        at = np.sort(order[is_chosen])
+        firsts, counts = arrays.runs(arrays.changes(at - np.arange(len(at)), passage_at[at]))
+        first, passage = at[firsts], passage_at[at[firsts]]
+        spans = records_of(_SPAN, len(first), doc=docs[passage], start=first + shift[passage])
+        spans["end"] = spans["start"] + counts + min_bytes - 1
+        return spans, first
+
+    repeated, _ = covered(is_later)
+    rest, first = covered(((homes == homes[0]) | (homes == homes[-1]))[owners] & ~is_later)
+    lengths = rest["end"] - rest["start"]
+    content = arrays.binary_array(lengths, data[arrays.ranges(first, lengths)])
+    columns = {"doc_id": rest["doc"], "start": rest["start"], "length": lengths, "bytes": content}
+    return repeated, pa.table(columns)
+
+
+def _sorted_run(undecided: pa.RecordBatch, min_bytes: int, number: int, passes: int) -> np.ndarray:
+    """The windows of some undecided text that are due in one pass, in the order of their bytes."""
+    docs, starts, lengths = (undecided[name].to_numpy() for name in ("doc_id", "start", "length"))
+    data, borders = arrays.flat_bytes(undecided["bytes"])
+    at = arrays.ranges(borders[:-1], lengths - min_bytes + 1)
+    lots = gram_hashes(data, min_bytes // 8 * 8 or min_bytes, len(data))
+    at = at[lots[at] % passes == number]
+    rows = np.searchsorted(borders, at, "right") - 1
     content = np.ndarray(len(data) - min_bytes + 1, f"S{min_bytes}", data, strides=(1,))[at]
-    fields = {"bytes": content, "doc": docs[passage], "start": at + shift[passage]}
-    return spans, records_of(_window_type(min_bytes), len(at), **fields)
+    fields = {"bytes": content, "doc": docs[rows], "start": at + (starts - borders[:-1])[rows]}
+    windows = records_of(_window_type(min_bytes), len(at), **fields)
+    return windows.take(np.argsort(content, kind="stable"))
 
 
 def _merge_shards(windows: np.ndarray) -> np.ndarray:
@@ -159,13 +227,21 @@ def _merge_shards(windows: np.ndarray) -> np.ndarray:
     return records_of(_SPAN, len(later), doc=later["doc"], start=later["start"], end=ends)
 
 
-def _per_document(spans: np.ndarray) -> pa.RecordBatch:
+def _joined(spans: np.ndarray) -> np.ndarray:
     """Join each document's overlapping and touching spans."""
     spans = spans.take(np.lexsort((spans["start"], spans["doc"])))
     base = np.cumsum(arrays.changes(spans["doc"])) << 32
     reached = np.maximum.accumulate(base + spans["end"])
     firsts = np.flatnonzero(base + spans["start"] > np.append(0, reached[:-1]))
-    docs, ends = spans["doc"][firsts], np.maximum.reduceat(spans["end"], firsts)
-    joined = pa.StructArray.from_arrays([spans["start"][firsts], ends], ["start", "end"])
-    starts, counts = arrays.runs(arrays.changes(docs))
-    return pa.record_batch({"doc_id": docs[starts], "spans": arrays.list_array(counts, joined)})
+    joined = spans.take(firsts)
+    joined["end"] = np.maximum.reduceat(spans["end"], firsts)
+    return joined
+
+
+def _per_document(spans: np.ndarray) -> pa.RecordBatch:
+    spans = _joined(spans)
+    pairs = pa.StructArray.from_arrays([spans["start"], spans["end"]], ["start", "end"])
+    starts, counts = arrays.runs(arrays.changes(spans["doc"]))
+    return pa.record_batch(
+        {"doc_id": spans["doc"][starts], "spans": arrays.list_array(counts, pairs)}
+    )

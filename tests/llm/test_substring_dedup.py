@@ -8,9 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from askonce.llm import substring_dedup
 from askonce.llm.queries import suffix_array_dedup
 from askonce.llm.substring_dedup import remove_repeats
 from askonce.llm.suffix_array import common_prefixes, merge_runs, suffix_array
+from askonce.sources import workspace
 from tests.llm.support import documents, prose, rows_of, table_rows
 
 
@@ -71,6 +73,36 @@ def test_repeats_are_found_across_many_small_shards(spark, no_broadcast, size, s
     assert rows_of(result) == brute_force(rows, size)
 
 
+@pytest.fixture
+def shared(tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
+    return tmp_path
+
+
+def with_common_phrases(count, phrases_each):
+    """Made-up texts in which a few phrases keep coming back between words of their own."""
+    chance, phrases = random.Random(0), [" ".join(prose(seed, 8)) for seed in range(12)]
+    return [
+        (n, " ".join(word + chance.choice(phrases) for word in prose(100 + n, phrases_each)))
+        for n in range(count)
+    ]
+
+
+def test_common_phrases_take_less_storage_than_the_corpus(spark, shared):
+    rows = with_common_phrases(300, 20)
+    assert rows_of(remove_repeats(documents(spark, rows))) == brute_force(rows, 50)
+    stored = sum(file.stat().st_size for file in shared.rglob("*.parquet"))
+    assert 0 < stored < sum(len(text) for _, text in rows)
+
+
+def test_repeats_are_found_across_passes(spark, shared, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_MIN_PASS_BYTES", 1)
+    rows = with_common_phrases(60, 1)
+    rows += [(n, " ".join(prose(n // 3, 40)[n % 3 :])) for n in range(600, 750)]
+    assert rows_of(remove_repeats(documents(spark, rows), 50, 4000)) == brute_force(rows, 50)
+    assert all(len(list(shared.rglob(f"{step}-results-*"))) > 1 for step in ("shard", "merge"))
+
+
 def test_odd_rows(spark):
     long, fifty = " ".join(prose(0, 90_000)), "0123456789" * 4 + "abcdefghij"
     rows = [(2, ""), (3, fifty * 2), (4, fifty), (5, fifty[:25]), (6, fifty[25:]), (7, fifty[1:])]
