@@ -8,13 +8,9 @@ from pyspark.sql import functions as F
 from askonce.operators.skew import estimated_bytes, piece_count
 from askonce.session import set_defaults, temporary_defaults
 from askonce.sources.tables import table_path
-from askonce.sources.workspace import materialize
+from askonce.sources.workspace import FREE_SHUFFLES, materialize
 
-# Once a step is in shared storage, nothing reads the shuffles that led to it again.
-_STEP_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
+_STEP_SETTINGS = {**FREE_SHUFFLES, "spark.sql.parquet.compression.codec": "zstd"}
 
 # Both the JVM and a Python worker hold a few Arrow batches at a time, and keep that memory.
 _BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}

@@ -1,21 +1,22 @@
 """Predict a level from a title, as a fallback for the service or a way to call it less."""
 
 import logging
-import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askonce.functions.postings import is_graded
 from askonce.functions.text import words
+from askonce.operators.softmax import Softmax, fit_softmax
 from askonce.plans.models.fitting import MAX_STEPS, check_converged
 from askonce.schemas import GRADES
 from askonce.seniority import current_entries
+from askonce.sources.folders import list_names
 from askonce.sources.tables import read_tables
 from askonce.sources.workspace import new_workspace, persisted, store
 
@@ -27,7 +28,9 @@ SKIP_CONFIDENCE = 0.8
 # Terms are hashed into at most this many features, so none is dropped and the weights take 15 MB.
 MAX_FEATURES = 1 << 18
 _FEATURES_PER_TERM = 4
-# Each task returns a whole gradient at every step, so it should have this much to do.
+# Spark ML collects a whole gradient from each task at every step and keeps some twenty copies of
+# the weights. A model with more features or rows than this is fitted in shards instead.
+MAX_COLLECTED_FEATURES = 1 << 15
 _ROWS_PER_TASK = 50_000
 _PENALTY = 3.0
 _TOLERANCE = 1e-3
@@ -40,10 +43,14 @@ _LETTER_RUNS = "regexp_extract_all('_' || array_join(_words, '_') || '_', '(?=(.
 
 @dataclass(frozen=True)
 class LevelModel:
-    """Multinomial logistic regression on a title's words, word pairs and runs of letters."""
+    """Multinomial logistic regression on a title's words, word pairs and runs of letters.
+
+    The ``stages`` hash those terms. The regression is their last one or, if large, ``sharded``.
+    """
 
     stages: PipelineModel | None
     examples: int
+    sharded: Softmax | None = None
 
     @classmethod
     def fit(cls, examples: DataFrame, max_features: int = MAX_FEATURES) -> "LevelModel":
@@ -58,12 +65,19 @@ class LevelModel:
         """
         labelled = counts.withColumn("label", F.col("seniority") - GRADES[0])
         with persisted(_with_terms(labelled)) as training:
-            rows, count = training.agg(F.count("*"), F.sum("weight")).first()
+            rows, count, top = training.agg(F.count("*"), F.sum("weight"), F.max("label")).first()
             if not rows:
                 return cls(None, 0)
             terms = training.select(F.explode("_terms")).distinct().count()
             features = min(max_features, _FEATURES_PER_TERM * terms)
-            hashing = HashingTF(numFeatures=features, inputCol="_terms", outputCol="features")
+            hashing = HashingTF(
+                numFeatures=features, binary=True, inputCol="_terms", outputCol="features"
+            )
+            if features > MAX_COLLECTED_FEATURES or rows > _ROWS_PER_TASK:
+                hashed = hashing.transform(training).withColumn("features", _present_features())
+                sharded, rounds = fit_softmax(hashed, top + 1, _PENALTY, _TOLERANCE, MAX_STEPS)
+                check_converged("The title model", rounds)
+                return cls(PipelineModel([hashing]), count, sharded)
             regression = LogisticRegression(
                 family="multinomial",
                 weightCol="weight",
@@ -72,8 +86,7 @@ class LevelModel:
                 tol=_TOLERANCE,
                 maxIter=MAX_STEPS,
             )
-            pipeline = Pipeline(stages=[hashing.setBinary(True), regression])
-            fitted = pipeline.fit(training.coalesce(math.ceil(rows / _ROWS_PER_TASK)))
+            fitted = Pipeline(stages=[hashing, regression]).fit(training.coalesce(1))
             check_converged("The title model", fitted.stages[-1].summary.totalIterations)
             return cls(fitted, count)
 
@@ -81,12 +94,17 @@ class LevelModel:
     def load(cls, spark: SparkSession, path: str) -> "LevelModel":
         """Read a model that :meth:`save` wrote."""
         examples = spark.read.parquet(f"{path}/about").first().examples
-        return cls(PipelineModel.load(f"{path}/stages") if examples else None, examples)
+        stages = PipelineModel.load(f"{path}/stages") if examples else None
+        if "weights" not in list_names(spark, path):
+            return cls(stages, examples)
+        return cls(stages, examples, Softmax(spark.read.parquet(f"{path}/weights")))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder."""
         if self.stages:
             self.stages.save(f"{path}/stages")
+        if self.sharded:
+            self.sharded.table.write.parquet(f"{path}/weights")
         spark.sql("SELECT ? AS examples", [self.examples]).write.parquet(f"{path}/about")
 
     def chances(self, rows: DataFrame) -> DataFrame:
@@ -94,7 +112,11 @@ class LevelModel:
         if self.stages is None:
             return rows.withColumn("chances", F.lit(None).cast("array<double>"))
         scored = self.stages.transform(_with_terms(rows))
-        return scored.select(*rows.columns, vector_to_array(F.col("probability")).alias("chances"))
+        if self.sharded:
+            chances = self.sharded.chances(_present_features())
+        else:
+            chances = vector_to_array(F.col("probability"))
+        return scored.select(*rows.columns, chances.alias("chances"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted`` and its ``confidence``; null and 0 if there were no examples."""
@@ -143,3 +165,7 @@ def _with_terms(rows: DataFrame) -> DataFrame:
     terms = F.expr(f"{_SINGLE_WORDS} || {_WORD_PAIRS} || {_LETTER_RUNS}")
     with_words = rows.withColumn("_words", words(F.col("title")))
     return with_words.withColumn("_terms", terms).drop("_words")
+
+
+def _present_features() -> Column:
+    return F.unwrap_udt(F.col("features"))["indices"]

@@ -9,6 +9,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
+# Once a step is in shared storage, nothing reads the shuffles that led to it again.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.

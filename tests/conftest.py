@@ -1,14 +1,17 @@
 """One small Spark session, and the folders of tables that the tests read."""
 
 import os
+import random
+import string
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
 from askonce.session import get_session
 from tests.awkward import write_awkward_tables
-from tests.support import CallLog, settings_changed, write_tables
+from tests.support import CallLog, log_row, settings_changed, write_tables
 
 # Nothing here runs long enough to repay the optimizing compiler or a concurrent collector.
 SHORT_RUN_JVM = ("-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC")
@@ -103,3 +106,19 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def calls(tmp_path_factory):
     return CallLog(tmp_path_factory.mktemp("calls"))
+
+
+@pytest.fixture
+def wordy_log(monkeypatch):
+    """A cache log of made-up titles, with too many terms to collect their gradient at each step."""
+
+    def refuse(*_):
+        raise AssertionError("The gradient of a large model is collected at every step")
+
+    monkeypatch.setattr(LogisticRegression, "fit", refuse)
+    chance, log = random.Random(0), []
+    for seq in range(1200):
+        rank, level = [("Intern", 1), ("Junior", 2)][seq % 2]
+        title = f"{rank} {''.join(chance.choices(string.ascii_lowercase, k=12 + seq % 5))}"
+        log.append(log_row(seq, f"A_{title}", level if seq % 19 else 3, title=title))
+    return log

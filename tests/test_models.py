@@ -68,6 +68,14 @@ def test_confident_predictions_are_many_and_mostly_right(spark, large_dir):
     assert len(right) >= 0.4 * len(rows) and np.mean(right) >= 0.8
 
 
+def test_folds_with_many_terms_are_fitted_in_shards(spark, tmp_path, wordy_log):
+    rows = confident_call_skipping(spark, write_tables(tmp_path, cache_log=wordy_log)).collect()
+    assert bag((row.cache_key.split()[0], row.predicted) for row in rows) == {
+        ("A_Intern", 1): 600,
+        ("A_Junior", 2): 600,
+    }
+
+
 def test_no_example_is_predicted_from_its_own_fold(spark, tmp_path):
     log = [log_row(1, "k", 2, title="Cook"), log_row(2, "kk", 6, title="Cook")]
     rows = confident_call_skipping(spark, write_tables(tmp_path, cache_log=log)).collect()
