@@ -58,6 +58,15 @@ def test_saved_model_predicts_in_a_later_run(spark, tmp_path, examples, wanted):
     assert [row.predicted for row in rows] == wanted
 
 
+def test_model_with_many_terms_predicts_the_same_once_saved(spark, tmp_path, wordy_log):
+    fitted = LevelModel.fit(table(spark, "cache_log", wordy_log).select("posting.*"))
+    fitted.save(spark, str(tmp_path))
+    titles = frame(spark, "title string", [(" INTERN cook ",), ("junior cook",), ("",)])
+    rows = LevelModel.load(spark, str(tmp_path)).predict(titles).collect()
+    assert rows == fitted.predict(titles).collect()
+    assert [row.predicted for row in rows[:2]] == [1, 2] and rows[2].predicted in GRADES
+
+
 def test_confident_predictions_are_many_and_mostly_right(spark, large_dir):
     rows = confident_call_skipping(spark, large_dir).collect()
     examples = graded_entries(large_dir, "title")
