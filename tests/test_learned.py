@@ -43,6 +43,13 @@ def test_restart_goes_on_with_the_saved_model(spark, tmp_path, calls):
     assert bag(job.output.enriched().select("seniority", "outcome")) == {(1, PREDICTED): 4}
 
 
+def test_stream_learns_from_many_terms_in_shards(spark, tmp_path, wordy_log):
+    postings = [posting(seq, f"New {seq}", "Junior cook") for seq in range(4)]
+    data_dir = write_tables(tmp_path, postings=postings, cache_log=wordy_log)
+    rows = stream_learned_enrichment(spark, data_dir).select("seniority", "outcome")
+    assert bag(rows) == {(2, PREDICTED): 4}
+
+
 def test_cached_levels_beat_the_model_and_every_askable_posting_gets_one(spark, awkward_dir):
     cached = model.current_levels(read_rows(awkward_dir, "cache_log"))
     rows = {row.seq: row for row in stream_learned_enrichment(spark, awkward_dir).collect()}
