@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askonce.operators.narrow import narrow_to
 from askonce.operators.skew import join_per_key
-from askonce.sources.journal import Journal, KeyedTable
+from askonce.sources.journal import COMMIT, Journal, KeyedTable
 
 
 class PendingTable:
@@ -27,13 +28,26 @@ class PendingTable:
         keys = None if only is None else only.select(self._key)
         return self._table.read(before, keys).drop("cleared")
 
+    def matching(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
+        """Like :meth:`read`, for rows that are looked for by any of their columns.
+
+        Rows that agree with none of ``wanted`` in its columns may be left out, before any shuffle.
+        """
+        journal = self._table.journal
+        rows = journal.read_numbered(journal.pieces(before)).drop(COMMIT)
+        candidates = narrow_to(rows.where("NOT cleared").drop("cleared"), wanted)
+        return self._without(candidates, rows.where("cleared").select(self._key))
+
     def update(self, label: str, arrived: DataFrame, cleared: DataFrame) -> None:
         """Add rows, and clear all rows old or new whose key is among the distinct ``cleared``."""
         keys = cleared.select(self._key)
         waiting = self.read(label, keys).select(self._key).distinct()
-        marks = keys.join(waiting, self._key, "left_semi")
-        changes = self._without(arrived, keys).withColumn("cleared", F.lit(False))
-        marks = marks.withColumn("cleared", F.lit(True))
+        self.change(label, self._without(arrived, keys), keys.join(waiting, self._key, "left_semi"))
+
+    def change(self, label: str, staying: DataFrame, leaving: DataFrame) -> None:
+        """Like :meth:`update`, if it is known which new rows stay and which old ones leave."""
+        changes = staying.withColumn("cleared", F.lit(False))
+        marks = leaving.select(self._key, F.lit(True).alias("cleared"))
         self._table.upsert(label, changes.unionByName(marks, allowMissingColumns=True))
 
     def _merge(self, rows: DataFrame) -> DataFrame:

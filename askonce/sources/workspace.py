@@ -4,11 +4,13 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
+from askonce.sources.folders import remove_own
+
 # Once a step is in shared storage, nothing reads the shuffles that led to it again.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -53,6 +55,16 @@ def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFra
     return stored, stored.agg(*[metric.alias(name) for name, metric in metrics.items()]).first()
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like :func:`materialize` whose tables last only for the block."""
+    folder = new_workspace(spark, "scratch")
+    try:
+        yield lambda rows: store(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        remove_own(spark, folder)
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while a block reads them repeatedly.

@@ -5,7 +5,7 @@ see exactly the records before it. Every record starts a new *era* for its key,
 that the first miss asks and later postings share the answer, is applied per era.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from askonce.seniority import STAND_IN, for_enrichment, log_states, open_cache,
 from askonce.service.client import Service
 from askonce.sources.cache_store import SERVICE, CacheStore
 from askonce.sources.replay import last_positions, replay
-from askonce.sources.workspace import new_workspace, persisted
+from askonce.sources.workspace import new_workspace, persisted, scratch
 from askonce.streaming.in_step import InStep
 
 LIVE_TABLES = ("postings", "cache_log")
@@ -32,20 +32,27 @@ _BEFORE_BATCH = -(2**63)
 
 
 def probe_live(
-    postings: DataFrame, log: DataFrame, cache: CacheStore, label: str
+    postings: DataFrame,
+    log: DataFrame,
+    cache: CacheStore,
+    label: str,
+    keep: Callable[[DataFrame], DataFrame],
 ) -> tuple[DataFrame, DataFrame]:
     """Probe the cache as a micro-batch's log rows change it between the batch's keyed postings.
 
     Returns the postings, each with the level, ``matched`` and ``era`` of its arrival, and the log
     rows to add to the cache. Rows that are no newer than their key's stored state, such as
     repeats from an earlier batch, have no effect on either.
+
+    Steps that are read several times go through ``keep``, so the cache is merged only once.
     """
     log = log.where("cache_key IS NOT NULL")
-    if not is_small(log):
+    if is_large := not is_small(log):
         # Copies of one row share a position, so no salt could part them.
         log = log.distinct()
     keys = postings.select("cache_key").unionByName(log.select("cache_key"))
     stored = cache.latest("seniority", before=label, only=keys)
+    stored = stored if is_small(stored) else keep(stored)
     asked = f"source = '{SERVICE}' AS asked"
     positions = stored.selectExpr("cache_key", "seq AS stored_seq", asked)
     updates = (
@@ -53,6 +60,7 @@ def probe_live(
         .where("stored_seq IS NULL OR seq > stored_seq OR (seq = stored_seq AND asked)")
         .select(*log.columns, F.lit("log").alias("source"))
     )
+    updates = keep(updates) if is_large else updates
     earlier = stored.select(
         "cache_key",
         F.lit(_BEFORE_BATCH).alias("seq"),
@@ -89,8 +97,12 @@ class LiveEnrichment:
         return self._streams.start([postings, log], poll, ends)
 
     def _enrich(self, postings: DataFrame, log: DataFrame, label: str) -> None:
+        with scratch(postings.sparkSession) as keep:
+            probed, updates = probe_live(for_enrichment(postings), log, self._cache, label, keep)
+            self._answer(probed, updates, label)
+
+    def _answer(self, probed: DataFrame, updates: DataFrame, label: str) -> None:
         cache, spec = self._cache, seniority_enrichment()
-        probed, updates = probe_live(for_enrichment(postings), log, cache, label)
         with persisted(probed), persisted(first_misses(probed, spec, ["era"])) as misses:
             # A call made now is newer than every record in the batch, so it serves all of a key's
             # eras. It is logged at the last miss, the only one that a later batch could build on.

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from askonce.functions.postings import is_known
-from askonce.operators.narrow import narrow_to
 from askonce.operators.ordered import asof_join
 from askonce.schemas import POSTING_COLUMNS, TABLES
 from askonce.seniority import keyed, log_states, open_cache
 from askonce.sources.journal import Journal
 from askonce.sources.pending import PendingTable
 from askonce.sources.replay import last_positions, replay
-from askonce.sources.workspace import new_workspace, persisted
+from askonce.sources.workspace import new_workspace, scratch
 from askonce.streaming.in_step import InStep
 from askonce.streaming.live_cache import LIVE_TABLES, probe_live
 
@@ -51,16 +50,19 @@ class ParkingLot:
         return released.unionByName(waiting, allowMissingColumns=True)
 
     def _advance(self, postings: DataFrame, log: DataFrame, label: str) -> None:
-        probed, updates = probe_live(keyed(postings), log, self._cache, label)
-        levels = log_states(self._cache.write(label, updates)).where(is_known())
-        waiting = narrow_to(self.parked.read(before=label), levels.select("cache_key"))
-        with persisted(probed.where(~is_known()).select(waiting.columns)) as arrivals:
-            parked = waiting.unionByName(arrivals)
-            offered = asof_join(parked, levels, "cache_key", "seq", "release", forward=True)
+        with scratch(postings.sparkSession) as keep:
+            probed, updates = probe_live(keyed(postings), log, self._cache, label, keep)
+            levels = log_states(self._cache.write(label, updates)).where(is_known())
+            waiting = self.parked.matching(levels.select("cache_key"), before=label)
+            arrivals = probed.where(~is_known()).selectExpr(*waiting.columns, "true AS is_new")
+            parked = keep(waiting.withColumn("is_new", F.lit(False)).unionByName(arrivals))
+            offered = keep(asof_join(parked, levels, "cache_key", "seq", "release", forward=True))
             leaving = offered.where("release IS NOT NULL").withColumns(
                 {"release_seq": F.col("release.seq"), "seniority": F.col("release.seniority")}
             )
-            self.parked.update(label, arrivals, cleared=self.released.append(label, leaving))
+            self.released.append(label, leaving)
+            staying = offered.where("is_new AND release IS NULL").select(waiting.columns)
+            self.parked.change(label, staying, leaving.where("NOT is_new"))
 
 
 def stream_park_and_release(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:

@@ -9,8 +9,9 @@ from askonce import Journal
 from askonce.operators import narrow
 from askonce.seniority import open_cache
 from askonce.sources import journal
+from askonce.sources.folders import list_names
 from askonce.sources.pending import PendingTable
-from askonce.sources.workspace import materialize, shared_folder
+from askonce.sources.workspace import materialize, scratch, shared_folder
 from tests.support import frame, levels_in, log_row, plan_of, table
 
 
@@ -158,6 +159,26 @@ def test_pending_rows_wait_until_they_are_cleared(spark, tmp_path):
     assert ids(waiting.read(before="2")) == [0, 2, 3]
 
 
+def test_pending_rows_are_narrowed_before_they_are_merged(spark, tmp_path, no_broadcast):
+    waiting = PendingTable(spark, str(tmp_path), "id bigint, kind bigint", key="id", spread_by="id")
+    rows = spark.range(1000).withColumn("kind", F.expr("id % 250"))
+    waiting.change("1", staying=rows, leaving=rows.limit(0))
+    waiting.change("2", staying=rows.limit(0), leaving=rows.where("id IN (7, 8)"))
+    wanted = frame(spark, "kind bigint", [(7,)])
+    assert ids(waiting.matching(wanted)) == [257, 507, 757]
+    assert ids(waiting.matching(wanted, before="2")) == [7, 257, 507, 757]
+    plan = plan_of(waiting.matching(wanted))
+    assert plan.index("LeftAnti") < plan.index("LeftSemi")
+
+
+def test_scratch_tables_last_only_for_their_block(spark):
+    with scratch(spark) as keep:
+        kept = keep(spark.range(3))
+        folder = kept.inputFiles()[0].rpartition("/")[0]
+        assert ids(kept) == [0, 1, 2] and list_names(spark, folder)
+    assert not list_names(spark, folder)
+
+
 def test_lineage_is_cut_in_the_configured_shared_folder(spark):
     stored = materialize(spark.range(3).withColumn("twice", F.expr("2 * id")))
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
