@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from askonce.operators.lookup import REQUEST, lookup
 from askonce.operators.reduce import first_per_key
-from askonce.operators.skew import Salt, join_per_key
+from askonce.operators.skew import Salt, join_per_key, shuffled_unless_tiny
 from askonce.service.client import Service
 from askonce.sources.cache_store import CacheStore
 from askonce.sources.workspace import new_workspace, store
@@ -123,7 +123,8 @@ def apply_answers(
     are joined along. Adds ``resolved`` and ``outcome``. ``matched`` then tells whether the key had
     an entry when the row arrived, counting answers to earlier rows.
     """
-    joined = join_per_key(probed, _answer_per_key(answers, spec), [spec.key, *scope], spec.order)
+    per_key = shuffled_unless_tiny(_answer_per_key(answers, spec))
+    joined = join_per_key(probed, per_key, [spec.key, *scope], spec.order)
     return _take_answer(joined, spec)
 
 

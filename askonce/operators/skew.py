@@ -45,6 +45,15 @@ def is_sure_to_be_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) * _MAX_COMPRESSION <= _broadcast_threshold(rows.sparkSession)
 
 
+def shuffled_unless_tiny(per_key: DataFrame) -> DataFrame:
+    """The right side of a join, kept on the executors unless it is sure to be broadcast.
+
+    A broadcast collects its rows first. A stream that did so with the keys of each micro-batch
+    would in time collect all of its keys.
+    """
+    return per_key if is_sure_to_be_broadcast(per_key) else per_key.hint("shuffle_hash")
+
+
 def reusable(rows: DataFrame) -> DataFrame:
     """Costly rows, stored unless they are few. Finding and splitting hot keys reads them again."""
     return rows if is_small(rows) else materialize(rows)

@@ -3,9 +3,9 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, VarianceThresholdSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,7 +78,10 @@ class LevelModel:
                 sharded, rounds = fit_softmax(hashed, top + 1, _PENALTY, _TOLERANCE, MAX_STEPS)
                 check_converged("The title model", rounds)
                 return cls(PipelineModel([hashing]), count, sharded)
+            together = training.coalesce(1)
+            preparing = _varying_features(hashing, together)
             regression = LogisticRegression(
+                featuresCol=preparing[-1].getOutputCol(),
                 family="multinomial",
                 weightCol="weight",
                 regParam=_PENALTY / count,
@@ -86,7 +89,7 @@ class LevelModel:
                 tol=_TOLERANCE,
                 maxIter=MAX_STEPS,
             )
-            fitted = Pipeline(stages=[hashing, regression]).fit(training.coalesce(1))
+            fitted = Pipeline(stages=[*preparing, regression]).fit(together)
             check_converged("The title model", fitted.stages[-1].summary.totalIterations)
             return cls(fitted, count)
 
@@ -167,5 +170,14 @@ def _with_terms(rows: DataFrame) -> DataFrame:
     return with_words.withColumn("_terms", terms).drop("_words")
 
 
+def _varying_features(hashing: HashingTF, training: DataFrame) -> list[Transformer]:
+    """Stages that hash the terms and keep the features in which examples differ, if there are any.
+
+    The others, three in four at least, get no weight, yet would be collected with every gradient.
+    """
+    selector = VarianceThresholdSelector(outputCol="_varying").fit(hashing.transform(training))
+    return [hashing, selector] if selector.selectedFeatures else [hashing]
+
+
 def _present_features() -> Column:
     return F.unwrap_udt(F.col("features"))["indices"]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from askonce.operators.enrich import HIT, LOOKUP, apply_answers, ask, first_misses, probe
+from askonce.operators.skew import shuffled_unless_tiny
 from askonce.outputs import ARRIVAL, PostingOutput
 from askonce.plans.models.title_levels import (
     SKIP_CONFIDENCE,
@@ -67,7 +68,8 @@ class LearnedEnrichment:
         probed = probe(postings, cache.entries("seniority", before=label, only=postings), spec)
         with persisted(probed), persisted(first_misses(probed, spec)) as misses:
             guessed = self._guess(misses, label)
-            answered = ask(misses.join(guessed, "cache_key", "left_anti"), self._service, spec)
+            unsure = misses.join(shuffled_unless_tiny(guessed), "cache_key", "left_anti")
+            answered = ask(unsure, self._service, spec)
             stored = cache.write(label, cache.answer_records(answered, "seq"))
             paid = cache.askers(stored, probed.schema["seq"], "seniority")
             self._counts.upsert(

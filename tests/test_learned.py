@@ -3,13 +3,27 @@
 from collections import Counter
 from unittest.mock import patch
 
+import numpy as np
+import pytest
+from pyspark.ml.classification import LogisticRegression
+
 from askonce.plans.models.title_levels import LevelModel
 from askonce.seniority import cache_from_log, open_cache
 from askonce.service.standins import TitleWordStandIn
 from askonce.sources.replay import replay
 from askonce.streaming.learned import PREDICTED, LearnedEnrichment, stream_learned_enrichment
 from tests import model
-from tests.support import bag, log_row, posting, read_rows, table, write_tables
+from tests.support import (
+    bag,
+    frame,
+    log_row,
+    plan_of,
+    posting,
+    read_rows,
+    settings_changed,
+    table,
+    write_tables,
+)
 
 RANKS = [("Intern", 1), ("Chief", 7)]
 
@@ -50,6 +64,42 @@ def test_stream_learns_from_many_terms_in_shards(spark, tmp_path, wordy_log):
     assert bag(rows) == {(2, PREDICTED): 4}
 
 
+def test_guesses_and_answers_of_a_batch_are_not_collected(spark, tmp_path, calls):
+    log = [
+        log_row(n, f"{n}_{title}", level, title=title) for n in range(30) for title, level in RANKS
+    ]
+    cache = cache_from_log(table(spark, "cache_log", log), f"{tmp_path}/cache")
+    titles = ["Intern", "Cook"] * 1500
+    write_tables(tmp_path, postings=[posting(n, f"New {n}", each) for n, each in enumerate(titles)])
+    job = LearnedEnrichment(cache, calls.service(TitleWordStandIn), f"{tmp_path}/job")
+    with (
+        settings_changed(spark, {"spark.sql.autoBroadcastJoinThreshold": "128k"}),
+        patch.object(cache, "write", wraps=cache.write) as paying,
+        patch.object(job.output, "append", wraps=job.output.append) as emitting,
+    ):
+        for (postings,) in replay(spark, str(tmp_path), "postings"):
+            job.start(postings).awaitTermination()
+        plans = [plan_of(step.call_args.args[1]).splitlines() for step in (paying, emitting)]
+    last_joins = [next(line for line in plan if "Join" in line) for plan in plans]
+    assert [join for join in last_joins if "Broadcast" in join] == []
+    rows = job.output.enriched().select("seniority", "outcome")
+    assert bag(rows) == {(1, PREDICTED): 1500, (3, "lookup"): 1500}
+
+
+def test_retraining_collects_no_gradient_for_unused_features(spark):
+    titles = [(f"{rank} {job}", level) for rank, level in RANKS for job in ("cook", "clerk", "")]
+    examples = frame(spark, "title string, seniority int", titles)
+    fit = LogisticRegression.fit
+    with patch.object(LogisticRegression, "fit", autospec=True, side_effect=fit) as fitting:
+        fitted = LevelModel.fit(examples)
+    regression, training = fitting.call_args.args
+    on_all = regression.copy().setFeaturesCol("features").fit(training)
+    assert 4 * fitted.stages.stages[-1].numFeatures <= on_all.numFeatures
+    wanted = [row.probability for row in on_all.transform(training).sort("title").collect()]
+    chances = [row.chances for row in fitted.chances(examples).sort("title").collect()]
+    assert np.array(chances) == pytest.approx(np.array(wanted), abs=1e-9)
+
+
 def test_cached_levels_beat_the_model_and_every_askable_posting_gets_one(spark, awkward_dir):
     cached = model.current_levels(read_rows(awkward_dir, "cache_log"))
     rows = {row.seq: row for row in stream_learned_enrichment(spark, awkward_dir).collect()}
