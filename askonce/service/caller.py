@@ -57,13 +57,20 @@ class Caller:
         self._sent_at: deque[float] = deque(maxlen=allowance or 0)
 
     def ask(self, requests: Sequence[Message]) -> list[Reply]:
-        """One reply for each request, in the same order."""
+        """One reply for each request, in the same order.
+
+        Equal ids can keep calls so small that a halved batch size does not shrink a refused one.
+        Such a call is itself halved until a piece gets through, and what is left of it follows in
+        pieces no larger until the speed has recovered.
+        """
         ids = [request[self._service.id_field] for request in requests]
         queue = deque((call, 1) for call in pack(ids, self._batch_size))
         replies = {}
+        left = piece = 0
         while queue:
             call, attempt = queue.popleft()
-            size = math.ceil(self._batch_size * self._speed)
+            whole = min(left or len(call), self._largest_call())
+            size = min(whole, piece) if left else whole
             if len(call) > size:
                 queue.appendleft((call[size:], attempt))
                 call = call[:size]
@@ -72,15 +79,27 @@ class Caller:
                 outcomes = self._send([requests[position] for position in call])
                 self._speed = min(1.0, self._speed + _SPEED_STEP)
             except ServiceError as error:
+                # A failed piece waits as the whole call would, or an outage would soon use up its
+                # retries.
+                self._ready_at += self._time_for(whole - len(call))
                 if self._back_off(error) and attempt <= self._service.overload_retries:
+                    if len(call) <= self._largest_call():
+                        left, piece = left or len(call), math.ceil(len(call) / 2)
                     queue.appendleft((call, attempt + 1))
                     continue
                 outcomes = [(None, str(error) or type(error).__name__)] * len(call)
+            left = max(0, left - len(call)) if self._speed < 1 else 0
             label = uuid.uuid4().hex
             for position, outcome in zip(call, outcomes):
                 replies[position] = Reply(*outcome, label, len(call), sent_ms, attempt)
         return [replies[position] for position in range(len(requests))]
 
+    def _largest_call(self) -> int:
+        return math.ceil(self._batch_size * self._speed)
+
+    def _time_for(self, requests: int) -> float:
+        return requests / (self._allowance * self._speed)
+
     def _wait_for_turn(self, requests: int) -> int:
         too_many = len(self._sent_at) + requests - self._allowance
         if too_many > 0:
@@ -90,7 +109,7 @@ class Caller:
             time.sleep(delay)
         sent_ms, now = time.time_ns() // 1_000_000, time.monotonic()
         self._sent_at.extend([now] * requests)
-        self._ready_at = now + requests / (self._allowance * self._speed)
+        self._ready_at = now + self._time_for(requests)
         return sent_ms
 
     def _back_off(self, error: ServiceError) -> bool:

@@ -25,6 +25,19 @@ class Scripted(Client):
         return [{"uuid": request_id, "seniority": level} for request_id, level in reply]
 
 
+class Watched(CongestedStandIn):
+    """Notes the time and size of every call, refused ones too."""
+
+    def __init__(self, **spells):
+        super().__init__(**spells)
+        self.times, self.sizes = [], []
+
+    def call(self, requests):
+        self.times.append(caller.time.monotonic())
+        self.sizes.append(len(requests))
+        return super().call(requests)
+
+
 class Clock:
     """Time that passes only by sleeping."""
 
@@ -101,6 +114,32 @@ def test_overload_shrinks_batches_until_the_service_recovers(allowance):
     assert sizes[-1] == 100
 
 
+def test_refused_call_is_halved_even_if_far_below_the_batch_size():
+    client = Watched()
+    replies = ask(client, range(24), 400, overload_retries=8)
+    assert client.sizes == [24, 12, 6, 6, 6, 6]
+    assert [reply.attempts for reply in replies] == [3] * 12 + [2] * 12
+
+
+def test_calls_kept_small_by_a_common_id_lose_little_of_the_rate_to_overload():
+    client, allowance = Watched(), 400
+    ids = [number if number % 25 else "common" for number in range(10_000)]
+    replies = ask(client, ids, allowance, overload_retries=8)
+    assert all(reply.answer for reply in replies)
+    times = [at for at, size in zip(client.times, client.sizes) for _ in range(size)]
+    assert all(later - earlier >= 1 for earlier, later in zip(times, times[allowance:]))
+    assert len(times) < 1.15 * len(ids)
+    assert times[-1] < 1.5 * len(ids) / allowance
+
+
+def test_halving_a_refused_call_does_not_shorten_the_pauses():
+    client = Watched(busy_calls=8, busy_batch_size=0)
+    replies = ask(client, range(25), 100, overload_retries=8)
+    assert all(reply.answer for reply in replies)
+    pauses = [later - earlier for earlier, later in zip(client.times, client.times[1:9])]
+    assert pauses == pytest.approx([0.25, 0.5, 1, 1.04, 1.12, 1.28, 1.28, 1.28])
+
+
 def test_endless_overload_is_given_up_on():
     (reply,) = ask(Scripted(*[ServiceOverloaded("BUSY")] * 3), "a", 100, overload_retries=2)
     assert (reply.answer, reply.error, reply.attempts) == (None, "BUSY", 3)
